@@ -44,9 +44,8 @@ def timestamp(moment: datetime) -> Column:
 
 def within(day: str, first: date | None = None, last: date | None = None) -> Column:
     """True for dates from ``first`` through ``last``; an end that is not given is open."""
-    column = F.col(day)
-    condition = column.isNotNull() if first is None else column >= first
-    return condition if last is None else condition & (column <= last)
+    lower = f"{day} >= DATE '{first}'" if first else f"{day} IS NOT NULL"
+    return F.expr(f"{lower} AND {day} <= DATE '{last}'" if last else lower)
 
 
 def in_years(day: str, first: int, last: int | None = None) -> Column:

@@ -1,70 +1,49 @@
-"""One-dimensional k-means (Lloyd, 1982) as array expressions.
+"""One-dimensional k-means (Lloyd, 1982) as SQL array expressions.
 
-On a line, clusters are intervals, so ascending centres are fully described by the cuts between
-them. Nothing is random: the same values always give the same clusters.
+On a line, clusters are intervals that meet halfway between neighbouring centres. Nothing is
+random: the same values always give the same clusters. Arguments and results are SQL text.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 ITERATIONS = 30
 # Distances this close count as equal, and the lower centre wins.
 TIE_TOLERANCE = 1e-9
 
 
-def start_positions(distinct_count: Column, k: Column) -> Column:
+def start_positions(distinct_count: str, k: str) -> str:
     """Where the centres start: evenly spread, zero-based ranks among the distinct values."""
-    centres = F.least(k, distinct_count).cast("bigint")
-    return F.transform(
-        F.sequence(F.lit(0), centres - 1),
-        lambda centre: F.floor((2 * centre + 1) * distinct_count / (2 * centres)),
-    )
+    count = f"least({k}, {distinct_count})"
+    position = f"(2 * j + 1) * {distinct_count} DIV (2 * {count})"
+    return f"transform(sequence(0L, {count} - 1), j -> {position})"
 
 
-def intervals(centres: Column) -> Column:
-    """For each centre, a struct of it and the range ``(low, high]`` of values nearest to it."""
+def intervals(centres: str) -> str:
+    """For each ascending ``centre``, the range ``(low, high]`` of the values nearest to it."""
 
-    def cut(position: Column, outermost: float) -> Column:
-        between = (F.get(centres, position - 1) + F.get(centres, position) + TIE_TOLERANCE) / 2
-        return F.coalesce(between, F.lit(outermost))
+    def cut(neighbour: str, outermost: str) -> str:
+        halfway = f"(centre + get({centres}, {neighbour}) + {TIE_TOLERANCE}) / 2"
+        return f"coalesce({halfway}, double('{outermost}'))"
 
-    return F.transform(
-        centres,
-        lambda centre, position: F.struct(
-            centre.alias("centre"),
-            cut(position, float("-inf")).alias("low"),
-            cut(position + 1, float("inf")).alias("high"),
-        ),
-    )
+    bounds = f"{cut('j - 1', '-inf')} AS low, {cut('j + 1', 'inf')} AS high"
+    return f"transform({centres}, (centre, j) -> struct(centre AS centre, {bounds}))"
 
 
-def holds(interval: Column, value: Column) -> Column:
+def holds(interval: str, value: str) -> str:
     """Whether one of the `intervals` holds the value."""
-    return (value > interval["low"]) & (value <= interval["high"])
-
-
-def cluster_floors(values: Column, k: Column) -> Column:
-    """Cluster an ascending array, and return the lowest value of each non-empty cluster."""
-
-    def members(interval: Column) -> Column:
-        return F.filter(values, lambda value: holds(interval, value))
-
-    def mean_or_centre(cluster: Column, centre: Column) -> Column:
-        total = F.aggregate(cluster, F.lit(0.0), lambda so_far, value: so_far + value)
-        return F.coalesce(F.try_divide(total, F.size(cluster)), centre)
-
-    def step(state: Column, _: Column) -> Column:
-        centres, before = state[0], state[1]
-        moved = F.zip_with(F.transform(intervals(centres), members), centres, mean_or_centre)
-        return F.when(centres == before, state).otherwise(F.array(moved, centres))
-
-    def floors(state: Column) -> Column:
-        clusters = F.transform(intervals(state[0]), members)
-        return F.array_compact(F.transform(clusters, lambda cluster: F.array_min(cluster)))
-
-    distinct = F.array_distinct(values)
-    start = F.transform(
-        start_positions(F.size(distinct), k), lambda rank: F.get(distinct, rank.cast("int"))
-    )
-    steps = F.array_repeat(F.lit(0), ITERATIONS)
-    return F.aggregate(steps, F.array(start, F.lit(None)), step, floors)
+    return f"{value} > {interval}.low AND {value} <= {interval}.high"
+
+
+def cluster_floors(values: str, k: str) -> str:
+    """Cluster an ascending array, and give the lowest value of each non-empty cluster."""
+    distinct = f"array_distinct({values})"
+    start = f"transform({start_positions(f'size({distinct})', k)}, rank -> {distinct}[int(rank)])"
+    # The state is a pair of the centres and those of the step before, so settled fits stand still.
+    members = f"filter({values}, value -> {holds('span', 'value')})"
+    clusters = f"transform({intervals('state[0]')}, span -> {members})"
+    mean = "try_divide(aggregate(cluster, 0D, (total, value) -> total + value), size(cluster))"
+    moved = f"zip_with({clusters}, state[0], (cluster, centre) -> coalesce({mean}, centre))"
+    return f"""aggregate(
+        sequence(1, {ITERATIONS}),
+        array({start}, NULL),
+        (state, step) -> if(state[0] <=> state[1], state, array({moved}, state[0])),
+        state -> array_compact(transform({clusters}, cluster -> get(cluster, 0)))
+    )"""

@@ -1,4 +1,7 @@
-"""The formulas behind rates, the price index and prices. A null input gives a null result."""
+"""The formulas behind rates, the price index and prices.
+
+Their arguments are column names, and a null input gives a null result.
+"""
 
 from dataclasses import dataclass
 
@@ -10,11 +13,6 @@ from nightfare.functions.rounding import denoise, round_whole
 # The columns of a price band. The price formulas read them from the row they are applied to.
 BAND = ("base_price", "min_price", "max_price")
 
-# The share of each band price in the anchor price.
-BASE_SHARE = 0.4
-MAX_SHARE = 0.5
-MIN_SHARE = 0.1
-
 
 @dataclass(frozen=True)
 class Damping:
@@ -33,39 +31,38 @@ class Damping:
 DEFAULT_DAMPING = Damping()
 
 
-def revpar(revenue: Column, inventory: Column) -> Column:
+def revpar(revenue: str, inventory: str) -> Column:
     """Revenue per available room in whole units; without inventory, the revenue itself."""
-    undivided = (inventory == 0) | (revenue == 0)
-    return round_whole(F.when(undivided, revenue).otherwise(F.try_divide(revenue, inventory)))
+    divisor = f"if({inventory} = 0 OR {revenue} = 0, 1, {inventory})"
+    return round_whole(F.expr(f"{revenue} / {divisor}"))
 
 
-def nightly_rate(total_price: Column, room_count: Column, nights: Column) -> Column:
+def nightly_rate(total_price: str, room_count: str, nights: Column | str) -> Column:
     """A charge per room and night. A stay without a positive night count is one night."""
-    return F.try_divide(total_price, room_count * F.greatest(nights, F.lit(1.0)))
+    return F.try_divide(total_price, F.col(room_count) * F.greatest(nights, F.lit(1.0)))
 
 
-def min_max_scale(value: Column, low: Column, high: Column) -> Column:
+def min_max_scale(value: str, low: str, high: str) -> Column:
     """The value's position from 0 to 1 within its range; 0 if the range is a single point."""
-    return (value - low) / F.when(high == low, 1).otherwise(high - low)
+    return F.expr(f"({value} - {low}) / if({high} = {low}, 1, {high} - {low})")
 
 
-def min_max_restore(scaled: Column, low: Column, high: Column) -> Column:
+def min_max_restore(scaled: str, low: str, high: str) -> Column:
     """The inverse of `min_max_scale`."""
-    return scaled * (high - low) + low
+    return F.expr(f"{scaled} * ({high} - {low}) + {low}")
 
 
 def anchor_price() -> Column:
-    """The price that the row's band asks for at an index of 1."""
-    base, floor, ceiling = map(F.col, BAND)
-    return BASE_SHARE * base + MAX_SHARE * ceiling + MIN_SHARE * floor
+    """The price that the row's band asks for at an index of 1: a fixed blend of its three prices."""
+    return F.expr("0.4 * base_price + 0.5 * max_price + 0.1 * min_price")
 
 
-def asked_price(index: Column) -> Column:
+def asked_price(index: str) -> Column:
     """The price that demand asks for, before the band limits it."""
-    return denoise(anchor_price() * index)
+    return denoise(anchor_price() * F.col(index))
 
 
-def bounded_price(index: Column) -> Column:
+def bounded_price(index: str) -> Column:
     """A fresh price: held within the band and rounded whole, halves to even.
 
     In a band whose minimum exceeds its maximum, the maximum is tested first.
@@ -74,26 +71,27 @@ def bounded_price(index: Column) -> Column:
     return F.rint(F.when(price > ceiling, ceiling).when(price < floor, floor).otherwise(price))
 
 
-def event_price(index: Column, coefficient: Column) -> Column:
-    """A served price: raised by the event coefficient, if any, and held within the band.
+def event_price(index: str, coefficient: str | None = None) -> Column:
+    """A served price: raised by the event coefficient, if there is one, and held within the band.
 
     Unlike `bounded_price` it rounds halves away from zero and tests the minimum first.
     """
-    price = denoise(anchor_price() * index * F.coalesce(coefficient, F.lit(1.0)))
+    price = denoise(anchor_price() * F.col(index) * F.expr(f"coalesce({coefficient or 1}, 1)"))
     floor, ceiling = F.col("min_price"), F.col("max_price")
     return F.round(F.when(price < floor, floor).when(price > ceiling, ceiling).otherwise(price))
 
 
-def damped_index(index: Column, damping: Damping = DEFAULT_DAMPING) -> Column:
+def damped_index(index: str, damping: Damping = DEFAULT_DAMPING) -> Column:
     """The index after one step of damping, which may leave it outside the bounds."""
-    distance = F.abs(index - damping.target)
+    value = F.col(index)
+    distance = F.abs(value - damping.target)
     return (
-        F.when(index > damping.max_index, damping.target + distance * damping.kept_above)
-        .when(index < damping.min_index, damping.target - distance * damping.kept_below)
-        .otherwise(index)
+        F.when(value > damping.max_index, damping.target + distance * damping.kept_above)
+        .when(value < damping.min_index, damping.target - distance * damping.kept_below)
+        .otherwise(value)
     )
 
 
-def relative_change(value: Column | str, baseline: Column | str) -> Column:
+def relative_change(value: str, baseline: str) -> Column:
     """The fraction by which the value exceeds the baseline; null if the baseline is 0."""
     return F.try_divide(value, baseline) - 1

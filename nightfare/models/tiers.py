@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present
 from nightfare.functions.kernels import kmeans_labels
-from nightfare.functions.pricing import min_max_scale
 from nightfare.models.fitting import DEFAULT_SEED, fit_kmeans, save_and_load, with_features
 from nightfare.operators.features import HOTEL, fill_missing, filter_year
+from nightfare.operators.pricing import feature_range, scaled
 from nightfare.operators.scope import attach_hotel
 from nightfare.operators.skew import join_summary
 from nightfare.operators.snapshots import COMPANY_NIGHT
@@ -84,14 +84,11 @@ def tier_count_selection(
 def _with_scaled(days: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``scaled_<feature>``, from 0 to 1 over each company's nights of one year."""
     company = Window.partitionBy("company_id")
-    return days.withColumns(
-        {
-            f"scaled_{name}": min_max_scale(
-                F.col(name), F.min(name).over(company), F.max(name).over(company)
-            )
-            for name in features
-        }
-    )
+    ranges = {}
+    for name in features:
+        low, high = feature_range(name)
+        ranges |= {low: F.min(name).over(company), high: F.max(name).over(company)}
+    return days.withColumns(ranges).withColumns({f"scaled_{name}": scaled(name) for name in features})
 
 
 def multi_feature_tiers(
@@ -134,13 +131,13 @@ def portfolio_demand_tiers(
     tables = open_sources(spark, source)
     days = reported_days(tables, config.year_start, config.year_end)
     days = days.filter(present(*DEMAND_FEATURES)).filter("inventory_rooms > 0")
-    scaled = [f"scaled_{name}" for name in DEMAND_FEATURES]
-    points = _with_scaled(days, DEMAND_FEATURES).select(*COMPANY_NIGHT, *scaled)
+    axes = [f"scaled_{name}" for name in DEMAND_FEATURES]
+    points = _with_scaled(days, DEMAND_FEATURES).select(*COMPANY_NIGHT, *axes)
     points = materialize(attach_hotel(points, tables["hotels"]))
     if config.tier_count == 1 or points.isEmpty():
         return points.withColumn("new_cluster", F.lit(1))
 
-    rows = with_features(points, scaled)
+    rows = with_features(points, axes)
     model = fit_kmeans(rows, config.tier_count, seed, tolerance=1e-4)
     clustered = save_and_load(spark, model, output, "portfolio_tiers").transform(rows)
     clusters = clustered.groupBy("prediction").agg(

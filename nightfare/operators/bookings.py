@@ -84,11 +84,10 @@ def booking_facts(
     A fact is one combination of a guest, a paid offer, a charge and a sellable room type. There
     are ``facts`` of them, ``rated_facts`` have a nightly rate, and those add up to ``rate_total``.
     """
-    total_price, room_count = F.col("total_price"), F.col("room_count")
     guest_rates = F.aggregate(
         "guest_nights",
         F.lit(0.0),
-        lambda so_far, nights: so_far + nightly_rate(total_price, room_count, nights),
+        lambda so_far, nights: so_far + nightly_rate("total_price", "room_count", nights),
     )
     return (
         billable_bookings(bookings)

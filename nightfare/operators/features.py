@@ -7,13 +7,13 @@ versions of a hotel's year are processed side by side, as in a backtest.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightfare.config import RunConfig
 from nightfare.functions.columns import lowest
 from nightfare.functions.dates import calendar_parts, in_years, within
-from nightfare.functions.pricing import BAND, relative_change
+from nightfare.functions.pricing import BAND
 from nightfare.operators.skew import salt, with_previous
 from nightfare.operators.snapshots import MEASURES
 from nightfare.operators.tiers import assign_tiers
@@ -81,18 +81,15 @@ def attach_pace(days: DataFrame, pace: DataFrame, by: Sequence[str] = HOTEL) ->
 def daily_growth(days: DataFrame, by: Sequence[str] = HOTEL) -> DataFrame:
     """Add ``daily_cagr``: the growth in rooms sold since the row before, or 0 where undefined.
 
-    A row that follows one with the same date, revenue and rooms has not grown. Such repeats are
-    set aside first, so any number of re-sent snapshots or conflicting bands stays spread out.
+    Rows with the same date, revenue and rooms follow each other without growth, and are salted.
+    So any number of re-sent snapshots or conflicting bands stays spread out.
     """
-    alike = Window.partitionBy(*by, "considered_date", "net_room_revenue", "no_rooms", "salt")
-    is_repeat = F.row_number().over(alike.orderBy(*ROW_ORDER)) > 1
-    sifted = days.withColumn("salt", salt()).withColumn("aside", F.when(is_repeat, F.col("salt")))
+    reading = ("considered_date", "net_room_revenue", "no_rooms")
     linked = with_previous(
-        sifted, [*by, "aside"], F.col("considered_date"), ROW_ORDER, ["no_rooms"]
+        days, by, ["considered_date", *ROW_ORDER], ["no_rooms"], F.struct(*reading, salt())
     )
-    growth = F.when(F.isnull("aside"), relative_change("no_rooms", "previous.no_rooms"))
-    grown = linked.withColumn("daily_cagr", F.coalesce(growth, F.lit(0.0)))
-    return grown.drop("salt", "aside", "previous")
+    growth = F.expr("coalesce(try_divide(no_rooms, previous.no_rooms) - 1, 0)")
+    return linked.withColumn("daily_cagr", growth).drop("previous")
 
 
 def build_features(

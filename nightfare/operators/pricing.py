@@ -20,17 +20,17 @@ _LEAD = "days_prior"
 def with_ranges(rows: DataFrame, features: Iterable[str], by: Sequence[str] = HOTEL) -> DataFrame:
     """Add the lowest and highest value that each feature takes in the row's group."""
     extremes = {f"{name}_{end}": f"{end}({name})" for name in features for end in ("min", "max")}
-    return join_summary(rows, rows.groupBy(*by).agg(*named(**extremes)), by)
+    return join_summary(rows, rows.groupBy(*by).agg(*named(**extremes)), by) if extremes else rows
 
 
-def feature_range(feature: str) -> tuple[Column, Column]:
+def feature_range(feature: str) -> tuple[str, str]:
     """The two columns that `with_ranges` added for the feature."""
-    return F.col(f"{feature}_min"), F.col(f"{feature}_max")
+    return f"{feature}_min", f"{feature}_max"
 
 
 def scaled(feature: str) -> Column:
     """The feature on a scale from 0 to 1, for rows `with_ranges`."""
-    return min_max_scale(F.col(feature), *feature_range(feature))
+    return min_max_scale(feature, *feature_range(feature))
 
 
 def index_factors(config: RunConfig) -> dict[str, Column]:
@@ -53,8 +53,8 @@ def price_index(config: RunConfig) -> Column:
 def price_features(features: DataFrame, config: RunConfig, by: Sequence[str] = HOTEL) -> DataFrame:
     """Add ``price_index`` and ``dynamic_price``, scaling each feature over the rows given."""
     return (
-        with_ranges(features, config.weights, by)
+        with_ranges(features, config.scaled_features, by)
         .withColumn("price_index", price_index(config))
-        .withColumn("dynamic_price", bounded_price(F.col("price_index")))
+        .withColumn("dynamic_price", bounded_price("price_index"))
         .selectExpr(*features.columns, "price_index", "dynamic_price")
     )

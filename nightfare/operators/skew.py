@@ -51,25 +51,25 @@ def mark_first(
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
-    slice_by: Column,
     order: Sequence[str],
     columns: Sequence[str],
+    slice_by: Column,
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the row before, null for a group's first.
 
-    The rows of a group are ordered by ``slice_by``, typically a day, and then by ``order``. Only
-    the first and last row of each slice are brought together to link the slices up.
+    Only the first and last row of each slice are brought together. So ``slice_by`` must never be
+    null, and slices must not interleave in ``order`` unless their rows agree in ``columns``.
     """
     value = F.struct(*columns)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     placed = rows.withColumn("_slice", slice_by).withColumns(
         {
             "previous": F.lag(value).over(in_slice),
-            "_followed": F.lead(F.lit(True), 1, False).over(in_slice),
+            "_followed": F.expr("lead(true, 1, false)").over(in_slice),
         }
     )
     lane = F.expr("CASE WHEN previous IS NOT NULL AND _followed THEN _slice END")
-    edges = Window.partitionBy(*keys, lane).orderBy("_slice", F.isnotnull("previous"))
+    edges = Window.partitionBy(*keys, lane).orderBy(*order, "_slice", "previous")
     linked = F.coalesce("previous", F.lag(value).over(edges))
     return placed.withColumn("previous", linked).drop("_slice", "_followed")
 

@@ -77,7 +77,7 @@ def with_ratios(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumns(
         {
             "cf_occ": F.expr("cf_occ / 100"),
-            "revpar": revpar(F.col("net_room_revenue"), F.col("inventory_rooms")),
+            "revpar": revpar("net_room_revenue", "inventory_rooms"),
         }
     )
 

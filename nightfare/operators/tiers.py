@@ -48,13 +48,15 @@ def tier_number() -> Column:
 def assign_tiers(days: DataFrame, by: Sequence[str], tier_count: int) -> DataFrame:
     """Add ``new_cluster``, the demand tier. Fewer distinct values give fewer tiers."""
     floors = tier_floors(days, by, [tier_count]).drop("k")
-    return join_summary(days, floors, by).withColumn("new_cluster", tier_number()).drop("floors")
+    # Every row has a match. As a left join, this is skipped by aggregates that ignore the tier.
+    with_floors = join_summary(days, floors, by, "left")
+    return with_floors.withColumn("new_cluster", tier_number()).drop("floors")
 
 
 def _floors_within_tasks(points: DataFrame, by: Sequence[str], k: Column) -> DataFrame:
     groups = points.groupBy(*by).agg(*named(points="sort_array(collect_list(revpar))"))
-    floors = kmeans.cluster_floors(F.col("points"), F.col("k"))
-    return groups.withColumn("k", k).select(*by, "k", floors.alias("floors"))
+    floors = kmeans.cluster_floors("points", "k")
+    return groups.withColumn("k", k).selectExpr(*by, "k", f"{floors} AS floors")
 
 
 def _floors_across_tasks(points: DataFrame, by: Sequence[str], k: Column) -> DataFrame:
@@ -63,10 +65,10 @@ def _floors_across_tasks(points: DataFrame, by: Sequence[str], k: Column) -> Dat
 
     def clusters(centres: DataFrame) -> DataFrame:
         """Each centre with the mean and floor of the values nearest to it; nulls if none are."""
-        ranges = centres.select(*model, F.explode(kmeans.intervals(F.col("centres"))).alias("span"))
-        paired = values.join(ranges, list(by))
+        spans = centres.selectExpr(*model, f"explode({kmeans.intervals('centres')}) AS span")
         return (
-            paired.withColumn("inside", kmeans.holds(F.col("span"), F.col("revpar")))
+            values.join(spans, list(by))
+            .withColumn("inside", F.expr(kmeans.holds("span", "revpar")))
             .groupBy(*model, "span.centre")
             .agg(
                 *named(
@@ -90,7 +92,7 @@ def _floors_across_tasks(points: DataFrame, by: Sequence[str], k: Column) -> Dat
 def _start_centres(values: DataFrame, by: Sequence[str], k: Column) -> DataFrame:
     order = [F.floor(F.col("revpar") / _VALUES_PER_SLICE), F.col("revpar")]
     ranked = with_running_total(values, by, order, F.lit(1), "rank")
-    position = F.explode(kmeans.start_positions(F.col("count"), F.col("k")))
+    position = F.explode(F.expr(kmeans.start_positions("count", "k")))
     wanted = values.groupBy(*by).count().withColumn("k", k).withColumn("position", position)
     return (
         ranked.join(wanted.selectExpr(*by, "k", "position + 1 AS rank"), [*by, "rank"])

@@ -29,7 +29,7 @@ def snapshot_steps(snapshots: DataFrame) -> DataFrame:
     figures = ("no_rooms", "net_room_revenue")
     reports = _one_per_moment(snapshots.filter(present(*figures)), *figures)
     day = F.to_date("created_date")
-    linked = with_previous(reports, COMPANY_NIGHT, day, ["created_date"], figures)
+    linked = with_previous(reports, COMPANY_NIGHT, ["created_date"], figures, slice_by=day)
     return linked.filter(present("previous")).selectExpr(
         *COMPANY_NIGHT,
         "created_date",
@@ -59,12 +59,13 @@ def snapshot_versions(snapshots: DataFrame) -> DataFrame:
 
 
 def _fuse_equal_neighbours(pieces: DataFrame) -> DataFrame:
-    """Within each lane, end every open piece where the next begins, and fuse equal neighbours."""
+    """Within each lane, end every open piece where the next begins; fuse the two if equal."""
     in_time = Window.partitionBy(*COMPANY_NIGHT, "lane").orderBy("valid_from")
+    open_figures = F.when(F.isnull("valid_to"), F.col("figures"))
     closed = pieces.withColumns(
         {
+            "is_change": ~F.equal_null("figures", F.lag(open_figures).over(in_time)),
             "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_time)),
-            "is_change": ~F.equal_null("figures", F.lag("figures").over(in_time)),
         }
     )
     return (

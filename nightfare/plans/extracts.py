@@ -139,7 +139,7 @@ def repriced_records(tables: Sources, config: RunConfig) -> DataFrame:
     """The `banded_records` with each of their night's multipliers and the price that results."""
     records = banded_records(tables, config)
     raised = attach_events(records, coming_multipliers(tables, config), "date_day")
-    return raised.withColumn("dynamic_price", event_price(F.col("price_index"), F.col("coefficient")))
+    return raised.withColumn("dynamic_price", event_price("price_index", "coefficient"))
 
 
 def stay_night_kpis(spark: SparkSession, source: Source) -> DataFrame:

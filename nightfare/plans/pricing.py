@@ -81,7 +81,7 @@ def prices_from_prior_year_sheets(
         "considered_date",
         "line_no",
         "price_index",
-        damped_index(F.col("price_index"), damping).alias("damped_index"),
+        damped_index("price_index", damping).alias("damped_index"),
         "dynamic_price",
     )
 
@@ -110,7 +110,7 @@ def damp_price_index(
 ) -> DataFrame:
     """Every stored index beside its damped value, which pulls outliers towards a target."""
     stored = open_sources(spark, source)["price_history"].select(*PRICE_KEY, "version", "price_index")
-    return stored.withColumn("damped_index", damped_index(F.col("price_index"), damping))
+    return stored.withColumn("damped_index", damped_index("price_index", damping))
 
 
 def room_type_rate_sheet(
@@ -134,7 +134,7 @@ def room_type_rate_sheet(
         sound_bands(bands)
         .join(rooms, "room_type_id")
         .join(materialize(demand), ["hotel_id", "date_day"])
-        .withColumn("dynamic_price", event_price(F.col("price_index"), F.col("coefficient")))
+        .withColumn("dynamic_price", event_price("price_index", "coefficient"))
         .selectExpr(
             "room_type_id", "date_day", "hotel_id", "price_index", "coefficient", "dynamic_price"
         )

@@ -166,7 +166,7 @@ def booked_rate_vs_stored_price(spark: SparkSession, source: Source) -> DataFram
         nights.drop("room_count", "nights", "revenue")
         .transform(join_as_of, points, ["hotel_id", "stay_date"], "price_index")
         .transform(join_summary, bands, ["room_type_id", "stay_date"])
-        .withColumn("recommended_price", event_price(F.col("price_index"), F.lit(1.0)))
+        .withColumn("recommended_price", event_price("price_index"))
         .selectExpr(
             "booking_id",
             "stay_date",

@@ -57,7 +57,7 @@ def band_clamp_rates(
     clamp_rate = F.expr("try_divide(at_ceiling + at_floor, at_ceiling + at_floor + inside)")
     return (
         dynamic_prices(spark, source, config)
-        .withColumn("asked", asked_price(F.col("price_index")))
+        .withColumn("asked", asked_price("price_index"))
         .withColumn("place", place)
         .groupBy("hotel_id", month_start("considered_date").alias("stay_month"))
         .agg(

@@ -25,7 +25,7 @@ def nights_slept(spark: SparkSession, source: Source) -> DataFrame:
 def guest_rates(spark: SparkSession, source: Source) -> DataFrame:
     """For each guest of a charged booking, its total charges per room and night of that guest."""
     tables = open_sources(spark, source)
-    rate = nightly_rate(F.col("total_price"), F.col("room_count"), F.col("nights"))
+    rate = nightly_rate("total_price", "room_count", "nights")
     return (
         bookings.billable_bookings(tables["bookings"])
         .join(bookings.booking_charges(tables["booking_prices"]), "booking_id")

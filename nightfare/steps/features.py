@@ -1,7 +1,6 @@
 """The steps from daily performance to features, tiers, the index and the fresh price."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.pricing import BAND, anchor_price, asked_price, min_max_restore
@@ -98,9 +97,9 @@ def restored_revpar(
 ) -> DataFrame:
     """Each row's scaled revpar, and the revpar that this scaled value stands for at its hotel."""
     ranged = pricing.with_ranges(tier_points(spark, source, config), ["revpar"])
-    scaled = pricing.scaled("revpar")
-    restored = min_max_restore(scaled, *pricing.feature_range("revpar"))
-    return ranged.select(*HOTEL_NIGHT, scaled.alias("scaled_revpar"), restored.alias("revpar"))
+    scaled = ranged.withColumn("scaled_revpar", pricing.scaled("revpar"))
+    restored = min_max_restore("scaled_revpar", *pricing.feature_range("revpar"))
+    return scaled.select(*HOTEL_NIGHT, "scaled_revpar", restored.alias("revpar"))
 
 
 def indexes_of_the_year(
@@ -120,5 +119,5 @@ def asked_and_bounded_prices(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """Each fresh price before and after it is held within its band and rounded."""
-    asked = asked_price(F.col("price_index")).alias("asked_price")
+    asked = asked_price("price_index").alias("asked_price")
     return dynamic_prices(spark, source, config).select(*HOTEL_NIGHT, *BAND, asked, "dynamic_price")

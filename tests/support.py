@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from functools import cache
 
@@ -79,8 +80,9 @@ def assert_same_rows(actual, expected):
 def defined_result(folder, name):
     """The column types and rows of a SQL definition over the tables in a folder."""
     with duckdb.connect() as connection:
+        # The tables are copied in, since DuckDB trusts Parquet statistics, which leave out NaN.
         for source in SCHEMAS:
-            connection.execute(f"CREATE VIEW {source} AS FROM '{folder}/{source}.parquet'")
+            connection.execute(f"CREATE TABLE {source} AS FROM '{folder}/{source}.parquet'")
         result = connection.execute(sql_definition(name))
         types = {column: str(kind) for column, kind, *_ in result.description}
         types = {column: _SQL_TYPES.get(kind, kind.lower()) for column, kind in types.items()}
@@ -101,6 +103,13 @@ def assert_matches_definition(result, folder, name):
     assert_same_rows(rows(result, *types), expected)
 
 
+def plan_of(result):
+    """The text of the physical plan; after an action, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the duration of a block."""
