@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     origin = tables.add_mutually_exclusive_group()
     origin.add_argument("--source", help="folder of the source tables, each NAME.parquet")
     origin.add_argument("--database", type=Path, help="JSON file with a JDBC url and properties")
-    tables.add_argument("--output", help="folder of the tables, reports and models that are written")
+    tables.add_argument("--output", help="folder for written tables, reports and models")
     tables.add_argument("--landing", help="folder in which a streamed table's files arrive")
     tables.add_argument("--sheets", help="folder of comma-separated prior-year sheets")
     tables.add_argument("--hotels", type=int, nargs="+", help="ids of the only hotels to cover")

@@ -53,7 +53,7 @@ def min_max_restore(scaled: str, low: str, high: str) -> Column:
 
 
 def anchor_price() -> Column:
-    """The price that the row's band asks for at an index of 1: a fixed blend of its three prices."""
+    """The price that the row's band asks for at an index of 1: a fixed blend of its prices."""
     return F.expr("0.4 * base_price + 0.5 * max_price + 0.1 * min_price")
 
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +39,13 @@ def fit_index_weights(
         .selectExpr(*(f"double({term}) AS {term}" for term in terms), "adr / anchor AS label")
     )
     count, fitted = _ridge_regression(examples, terms, penalty)
-    rows = [(term, float(config.weights[term]), weight, count) for term, weight in zip(terms, fitted)]
-    schema = "term string, current_weight double, fitted_weight double, examples bigint"
-    return spark.createDataFrame(rows, schema).coalesce(1)
+    report = {
+        "term": terms,
+        "current_weight": [float(config.weights[term]) for term in terms],
+        "fitted_weight": fitted,
+        "examples": [count] * len(terms),
+    }
+    return spark.createDataFrame(pa.table(report))
 
 
 def _ridge_regression(

@@ -99,5 +99,5 @@ def similar_hotels(
     return (
         join_summary(hotels, shortlists, ["id"])
         .selectExpr("hotel_id", f"posexplode({chosen}) AS (place, peer)")
-        .selectExpr("hotel_id", "place + 1 AS peer_rank", "peer.hotel_id AS peer_id", "peer.distance")
+        .select("hotel_id", *named(peer_rank="place + 1", peer_id="peer.hotel_id"), "peer.distance")
     )

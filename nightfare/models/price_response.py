@@ -38,15 +38,15 @@ def rate_response(tables: Sources, config: RunConfig) -> DataFrame:
     days = attach_hotel(days, tables["hotels"]).withColumn("month", month_start("considered_date"))
 
     # Listing each period under its months lets a night meet only the few periods near it.
-    last_day = F.least("end_date", F.lit(config.yesterday))
-    months = F.sequence(month_start("start_date"), month_start(last_day), F.expr("INTERVAL 1 MONTH"))
+    last_month = month_start(F.least("end_date", F.lit(config.yesterday)))
+    months = F.sequence(month_start("start_date"), last_month, F.expr("INTERVAL 1 MONTH"))
     begun = tables["special_events"].filter(within("start_date", last=config.yesterday))
     periods = merge_events(begun).select(
         *named(host="hotel_id"), F.explode(months).alias("listed"), "start_date", "end_date"
     )
-    covers = "hotel_id = host AND month = listed AND considered_date BETWEEN start_date AND end_date"
+    covers = F.expr("considered_date BETWEEN start_date AND end_date")
     return (
-        days.join(periods, F.expr(covers), "left_anti")
+        days.join(periods, F.expr("hotel_id = host AND month = listed") & covers, "left_anti")
         .groupBy("hotel_id", "month", F.weekday("considered_date"))
         .agg(*named(n="count(*)", xx="var_pop(ln(adr))", xy="covar_pop(ln(adr), ln(no_rooms))"))
         .groupBy("hotel_id")
@@ -98,7 +98,8 @@ def with_optimal_price(nights: DataFrame) -> DataFrame:
     peak = f"if(rooms_free > 0, least(greatest({unlimited}, {sells_out}), max_price), max_price)"
     in_band = "greatest(min_price, least(price, max_price))"
     offers = f"transform(array(floor({peak}), ceil({peak})), price -> {in_band})"
-    valued = f"transform({offers}, price -> struct(price * {_rooms_sold_at('price')}, price AS price))"
+    revenue = f"price * {_rooms_sold_at('price')}"
+    valued = f"transform({offers}, price -> struct({revenue}, price AS price))"
     return (
         nights.withColumn("optimal_price", F.expr(f"array_max({valued}).price"))
         .withColumn("expected_rooms", F.expr(_rooms_sold_at("optimal_price")))

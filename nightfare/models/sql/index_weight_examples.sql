@@ -1,4 +1,4 @@
--- What the index weights are fitted to: each example's factors in order of term name, and its label.
+-- What the index weights are fitted to: each example's factors, by term name, and its label.
 SELECT list(factor ORDER BY term) AS factors, any_value(adr / anchor) AS label
 FROM {terms_of_the_year today=2024-06-01 clean_snapshots=snapshots_created_by_today}
 JOIN (

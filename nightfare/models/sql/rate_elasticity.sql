@@ -11,7 +11,7 @@ FROM (
             AND start_date <= considered_date AND considered_date <= end_date
     )
     WINDOW alike AS (
-        PARTITION BY hotel_id, year(considered_date), month(considered_date), isodow(considered_date)
+        PARTITION BY hotel_id, date_trunc('month', considered_date), isodow(considered_date)
     )
 )
 GROUP BY hotel_id

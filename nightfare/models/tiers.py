@@ -88,7 +88,8 @@ def _with_scaled(days: DataFrame, features: Sequence[str]) -> DataFrame:
     for name in features:
         low, high = feature_range(name)
         ranges |= {low: F.min(name).over(company), high: F.max(name).over(company)}
-    return days.withColumns(ranges).withColumns({f"scaled_{name}": scaled(name) for name in features})
+    positions = {f"scaled_{name}": scaled(name) for name in features}
+    return days.withColumns(ranges).withColumns(positions)
 
 
 def multi_feature_tiers(

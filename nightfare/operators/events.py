@@ -27,8 +27,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def _clipped(events: DataFrame, first: date, last: date) -> DataFrame:
     """The part of each event from ``first`` through ``last``; open ends may lie decades away."""
     start, end = F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last))
-    dated = events.filter(present("hotel_id", "start_date", "end_date"))
-    return dated.withColumns({"start_date": start, "end_date": end}).filter("start_date <= end_date")
+    return (
+        events.filter(present("hotel_id", "start_date", "end_date"))
+        .withColumns({"start_date": start, "end_date": end})
+        .filter("start_date <= end_date")
+    )
 
 
 def event_days(events: DataFrame, first: date, last: date) -> DataFrame:

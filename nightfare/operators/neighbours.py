@@ -42,7 +42,7 @@ def nearest_neighbours(
     shares = visits.groupBy("cell").agg(*named(shares=f"ceil(count(*) / {cell_size})"))
     visitors = join_summary(visits, shares, ["cell"])
     visitors = visitors.withColumn("share", F.expr("pmod(xxhash64(id), shares)"))
-    hosts = cells.join(shares, "cell").withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    hosts = cells.join(shares, "cell").selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
     found = at_home.unionByName(_search(visitors, hosts, ["cell", "share"], count))
 
     nearest_first = Window.partitionBy("id").orderBy("distance", "neighbour")

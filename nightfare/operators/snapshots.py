@@ -13,15 +13,9 @@ COMPANY_NIGHT = ("company_id", "considered_date")
 ROOM_TYPE = "hotel_booking_room_type_id"
 MEASURES = ("net_room_revenue", "no_rooms", "inventory_rooms", "cf_occ", "cf_adr_by_room")
 
-# Where one snapshot must stand for a night, it is the highest in these columns.
-PRECEDENCE = (
-    "created_date",
-    "cf_occ",
-    "net_room_revenue",
-    "no_rooms",
-    "inventory_rooms",
-    "cf_adr_by_room",
-)
+# Where one snapshot must stand for a night, it is the newest, and then the highest in these.
+TIE_BREAKERS = ("cf_occ", "net_room_revenue", "no_rooms", "inventory_rooms", "cf_adr_by_room")
+PRECEDENCE = ("created_date", *TIE_BREAKERS)
 
 
 def keyed_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nightfare.functions.columns import highest, named, present
 from nightfare.operators.history import PRICE_KEY
 from nightfare.operators.skew import with_previous
-from nightfare.operators.snapshots import COMPANY_NIGHT, hotel_level_snapshots
+from nightfare.operators.snapshots import COMPANY_NIGHT, TIE_BREAKERS, hotel_level_snapshots
 from nightfare.session import materialize
 
 _VERSIONED = ("no_rooms", "inventory_rooms", "net_room_revenue")
@@ -40,7 +40,7 @@ def snapshot_steps(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_versions(snapshots: DataFrame) -> DataFrame:
     """One row per stretch of time in which a night's rooms, inventory and revenue stood still."""
-    reports = _one_per_moment(snapshots, "cf_occ", "net_room_revenue", "no_rooms", "inventory_rooms")
+    reports = _one_per_moment(snapshots, *TIE_BREAKERS)
     pieces = reports.selectExpr(
         *COMPANY_NIGHT,
         f"struct({', '.join(_VERSIONED)}) AS figures",
@@ -144,7 +144,7 @@ def join_as_of(rows: DataFrame, points: DataFrame, keys: Sequence[str], value: s
     openings = (
         timeline.groupBy(*keys, "day")
         .agg(*named(closing=f"max_by({value}, created_date) FILTER (WHERE NOT is_row)"))
-        .select(*keys, "day", F.last("closing", ignorenulls=True).over(earlier_days).alias("opening"))
+        .withColumn("opening", F.last("closing", ignorenulls=True).over(earlier_days))
     )
     day_so_far = Window.partitionBy(*keys, "day").orderBy("created_date", "is_row")
     return (

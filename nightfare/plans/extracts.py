@@ -78,7 +78,7 @@ def with_pricing_context(days: DataFrame, tables: Sources, config: RunConfig) ->
 def occupancy_pace(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
-    """For each coming night that has a band, its occupancy as known today and as known last week."""
+    """For each coming night that has a band, its occupancy as known today and last week."""
     tables = open_sources(spark, source)
     coming = hotel_level_snapshots(tables["snapshots"]).filter(
         within("considered_date", config.today)

@@ -59,8 +59,9 @@ def override_prior_year(
 ) -> DataFrame:
     """The pricing features with last year's figures taken from the hotels' own sheets."""
     tables = open_sources(spark, source)
+    features = pricing_features(spark, tables, config)
     sheet_rows = accepted_sheet_rows(tables["prior_year"])
-    return apply_prior_year_sheets(pricing_features(spark, tables, config), sheet_rows, config.today)
+    return apply_prior_year_sheets(features, sheet_rows, config.today)
 
 
 def prices_from_prior_year_sheets(
@@ -109,7 +110,8 @@ def damp_price_index(
     spark: SparkSession, source: Source, damping: Damping = DEFAULT_DAMPING
 ) -> DataFrame:
     """Every stored index beside its damped value, which pulls outliers towards a target."""
-    stored = open_sources(spark, source)["price_history"].select(*PRICE_KEY, "version", "price_index")
+    history = open_sources(spark, source)["price_history"]
+    stored = history.select(*PRICE_KEY, "version", "price_index")
     return stored.withColumn("damped_index", damped_index("price_index", damping))
 
 

@@ -1,4 +1,5 @@
-SELECT room_type_id, date_day, hotel_id, price_index, ifnull(calendar.coefficient, 1) AS coefficient,
+SELECT room_type_id, date_day, hotel_id, price_index,
+    ifnull(calendar.coefficient, 1) AS coefficient,
     round(least(max_price, greatest(
         min_price, round(anchor_price * price_index * ifnull(calendar.coefficient, 1), 6)
     ))) AS dynamic_price

@@ -37,6 +37,9 @@ WITH checks AS (
     UNION ALL
     SELECT ['state_repeat'], count(*), [
         count(*) FILTER (hotel_id IS NOT NULL AND considered_date IS NOT NULL AND sharing > 1)
-    ] FROM (SELECT *, count(*) OVER (PARTITION BY hotel_id, considered_date) AS sharing FROM pricing_state)
+    ] FROM (
+        SELECT *, count(*) OVER (PARTITION BY hotel_id, considered_date) AS sharing
+        FROM pricing_state
+    )
 )
 SELECT unnest(rules) AS rule, size AS table_rows, unnest(bad) AS bad_rows FROM checks

@@ -32,11 +32,13 @@ def room_night_kpis(spark: SparkSession, source: Source) -> DataFrame:
         "rooms_sold": "sum(room_count)",
         "revenue": "coalesce(sum(revenue), 0)",
     }
-    booked = room_nights(tables).groupBy("hotel_id", *named(night="stay_date")).agg(*named(**totals))
     # Each booked night brings along the empty nights up to the hotel's next booked one.
     following = F.lead("night").over(Window.partitionBy("hotel_id").orderBy("night"))
     return (
-        booked.withColumn("until", F.coalesce(F.date_sub(following, 1), "night"))
+        room_nights(tables)
+        .groupBy("hotel_id", *named(night="stay_date"))
+        .agg(*named(**totals))
+        .withColumn("until", F.coalesce(F.date_sub(following, 1), "night"))
         .transform(attach_capacity, tables["room_types"])
         .withColumn("stay_date", each_day(F.col("night"), F.col("until")))
         .withColumns({name: F.expr(f"if(stay_date = night, {name}, 0)") for name in totals})

@@ -95,8 +95,13 @@ def top_price_moves(
         .withColumn("price_change", F.expr("fresh_price - served_price"))
         .withColumn("move_rank", F.row_number().over(largest_first))
         .filter(f"move_rank <= {per_hotel}")
-        .selectExpr(
-            "hotel_id", "move_rank", "considered_date", "served_price", "fresh_price", "price_change"
+        .select(
+            "hotel_id",
+            "move_rank",
+            "considered_date",
+            "served_price",
+            "fresh_price",
+            "price_change",
         )
     )
 

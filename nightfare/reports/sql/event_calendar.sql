@@ -5,5 +5,6 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT *,
-    coalesce((SELECT max(coefficient) FROM {clean_coefficients} WHERE power = hse), 1) AS coefficient
+    coalesce((SELECT max(coefficient) FROM {clean_coefficients} WHERE power = hse), 1)
+        AS coefficient
 FROM days

@@ -3,7 +3,8 @@ WITH days AS (
     FROM {hotel_days}
     WHERE revpar IS NOT NULL
 )
-SELECT hotel_id, considered_date, revpar, median_revpar, mad, (revpar - median_revpar) / mad AS score
+SELECT hotel_id, considered_date, revpar, median_revpar, mad,
+    (revpar - median_revpar) / mad AS score
 FROM days
 JOIN (
     SELECT hotel_id, stay_month, median(revpar) AS median_revpar, mad(revpar) AS mad

@@ -13,7 +13,9 @@ from nightfare.sources.catalog import Source, open_sources
 def bookings_that_count(spark: SparkSession, source: Source) -> DataFrame:
     """The bookings that are neither canceled nor free, with their number of paid offers."""
     billable = bookings.billable_bookings(open_sources(spark, source)["bookings"])
-    return billable.select("booking_id", "hotel_id", "arrival_date", "departure_date", "paid_offers")
+    return billable.select(
+        "booking_id", "hotel_id", "arrival_date", "departure_date", "paid_offers"
+    )
 
 
 def nights_slept(spark: SparkSession, source: Source) -> DataFrame:

@@ -19,7 +19,9 @@ def filled_days(spark: SparkSession, source: Source, config: RunConfig = DEFAULT
     return features.fill_missing(daily_performance(spark, tables, config))
 
 
-def calendar_days(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def calendar_days(
+    spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
+) -> DataFrame:
     """The filled days with their calendar parts."""
     return features.calendar_features(filled_days(spark, source, config))
 

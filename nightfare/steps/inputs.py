@@ -11,7 +11,12 @@ from nightfare.operators import bands, events, snapshots
 from nightfare.operators.scope import attach_hotel
 from nightfare.operators.serving import HOTEL_NIGHT, order_by_date
 from nightfare.operators.sheets import accepted_sheet_rows
-from nightfare.plans.extracts import coming_multipliers, daily_performance, latest_figures, year_window
+from nightfare.plans.extracts import (
+    coming_multipliers,
+    daily_performance,
+    latest_figures,
+    year_window,
+)
 from nightfare.session import materialize
 from nightfare.sources.catalog import Source, open_sources
 
@@ -67,7 +72,9 @@ def distinct_master_bands(spark: SparkSession, source: Source) -> DataFrame:
     return bands.master_bands(tables["price_bands"], tables["room_types"])
 
 
-def banded_nights(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def banded_nights(
+    spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
+) -> DataFrame:
     """Each night's figures with every master-room band of its date."""
     tables = open_sources(spark, source)
     figures = latest_figures(tables, config)
@@ -86,7 +93,9 @@ def days_of_events(
     return events.event_days(events_that_count(spark, source), config.year_start, config.year_end)
 
 
-def holiday_peaks(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def holiday_peaks(
+    spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
+) -> DataFrame:
     """Each hotel's last event day of the year, and its highest event power of the year."""
     return events.holiday_peak(events_that_count(spark, source), config.year_start, config.year_end)
 

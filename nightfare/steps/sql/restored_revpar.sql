@@ -1,6 +1,5 @@
-SELECT hotel_id, considered_date, coalesce(
-        (revpar - min(revpar) OVER hotel) / nullif(max(revpar) OVER hotel - min(revpar) OVER hotel, 0),
-        0
-    ) AS scaled_revpar, revpar
+SELECT hotel_id, considered_date,
+    coalesce((revpar - low) / nullif(high - low, 0), 0) AS scaled_revpar, revpar
 FROM {tier_points}
-WINDOW hotel AS (PARTITION BY hotel_id)
+JOIN (SELECT hotel_id, min(revpar) AS low, max(revpar) AS high FROM {tier_points} GROUP BY ALL)
+    USING (hotel_id)

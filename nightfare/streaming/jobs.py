@@ -76,7 +76,8 @@ def stream_occupancy_pace(
     The cut-offs are part of the stream's state, so each business date has a table of its own.
     """
     feed = Feed(spark, source, "snapshots", f"occupancy_pace/{config.today}", output, landing)
-    dates = materialize(price_dates(feed.static["hotels"], feed.static["price_bands"], config.today))
+    hotels, bands = feed.static["hotels"], feed.static["price_bands"]
+    dates = materialize(price_dates(hotels, bands, config.today))
     night = ("hotel_id", "considered_date AS date_day")
     rates = ("occupancy_rates", "occupancy_rates_past")
 

@@ -132,7 +132,7 @@ def _price_record(rng: random.Random) -> dict:
 
 
 def _served_row(rng: random.Random) -> dict:
-    row = {column.name: -1.0 if column.dataType == DOUBLE else -1 for column in SCHEMAS["pricing_state"]}
+    row = dict.fromkeys(SCHEMAS["pricing_state"].names, -1)
     row["hotel_id"] = rng.choice([1, 2, 4, 8, 77])
     row["considered_date"] = rng.choice(RECENT_NIGHTS)
     row["dynamic_price"] = rng.choice([0.0, 80.0, 148.0, 200.0])

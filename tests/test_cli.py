@@ -15,7 +15,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_runs_for_the_given_day_and_hotels(spark, messy, tmp_path):
     saved = str(tmp_path / "pace")
-    main(["occupancy_pace", "--source", messy, "--today", "2024-12-30", "--hotels", "4", "--save", saved])
+    scope = ["--today", "2024-12-30", "--hotels", "4"]
+    main(["occupancy_pace", "--source", messy, *scope, "--save", saved])
     pace = pq.read_table(saved).to_pydict()
     assert set(pace["hotel_id"]) == {4}
     assert str(min(pace["date_day"])) >= "2024-12-30"

@@ -45,7 +45,8 @@ def profiles_by_hand(folder):
     for row in defined_records(folder, "hotel_days"):
         night = row["considered_date"]
         if night.year == 2023 and row["occupancy"] is not None:
-            hotels[row["hotel_id"]].append((night.weekday(), 7 + (night.month - 1) // 3, row["occupancy"]))
+            places = (night.weekday(), 7 + (night.month - 1) // 3)
+            hotels[row["hotel_id"]].append((*places, row["occupancy"]))
     profiles = {}
     for hotel, nights in hotels.items():
         mean = np.mean([occupancy for *_, occupancy in nights])
@@ -61,7 +62,7 @@ def portfolio(spark, hotels, year):
     figures = {"created_date": "2024-06-01", "inventory_rooms": 1, "cf_adr_by_room": 1}
     return sources(
         spark,
-        hotels=[{"id": number, "company_id": company} for number, (company, _) in enumerate(hotels)],
+        hotels=[{"id": n, "company_id": company} for n, (company, _) in enumerate(hotels)],
         snapshots=[
             {"company_id": company, "considered_date": night, **figures}
             | dict.fromkeys(("cf_occ", "net_room_revenue"), weekend if night.weekday() > 4 else 50)
@@ -84,7 +85,8 @@ def test_kmeans_fills_every_cluster_and_converges(seed):
 @pytest.mark.parametrize("features, count", [(("revpar", "occupancy", "adr"), 3), (("adr",), 4)])
 def test_multi_feature_tiers_are_converged_and_ordered_by_revpar(spark, messy, features, count):
     tiered = multi_feature_tiers(spark, messy, RunConfig(tier_count=count), features)
-    tiers = {row[:2]: row[2:] for row in rows(tiered, "hotel_id", "considered_date", "new_cluster", "revpar")}
+    found = rows(tiered, "hotel_id", "considered_date", "new_cluster", "revpar")
+    tiers = {row[:2]: row[2:] for row in found}
     hotels = this_years_points(messy, features, lambda row: row["revpar"] is not None)
     assert set(tiers) == {(hotel, night) for hotel in hotels for night in hotels[hotel]}
     for hotel, nights in hotels.items():
@@ -97,7 +99,8 @@ def test_multi_feature_tiers_are_converged_and_ordered_by_revpar(spark, messy, f
 def test_multi_feature_tiers_do_not_depend_on_row_order(spark, messy):
     tables = open_sources(spark, messy)
     scattered = tables.replace(snapshots=tables["snapshots"].repartition(5))
-    assert_same_rows(rows(multi_feature_tiers(spark, scattered)), rows(multi_feature_tiers(spark, tables)))
+    expected = rows(multi_feature_tiers(spark, tables))
+    assert_same_rows(rows(multi_feature_tiers(spark, scattered)), expected)
 
 
 def test_portfolio_tiers_come_from_one_saved_converged_model(spark, sample, tmp_path):
@@ -113,12 +116,15 @@ def test_portfolio_tiers_come_from_one_saved_converged_model(spark, sample, tmp_
 
     points, labels = np.array([row[2:5] for row in found]), np.array([row[5] for row in found])
     assert share_at_nearest_mean(points, labels) >= 0.99
-    order = [(revpar.min(), revpar.mean()) for revpar in (points[labels == n, 0] for n in (1, 2, 3))]
+    revpars = [points[labels == tier, 0] for tier in (1, 2, 3)]
+    order = [(revpar.min(), revpar.mean()) for revpar in revpars]
     assert order == sorted(order)
     assert list(tmp_path.glob("models/portfolio_tiers-*/metadata"))
 
 
-@pytest.mark.parametrize("hotels, tiers", [([], set()), ([(1, 50)], {1}), ([(1, 90), (2, 70)], {1, 2})])
+@pytest.mark.parametrize(
+    "hotels, tiers", [([], set()), ([(1, 50)], {1}), ([(1, 90), (2, 70)], {1, 2})]
+)
 def test_portfolio_tiers_are_no_more_than_the_distinct_points(spark, hotels, tiers):
     tiered = portfolio_demand_tiers(spark, portfolio(spark, hotels, 2024))
     assert {tier for (tier,) in rows(tiered, "new_cluster")} == tiers
@@ -139,7 +145,7 @@ def test_segments_are_converged_and_numbered_by_size(spark, request, tables):
 def test_one_outlier_among_near_copies_still_leaves_four_segments(spark):
     hotels = [(company, 60) for company in range(20)] + [(20, 60.001), (21, 60.002), (22, 9000)]
     segmented = hotel_segments(spark, portfolio(spark, hotels, 2023))
-    assert [segment for _, segment in sorted(rows(segmented, "hotel_id", "segment"))] == [1] * 20 + [2, 3, 4]
+    assert dict(rows(segmented, "hotel_id", "segment")) == dict(enumerate([1] * 20 + [2, 3, 4]))
 
 
 def assert_exact_peers(found, profiles, companies):

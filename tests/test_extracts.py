@@ -36,20 +36,23 @@ def test_every_tied_newest_snapshot_meets_every_distinct_band(spark):
     snapshots.append(snapshot(night, None, no_rooms=4))
     snapshots.append(snapshot(night, "2024-07-02", no_rooms=5, hotel_booking_room_type_id=10))
     bands = [band(night), band(night), band(night, 110)]
-    tables = sources(spark, hotels=HOTEL, room_types=ROOM_TYPE, snapshots=snapshots, price_bands=bands)
+    tables = sources(
+        spark, hotels=HOTEL, room_types=ROOM_TYPE, snapshots=snapshots, price_bands=bands
+    )
 
     found = rows(daily_performance(spark, tables), "no_rooms", "base_price", "days_prior")
     assert sorted(found) == [(2, 100, 4), (2, 110, 4), (3, 100, 4), (3, 110, 4)]
 
 
 def test_holiday_power_marks_the_last_event_day_unless_asked_for_every_day(spark):
+    imported = {"hotel_id": 1, "is_imported": True}
     spans = [("2024-03-01", "2024-03-03", 5), ("2024-12-24", "2024-12-26", 2)]
     tables = sources(
         spark,
         hotels=HOTEL,
         snapshots=[snapshot(night, "2024-01-01") for night in ("2024-03-02", "2024-12-26")],
         special_events=[
-            {"hotel_id": 1, "start_date": start, "end_date": end, "power": power, "is_imported": True}
+            {**imported, "start_date": start, "end_date": end, "power": power}
             for start, end, power in spans
         ],
     )
@@ -64,7 +67,8 @@ def test_holiday_power_marks_the_last_event_day_unless_asked_for_every_day(spark
 
 def test_the_year_window_and_lead_follow_today(spark):
     nights = ("2023-12-31", "2024-01-01", "2025-12-31", "2026-01-01")
-    tables = sources(spark, hotels=HOTEL, snapshots=[snapshot(night, "2023-01-01") for night in nights])
+    snapshots = [snapshot(night, "2023-01-01") for night in nights]
+    tables = sources(spark, hotels=HOTEL, snapshots=snapshots)
     days = daily_performance(spark, tables, RunConfig(today=date(2025, 12, 30)))
     assert sorted(rows(days, "days_prior")) == [(-729,), (1,)]
 

@@ -31,7 +31,8 @@ def hotel_with_rooms(spark, nights_and_rooms):
         {"company_id": 7, "considered_date": night, "created_date": "2023-01-01", "no_rooms": rooms}
         for night, rooms in nights_and_rooms
     ]
-    return sources(spark, hotels=[{"id": 1, "company_id": 7, "room_type_id": 10}], snapshots=snapshots)
+    hotel = {"id": 1, "company_id": 7, "room_type_id": 10}
+    return sources(spark, hotels=[hotel], snapshots=snapshots)
 
 
 def test_prior_year_is_the_first_date_with_the_same_iso_week_and_weekday(spark):
@@ -42,7 +43,8 @@ def test_prior_year_is_the_first_date_with_the_same_iso_week_and_weekday(spark):
         date(2024, 12, 29): date(2023, 1, 1),
         date(2024, 12, 30): date(2023, 1, 2),
     }
-    tables = hotel_with_rooms(spark, [(night, night.toordinal()) for night in [*last_year, *expected]])
+    nights = [*last_year, *expected]
+    tables = hotel_with_rooms(spark, [(night, night.toordinal()) for night in nights])
     found = rows(pricing_features(spark, tables), "considered_date", "no_rooms_previous_year")
     assert {night: date.fromordinal(rooms) for night, rooms in found} == expected
 
@@ -76,9 +78,8 @@ def test_the_index_follows_the_configured_weights_and_scaling(spark, messy):
 
 
 def test_a_missing_date_leaves_a_gap_by_date_but_shifts_prices_by_position(spark):
-    prices = frame(
-        spark, "hotel_id bigint, considered_date date", [(1, f"2024-07-0{day}") for day in (1, 2, 3)]
-    )
+    nights = [(1, date(2024, 7, day)) for day in (1, 2, 3)]
+    prices = frame(spark, "hotel_id bigint, considered_date date", nights)
     adjusted = frame(
         spark,
         "hotel_id bigint, date_day date, hse int, price_index double, dynamic_price double",

@@ -38,7 +38,8 @@ def test_booking_nights_are_split_by_stay_month(spark, messy, tmp_path):
 
 
 def test_quarantined_sheet_lines_keep_their_cells(spark, tmp_path):
-    line = {"hotel_id": 1, "line_no": 2, "considered_date": " 2024-07-01", "adr_previous_year": "9,5\n"}
+    cells = {"considered_date": " 2024-07-01", "adr_previous_year": "9,5\n"}
+    line = {"hotel_id": 1, "line_no": 2, **cells}
     load_prior_year(spark, sources(spark, prior_year=[line]), str(tmp_path))
     assert rows(written(spark, tmp_path, "prior_year_quarantine").read()) == [
         (1, 2, " 2024-07-01", None, None, "9,5\n", "bad_number")

@@ -74,11 +74,13 @@ def test_the_forecast_covers_the_right_nights_and_never_sees_later_snapshots(spa
 
     later = F.expr("if(created_date >= '2024-06-01', cf_occ / 2, cf_occ)")
     altered = tables.replace(snapshots=tables["snapshots"].withColumn("cf_occ", later))
-    assert_same_rows(rows(occupancy_forecast(spark, altered).drop("actual")), rows(forecast.drop("actual")))
+    repeated = occupancy_forecast(spark, altered)
+    assert_same_rows(rows(repeated.drop("actual")), rows(forecast.drop("actual")))
 
 
 def test_without_history_the_forecast_is_what_is_on_the_books(spark):
-    report = {"company_id": 7, "considered_date": "2024-06-09", "created_date": "2024-05-01", "cf_occ": 40}
+    night = {"company_id": 7, "considered_date": "2024-06-09"}
+    report = {**night, "created_date": "2024-05-01", "cf_occ": 40}
     tables = sources(spark, hotels=[{"id": 1, "company_id": 7}], snapshots=[report])
     assert rows(occupancy_forecast(spark, tables), "predicted") == [(0.4,)]
 
@@ -132,8 +134,9 @@ def test_the_optimal_price_beats_every_other_in_the_band(spark):
         for demand in (0, 0.2, 9, 30, 400)
         for _ in range(10)
     ]
-    ddl = "base_price double, min_price double, max_price double, rooms_free bigint"
-    assert_best_in_band(with_optimal_price(frame(spark, f"{ddl}, base_demand double, elasticity double", nights)))
+    band = "base_price double, min_price double, max_price double"
+    demand = "rooms_free bigint, base_demand double, elasticity double"
+    assert_best_in_band(with_optimal_price(frame(spark, f"{band}, {demand}", nights)))
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy"])

@@ -18,7 +18,10 @@ def whole_key():
 def steps(spark):
     """Rows of which one key holds half, spread over several partitions."""
     rng = random.Random(5)
-    values = [(rng.choice([0, rng.randrange(200)]), n, rng.choice([1, 4, None])) for n in range(3000)]
+    values = [
+        (rng.choice([0, rng.randrange(200)]), step, rng.choice([1, 4, None]))
+        for step in range(3000)
+    ]
     return frame(spark, "key int, step int, value int", values).repartition(6).checkpoint()
 
 
@@ -45,7 +48,8 @@ def test_exactly_one_of_many_equal_rows_is_marked(steps):
 
 def test_a_hot_group_stays_spread_over_tasks(spark, steps):
     hot = steps.filter("key = 0")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, many_tasks):
         for result in (
             with_previous(hot, ["key"], ["step"], ["value"], F.expr("step DIV 100")),
             mark_first(hot, ["key"], ["value"], "is_first"),

@@ -4,13 +4,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from nightfare.sources.files import Folder
 from nightfare.sources.table import FileTable, Layout
 from tests.support import assert_same_rows, frame, rows
 
-JUNE, JULY = date(2024, 6, 30), date(2024, 7, 1)
+JUNE, JULY, AUGUST = date(2024, 6, 30), date(2024, 7, 1), date(2024, 8, 2)
 STORED = [(JUNE, 1), (JULY, 2), (JULY, 3), (None, 4)]
 
 
@@ -25,8 +24,8 @@ def stored(spark, tmp_path):
 
 def test_an_upsert_replaces_all_rows_of_a_key_and_leaves_other_partitions_alone(spark, stored):
     before = stored.current_folders()
-    stored.upsert(nights(spark, [(JULY, None), (date(2024, 8, 1), 5)]), ["night"])
-    assert_same_rows(rows(stored.read()), [(JUNE, 1), (JULY, None), (date(2024, 8, 1), 5), (None, 4)])
+    stored.upsert(nights(spark, [(JULY, None), (AUGUST, 5)]), ["night"])
+    assert_same_rows(rows(stored.read()), [(JUNE, 1), (JULY, None), (AUGUST, 5), (None, 4)])
     rewritten = set(before) - set(stored.current_folders())
     assert [Path(folder).name for folder in rewritten] == ["stay_month=2024-07-01"]
 
@@ -38,8 +37,8 @@ def test_a_merge_reaches_the_partition_of_null_dates(spark, stored):
 
 @pytest.mark.parametrize("write", [FileTable.replace, FileTable.append])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, stored, write):
-    partly_broken = spark.range(0, 100, numPartitions=4).select(
-        F.lit(JULY).alias("night"), F.expr("int(if(id = 99, raise_error('lost'), id))").alias("rooms")
+    partly_broken = spark.range(0, 100, numPartitions=4).selectExpr(
+        f"DATE '{JULY}' AS night", "int(if(id = 99, raise_error('lost'), id)) AS rooms"
     )
     with pytest.raises(Exception, match="lost"):
         write(stored, partly_broken)

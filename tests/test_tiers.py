@@ -39,7 +39,9 @@ def test_floors_equal_those_found_by_hand(spark, max_rows_per_task):
     ]
     fitted = tier_floors(revpar_frame(spark, hotels), ["hotel_id"], [1, 3, 6], max_rows_per_task)
     assert {(hotel, k): floors for hotel, k, floors in rows(fitted)} == {
-        (hotel, k): floors_by_hand(values, k) for hotel, values in enumerate(hotels) for k in (1, 3, 6)
+        (hotel, k): floors_by_hand(values, k)
+        for hotel, values in enumerate(hotels)
+        for k in (1, 3, 6)
     }
 
 
