@@ -97,17 +97,19 @@ def multi_feature_tiers(
     source: Source,
     config: RunConfig = DEFAULT_RUN,
     features: Sequence[str] = DEMAND_FEATURES,
+    tier_count: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tier each hotel's nights of this year on several scaled features, one model per hotel.
 
-    There are ``config.tier_count`` tiers, numbered by their lowest revpar whatever the features.
+    There are ``tier_count`` tiers, by default as many as in pricing. They are numbered by their
+    lowest revpar, whatever the features.
     """
     tables = open_sources(spark, source)
     figures = list(dict.fromkeys(["revpar", *features]))
     days = reported_days(tables, config.year_start, config.year_end)
     days = days.filter(present(*figures)).select(*COMPANY_NIGHT, *figures)
-    columns, tier_count = days.columns, config.tier_count
+    columns, tier_count = days.columns, tier_count or config.tier_count
 
     def cluster(year: pa.Table) -> pa.Table:
         points = np.column_stack([year[f"scaled_{name}"].to_numpy() for name in features])

@@ -108,23 +108,26 @@ def booking_facts(
     )
 
 
-def nightly_totals(facts: DataFrame) -> DataFrame:
-    """Per hotel and night: `booking_facts` counted as rooms, their mean rate and their revenue."""
-    revenue = F.sum("rate_total")
-    return (
-        stay_nights(facts, "considered_date")
-        .groupBy("hotel_id", "considered_date")
-        .agg(
-            F.sum("facts").alias("no_rooms"),
-            round_whole(F.try_divide(revenue, F.sum("rated_facts"))).alias("cf_adr_by_room"),
-            round_whole(revenue).alias("net_room_revenue"),
-        )
+def sum_facts(nights: DataFrame) -> DataFrame:
+    """Add up `booking_facts` per hotel and night. The sums can be added up again with others."""
+    sums = named(facts="sum(facts)", rated_facts="sum(rated_facts)", rate_total="sum(rate_total)")
+    return nights.groupBy("hotel_id", "considered_date").agg(*sums)
+
+
+def nightly_totals(sums: DataFrame) -> DataFrame:
+    """From `sum_facts`: the facts counted as rooms, their mean rate and their revenue."""
+    return sums.select(
+        "hotel_id",
+        "considered_date",
+        F.col("facts").alias("no_rooms"),
+        round_whole(F.try_divide("rate_total", "rated_facts")).alias("cf_adr_by_room"),
+        round_whole("rate_total").alias("net_room_revenue"),
     )
 
 
-def nightly_kpis(facts: DataFrame, room_types: DataFrame) -> DataFrame:
+def nightly_kpis(sums: DataFrame, room_types: DataFrame) -> DataFrame:
     """The `nightly_totals` set against each hotel's capacity, in the shape of snapshot figures."""
-    return attach_capacity(nightly_totals(facts), room_types).select(
+    return attach_capacity(nightly_totals(sums), room_types).select(
         "hotel_id",
         "considered_date",
         F.try_divide("no_rooms", "capacity").alias("cf_occ"),

@@ -29,8 +29,11 @@ _WEEK_SLOT = ("year", "week_number", "day_of_week")
 
 
 def fill_missing(performance: DataFrame) -> DataFrame:
-    """Count every missing figure as 0. A day without a band is thereby priced at 0."""
-    return performance.fillna(0, [*ROW_ORDER, "holiday_power"])
+    """Count every missing or infinite figure as 0. A day without a band is thereby priced at 0."""
+    figures = [*ROW_ORDER, "holiday_power"]
+    doubles = [name for name, kind in performance.dtypes if name in figures and kind == "double"]
+    finite = {name: F.expr(f"if(abs({name}) < double('inf'), {name}, 0)") for name in doubles}
+    return performance.withColumns(finite).fillna(0, figures)
 
 
 def calendar_features(days: DataFrame) -> DataFrame:

@@ -14,7 +14,13 @@ from nightfare.operators.bands import (
     pace_on_price_dates,
     price_dates,
 )
-from nightfare.operators.bookings import billable_nights, booking_facts, nightly_kpis
+from nightfare.operators.bookings import (
+    billable_nights,
+    booking_facts,
+    nightly_kpis,
+    stay_nights,
+    sum_facts,
+)
 from nightfare.operators.events import (
     attach_events,
     daily_holiday_power,
@@ -148,8 +154,13 @@ def stay_night_kpis(spark: SparkSession, source: Source) -> DataFrame:
     Every combination of a booking's guests, offers, charges and room types counts as one room.
     """
     tables = open_sources(spark, source)
+    return nightly_kpis(facts_by_night(tables), tables["room_types"])
+
+
+def facts_by_night(tables: Sources) -> DataFrame:
+    """The unrounded sums over the facts of all bookings, per hotel and night."""
     facts = booking_facts(*(tables[table] for table in BOOKING_TABLES))
-    return nightly_kpis(facts, tables["room_types"])
+    return sum_facts(stay_nights(facts, "considered_date"))
 
 
 def booked_nights(tables: Sources) -> DataFrame:

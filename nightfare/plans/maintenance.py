@@ -25,6 +25,7 @@ def compact_price_history(
 
     The history of the output folder is compacted, or that of the source if it has none yet. The
     archive is written first and only once, so a crash in between loses and doubles nothing.
+    Timestamps decide, not versions: a version that is archived whole may be numbered again.
     """
     folder = output_folder(spark, output)
     table = FileTable(spark, f"{folder}/price_history")

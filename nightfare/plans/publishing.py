@@ -174,7 +174,7 @@ def publish_to_database(
     served_before = tables["pricing_state"]
     report = report_table(spark, output_folder(spark, output))
     PricingRun(spark, tables, config, hotel_ids).publish(report, serving, history)
-    return _control_totals(served_before, serving, history, config)
+    return materialize(_control_totals(served_before, serving, history, config))
 
 
 def consecutive_runs(

@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_HOT_KEY_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SESSION_SETTINGS = {
-    # Split the partitions of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _HOT_KEY_SETTING: "true",
     # Join by hash, without sorting the large side, where the other's partitions prove small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One run generates more classes than the default cache holds.
@@ -31,6 +31,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("nightfare").config(map=options).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have Spark split every hot join key, unless the session has made its own choice.
+
+    By default it does so only where no later step wants the same partitioning, which would leave a
+    hot night in one task through a whole chain of joins. Results are not affected.
+    """
+    if spark.conf.get(_HOT_KEY_SETTING, None) is None:
+        spark.conf.set(_HOT_KEY_SETTING, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from nightfare.operators.scope import priced_hotels, scope_to_targets
+from nightfare.session import split_hot_keys
 from nightfare.sources.schemas import DOUBLE, SCHEMAS, SchemaError, check_schema
 
 
@@ -94,7 +95,11 @@ Source = str | PathLike | Sources
 
 
 def open_sources(spark: SparkSession, source: Source) -> Sources:
-    """The tables behind ``source``: a folder of Parquet tables, or sources already opened."""
+    """The tables behind ``source``: a folder of Parquet tables, or sources already opened.
+
+    Every job starts here, so this is also where the session is told to `split_hot_keys`.
+    """
+    split_hot_keys(spark)
     if isinstance(source, Sources):
         return source
     return Sources(partial(read_parquet, spark, source))

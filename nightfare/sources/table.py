@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Protocol
@@ -72,6 +73,10 @@ class _Commit:
     labels: list[str] = field(default_factory=list)
 
 
+def _commit_file(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 class FileTable:
     """A `Table` in a folder, as Parquet unless another format is given.
 
@@ -96,7 +101,12 @@ class FileTable:
 
     def commit_count(self) -> int:
         """How many writes have taken effect."""
-        return self._head().number
+        # Commits are numbered without gaps, so the last is found without listing them all.
+        beyond = 2
+        while self._log.holds(_commit_file(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, key=lambda n: not self._log.holds(_commit_file(n)))
 
     def exists(self) -> bool:
         return self.commit_count() > 0
@@ -172,8 +182,9 @@ class FileTable:
         self.merge(rows, replace_keys, label)
 
     def _head(self) -> _Commit:
-        names = self._log.names()
-        return _Commit(**json.loads(self._log.read_text(names[-1]))) if names else _Commit()
+        if number := self.commit_count():
+            return _Commit(**json.loads(self._log.read_text(_commit_file(number))))
+        return _Commit()
 
     def _load(self, head: _Commit, folders: Sequence[str]) -> DataFrame:
         if head.schema is None:
@@ -211,7 +222,7 @@ class FileTable:
         self._record(_Commit(number, schema, kept + written, labels[-_LABELS_KEPT:]))
 
     def _record(self, commit: _Commit) -> None:
-        self._log.create_text(f"{commit.number:08d}.json", json.dumps(asdict(commit)))
+        self._log.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/{folder}"

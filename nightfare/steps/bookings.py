@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nightfare.functions.pricing import nightly_rate
 from nightfare.operators import bookings
 from nightfare.operators.serving import HOTEL_NIGHT
-from nightfare.plans.extracts import BOOKING_TABLES, stay_night_kpis
+from nightfare.plans.extracts import BOOKING_TABLES, facts_by_night, stay_night_kpis
 from nightfare.sources.catalog import Source, open_sources
 
 
@@ -44,7 +44,7 @@ def facts_per_booking(spark: SparkSession, source: Source) -> DataFrame:
 
 def totals_per_night(spark: SparkSession, source: Source) -> DataFrame:
     """The rooms, mean rate and revenue that the bookings give each hotel and night."""
-    return bookings.nightly_totals(facts_per_booking(spark, source))
+    return bookings.nightly_totals(facts_by_night(open_sources(spark, source)))
 
 
 def hotel_capacities(spark: SparkSession, source: Source) -> DataFrame:

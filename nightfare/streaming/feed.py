@@ -1,5 +1,6 @@
 """A source table as a stream of Parquet files that arrive in a landing folder."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -66,13 +67,22 @@ class Feed:
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(availableNow=True)
-            .foreachBatch(lambda batch, number: write(batch, f"batch {number}"))
+            .foreachBatch(lambda batch, number: write(self._adopted(batch), f"batch {number}"))
         )
         for _ in self._deliveries():
             with _state_on_disk(self._spark):
                 query = writer.start()
             query.awaitTermination()
 
+    def _adopted(self, batch: DataFrame) -> DataFrame:
+        """The batch in the job's own session; that of a stateful stream is not adaptive."""
+        view = f"batch_{uuid.uuid4().hex}"
+        batch.createGlobalTempView(view)
+        try:
+            return self._spark.table(f"global_temp.{view}")
+        finally:
+            self._spark.catalog.dropGlobalTempView(view)
+
     def _deliveries(self) -> Iterator[None]:
         """Pause whenever files are waiting: once for a landing folder, else after each delivery."""
         if self._landing:
@@ -86,7 +96,10 @@ class Feed:
         bounds = [float("-inf"), *cuts, float("inf")]
         for number, (after, until) in enumerate(zip(bounds, bounds[1:])):
             path = f"{self._replay_folder}/{number}"
-            if not Folder(self._spark, path).holds("_SUCCESS"):
+            folder = Folder(self._spark, path)
+            if not folder.holds("_SUCCESS"):
+                if folder.names():
+                    raise RuntimeError(f"{path} holds half a delivery; remove it and replay again")
                 delivery = stored.filter((arrival > after) & (arrival <= until))
                 delivery.write.mode("append").parquet(path)
             yield

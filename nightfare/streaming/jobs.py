@@ -14,11 +14,12 @@ from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import present
 from nightfare.functions.dates import week_start, within
 from nightfare.operators.bands import price_dates
+from nightfare.operators.bookings import nightly_kpis, sum_facts
 from nightfare.operators.history import PRICE_KEY, still_relevant
 from nightfare.operators.serving import HOTEL_NIGHT, best_adjusted_price
 from nightfare.operators.skew import join_summary
 from nightfare.operators.snapshots import COMPANY_NIGHT, hotel_level_snapshots, snapshot_occupancy
-from nightfare.plans.extracts import forward_horizon, holiday_adjusted_prices, stay_night_kpis
+from nightfare.plans.extracts import facts_by_night, forward_horizon, holiday_adjusted_prices
 from nightfare.reports.feed import feed_activity
 from nightfare.reports.pace import sellout_alerts
 from nightfare.reports.performance import hotel_days
@@ -59,9 +60,26 @@ def stream_sellout_alerts(
 def stream_stay_night_kpis(
     spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Update nightly occupancy, rate and revenue as reservations arrive, each exactly once."""
+    """Update nightly occupancy, rate and revenue as reservations arrive, each exactly once.
+
+    The table holds unrounded sums, to which a batch adds its own. A streaming join would shuffle
+    all charges for every batch; here only those of the batch's bookings are looked up.
+    """
     feed = Feed(spark, source, "bookings", "stay_night_kpis", output, landing)
-    return _upsert_updates(feed, stay_night_kpis(spark, feed.sources), HOTEL_NIGHT)
+    table = _result_table(feed, "considered_date")
+    table.create_if_missing(facts_by_night(feed.sources).schema)
+
+    def write(batch: DataFrame, label: str) -> None:
+        arrived = batch.selectExpr("id AS hotel_booking_id")
+        children = {
+            name: feed.static[name].join(arrived, "hotel_booking_id", "left_semi")
+            for name in ("booking_prices", "booking_room_types")
+        }
+        added = facts_by_night(feed.static.replace(bookings=batch, **children))
+        table.merge(added, lambda stored, new: sum_facts(stored.unionByName(new)), label)
+
+    feed.consume(feed.rows.drop("remark"), write)
+    return nightly_kpis(table.read(), feed.static["room_types"])
 
 
 def stream_occupancy_pace(

@@ -4,9 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from nightfare.session import build_session
 from tests.messy import write_messy_tables
+from tests.support import assert_scalable
 
 # Tiny inputs never pay back the time that the optimizing compiler takes.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -31,6 +33,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def only_scalable_plans(monkeypatch):
+    """Check the plan of everything that any test materializes, writes or looks at."""
+
+    def checked(method):
+        def call(result, *arguments):
+            assert_scalable(result)
+            return method(result, *arguments)
+
+        return call
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
+    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A realistic extract of about a hundred hotels."""

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from functools import cache
@@ -110,6 +111,13 @@ def plan_of(result):
     return text.getvalue()
 
 
+def assert_scalable(result):
+    """The plan pairs no rows blindly, calls no Python per row and has no window over everything."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the duration of a block."""

@@ -1,5 +1,6 @@
 """Features, and the overlay and update of served rows, on hand-worked cases."""
 
+import math
 from datetime import date, timedelta
 
 import pytest
@@ -57,6 +58,14 @@ def test_growth_skips_gaps_and_goes_to_only_one_of_several_equal_rows(spark):
     assert [growth for _, growth in found] == [0, 0, 0, -1, 0, 0, 0, 0.5, -0.5]
 
 
+def test_infinite_figures_count_as_zero(spark):
+    report = {"company_id": 7, "considered_date": "2024-07-01", "created_date": "2024-06-01"}
+    figures = {"net_room_revenue": math.inf, "inventory_rooms": 5, "cf_occ": -math.inf}
+    snapshots = table(spark, "snapshots", [report | figures])
+    features = pricing_features(spark, hotel_with_rooms(spark, []).replace(snapshots=snapshots))
+    assert rows(features, "net_room_revenue", "revpar", "cf_occ", "new_cluster") == [(0, 0, 0, 1)]
+
+
 def test_prices_depend_neither_on_other_hotels_nor_on_how_rows_are_spread(spark, messy):
     stored = open_sources(spark, messy)
     scattered = Sources(lambda name: stored[name].repartition(5)).for_hotels([1, 4])

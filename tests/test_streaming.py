@@ -29,15 +29,17 @@ def test_a_stream_resumes_after_a_crash_around_its_write(
 ):
     shuffled = pq.read_table(f"{messy}/{table}.parquet")
     pq.write_table(shuffled[: len(shuffled) // 2], f"{folders['landing']}/first.parquet")
-    upsert = FileTable.upsert
+    merge = FileTable.merge
 
-    def crash(*arguments):
-        if moment == "after":
-            upsert(*arguments)
-        raise OSError("power cut")
+    def crash(target, *arguments):
+        is_result = target.path.endswith("/table")
+        if moment == "after" or not is_result:
+            merge(target, *arguments)
+        if is_result:
+            raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(FileTable, "upsert", crash)
+        patch.setattr(FileTable, "merge", crash)
         job(spark, messy, **folders)
 
     pq.write_table(shuffled[len(shuffled) // 2 :], f"{folders['landing']}/second.parquet")
