@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _HOT_KEY_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -64,6 +65,12 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return f"{shared_folder(spark)}/nightfare-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, and so drops from plans."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightfare.operators.skew import join_summary
-from nightfare.session import materialize
+from nightfare.session import materialize, no_rows
 from nightfare.sources.files import Folder
 
 # A repeated write is recognized among this many labelled writes before it.
@@ -191,8 +191,7 @@ class FileTable:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         schema = StructType.fromJson(head.schema)
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self._spark.range(1).select(*nulls).limit(0)
+            return no_rows(self._spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self._spark.read.load(paths, self._format, schema, **self._options)
 

@@ -1,13 +1,12 @@
 """A source table as a stream of Parquet files that arrive in a landing folder."""
 
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightfare.session import output_folder
+from nightfare.session import no_rows, output_folder
 from nightfare.sources.catalog import Source, conform, open_sources
 from nightfare.sources.files import Folder
 from nightfare.sources.schemas import SCHEMAS
@@ -63,26 +62,23 @@ class Feed:
         Returns when everything that has arrived is written, and resumes from there next time. A
         batch that is repeated after a crash comes with the same label as before.
         """
+
+        def hand_over(batch: DataFrame, number: int) -> None:
+            # A stateful stream turns adaptive execution off in its copy of the session. The union
+            # brings the batch back into the job's own.
+            write(no_rows(self._spark, batch.schema).union(batch), f"batch {number}")
+
         writer = (
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(availableNow=True)
-            .foreachBatch(lambda batch, number: write(self._adopted(batch), f"batch {number}"))
+            .foreachBatch(hand_over)
         )
         for _ in self._deliveries():
             with _state_on_disk(self._spark):
                 query = writer.start()
             query.awaitTermination()
 
-    def _adopted(self, batch: DataFrame) -> DataFrame:
-        """The batch in the job's own session; that of a stateful stream is not adaptive."""
-        view = f"batch_{uuid.uuid4().hex}"
-        batch.createGlobalTempView(view)
-        try:
-            return self._spark.table(f"global_temp.{view}")
-        finally:
-            self._spark.catalog.dropGlobalTempView(view)
-
     def _deliveries(self) -> Iterator[None]:
         """Pause whenever files are waiting: once for a landing folder, else after each delivery."""
         if self._landing:
