@@ -14,7 +14,7 @@ from nightfare.models.fitting import DEFAULT_SEED, fit_kmeans, save_and_load, wi
 from nightfare.operators.features import HOTEL, fill_missing, filter_year
 from nightfare.operators.pricing import feature_range, scaled
 from nightfare.operators.scope import attach_hotel
-from nightfare.operators.skew import join_summary
+from nightfare.operators.skew import SizedGroups, join_summary
 from nightfare.operators.snapshots import COMPANY_NIGHT
 from nightfare.operators.tiers import assign_tiers, tier_floors, tier_number
 from nightfare.plans.extracts import daily_performance, reported_days
@@ -24,15 +24,17 @@ from nightfare.sources.catalog import Source, open_sources
 DEMAND_FEATURES = ("revpar", "occupancy", "adr")
 
 
-def tier_points(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """What the tiers are fitted to: the revpar of each of this year's performance rows."""
+def tier_points(spark: SparkSession, source: Source, config: RunConfig) -> SizedGroups:
+    """What the tiers are fitted to: the revpar of each of a hotel's performance rows this year."""
     days = filter_year(fill_missing(daily_performance(spark, source, config)), config.year)
-    return materialize(days.select("hotel_id", "considered_date", "revpar"))
+    points = days.select("hotel_id", "considered_date", "revpar")
+    return SizedGroups(points, HOTEL, config.max_rows_per_task)
 
 
 def demand_tiers(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The size and revpar range of each hotel's demand tiers, exactly as pricing forms them."""
-    tiered = assign_tiers(tier_points(spark, source, config), HOTEL, config.tier_count)
+    points = tier_points(spark, source, config)
+    tiered = assign_tiers(points.rows, points, config.tier_count)
     return tiered.groupBy("hotel_id", "new_cluster").agg(
         *named(
             points="count(*)",
@@ -53,7 +55,7 @@ def tier_count_selection(
     points = tier_points(spark, source, config)
     # Squares are taken from each tier's floor, which keeps them small enough to subtract exactly.
     tiers = (
-        join_summary(points, tier_floors(points, HOTEL, tier_counts), HOTEL)
+        join_summary(points.rows, tier_floors(points, tier_counts), HOTEL)
         .withColumn("floor", F.element_at("floors", tier_number()))
         .withColumn("excess", F.expr("revpar - floor"))
         .groupBy("hotel_id", "k", "floor")

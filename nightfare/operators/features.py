@@ -6,6 +6,7 @@ versions of a hotel's year are processed side by side, as in a backtest.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,9 @@ from nightfare.config import RunConfig
 from nightfare.functions.columns import lowest
 from nightfare.functions.dates import calendar_parts, in_years, within
 from nightfare.functions.pricing import BAND
-from nightfare.operators.skew import salt, with_previous
+from nightfare.operators.skew import SizedGroups, salt, with_previous
 from nightfare.operators.snapshots import MEASURES
 from nightfare.operators.tiers import assign_tiers
-from nightfare.session import materialize
 
 HOTEL = ("hotel_id",)
 PRIOR_YEAR = ("no_rooms_previous_year", "cf_occ_previous_year", "adr_previous_year")
@@ -81,18 +81,19 @@ def attach_pace(days: DataFrame, pace: DataFrame, by: Sequence[str] = HOTEL) ->
     return days.join(past_occupancy(pace, by), [*by, "considered_date"], "left")
 
 
-def daily_growth(days: DataFrame, by: Sequence[str] = HOTEL) -> DataFrame:
-    """Add ``daily_cagr``: the growth in rooms sold since the row before, or 0 where undefined.
-
-    Rows with the same date, revenue and rooms follow each other without growth, and are salted.
-    So any number of re-sent snapshots or conflicting bands stays spread out.
-    """
-    reading = ("considered_date", "net_room_revenue", "no_rooms")
-    linked = with_previous(
-        days, by, ["considered_date", *ROW_ORDER], ["no_rooms"], F.struct(*reading, salt())
+def daily_growth(series: SizedGroups) -> DataFrame:
+    """Add ``daily_cagr``: the growth in rooms sold since the row before, or 0 where undefined."""
+    link = partial(
+        with_previous, keys=series.keys, order=["considered_date", *ROW_ORDER], columns=["no_rooms"]
     )
+
+    def link_in_slices(days: DataFrame) -> DataFrame:
+        copies = F.struct("considered_date", "net_room_revenue", "no_rooms", salt())
+        similar = F.expr("struct(considered_date, floor(net_room_revenue / 100))")
+        return link(days, slices=[copies, similar, F.col("considered_date")])
+
     growth = F.expr("coalesce(try_divide(no_rooms, previous.no_rooms) - 1, 0)")
-    return linked.withColumn("daily_cagr", growth).drop("previous")
+    return series.apply(link, link_in_slices).withColumn("daily_cagr", growth).drop("previous")
 
 
 def build_features(
@@ -107,10 +108,10 @@ def build_features(
         filter_year(days, config.year)
         .withColumn("days_prior", F.abs("days_prior"))
         .transform(attach_pace, pace, by)
-        .transform(daily_growth, by)
         .transform(prior_year_values, filter_year(days, config.year - 1), by)
     )
-    return assign_tiers(materialize(this_year), by, config.tier_count)
+    series = SizedGroups(this_year, by, config.max_rows_per_task)
+    return assign_tiers(daily_growth(series), series, config.tier_count)
 
 
 def apply_prior_year_sheets(features: DataFrame, sheet_rows: DataFrame, today: date) -> DataFrame:

@@ -6,7 +6,7 @@ groups: they cut a group into slices, work on each slice alone, and pass only a
 slice on to the whole group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,32 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+class SizedGroups:
+    """Materialized ``rows`` whose groups have been counted, so that each is handled by its size."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int) -> None:
+        self.rows = materialize(rows)
+        self.keys = tuple(keys)
+        crowded = self.rows.groupBy(*keys).count().filter(f"count > {max_rows}").drop("count")
+        self._parts = None
+        if not crowded.isEmpty():
+            self._parts = [
+                materialize(join_summary(self.rows, crowded, keys, how))
+                for how in ("left_anti", "left_semi")
+            ]
+
+    def apply(
+        self,
+        within_tasks: Callable[[DataFrame], DataFrame],
+        across_tasks: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Treat the groups that fit in one task one way and all others another, to the same end."""
+        if self._parts is None:
+            return within_tasks(self.rows)
+        ordinary, crowded = self._parts
+        return within_tasks(ordinary).unionByName(across_tasks(crowded))
+
+
 def mark_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], flag: str
 ) -> DataFrame:
@@ -53,25 +79,30 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
-    slice_by: Column,
+    slices: Sequence[Column] = (),
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the row before, null for a group's first.
 
-    Only the first and last row of each slice are brought together. So ``slice_by`` must never be
-    null, and slices must not interleave in ``order`` unless their rows agree in ``columns``.
+    ``slices`` cut a group into ever coarser pieces, and only the first and last row of a piece go
+    on to the next. Pieces must not interleave in ``order``, unless their rows agree in ``columns``.
     """
     value = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    placed = rows.withColumn("_slice", slice_by).withColumns(
-        {
-            "previous": F.lag(value).over(in_slice),
-            "_followed": F.expr("lead(true, 1, false)").over(in_slice),
-        }
-    )
-    lane = F.expr("CASE WHEN previous IS NOT NULL AND _followed THEN _slice END")
-    edges = Window.partitionBy(*keys, lane).orderBy(*order, "_slice", "previous")
-    linked = F.coalesce("previous", F.lag(value).over(edges))
-    return placed.withColumn("previous", linked).drop("_slice", "_followed")
+    levels = {f"_slice{depth}": piece for depth, piece in enumerate(slices)}
+    unknown = {"previous": F.when(F.lit(False), value), "_parked": F.expr("bigint(NULL)")}
+    linked = rows.withColumns(levels | unknown)
+    for level in [*levels, None]:
+        piece = [*keys, level] if level else keys
+        window = Window.partitionBy(*piece, "_parked").orderBy(*order, "previous")
+        linked = linked.withColumns(
+            {
+                "previous": F.coalesce("previous", F.lag(value).over(window)),
+                "_followed": F.expr("lead(true)").over(window),
+            }
+        )
+        if level:
+            inner = f"CASE WHEN previous IS NOT NULL AND _followed THEN xxhash64({level}) END"
+            linked = linked.withColumn("_parked", F.expr(f"coalesce(_parked, {inner})"))
+    return linked.drop("_parked", "_followed", *levels)
 
 
 def with_running_total(

@@ -12,32 +12,22 @@ from pyspark.sql import functions as F
 
 from nightfare.functions import kmeans
 from nightfare.functions.columns import named
-from nightfare.operators.skew import join_summary, with_running_total
+from nightfare.operators.skew import SizedGroups, join_summary, with_running_total
 from nightfare.session import materialize
 
-# A year has 366 rows at most, unless snapshots tie or bands conflict.
-MAX_ROWS_PER_TASK = 50_000
-
 _VALUES_PER_SLICE = 4096
 
 
-def tier_floors(
-    days: DataFrame,
-    by: Sequence[str],
-    tier_counts: Sequence[int],
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
-) -> DataFrame:
+def tier_floors(series: SizedGroups, tier_counts: Sequence[int]) -> DataFrame:
     """Per group and ``k`` in ``tier_counts``, ``floors``: the lowest revpar of each tier.
 
-    ``days`` is read more than once, so it should be materialized. Its revpar must not be null.
+    The groups' revpar must not be null.
     """
-    points = days.select(*by, "revpar")
     k = F.explode(F.lit(list(tier_counts)))
-    crowded = points.groupBy(*by).count().filter(f"count > {max_rows_per_task}").drop("count")
-    if crowded.isEmpty():
-        return _floors_within_tasks(points, by, k)
-    ordinary = _floors_within_tasks(join_summary(points, crowded, by, "left_anti"), by, k)
-    return ordinary.unionByName(_floors_across_tasks(join_summary(points, crowded, by), by, k))
+    return series.apply(
+        lambda points: _floors_within_tasks(points, series.keys, k),
+        lambda points: _floors_across_tasks(points, series.keys, k),
+    )
 
 
 def tier_number() -> Column:
@@ -45,11 +35,11 @@ def tier_number() -> Column:
     return F.expr("array_size(filter(floors, floor -> floor <= revpar))")
 
 
-def assign_tiers(days: DataFrame, by: Sequence[str], tier_count: int) -> DataFrame:
-    """Add ``new_cluster``, the demand tier. Fewer distinct values give fewer tiers."""
-    floors = tier_floors(days, by, [tier_count]).drop("k")
+def assign_tiers(days: DataFrame, series: SizedGroups, tier_count: int) -> DataFrame:
+    """Add ``new_cluster``: the tier fitted to ``series``. Few distinct values give fewer tiers."""
+    floors = tier_floors(series, [tier_count]).drop("k")
     # Every row has a match. As a left join, this is skipped by aggregates that ignore the tier.
-    with_floors = join_summary(days, floors, by, "left")
+    with_floors = join_summary(days, floors, series.keys, "left")
     return with_floors.withColumn("new_cluster", tier_number()).drop("floors")
 
 

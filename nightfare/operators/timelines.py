@@ -29,7 +29,7 @@ def snapshot_steps(snapshots: DataFrame) -> DataFrame:
     figures = ("no_rooms", "net_room_revenue")
     reports = _one_per_moment(snapshots.filter(present(*figures)), *figures)
     day = F.to_date("created_date")
-    linked = with_previous(reports, COMPANY_NIGHT, ["created_date"], figures, slice_by=day)
+    linked = with_previous(reports, COMPANY_NIGHT, ["created_date"], figures, slices=[day])
     return linked.filter(present("previous")).selectExpr(
         *COMPANY_NIGHT,
         "created_date",

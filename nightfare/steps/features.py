@@ -8,6 +8,7 @@ from nightfare.models.tiers import tier_points
 from nightfare.operators import features, pricing, tiers
 from nightfare.operators.features import HOTEL, PRIOR_YEAR
 from nightfare.operators.serving import HOTEL_NIGHT
+from nightfare.operators.skew import SizedGroups
 from nightfare.plans.extracts import daily_performance, occupancy_pace
 from nightfare.plans.pricing import dynamic_prices, pricing_features
 from nightfare.sources.catalog import Source, open_sources
@@ -66,22 +67,23 @@ def days_with_pace(
 
 def rooms_growth(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The rooms sold on each of this year's rows, and their growth since the row before."""
-    grown = features.daily_growth(days_of_the_year(spark, source, config))
-    return grown.select(*HOTEL_NIGHT, "no_rooms", "daily_cagr")
+    series = SizedGroups(days_of_the_year(spark, source, config), HOTEL, config.max_rows_per_task)
+    return features.daily_growth(series).select(*HOTEL_NIGHT, "no_rooms", "daily_cagr")
 
 
 def tier_thresholds(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """The revpar at which each of a hotel's demand tiers begins."""
-    floors = tiers.tier_floors(tier_points(spark, source, config), HOTEL, [config.tier_count])
+    floors = tiers.tier_floors(tier_points(spark, source, config), [config.tier_count])
     listed = floors.selectExpr("hotel_id", "posexplode(floors) AS (place, min_revpar)")
     return listed.selectExpr("hotel_id", "place + 1 AS new_cluster", "min_revpar")
 
 
 def tiered_days(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The revpar and demand tier of each of this year's rows."""
-    return tiers.assign_tiers(tier_points(spark, source, config), HOTEL, config.tier_count)
+    points = tier_points(spark, source, config)
+    return tiers.assign_tiers(points.rows, points, config.tier_count)
 
 
 def scaled_features(
@@ -98,7 +100,7 @@ def restored_revpar(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """Each row's scaled revpar, and the revpar that this scaled value stands for at its hotel."""
-    ranged = pricing.with_ranges(tier_points(spark, source, config), ["revpar"])
+    ranged = pricing.with_ranges(tier_points(spark, source, config).rows, ["revpar"])
     scaled = ranged.withColumn("scaled_revpar", pricing.scaled("revpar"))
     restored = min_max_restore("scaled_revpar", *pricing.feature_range("revpar"))
     return scaled.select(*HOTEL_NIGHT, "scaled_revpar", restored.alias("revpar"))

@@ -19,8 +19,12 @@ _ARRIVAL_COLUMNS = {
 }
 _DELIVERIES = 3
 
-# A backlog is worked off in batches of about this size, so that each commit saves progress.
-_BATCH_BYTES = 256 * 1024**3
+_READER_OPTIONS = {
+    # A backlog is worked off in batches of about this size, so that each commit saves progress.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # By default Spark ignores a file that was made a week before the newest one it has seen.
+    "maxFileAge": "36500d",
+}
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,8 +56,10 @@ class Feed:
         self._landing = landing
         self._replay_folder = f"{self.folder}/deliveries"
 
-        reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", _BATCH_BYTES)
-        self.rows = conform(reader.parquet(landing or f"{self._replay_folder}/*"), table)
+        # A pattern, unlike a plain folder, may change between starts: from replay to landing.
+        visible_files = f"{landing or self._replay_folder}/[^_.]*"
+        reader = spark.readStream.schema(SCHEMAS[table]).options(**_READER_OPTIONS)
+        self.rows = conform(reader.parquet(visible_files), table)
         self.sources = self.static.replace(**{table: self.rows})
 
     def consume(self, updates: DataFrame, write: Callable[[DataFrame, str], None]) -> None:

@@ -25,8 +25,10 @@ def steps(spark):
     return frame(spark, "key int, step int, value int", values).repartition(6).checkpoint()
 
 
-def test_previous_equals_lag(steps):
-    linked = with_previous(steps, ["key"], ["step"], ["value"], F.expr("step DIV 100"))
+@pytest.mark.parametrize("widths", [(), (100,), (10, 100, 1000)])
+def test_previous_equals_lag(steps, widths):
+    slices = [F.expr(f"nullif(step DIV {width}, 0)") for width in widths]
+    linked = with_previous(steps, ["key"], ["step"], ["value"], slices)
     expected = steps.withColumn("previous", F.lag(F.struct("value")).over(whole_key()))
     assert_same_rows(rows(linked), rows(expected))
 
@@ -51,7 +53,7 @@ def test_a_hot_group_stays_spread_over_tasks(spark, steps):
     many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with settings(spark, many_tasks):
         for result in (
-            with_previous(hot, ["key"], ["step"], ["value"], F.expr("step DIV 100")),
+            with_previous(hot, ["key"], ["step"], ["value"], [F.expr("step DIV 100")]),
             mark_first(hot, ["key"], ["value"], "is_first"),
         ):
             sizes = [size for _, size in rows(result.groupBy(F.spark_partition_id()).count())]

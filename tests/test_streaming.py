@@ -1,5 +1,7 @@
 """Streams reach the batch result whatever the arrival order, and survive a crash mid-batch."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -67,10 +69,16 @@ def test_pace_lists_every_date_with_a_band_before_any_snapshot_arrives(spark, fo
     assert rows(pace, "hotel_id", "occupancy_rates", "occupancy_rates_past") == [(1, None, None)]
 
 
-def test_replaying_into_the_same_folder_again_counts_nothing_twice(spark, tmp_path):
+def test_a_backfill_can_be_repeated_and_then_continued_even_with_old_files(spark, folders):
     report = {"company_id": 7, "created_date": "2024-07-01 08:00"}
     loads = ["2024-07-01", "2024-07-02", "2024-07-09", None]
     tables = sources(spark, snapshots=[{**report, "loaded_date": day} for day in loads])
     for _ in range(2):
-        activity = jobs.stream_feed_activity(spark, tables, str(tmp_path))
+        activity = jobs.stream_feed_activity(spark, tables, folders["output"])
         assert rows(activity.drop("company_id", "week_start")) == [(4, 1, 1, 8)]
+
+    long_delayed = f"{folders['landing']}/old.parquet"
+    pq.write_table(arrow_table(SCHEMAS["snapshots"], [report]), long_delayed)
+    os.utime(long_delayed, (1e9, 1e9))
+    activity = jobs.stream_feed_activity(spark, tables, **folders)
+    assert rows(activity, "row_count", "distinct_rows") == [(5, 1)]

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from nightfare.operators.skew import SizedGroups
 from nightfare.operators.tiers import assign_tiers, tier_floors
 from tests.support import frame, rows
 
@@ -25,9 +26,10 @@ def floors_by_hand(values, k):
     return [min(members) for members in clusters() if members]
 
 
-def revpar_frame(spark, hotels):
+def revpar_series(spark, hotels, max_rows):
     points = [(hotel, value) for hotel, values in enumerate(hotels) for value in values]
-    return frame(spark, "hotel_id bigint, revpar double", points)
+    days = frame(spark, "hotel_id bigint, revpar double", points)
+    return SizedGroups(days, ["hotel_id"], max_rows)
 
 
 @pytest.mark.parametrize("max_rows_per_task", [10_000, 12], ids=["within tasks", "mixed"])
@@ -37,7 +39,7 @@ def test_floors_equal_those_found_by_hand(spark, max_rows_per_task):
     hotels = odd_hotels + [
         [round(rng.expovariate(0.1)) for _ in range(rng.randrange(3, 40))] for _ in range(60)
     ]
-    fitted = tier_floors(revpar_frame(spark, hotels), ["hotel_id"], [1, 3, 6], max_rows_per_task)
+    fitted = tier_floors(revpar_series(spark, hotels, max_rows_per_task), [1, 3, 6])
     assert {(hotel, k): floors for hotel, k, floors in rows(fitted)} == {
         (hotel, k): floors_by_hand(values, k)
         for hotel, values in enumerate(hotels)
@@ -46,5 +48,6 @@ def test_floors_equal_those_found_by_hand(spark, max_rows_per_task):
 
 
 def test_tiers_rise_with_revpar(spark):
-    tiered = assign_tiers(revpar_frame(spark, [[95, 10, 52, 12, 90, 50]]), ["hotel_id"], 3)
+    series = revpar_series(spark, [[95, 10, 52, 12, 90, 50]], max_rows=100)
+    tiered = assign_tiers(series.rows, series, 3)
     assert [tier for _, tier in sorted(rows(tiered, "revpar", "new_cluster"))] == [1, 1, 2, 2, 3, 3]
