@@ -29,14 +29,21 @@ def attach_master_bands(days: DataFrame, bands: DataFrame, room_types: DataFrame
     return days.join(master_bands(bands, room_types), ["hotel_id", "considered_date"], "left")
 
 
-def attach_room_bands(records: DataFrame, bands: DataFrame, room_types: DataFrame) -> DataFrame:
-    """Pair price records with each distinct band of their room type and date.
+def attach_room_bands(
+    records: DataFrame, bands: DataFrame, hotels: DataFrame, room_types: DataFrame
+) -> DataFrame:
+    """Pair the price records of each hotel's priced room type with its distinct bands of the date.
 
-    Records without a band, or whose room type no longer exists, are dropped.
+    Other records are dropped, as are those without a band or whose room type no longer exists.
     """
-    existing = bands.join(room_types.selectExpr("id AS room_type_id"), "room_type_id", "left_semi")
-    distinct = existing.selectExpr("room_type_id", "base_date AS date_day", *BAND).distinct()
-    return records.join(distinct, ["room_type_id", "date_day"])
+    existing = room_types.selectExpr("id AS room_type_id")
+    priced = keyed_by_hotel(hotels).join(existing, "room_type_id", "left_semi")
+    distinct = (
+        bands.join(priced, "room_type_id")
+        .selectExpr("hotel_id", "room_type_id", "base_date AS date_day", *BAND)
+        .distinct()
+    )
+    return records.join(distinct, ["hotel_id", "room_type_id", "date_day"])
 
 
 def sound_bands(bands: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ _CELLS = {
 }
 
 
-def judge_sheet_lines(lines: DataFrame) -> DataFrame:
+def classify_sheet_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``outcome``, and ``typed``: a struct of the values of its valid cells."""
     text = {cell: F.expr(f"nullif(trim({cell}), '')") for cell in _CELLS}
     typed = [
@@ -38,10 +38,10 @@ def judge_sheet_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_sheet_rows(lines: DataFrame) -> DataFrame:
     """The typed figures of every line with a valid date and no invalid number."""
-    accepted = judge_sheet_lines(lines).filter(f"outcome = '{ACCEPTED}'")
+    accepted = classify_sheet_lines(lines).filter(f"outcome = '{ACCEPTED}'")
     return accepted.selectExpr("hotel_id", "line_no", "typed.*")
 
 
 def rejected_sheet_lines(lines: DataFrame) -> DataFrame:
     """Every other line, with its cells as they were typed and the reason as ``outcome``."""
-    return judge_sheet_lines(lines).filter(f"outcome != '{ACCEPTED}'").drop("typed")
+    return classify_sheet_lines(lines).filter(f"outcome != '{ACCEPTED}'").drop("typed")

@@ -30,7 +30,7 @@ from nightfare.operators.events import (
     imported_events,
 )
 from nightfare.operators.history import PRICE_KEY, latest_price
-from nightfare.operators.scope import attach_hotel, scope_to_targets
+from nightfare.operators.scope import attach_hotel
 from nightfare.operators.snapshots import (
     COMPANY_NIGHT,
     MEASURES,
@@ -130,8 +130,7 @@ def banded_records(tables: Sources, config: RunConfig) -> DataFrame:
         latest_price(forward_horizon(tables["price_history"], config))
         .selectExpr(*PRICE_KEY, *_STORED_FIGURES)
         .distinct()
-        .transform(scope_to_targets, tables["hotels"], "hotel_id", "room_type_id")
-        .transform(attach_room_bands, tables["price_bands"], tables["room_types"])
+        .transform(attach_room_bands, tables["price_bands"], tables["hotels"], tables["room_types"])
     )
 
 

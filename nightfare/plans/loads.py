@@ -22,7 +22,7 @@ from nightfare.sources.delimited import read_sheets, write_sheets
 from nightfare.sources.table import FileTable, Layout
 
 
-def judge_snapshots(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
+def classify_snapshots(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
     """Add each row's ``outcome``. Of a snapshot sent several times, the first to arrive counts."""
     content = [column for column in snapshots.columns if column != "loaded_date"]
     companies = hotels.selectExpr("company_id", "true AS is_known").distinct()
@@ -43,12 +43,12 @@ def judge_snapshots(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
 def load_snapshots(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split the raw snapshot feed into a clean table and a quarantine; count what each holds."""
     tables, folder = open_sources(spark, source), output_folder(spark, output)
-    judged = materialize(judge_snapshots(tables["snapshots"], tables["hotels"]))
+    classified = materialize(classify_snapshots(tables["snapshots"], tables["hotels"]))
     is_accepted = F.col("outcome") == ACCEPTED
     clean = FileTable(spark, f"{folder}/snapshots", Layout.by_month("considered_date"))
-    clean.replace(judged.filter(is_accepted).drop("outcome"))
+    clean.replace(classified.filter(is_accepted).drop("outcome"))
     quarantine = FileTable(spark, f"{folder}/snapshots_quarantine")
-    quarantine.replace(judged.filter(~is_accepted))
+    quarantine.replace(classified.filter(~is_accepted))
 
     written = clean.read().withColumn("outcome", F.lit(ACCEPTED)).unionByName(quarantine.read())
     return (

@@ -115,8 +115,8 @@ def upsert_state(
 
     merged = run.serving_copy.select(*HOTEL_NIGHT).distinct()
     actions = merged.join(served_before, list(HOTEL_NIGHT), "left").fillna("inserted", ["action"])
-    judged = join_summary(serving.read(), actions, HOTEL_NIGHT, "left")
-    return judged.selectExpr(*PRICED_COLUMNS, "coalesce(action, 'kept') AS action")
+    classified = join_summary(serving.read(), actions, HOTEL_NIGHT, "left")
+    return classified.selectExpr(*PRICED_COLUMNS, "coalesce(action, 'kept') AS action")
 
 
 def append_price_history(

@@ -72,7 +72,7 @@ def band_problem_spans(
         .when(F.expr("base_price NOT BETWEEN min_price AND max_price"), "base_outside")
         .otherwise("none")
     )
-    judged = (
+    classified = (
         tables["price_bands"]
         .filter(within("base_date", config.today, config.year_end))
         .groupBy("room_type_id", *named(considered_date="base_date"))
@@ -82,7 +82,7 @@ def band_problem_spans(
     )
     problems = (
         _remaining_nights(tables["hotels"], config)
-        .transform(join_summary, judged, ["room_type_id", "considered_date"], "left")
+        .transform(join_summary, classified, ["room_type_id", "considered_date"], "left")
         .fillna("missing", ["problem"])
         .filter("problem != 'none'")
     )

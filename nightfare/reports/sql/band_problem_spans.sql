@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT hotel_id, night, CASE
         WHEN count(base_date) = 0 THEN 'missing'
         WHEN count(*) > 1 THEN 'conflict'
@@ -15,7 +15,7 @@ SELECT hotel_id, min(night) AS first_date, max(night) AS last_date, problem, cou
 FROM (
     SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY night)
         - row_number() OVER (PARTITION BY hotel_id, problem ORDER BY night) AS span
-    FROM judged
+    FROM classified
 )
 WHERE problem IS NOT NULL
 GROUP BY hotel_id, problem, span
