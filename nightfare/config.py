@@ -37,8 +37,6 @@ class RunConfig:
         overlay_by_position: Match stored prices to serving rows by row number, not by date.
         store_prices: Keep the price in the history, instead of only its index.
         insert_missing_dates: Also serve new dates of hotels that are already being served.
-        max_rows_per_task: A hotel whose year has more rows than this, through tied snapshots or
-            conflicting bands, is spread over many tasks. It never affects the result.
     """
 
     today: date = date(2024, 7, 1)
@@ -51,7 +49,6 @@ class RunConfig:
     overlay_by_position: bool = False
     store_prices: bool = False
     insert_missing_dates: bool = False
-    max_rows_per_task: int = 50_000
 
     def __post_init__(self) -> None:
         if self.pace_lag_days < 0:

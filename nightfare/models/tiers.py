@@ -27,8 +27,7 @@ DEMAND_FEATURES = ("revpar", "occupancy", "adr")
 def tier_points(spark: SparkSession, source: Source, config: RunConfig) -> SizedGroups:
     """What the tiers are fitted to: the revpar of each of a hotel's performance rows this year."""
     days = filter_year(fill_missing(daily_performance(spark, source, config)), config.year)
-    points = days.select("hotel_id", "considered_date", "revpar")
-    return SizedGroups(points, HOTEL, config.max_rows_per_task)
+    return SizedGroups(materialize(days.select("hotel_id", "considered_date", "revpar")), HOTEL)
 
 
 def demand_tiers(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:

@@ -18,6 +18,7 @@ from nightfare.functions.pricing import BAND
 from nightfare.operators.skew import SizedGroups, salt, with_previous
 from nightfare.operators.snapshots import MEASURES
 from nightfare.operators.tiers import assign_tiers
+from nightfare.session import materialize
 
 HOTEL = ("hotel_id",)
 PRIOR_YEAR = ("no_rooms_previous_year", "cf_occ_previous_year", "adr_previous_year")
@@ -110,7 +111,7 @@ def build_features(
         .transform(attach_pace, pace, by)
         .transform(prior_year_values, filter_year(days, config.year - 1), by)
     )
-    series = SizedGroups(this_year, by, config.max_rows_per_task)
+    series = SizedGroups(materialize(this_year), by)
     return assign_tiers(daily_growth(series), series, config.tier_count)
 
 

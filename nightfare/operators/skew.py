@@ -1,9 +1,9 @@
 """Joins and ordered calculations that never put a whole hot group into one task.
 
 A window over a key sends all rows of that key to a single task. That is harmless where the
-calendar bounds the group, as with one row per hotel and night. These operators are for the other
-groups: they cut a group into slices, work on each slice alone, and pass only a summary of each
-slice on to the whole group.
+calendar bounds the group, as with one row per hotel and night. Other groups are counted first.
+Those that prove small get a plain window. A crowded one is cut into slices that are worked on
+apart, and only a summary of each slice is passed on to the whole group.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 
 from nightfare.session import materialize
 
+# The session setting for the most rows of one group that a task may be given.
+MAX_GROUP_ROWS_SETTING = "spark.nightfare.maxGroupRows"
+_DEFAULT_MAX_GROUP_ROWS = 50_000
+
+# The keys of this many crowded groups take up some tens of megabytes.
+_MAX_BROADCAST_KEYS = 500_000
+
 
 def salt() -> Column:
     """A value that keeps equal rows as spread out as they already are.
@@ -34,18 +41,20 @@ def join_summary(
 
 
 class SizedGroups:
-    """Materialized ``rows`` whose groups have been counted, so that each is handled by its size."""
+    """Rows whose groups have been counted, so that each can be handled according to its size.
+
+    Counting reads the keys of ``rows`` at once, so they should be stored or materialized.
+    """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int) -> None:
-        self.rows = materialize(rows)
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.rows = rows
         self.keys = tuple(keys)
-        crowded = self.rows.groupBy(*keys).count().filter(f"count > {max_rows}").drop("count")
-        self._parts = None
-        if not crowded.isEmpty():
-            self._parts = [
-                materialize(join_summary(self.rows, crowded, keys, how))
-                for how in ("left_anti", "left_semi")
-            ]
+        limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS))
+        crowded = rows.groupBy(*keys).count().filter(f"count > {int(limit)}")
+        self._crowded = None
+        if size := crowded.count():
+            listed = materialize(crowded.select(F.struct(*keys).alias("_group")))
+            self._crowded = F.broadcast(listed) if size <= _MAX_BROADCAST_KEYS else listed
 
     def apply(
         self,
@@ -53,25 +62,33 @@ class SizedGroups:
         across_tasks: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """Treat the groups that fit in one task one way and all others another, to the same end."""
-        if self._parts is None:
+        if self._crowded is None:
             return within_tasks(self.rows)
-        ordinary, crowded = self._parts
+        is_listed = F.struct(*self.keys) == F.col("_group")
+        ordinary = self.rows.join(self._crowded, is_listed, "left_anti")
+        crowded = self.rows.join(self._crowded, is_listed, "left_semi")
         return within_tasks(ordinary).unionByName(across_tasks(crowded))
 
 
-def mark_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], flag: str
-) -> DataFrame:
-    """Add ``flag``, true for exactly one row per group: its first in ``order``."""
-    local = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    # Only the winner of each salted part meets the others; the rest stay apart.
-    final = Window.partitionBy(*keys, "_lane").orderBy(*order, "_salt")
-    return (
-        rows.withColumn("_salt", salt())
-        .withColumn("_lane", F.when(F.row_number().over(local) > 1, F.col("_salt")))
-        .withColumn(flag, F.col("_lane").isNull() & (F.row_number().over(final) == 1))
-        .drop("_salt", "_lane")
-    )
+def mark_first(groups: SizedGroups, alike: Sequence[str], order: Column, flag: str) -> DataFrame:
+    """Add ``flag``, true for exactly the first in ``order`` of the rows that agree in ``alike``.
+
+    Those columns include the keys of the groups.
+    """
+
+    def is_first(*apart: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*alike, *apart).orderBy(order)) == 1
+
+    def in_salted_parts(rows: DataFrame) -> DataFrame:
+        # Only the winner of each part meets the others; the rest stay apart.
+        return (
+            rows.withColumn("_salt", salt())
+            .withColumn("_parked", F.when(~is_first("_salt"), F.col("_salt")))
+            .withColumn(flag, F.isnull("_parked") & is_first("_parked"))
+            .drop("_salt", "_parked")
+        )
+
+    return groups.apply(lambda rows: rows.withColumn(flag, is_first()), in_salted_parts)
 
 
 def with_previous(
@@ -110,24 +127,29 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the group up to and including this one.
 
-    ``order`` lists sort keys from coarse to fine, each cutting the slices of the one before into
-    smaller ones. Nulls sort first, and tied rows follow each other in any order.
+    ``order`` lists sort keys from coarse to fine, by which a crowded group is also sliced. Nulls
+    sort first, and tied rows follow each other in any order. Keys and amounts must not be null.
     """
     levels = {f"_level{depth}": F.struct(key) for depth, key in enumerate(order)}
-    sliced = materialize(rows.withColumns({**levels, "_amount": amount}))
-    totals = _running_total(sliced, list(keys), list(levels))
+    groups = SizedGroups(materialize(rows.withColumns({**levels, "_amount": amount})), keys)
+    totals = groups.apply(
+        lambda ordinary: _cumulate(ordinary, keys, list(levels)),
+        lambda crowded: _cumulate_slices(crowded, keys, list(levels)),
+    )
     return totals.withColumnRenamed("_total", name).drop("_amount", *levels)
 
 
-def _running_total(rows: DataFrame, keys: list[str], levels: list[str]) -> DataFrame:
+def _cumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("_total", F.sum("_amount").over(so_far))
+
+
+def _cumulate_slices(rows: DataFrame, keys: Sequence[str], levels: Sequence[str]) -> DataFrame:
     *coarse, finest = levels
-    so_far = Window.partitionBy(*keys, *coarse).orderBy(finest)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = rows.withColumn("_total", F.sum("_amount").over(so_far))
+    piece = [*keys, *coarse]
+    totals = _cumulate(rows, piece, [finest])
     if not coarse:
         return totals
-    slices = rows.groupBy(*keys, *coarse).agg(F.sum("_amount").alias("_amount"))
-    earlier = _running_total(slices, keys, coarse)
-    offsets = earlier.selectExpr(*keys, *coarse, "_total - _amount AS _offset")
-    shifted = totals.join(offsets, keys + coarse).withColumn("_total", F.expr("_total + _offset"))
-    return shifted.drop("_offset")
+    slices = rows.groupBy(*piece).agg(F.sum("_amount").alias("_amount"))
+    before = _cumulate_slices(slices, keys, coarse).selectExpr(*piece, "_total - _amount AS _start")
+    return totals.join(before, piece).withColumn("_total", F.expr("_start + _total")).drop("_start")

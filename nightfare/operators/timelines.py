@@ -1,35 +1,42 @@
 """How the figures of one night changed from report to report, and from run to run.
 
-The timeline of a night has no bound, since a company may report every single change. So each
-timeline is first worked through day by day, and only the ends of each day are then linked up.
+The timeline of a night has no bound, since a company may report every single change. A timeline
+that proves too long for one task is worked through day by day, and the days are then linked up.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightfare.functions.columns import highest, named, present
-from nightfare.operators.history import PRICE_KEY
-from nightfare.operators.skew import with_previous
+from nightfare.operators.history import PRICE_KEY, index_points, valid_price_records
+from nightfare.operators.skew import SizedGroups, with_previous
 from nightfare.operators.snapshots import COMPANY_NIGHT, TIE_BREAKERS, hotel_level_snapshots
 from nightfare.session import materialize
 
 _VERSIONED = ("no_rooms", "inventory_rooms", "net_room_revenue")
 
 
-def _one_per_moment(snapshots: DataFrame, *precedence: str) -> DataFrame:
+def _one_per_moment(snapshots: DataFrame, precedence: Sequence[str]) -> DataFrame:
     moment = (*COMPANY_NIGHT, "created_date")
-    kept = hotel_level_snapshots(snapshots).groupBy(*moment).agg(highest(*precedence).alias("kept"))
+    kept = snapshots.groupBy(*moment).agg(highest(*precedence).alias("kept"))
     return kept.selectExpr(*moment, "kept.*")
 
 
 def snapshot_steps(snapshots: DataFrame) -> DataFrame:
     """The ``rooms`` and ``revenue`` that each report added to its night since the one before."""
     figures = ("no_rooms", "net_room_revenue")
-    reports = _one_per_moment(snapshots.filter(present(*figures)), *figures)
-    day = F.to_date("created_date")
-    linked = with_previous(reports, COMPANY_NIGHT, ["created_date"], figures, slices=[day])
+
+    def link(reports: DataFrame, *slices: Column) -> DataFrame:
+        kept = _one_per_moment(reports, figures)
+        return with_previous(kept, COMPANY_NIGHT, ["created_date"], figures, slices)
+
+    nights = SizedGroups(hotel_level_snapshots(snapshots).filter(present(*figures)), COMPANY_NIGHT)
+    linked = nights.apply(
+        lambda short: link(short.repartition(*COMPANY_NIGHT)),
+        lambda long: link(long, F.to_date("created_date")),
+    )
     return linked.filter(present("previous")).selectExpr(
         *COMPANY_NIGHT,
         "created_date",
@@ -40,19 +47,27 @@ def snapshot_steps(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_versions(snapshots: DataFrame) -> DataFrame:
     """One row per stretch of time in which a night's rooms, inventory and revenue stood still."""
-    reports = _one_per_moment(snapshots, *TIE_BREAKERS)
-    pieces = reports.selectExpr(
-        *COMPANY_NIGHT,
-        f"struct({', '.join(_VERSIONED)}) AS figures",
-        "created_date AS valid_from",
-        "CAST(NULL AS timestamp_ntz) AS valid_to",
-        "1L AS snapshot_count",
-        "to_date(created_date) AS lane",
+
+    def fuse_reports(reports: DataFrame, lane: str) -> DataFrame:
+        pieces = _one_per_moment(reports, TIE_BREAKERS).selectExpr(
+            *COMPANY_NIGHT,
+            f"{lane} AS lane",
+            f"struct({', '.join(_VERSIONED)}) AS figures",
+            "created_date AS valid_from",
+            "CAST(NULL AS timestamp_ntz) AS valid_to",
+            "1L AS snapshot_count",
+        )
+        return _fuse_equal_neighbours(pieces)
+
+    def day_by_day(reports: DataFrame) -> DataFrame:
+        daily = fuse_reports(reports, lane="to_date(created_date)")
+        # A version that neither opens nor closes its day is complete, and stays in that day's lane.
+        edges_together = F.expr("CASE WHEN version > 1 AND valid_to IS NOT NULL THEN lane END")
+        return _fuse_equal_neighbours(daily.withColumn("lane", edges_together))
+
+    versions = SizedGroups(hotel_level_snapshots(snapshots), COMPANY_NIGHT).apply(
+        lambda short: fuse_reports(short.repartition(*COMPANY_NIGHT), lane="date(NULL)"), day_by_day
     )
-    daily = _fuse_equal_neighbours(pieces)
-    # A version that neither opens nor closes its day is complete, and stays in that day's lane.
-    edges_together = F.expr("CASE WHEN version > 1 AND valid_to IS NOT NULL THEN lane END")
-    versions = _fuse_equal_neighbours(daily.withColumn("lane", edges_together))
     return versions.selectExpr(
         *COMPANY_NIGHT, "valid_from", "valid_to", "figures.*", "snapshot_count"
     )
@@ -81,9 +96,23 @@ def _fuse_equal_neighbours(pieces: DataFrame) -> DataFrame:
     )
 
 
-def index_revisions(points: DataFrame) -> DataFrame:
+def index_revisions(history: DataFrame) -> DataFrame:
     """Sum up how each night's stored index moved over its `index_points`."""
-    stretches = points.selectExpr(
+
+    def at_once(records: DataFrame) -> DataFrame:
+        return _chain_stretches(_single_points(records.repartition(*PRICE_KEY)), PRICE_KEY)
+
+    def day_by_day(records: DataFrame) -> DataFrame:
+        days = _chain_stretches(_single_points(records), [*PRICE_KEY, "day"])
+        return _chain_stretches(days, PRICE_KEY)
+
+    nights = SizedGroups(valid_price_records(history), PRICE_KEY)
+    return nights.apply(at_once, day_by_day).drop("started", "first_direction", "last_direction")
+
+
+def _single_points(history: DataFrame) -> DataFrame:
+    """Each stored index as the summary of a stretch in which nothing has moved yet."""
+    return index_points(history).selectExpr(
         *PRICE_KEY,
         "to_date(created_date) AS day",
         "created_date AS started",
@@ -96,8 +125,6 @@ def index_revisions(points: DataFrame) -> DataFrame:
         "double(NULL) AS first_direction",
         "double(NULL) AS last_direction",
     )
-    whole = _chain_stretches(_chain_stretches(stretches, [*PRICE_KEY, "day"]), PRICE_KEY)
-    return whole.drop("started", "first_direction", "last_direction")
 
 
 def _chain_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -139,18 +166,20 @@ def join_as_of(rows: DataFrame, points: DataFrame, keys: Sequence[str], value: s
         .unionByName(points.select(*keys, "created_date", value), allowMissingColumns=True)
         .withColumns({"day": F.to_date("created_date"), "is_row": F.isnull(value)})
     )
-    earlier_days = Window.partitionBy(*keys).orderBy("day")
-    earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        timeline.groupBy(*keys, "day")
-        .agg(*named(closing=f"max_by({value}, created_date) FILTER (WHERE NOT is_row)"))
-        .withColumn("opening", F.last("closing", ignorenulls=True).over(earlier_days))
-    )
-    day_so_far = Window.partitionBy(*keys, "day").orderBy("created_date", "is_row")
-    return (
-        timeline.withColumn(value, F.last(value, ignorenulls=True).over(day_so_far))
-        .filter("is_row")
-        .join(openings, [*keys, "day"])
-        .selectExpr(*rows.columns, f"coalesce({value}, opening) AS {value}")
-        .filter(present(value))
-    )
+
+    def carry(entries: DataFrame, *apart: str) -> DataFrame:
+        so_far = Window.partitionBy(*keys, *apart).orderBy("created_date", "is_row")
+        return entries.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+
+    def day_by_day(entries: DataFrame) -> DataFrame:
+        before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        openings = (
+            entries.groupBy(*keys, "day")
+            .agg(*named(closing=f"max_by({value}, created_date) FILTER (WHERE NOT is_row)"))
+            .select(*keys, "day", F.last("closing", ignorenulls=True).over(before).alias("opening"))
+        )
+        opened = carry(entries, "day").join(openings, [*keys, "day"])
+        return opened.withColumn(value, F.coalesce(value, "opening")).drop("opening")
+
+    carried = SizedGroups(timeline, keys).apply(carry, day_by_day)
+    return carried.filter(F.col("is_row") & present(value)).selectExpr(*rows.columns, value)

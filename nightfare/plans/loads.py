@@ -7,7 +7,7 @@ from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present
 from nightfare.functions.dates import within
 from nightfare.operators.sheets import ACCEPTED, accepted_sheet_rows, rejected_sheet_lines
-from nightfare.operators.skew import join_summary, mark_first
+from nightfare.operators.skew import SizedGroups, join_summary, mark_first
 from nightfare.operators.snapshots import (
     COMPANY_NIGHT,
     ROOM_TYPE,
@@ -33,8 +33,9 @@ def classify_snapshots(snapshots: DataFrame, hotels: DataFrame) -> DataFrame:
         .when(F.col("is_first"), ACCEPTED)
         .otherwise("repeat")
     )
+    nights = SizedGroups(snapshots, COMPANY_NIGHT)
     return (
-        mark_first(snapshots, content, [F.asc_nulls_last("loaded_date")], "is_first")
+        mark_first(nights, content, F.asc_nulls_last("loaded_date"), "is_first")
         .transform(join_summary, companies, ["company_id"], "left")
         .select(*snapshots.columns, outcome.alias("outcome"))
     )

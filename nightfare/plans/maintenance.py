@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named
-from nightfare.operators.history import PRICE_KEY, latest_price, newest_valid_times
+from nightfare.operators.history import PRICE_KEY, newest_valid_times
 from nightfare.operators.serving import HOTEL_NIGHT
-from nightfare.operators.skew import mark_first
+from nightfare.operators.skew import SizedGroups, mark_first
 from nightfare.operators.snapshots import hotel_level_snapshots
 from nightfare.plans.extracts import year_window
 from nightfare.plans.pricing import dynamic_prices
@@ -30,15 +30,18 @@ def compact_price_history(
     folder = output_folder(spark, output)
     table = FileTable(spark, f"{folder}/price_history")
     history = table.read() if table.exists() else open_sources(spark, source)["price_history"]
-    columns = history.columns
-
-    latest = materialize(mark_first(latest_price(history), columns, ["created_date"], "is_kept"))
-    others = history.join(newest_valid_times(history), [*PRICE_KEY, "created_date"], "left_anti")
-    archived = latest.filter("NOT is_kept").selectExpr(*columns).unionByName(others)
 
+    nights = SizedGroups(history, PRICE_KEY)
+    newest = newest_valid_times(history).withColumn("is_latest", F.lit(True))
+    marked = materialize(
+        mark_first(nights, history.columns, F.col("created_date"), "is_first")
+        .join(newest, [*PRICE_KEY, "created_date"], "left")
+        .selectExpr(*history.columns, "is_first AND is_latest IS NOT NULL AS is_kept")
+    )
     archive = FileTable(spark, f"{folder}/price_history_archive")
-    archive.append(archived, label=f"compaction of commit {table.commit_count()}")
-    return table.replace(latest.filter("is_kept").selectExpr(*columns)).read()
+    label = f"compaction of commit {table.commit_count()}"
+    archive.append(marked.filter("NOT is_kept").drop("is_kept"), label)
+    return table.replace(marked.filter("is_kept").drop("is_kept")).read()
 
 
 def reprice_changed_hotels(

@@ -11,7 +11,7 @@ from nightfare.functions.columns import named, present, value_as_of
 from nightfare.functions.dates import lead_days, within
 from nightfare.operators.bands import pace_on_price_dates, price_dates
 from nightfare.operators.features import build_features
-from nightfare.operators.history import PRICE_KEY, index_points, valid_price_records
+from nightfare.operators.history import PRICE_KEY, valid_price_records
 from nightfare.operators.pricing import price_features
 from nightfare.operators.scope import attach_hotel, keyed_by_hotel
 from nightfare.operators.serving import HOTEL_NIGHT
@@ -35,7 +35,7 @@ from nightfare.sources.catalog import Source, Sources, open_sources
 
 def price_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """How much the stored index of each night swung from run to run."""
-    return index_revisions(index_points(open_sources(spark, source)["price_history"]))
+    return index_revisions(open_sources(spark, source)["price_history"])
 
 
 def index_vs_outcome(

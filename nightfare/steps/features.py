@@ -11,6 +11,7 @@ from nightfare.operators.serving import HOTEL_NIGHT
 from nightfare.operators.skew import SizedGroups
 from nightfare.plans.extracts import daily_performance, occupancy_pace
 from nightfare.plans.pricing import dynamic_prices, pricing_features
+from nightfare.session import materialize
 from nightfare.sources.catalog import Source, open_sources
 
 
@@ -67,7 +68,7 @@ def days_with_pace(
 
 def rooms_growth(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The rooms sold on each of this year's rows, and their growth since the row before."""
-    series = SizedGroups(days_of_the_year(spark, source, config), HOTEL, config.max_rows_per_task)
+    series = SizedGroups(materialize(days_of_the_year(spark, source, config)), HOTEL)
     return features.daily_growth(series).select(*HOTEL_NIGHT, "no_rooms", "daily_cagr")
 
 

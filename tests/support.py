@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightfare.definitions import sql_definition
+from nightfare.operators.skew import MAX_GROUP_ROWS_SETTING
 from nightfare.sources.catalog import Sources, conform
 from nightfare.sources.schemas import DATE, SCHEMAS, TIMESTAMP
 
@@ -118,6 +119,11 @@ def assert_scalable(result):
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
 
 
+def group_limit(spark, max_rows):
+    """Within the block, any group of more rows than this counts as too large for one task."""
+    return settings(spark, {MAX_GROUP_ROWS_SETTING: str(max_rows)})
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the duration of a block."""

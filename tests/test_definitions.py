@@ -3,7 +3,8 @@
 import pytest
 
 from nightfare.cli import find_jobs
-from tests.support import assert_matches_definition
+from nightfare.sources.catalog import Sources, open_sources
+from tests.support import assert_matches_definition, group_limit
 
 # Jobs whose result is defined under another name.
 DEFINED_AS = {
@@ -49,6 +50,19 @@ END_TO_END = [
     "publish_prices",
 ]
 
+# Jobs that treat crowded groups differently, with a size that only some messy groups exceed.
+GROUP_LIMITS = {
+    "booked_rate_vs_stored_price": 12,
+    "compact_price_history": 6,
+    "dynamic_prices": 120,
+    "load_snapshots": 12,
+    "overbooked_room_types": 4,
+    "overlay_by_position": 40,
+    "price_revisions": 4,
+    "snapshot_pickup": 8,
+    "snapshot_validity": 8,
+}
+
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_definition_on_messy_tables(spark, messy, name):
@@ -58,3 +72,11 @@ def test_job_matches_its_definition_on_messy_tables(spark, messy, name):
 @pytest.mark.parametrize("name", END_TO_END)
 def test_job_matches_its_definition_on_realistic_tables(spark, sample, name):
     assert_matches_definition(JOBS[name](spark, sample), sample, name)
+
+
+@pytest.mark.parametrize("name", GROUP_LIMITS)
+def test_job_matches_its_definition_when_groups_are_too_large_for_a_task(spark, messy, name):
+    stored = open_sources(spark, messy)
+    scattered = Sources(lambda table: stored[table].repartition(3))
+    with group_limit(spark, GROUP_LIMITS[name]):
+        assert_matches_definition(JOBS[name](spark, scattered), messy, name)

@@ -1,7 +1,6 @@
 """Features, and the overlay and update of served rows, on hand-worked cases."""
 
 import math
-from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -17,7 +16,6 @@ from nightfare.plans.pricing import dynamic_prices, pricing_features
 from nightfare.sources.catalog import Sources, open_sources
 from nightfare.steps.features import rooms_growth
 from tests.support import (
-    assert_matches_definition,
     assert_same_rows,
     defined_records,
     defined_result,
@@ -78,15 +76,6 @@ def test_prices_depend_neither_on_other_hotels_nor_on_how_rows_are_spread(spark,
     assert_same_rows(found, [row for row in portfolio if row[0] in (1, 4)])
 
 
-def test_hotels_too_large_for_one_task_get_the_same_prices(spark, messy):
-    sizes = Counter(row["hotel_id"] for row in defined_records(messy, "pricing_features"))
-    half_are_crowded = RunConfig(max_rows_per_task=sorted(sizes.values())[len(sizes) // 2])
-    tables = open_sources(spark, messy)
-    scattered = tables.replace(snapshots=tables["snapshots"].repartition(5))
-    prices = dynamic_prices(spark, scattered, half_are_crowded)
-    assert_matches_definition(prices, messy, "dynamic_prices")
-
-
 def test_the_index_follows_the_configured_weights_and_scaling(spark, messy):
     config = RunConfig(weights={"cf_occ": 2, "holiday_power": 0.5}, unscaled_features=("cf_occ",))
     peaks = {}

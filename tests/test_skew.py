@@ -1,19 +1,32 @@
 """The hot-group operators give what a plain window would, without gathering the group."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nightfare.operators.skew import join_summary, mark_first, with_previous, with_running_total
-from tests.support import assert_same_rows, frame, plan_of, rows, settings
+from nightfare.operators.skew import (
+    SizedGroups,
+    join_summary,
+    mark_first,
+    with_previous,
+    with_running_total,
+)
+from tests.support import assert_same_rows, frame, group_limit, plan_of, rows, settings
 
 
 def whole_key():
     return Window.partitionBy("key").orderBy("step")
 
 
+@pytest.fixture(autouse=True)
+def small_tasks(spark):
+    with group_limit(spark, 100):
+        yield
+
+
 @pytest.fixture(scope="module")
 def steps(spark):
     """Rows of which one key holds half, spread over several partitions."""
@@ -44,19 +57,31 @@ def test_running_total_equals_a_cumulative_sum(steps):
 def test_exactly_one_of_many_equal_rows_is_marked(steps):
     copies = steps.drop("step")
     first = F.row_number().over(Window.partitionBy("key").orderBy("value")) == 1
-    marked = mark_first(copies, ["key"], ["value"], "is_first")
+    marked = mark_first(SizedGroups(copies, ["key"]), ["key"], F.col("value"), "is_first")
     assert_same_rows(rows(marked), rows(copies.withColumn("is_first", first)))
 
 
+@pytest.mark.parametrize("key, hot_key", [("key", 0), ("nullif(key, 0)", None)])
+def test_only_the_crowded_group_takes_the_other_way(steps, key, hot_key):
+    groups = SizedGroups(steps.selectExpr(f"{key} AS key"), ["key"])
+    told_apart = groups.apply(
+        lambda ordinary: ordinary.withColumn("crowded", F.lit(False)),
+        lambda crowded: crowded.withColumn("crowded", F.lit(True)),
+    )
+    assert_same_rows(rows(told_apart), [(key, key == hot_key) for (key,) in rows(groups.rows)])
+
+
 def test_a_hot_group_stays_spread_over_tasks(spark, steps):
     hot = steps.filter("key = 0")
     many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with settings(spark, many_tasks):
         for result in (
             with_previous(hot, ["key"], ["step"], ["value"], [F.expr("step DIV 100")]),
-            mark_first(hot, ["key"], ["value"], "is_first"),
+            with_running_total(hot, ["key"], [F.expr("step DIV 100"), hot.step], F.lit(1), "total"),
+            mark_first(SizedGroups(hot, ["key"]), ["key"], hot.value, "is_first"),
         ):
-            sizes = [size for _, size in rows(result.groupBy(F.spark_partition_id()).count())]
+            placed = result.withColumn("task", F.spark_partition_id())
+            sizes = Counter(row[-1] for row in rows(placed)).values()
             assert max(sizes) < 0.4 * sum(sizes)
 
 

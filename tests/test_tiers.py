@@ -6,7 +6,7 @@ import pytest
 
 from nightfare.operators.skew import SizedGroups
 from nightfare.operators.tiers import assign_tiers, tier_floors
-from tests.support import frame, rows
+from tests.support import frame, group_limit, rows
 
 
 def floors_by_hand(values, k):
@@ -29,7 +29,8 @@ def floors_by_hand(values, k):
 def revpar_series(spark, hotels, max_rows):
     points = [(hotel, value) for hotel, values in enumerate(hotels) for value in values]
     days = frame(spark, "hotel_id bigint, revpar double", points)
-    return SizedGroups(days, ["hotel_id"], max_rows)
+    with group_limit(spark, max_rows):
+        return SizedGroups(days, ["hotel_id"])
 
 
 @pytest.mark.parametrize("max_rows_per_task", [10_000, 12], ids=["within tasks", "mixed"])
