@@ -15,7 +15,7 @@ from nightfare.config import RunConfig
 from nightfare.functions.columns import lowest
 from nightfare.functions.dates import calendar_parts, in_years, within
 from nightfare.functions.pricing import BAND
-from nightfare.operators.skew import SizedGroups, salt, with_previous
+from nightfare.operators.skew import SizedGroups, left_join_groups, salt, with_previous
 from nightfare.operators.snapshots import MEASURES
 from nightfare.operators.tiers import assign_tiers
 from nightfare.session import materialize
@@ -89,6 +89,7 @@ def daily_growth(series: SizedGroups) -> DataFrame:
     )
 
     def link_in_slices(days: DataFrame) -> DataFrame:
+        """From copies of one report up to whole nights, which the calendar bounds."""
         copies = F.struct("considered_date", "net_room_revenue", "no_rooms", salt())
         similar = F.expr("struct(considered_date, floor(net_room_revenue / 100))")
         return link(days, slices=[copies, similar, F.col("considered_date")])
@@ -123,5 +124,6 @@ def apply_prior_year_sheets(features: DataFrame, sheet_rows: DataFrame, today: d
     """
     upcoming = sheet_rows.filter(within("considered_date", today))
     overrides = upcoming.selectExpr("hotel_id", "considered_date", *PRIOR_YEAR, "line_no")
-    replaced = features.drop(*PRIOR_YEAR).join(overrides, ["hotel_id", "considered_date"], "left")
+    lines = SizedGroups(materialize(overrides), ["hotel_id", "considered_date"])
+    replaced = left_join_groups(features.drop(*PRIOR_YEAR), lines)
     return replaced.selectExpr(*features.columns, "line_no")

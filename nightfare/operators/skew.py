@@ -56,13 +56,17 @@ class SizedGroups:
             listed = materialize(crowded.select(F.struct(*keys).alias("_group")))
             self._crowded = F.broadcast(listed) if size <= _MAX_BROADCAST_KEYS else listed
 
+    @property
+    def all_fit(self) -> bool:
+        return self._crowded is None
+
     def apply(
         self,
         within_tasks: Callable[[DataFrame], DataFrame],
         across_tasks: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """Treat the groups that fit in one task one way and all others another, to the same end."""
-        if self._crowded is None:
+        if self.all_fit:
             return within_tasks(self.rows)
         is_listed = F.struct(*self.keys) == F.col("_group")
         ordinary = self.rows.join(self._crowded, is_listed, "left_anti")
@@ -70,6 +74,19 @@ class SizedGroups:
         return within_tasks(ordinary).unionByName(across_tasks(crowded))
 
 
+def left_join_groups(rows: DataFrame, groups: SizedGroups) -> DataFrame:
+    """Repeat each row for every member of its group, and keep a row without one as it is.
+
+    Spark cannot split a hot key on the optional side of an outer join, but can in an inner join.
+    """
+    keys = list(groups.keys)
+    if groups.all_fit:
+        return rows.join(groups.rows, keys, "left")
+    rows = materialize(rows)
+    unmatched = join_summary(rows, groups.rows.select(*keys).distinct(), keys, "left_anti")
+    return rows.join(groups.rows, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def mark_first(groups: SizedGroups, alike: Sequence[str], order: Column, flag: str) -> DataFrame:
     """Add ``flag``, true for exactly the first in ``order`` of the rows that agree in ``alike``.
 

@@ -2,7 +2,8 @@
 
 They process what has arrived in ``landing`` since the last call and return their table, so they
 can be scheduled as often as needed. Without a landing folder they replay the stored source table.
-Arrival order, batch boundaries and restarts never change the outcome.
+Arrival order, batch boundaries and restarts never change the outcome. The other tables are taken
+as static: a change to them reaches only the rows that a later batch touches.
 """
 
 from collections.abc import Sequence

@@ -58,6 +58,7 @@ GROUP_LIMITS = {
     "load_snapshots": 12,
     "overbooked_room_types": 4,
     "overlay_by_position": 40,
+    "override_prior_year": 2,
     "price_revisions": 4,
     "snapshot_pickup": 8,
     "snapshot_validity": 8,
