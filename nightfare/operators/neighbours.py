@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nightfare.functions.columns import named
 from nightfare.functions.kernels import squared_distances
-from nightfare.operators.skew import join_summary
+from nightfare.operators.skew import join_summary, lookup_table
 from nightfare.session import materialize
 
 CELL_SIZE = 2048
@@ -26,7 +26,7 @@ def nearest_neighbours(
     """For each ``id``, the ``count`` nearest ids as ``neighbour``, with their ``distance``.
 
     ``points`` has a unique bigint ``id`` and a distinct ``point`` array. A point is its own
-    nearest neighbour. The frame is read more than once, so it should be materialized.
+    nearest neighbour.
     """
     cells, levels = _divide_space(points.select("id", "point"), dimensions, cell_size)
     at_home = _search(cells, cells, ["cell"], count)
@@ -62,20 +62,19 @@ def _divide_space(
         for axis, x in enumerate(f"point[{axis}]" for axis in range(dimensions))
     )
     half = "CASE WHEN axis IS NULL THEN '' WHEN point[axis] <= threshold THEN 'L' ELSE 'R' END"
-    cells, levels = points.withColumn("cell", F.lit("/")), []
-    while not cells.groupBy("cell").count().filter(f"count > {cell_size}").isEmpty():
-        splits = materialize(
+    cells, levels = materialize(points.withColumn("cell", F.lit("/"))), []
+    while True:
+        splits = lookup_table(
             cells.groupBy("cell")
             .agg(*named(size="count(*)", split=f"array_max(array({axes}))"))
             .filter(f"size > {cell_size} AND split.varies")
             .selectExpr("cell", "split.axis", "split.threshold")
         )
-        if splits.isEmpty():
-            raise ValueError("The points must be distinct")
+        if splits is None:
+            return cells, levels
         halved = cells.join(splits, "cell", "left")
         cells = materialize(halved.selectExpr("id", "point", f"cell || {half} AS cell"))
         levels.append(splits)
-    return cells, levels
 
 
 def _cells_in_reach(seekers: DataFrame, levels: Sequence[DataFrame], dimensions: int) -> DataFrame:
@@ -89,7 +88,7 @@ def _cells_in_reach(seekers: DataFrame, levels: Sequence[DataFrame], dimensions:
         ) END"""
     carried = ("id", "point", "radius", "home")
     reach = seekers.withColumnRenamed("cell", "home").selectExpr(
-        *carried, "'/' AS cell", f"array_repeat(0D, {dimensions}) AS gaps"
+        *carried, "left(home, 1) AS cell", f"array_repeat(0D, {dimensions}) AS gaps"
     )
     for splits in levels:
         reach = (

@@ -17,8 +17,8 @@ from nightfare.session import materialize
 MAX_GROUP_ROWS_SETTING = "spark.nightfare.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 50_000
 
-# The keys of this many crowded groups take up some tens of megabytes.
-_MAX_BROADCAST_KEYS = 500_000
+# This many narrow rows take up some tens of megabytes.
+_MAX_BROADCAST_ROWS = 500_000
 
 
 def salt() -> Column:
@@ -40,6 +40,15 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def lookup_table(rows: DataFrame) -> DataFrame | None:
+    """Narrow rows made ready for joining: broadcast if counted to be few, and None if none."""
+    size = rows.count()
+    if size == 0:
+        return None
+    stored = materialize(rows)
+    return F.broadcast(stored) if size <= _MAX_BROADCAST_ROWS else stored
+
+
 class SizedGroups:
     """Rows whose groups have been counted, so that each can be handled according to its size.
 
@@ -51,10 +60,7 @@ class SizedGroups:
         self.keys = tuple(keys)
         limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS))
         crowded = rows.groupBy(*keys).count().filter(f"count > {int(limit)}")
-        self._crowded = None
-        if size := crowded.count():
-            listed = materialize(crowded.select(F.struct(*keys).alias("_group")))
-            self._crowded = F.broadcast(listed) if size <= _MAX_BROADCAST_KEYS else listed
+        self._crowded = lookup_table(crowded.select(F.struct(*keys).alias("_group")))
 
     @property
     def all_fit(self) -> bool:

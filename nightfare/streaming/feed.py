@@ -1,5 +1,6 @@
 """A source table as a stream of Parquet files that arrive in a landing folder."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -28,6 +29,8 @@ _READER_OPTIONS = {
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Starting changes a session setting for a moment, so streams in several threads take turns.
+_STARTING = threading.Lock()
 
 
 class Feed:
@@ -81,7 +84,7 @@ class Feed:
             .foreachBatch(hand_over)
         )
         for _ in self._deliveries():
-            with _state_on_disk(self._spark):
+            with _STARTING, _state_on_disk(self._spark):
                 query = writer.start()
             query.awaitTermination()
 

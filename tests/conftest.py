@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -33,8 +34,8 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def only_scalable_plans(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def only_scalable_plans():
     """Check the plan of everything that any test materializes, writes or looks at."""
 
     def checked(method):
@@ -44,9 +45,11 @@ def only_scalable_plans(monkeypatch):
 
         return call
 
-    monkeypatch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
-    monkeypatch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
-    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Every job returns what its plain-SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from nightfare.cli import find_jobs
@@ -65,9 +67,24 @@ GROUP_LIMITS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition_on_messy_tables(spark, messy, name):
-    assert_matches_definition(JOBS[name](spark, messy), messy, DEFINED_AS.get(name, name))
+@pytest.fixture(scope="class")
+def comparisons(request, spark, messy):
+    """The comparison of each selected job. A small job leaves most cores idle, so they overlap."""
+
+    def compare(name):
+        assert_matches_definition(JOBS[name](spark, messy), messy, DEFINED_AS.get(name, name))
+
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = [test.callspec.params["name"] for test in selected]
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnMessyTables:
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job_matches_its_definition(self, comparisons, name):
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", END_TO_END)
