@@ -66,6 +66,11 @@ class RunConfig:
     def run_time(self) -> datetime:
         return datetime.combine(self.today, self.start_time)
 
+    @property
+    def run_label(self) -> str:
+        """The label under which the run's writes are committed."""
+        return f"run {self.run_time.isoformat()}"
+
     @property
     def year(self) -> int:
         return self.today.year

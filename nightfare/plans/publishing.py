@@ -109,10 +109,11 @@ def upsert_state(
     """
     tables = open_sources(spark, source)
     serving = serving_table(spark, tables, output_folder(spark, output))
-    served_before = serving.read().selectExpr(*HOTEL_NIGHT, "'updated' AS action").distinct()
     run = PricingRun(spark, tables, replace(config, insert_missing_dates=True))
     run.write_serving_table(serving)
 
+    before = serving.read_before(config.run_label)
+    served_before = before.selectExpr(*HOTEL_NIGHT, "'updated' AS action").distinct()
     merged = run.serving_copy.select(*HOTEL_NIGHT).distinct()
     actions = merged.join(served_before, list(HOTEL_NIGHT), "left").fillna("inserted", ["action"])
     classified = join_summary(serving.read(), actions, HOTEL_NIGHT, "left")
@@ -151,10 +152,9 @@ def publish_prices(
 ) -> DataFrame:
     """The whole nightly run. Returns control totals per hotel, from the written tables."""
     tables, folder = open_sources(spark, source), output_folder(spark, output)
-    serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
-    served_before = serving.read()
     publish(spark, tables, folder, config, hotel_ids)
-    return _control_totals(served_before, serving, history, config)
+    serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
+    return _control_totals(serving.read_before(config.run_label), serving, history, config)
 
 
 def publish_to_database(
@@ -166,7 +166,8 @@ def publish_to_database(
 ) -> DataFrame:
     """Like `publish_prices`, but read from a database and write both tables back into it.
 
-    Each table changes in one transaction. Only the report goes to ``output``.
+    Each table changes in one transaction. Only the report goes to ``output``. The database keeps
+    no earlier states, so after a restart the totals call every hotel updated.
     """
     tables = database.sources()
     serving = DatabaseTable(database, "pricing_state")

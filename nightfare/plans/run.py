@@ -97,7 +97,7 @@ class PricingRun:
         self._source = source
         self._config = config
         self._hotel_ids = hotel_ids
-        self._label = f"run {config.run_time.isoformat()}"
+        self._label = config.run_label
 
     @cached_property
     def inputs(self) -> PricingInputs:

@@ -135,6 +135,13 @@ class FileTable:
         head = self._head()
         return self._load(head, head.folders)
 
+    def read_before(self, label: str) -> DataFrame:
+        """The table as the write with this label found it, or will find it."""
+        commit = self._head()
+        while label in commit.labels:
+            commit = self._commit_numbered(commit.number - 1)
+        return self._load(commit, commit.folders)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Only those partitions of the table in which ``rows`` would be stored."""
         head = self._head()
@@ -182,9 +189,12 @@ class FileTable:
         self.merge(rows, replace_keys, label)
 
     def _head(self) -> _Commit:
-        if number := self.commit_count():
-            return _Commit(**json.loads(self._log.read_text(_commit_file(number))))
-        return _Commit()
+        return self._commit_numbered(self.commit_count())
+
+    def _commit_numbered(self, number: int) -> _Commit:
+        if number == 0:
+            return _Commit()
+        return _Commit(**json.loads(self._log.read_text(_commit_file(number))))
 
     def _load(self, head: _Commit, folders: Sequence[str]) -> DataFrame:
         if head.schema is None:
