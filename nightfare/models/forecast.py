@@ -74,7 +74,8 @@ def pickup_examples(snapshots: DataFrame, cutoff: date, horizon_days: int) -> Da
 
     Time is cut into periods of ``horizon_days``, the last of which follows the cut-off, and every
     night is seen from the eve of its period. So past nights pose the same problem as coming ones,
-    and their ``pickup``, the occupancy gained since, is known.
+    and their ``pickup``, the occupancy gained since, is known. It is held within -1 and 1, so that
+    a misreported night cannot dominate a fit.
     """
     days_into_period = f"pmod(datediff(considered_date, DATE '{cutoff}') - 1, {horizon_days}) + 1"
     report = "struct(to_date(created_date) AS day, created_date, cf_occ / 100 AS occupancy)"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nightfare.functions.columns import named
 from nightfare.functions.kernels import squared_distances
-from nightfare.operators.skew import join_summary, lookup_table
+from nightfare.operators.skew import broadcast_if_few, join_summary
 from nightfare.session import materialize
 
 CELL_SIZE = 2048
@@ -64,17 +64,17 @@ def _divide_space(
     half = "CASE WHEN axis IS NULL THEN '' WHEN point[axis] <= threshold THEN 'L' ELSE 'R' END"
     cells, levels = materialize(points.withColumn("cell", F.lit("/"))), []
     while True:
-        splits = lookup_table(
+        splits = materialize(
             cells.groupBy("cell")
             .agg(*named(size="count(*)", split=f"array_max(array({axes}))"))
             .filter(f"size > {cell_size} AND split.varies")
             .selectExpr("cell", "split.axis", "split.threshold")
         )
-        if splits is None:
+        if splits.isEmpty():
             return cells, levels
-        halved = cells.join(splits, "cell", "left")
+        levels.append(broadcast_if_few(splits))
+        halved = cells.join(levels[-1], "cell", "left")
         cells = materialize(halved.selectExpr("id", "point", f"cell || {half} AS cell"))
-        levels.append(splits)
 
 
 def _cells_in_reach(seekers: DataFrame, levels: Sequence[DataFrame], dimensions: int) -> DataFrame:

@@ -40,13 +40,12 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def lookup_table(rows: DataFrame) -> DataFrame | None:
-    """Narrow rows made ready for joining: broadcast if counted to be few, and None if none."""
-    size = rows.count()
-    if size == 0:
-        return None
-    stored = materialize(rows)
-    return F.broadcast(stored) if size <= _MAX_BROADCAST_ROWS else stored
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count materialized, narrow rows, and mark them for broadcasting if they are few.
+
+    Left alone, Spark would learn their size only after shuffling the other side of the join.
+    """
+    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
 
 
 class SizedGroups:
@@ -60,7 +59,8 @@ class SizedGroups:
         self.keys = tuple(keys)
         limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS))
         crowded = rows.groupBy(*keys).count().filter(f"count > {int(limit)}")
-        self._crowded = lookup_table(crowded.select(F.struct(*keys).alias("_group")))
+        listed = materialize(crowded.select(F.struct(*keys).alias("_group")))
+        self._crowded = None if listed.isEmpty() else broadcast_if_few(listed)
 
     @property
     def all_fit(self) -> bool:

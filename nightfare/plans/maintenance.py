@@ -49,21 +49,23 @@ def reprice_changed_hotels(
 ) -> DataFrame:
     """Reprice only the hotels with snapshots loaded after today, and show how their prices move.
 
-    The table of prices is first filled from the snapshots loaded by today. A hotel is repriced
-    whole, because one new snapshot can shift the scaling and tiers of its entire year.
+    The day's first call fills its table of prices from the snapshots loaded by today. A hotel is
+    repriced whole, because one new snapshot can shift the scaling and tiers of its entire year.
     """
     tables = open_sources(spark, source)
     snapshots = tables["snapshots"]
     is_new = F.col("loaded_date") > config.today
 
-    path = f"{output_folder(spark, output)}/prices"
+    path = f"{output_folder(spark, output)}/prices/{config.today}"
     stored = FileTable(spark, path, Layout.by_hash("hotel_id", _HOTEL_BUCKETS))
-    before = tables.replace(snapshots=snapshots.filter(F.isnull("loaded_date") | ~is_new))
-    old_prices = stored.replace(dynamic_prices(spark, before, config)).read()
+    if not stored.exists():
+        before = tables.replace(snapshots=snapshots.filter(F.isnull("loaded_date") | ~is_new))
+        stored.replace(dynamic_prices(spark, before, config))
+    old_prices = stored.read()
 
     news = year_window(hotel_level_snapshots(snapshots.filter(is_new)), config)
     changed = tables["hotels"].join(news.select("company_id").distinct(), "company_id", "left_semi")
-    new_prices = materialize(dynamic_prices(spark, tables.for_hotels(materialize(changed)), config))
+    new_prices = materialize(dynamic_prices(spark, tables.for_hotels(changed), config))
     stored.upsert(new_prices, ["hotel_id"])
 
     old = old_prices.groupBy(*HOTEL_NIGHT).agg(*named(old_price="max(dynamic_price)"))

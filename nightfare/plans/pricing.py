@@ -76,7 +76,7 @@ def prices_from_prior_year_sheets(
     """
     tables = open_sources(spark, source)
     uploaders = tables["prior_year"].selectExpr("hotel_id AS id").distinct()
-    tables = tables.replace(hotels=materialize(tables["hotels"].join(uploaders, "id", "left_semi")))
+    tables = tables.for_hotels(tables["hotels"].join(uploaders, "id", "left_semi"))
     return fresh_prices(override_prior_year(spark, tables, config), config).select(
         "hotel_id",
         "considered_date",

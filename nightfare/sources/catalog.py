@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from nightfare.operators.scope import priced_hotels, scope_to_targets
-from nightfare.session import split_hot_keys
+from nightfare.operators.skew import broadcast_if_few
+from nightfare.session import materialize, split_hot_keys
 from nightfare.sources.schemas import DOUBLE, SCHEMAS, SchemaError, check_schema
 
 
@@ -78,14 +79,16 @@ class Sources:
         """
         if not isinstance(hotels, DataFrame):
             hotels = self["hotels"].filter(F.col("id").isin(list(hotels)))
+        hotels = materialize(hotels)
+        scope = broadcast_if_few(hotels)
 
         def narrowed(table: str) -> DataFrame:
             if table == "hotels":
                 return hotels
             if table == "snapshots":
-                return scope_to_targets(self[table], hotels, "company_id")
+                return scope_to_targets(self[table], scope, "company_id")
             if table != "room_types" and "hotel_id" in SCHEMAS[table].names:
-                return scope_to_targets(self[table], hotels, "hotel_id")
+                return scope_to_targets(self[table], scope, "hotel_id")
             return self[table]
 
         return Sources(narrowed)

@@ -71,6 +71,9 @@ def test_compaction_loses_nothing_changes_no_price_and_is_final(spark, messy, tm
 
 def test_repricing_changed_hotels_leaves_the_prices_of_a_full_run(spark, sample, tmp_path):
     repriced = reprice_changed_hotels(spark, sample, output=str(tmp_path))
-    stored = written(spark, tmp_path, "prices").read()
+    stored = written(spark, tmp_path, "prices/2024-07-01").read()
     assert set(rows(repriced, "hotel_id")) < set(rows(stored, "hotel_id"))
     assert_matches_definition(stored, sample, "dynamic_prices")
+
+    again = reprice_changed_hotels(spark, sample, output=str(tmp_path))
+    assert (True,) in rows(repriced, "moved") and (True,) not in rows(again, "moved")
