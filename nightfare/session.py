@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nightfare.sources.files import Folder
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _HOT_KEY_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -65,6 +67,13 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return f"{shared_folder(spark)}/nightfare-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one, which is removed when the application ends."""
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    Folder(spark, path).create_until_exit()
+    return path
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and so drops from plans."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
@@ -75,3 +84,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet.
+
+    The copy is compressed, readers get column pruning and filter pushdown, and Spark knows its size
+    when it plans a join.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -23,6 +23,12 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._make_path(self._path, name))
 
+    def create_until_exit(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._path) or not self._files.mkdirs(self._path):
+            raise FileExistsError(f"{self._path.toString()} could not be made anew")
+        self._files.deleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._make_path(self._path, name))
         try:
