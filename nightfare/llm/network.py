@@ -45,7 +45,8 @@ def fit_network(
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), weights)
 
-    held, taught = np.split(random.permutation(len(labels)), [int(len(labels) * _CALIBRATION_SHARE)])
+    shuffled = random.permutation(len(labels))
+    held, taught = np.split(shuffled, [int(len(labels) * _CALIBRATION_SHARE)])
     network = Network(features[taught].mean(axis=0), features[taught].std(axis=0) + 1e-3, weights)
     batches = taught[random.integers(len(taught), size=(steps, _BATCH_ROWS))]
     _descend(weights, network.inputs(features), labels, batches)

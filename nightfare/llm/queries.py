@@ -4,11 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightfare.llm.bpe import load_tokenizer
+from nightfare.llm.collision_search import nearest_neighbours
 from nightfare.llm.corpus import read_table, texts
 from nightfare.llm.decontamination import flag_contaminated
+from nightfare.llm.licenses import scan_licenses
 from nightfare.llm.quality import QualityModel, train_quality_model
 from nightfare.llm.simhash import near_duplicate_groups
 from nightfare.llm.substrings import remove_repeats
+from nightfare.llm.url_filter import UrlRule, judge_urls
+
+CRAWL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings.filter(F.col("vec_id") % 100 == 0), embeddings)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +81,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contaminated(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its host and path, and whether ``CRAWL_RULES`` allow it; they do by default."""
+    judged = judge_urls(read_table(spark, folder, "pages"), CRAWL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per license notice, and one with a null license for a document without any."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    notices = scanned.select("doc_id", F.inline_outer("notices"))
+    return notices.withColumn("differences", F.to_json("differences"))

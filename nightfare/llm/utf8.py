@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-_REPLACEMENT = "�"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 # Well-formed UTF-8 (RFC 3629): for each state, the byte ranges it accepts and where they lead.
 _MACHINE = {
@@ -48,7 +48,8 @@ class StreamDecoder:
         # Most tokens lead the machine from "ready" back to "ready", and so need no steps.
         texts = [token.decode(errors="replace") for token in self._tokens]
         self._texts = np.array(texts, dtype=object)
-        self._whole = np.array([b"" != raw == text.encode() for raw, text in zip(self._tokens, texts)])
+        spellings = zip(self._tokens, texts)
+        self._whole = np.array([text != "" and text.encode() == raw for raw, text in spellings])
 
     def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """The characters that these tokens complete."""
