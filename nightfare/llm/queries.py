@@ -21,6 +21,24 @@ CRAWL_RULES = (
     UrlRule("block", "com", "/de/"),
 )
 
+# What ``url_verdicts`` returns, in plain SQL for DuckDB.
+URL_VERDICTS_SQL = """
+WITH rules(verdict, host, path) AS (VALUES
+    ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+    ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), urls AS (
+    SELECT row_number() OVER () AS line, page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM urls u LEFT JOIN rules r
+    ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY line ORDER BY length(r.host || r.path) DESC) = 1
+"""
+
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest of all embeddings, for each whose id is divisible by 100."""
