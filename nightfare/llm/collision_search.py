@@ -22,32 +22,28 @@ from nightfare.llm.corpus import shard_count, shard_of
 from nightfare.session import stage
 
 _QUERIES_PER_STEP = 256
-_RADIUS_GROWTH = 2
+_LEAST_GROWTH, _MOST_GROWTH = 1.05, 4
 _ROUNDING_SLACK = 1e-12
+_TRIAL_DIRECTIONS = 1_000
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """A window reaches ``half_width`` radii to each side of the query on each of the ``lines``.
+    """A window reaches ``half_width`` radii to each side of the query on each line.
 
-    The collision threshold is set so that a vector at the search radius misses it with a chance of
-    about ``miss_rate``; nearer vectors miss it less often.
+    There are two lines per dimension, within the given limits. The collision threshold is set so
+    that a vector at the search radius misses it with a chance of about ``miss_rate``; nearer
+    vectors miss it less often.
     """
 
-    lines: int = 128
+    min_lines: int = 128
+    max_lines: int = 256
     half_width: float = 1.5
-    miss_rate: float = 0.03
+    miss_rate: float = 0.01
     shard_rows: int = 16_384
     block_rows: int = 8_192
     seed: int = 0
 
-    @property
-    def threshold(self) -> int:
-        """The ``miss_rate`` quantile of the binomial number of collisions at the radius."""
-        hit, lines = math.erf(self.half_width / math.sqrt(2)), self.lines
-        chances = [math.comb(lines, n) * hit**n * (1 - hit) ** (lines - n) for n in range(lines)]
-        return max(1, int(np.searchsorted(np.cumsum(chances), self.miss_rate)))
-
 
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, k: int = 10, settings: SearchSettings = SearchSettings()
@@ -86,8 +82,9 @@ class CollisionIndex:
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, settings: SearchSettings) -> None:
         self._ids, self._points, self.verified = ids, points, 0
-        self._half_width, self._threshold = settings.half_width, settings.threshold
         self._lines = _random_lines(settings, points.shape[1])
+        self._half_width = settings.half_width
+        self._threshold = _collision_threshold(settings, self._lines)
         projections = self._lines @ points.T
         self._order = projections.argsort(axis=1)
         self._sorted = np.take_along_axis(projections, self._order, axis=1)
@@ -116,7 +113,7 @@ class CollisionIndex:
                 best[query] = _, distances = self._verify(points[query], due, *best[query], k)
                 furthest = distances[-1] if len(distances) == k else np.inf
                 searching[query] = furthest > radii[query] and unverified[query].any()
-                radii[query] = min(radii[query] * _RADIUS_GROWTH, furthest)
+                radii[query] = min(radii[query] * self._growth(collisions[query], k), furthest)
             lows, highs = wider_lows, wider_highs
 
         neighbours, distances = zip(*best)
@@ -138,6 +135,15 @@ class CollisionIndex:
         slack = _ROUNDING_SLACK * np.abs(centres).max(axis=0) + np.finfo(float).tiny
         return np.median(np.abs(ahead - centres), axis=0) + slack
 
+    def _growth(self, collisions: np.ndarray, k: int) -> float:
+        """The factor for the next radius, which should just bring ``k`` vectors to the threshold.
+
+        Collisions rise more slowly than the radius, so their ratio does not overshoot.
+        """
+        place = max(len(collisions) - k, 0)
+        shortfall = self._threshold / max(np.partition(collisions, place)[place], 1)
+        return min(max(shortfall, _LEAST_GROWTH), _MOST_GROWTH)
+
     def _newly_covered(self, *edges: np.ndarray) -> np.ndarray:
         """On how many lines each vector lies between the old and the new edges of the window."""
         parts = []
@@ -159,12 +165,21 @@ class CollisionIndex:
 def _random_lines(settings: SearchSettings, dimensions: int) -> np.ndarray:
     """Gaussian directions in orthogonal sets, on which collision counts scatter less."""
     random, sets = np.random.default_rng(settings.seed), []
-    for done in range(0, settings.lines, dimensions):
-        drawn = random.normal(size=(dimensions, min(dimensions, settings.lines - done)))
+    lines = min(max(2 * dimensions, settings.min_lines), settings.max_lines)
+    for done in range(0, lines, dimensions):
+        drawn = random.normal(size=(dimensions, min(dimensions, lines - done)))
         sets.append((np.linalg.qr(drawn)[0] * np.linalg.norm(drawn, axis=0)).T)
     return np.concatenate(sets)
 
 
+def _collision_threshold(settings: SearchSettings, lines: np.ndarray) -> int:
+    """The ``miss_rate`` quantile of the collisions of a vector at the radius, in any direction."""
+    random = np.random.default_rng(settings.seed + 1)
+    offsets = random.normal(size=(lines.shape[1], _TRIAL_DIRECTIONS))
+    inside = np.abs(lines @ offsets) <= settings.half_width * np.linalg.norm(offsets, axis=0)
+    return max(1, int(np.quantile(inside.sum(axis=0), settings.miss_rate)))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
