@@ -102,5 +102,5 @@ TEMPLATES = (
     ),
 )
 
-# The key words of every notice above come with one of these, or lie close to one.
+# Every notice above holds one of these.
 CUES = r"licen[cs]|rights\W+reserved|permission|public\W+domain|cc\W+by|creative\W+commons"

@@ -7,6 +7,7 @@ block word by word, which confirms or refutes them and shows exactly how the wor
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -24,8 +25,6 @@ from nightfare.llm.license_templates import CUES, TEMPLATES, Template
 
 _WORD = re.compile(r"[^\W_]+")
 _NEGATIONS = {"not", "never"}
-_COMPRESSION_LEVEL = 9
-_BLOCK_CHARS = 2_000
 _NOTICES = pa.list_(
     pa.struct(
         {
@@ -61,8 +60,8 @@ class ScanSettings:
 
     templates: Sequence[Template] = TEMPLATES
     cues: str = CUES
-    min_saving: float = 0.3
-    min_similarity: float = 0.75
+    min_saving: float = 0.5
+    min_similarity: float = 0.8
 
     def validate(self) -> None:
         """Refuse templates that could never be found."""
@@ -76,7 +75,7 @@ def scan_licenses(documents: DataFrame, settings: ScanSettings = ScanSettings())
     """Add ``notices``: every license notice in the whole ``text``, in order; see ``Notice``.
 
     Case, punctuation, line breaks and the spelling "licence" make no difference. Where templates
-    claim the same words, the closest wording wins, then the larger saving, then the first template.
+    claim the same words, the closest wording wins, and then the larger saving.
     A null or empty text has no notices. Every row is returned, a column named ``notices`` is
     replaced, and nothing is shuffled.
     """
@@ -95,51 +94,46 @@ def scan_licenses(documents: DataFrame, settings: ScanSettings = ScanSettings())
 
 
 class LicenseScanner:
-    """The templates, each loaded into a compressor."""
+    """The templates, each loaded into a compressor.
+
+    A short notice saves a dozen bytes, which the noise of a long block would drown. So each
+    template is tried on a block of its own scale, with room for it on either side of the cue.
+    """
 
     def __init__(self, settings: ScanSettings = ScanSettings()) -> None:
         self._settings, self._cues = settings, re.compile(settings.cues, re.IGNORECASE)
-        self._margin = 2 * max((len(own.wording) for own in settings.templates), default=0)
-        self._plain = _compressor(None)
-        wordings = [" ".join(_words(own.wording)).encode() for own in settings.templates]
-        self._primed = [_compressor(wording) for wording in wordings]
-        self._full_savings = [self._savings(own)[at] for at, own in enumerate(wordings)]
+        self._plain, self._by_margin = _compressor(None), defaultdict(list)
+        for template in settings.templates:
+            wording = " ".join(_words(template.wording)).encode()
+            primed = _compressor(wording)
+            full_saving = _size(self._plain, wording) - _size(primed, wording)
+            margin = 2 ** (len(template.wording) * 3 // 2).bit_length()
+            self._by_margin[margin].append((template, primed, full_saving))
 
     def scan(self, text: str) -> list[Notice]:
         """The notices of one text, none overlapping another."""
         found = []
-        for start, end in self._blocks(text):
-            matches = list(_WORD.finditer(text, start, end))
-            words = [_normalized(match[0]) for match in matches]
-            for saved, template in self.winners(words):
+        for cue in self._cues.finditer(text):
+            for saved, template, block in self.winners(text, cue.start()):
+                words = [_normalized(word[0]) for word in block]
                 for first, last, *wording in self._confirm(template, words):
-                    span = matches[first].start(), matches[last].end()
-                    found.append(Notice(template.license, *span, saved, *wording))
+                    span = block[first].start(), block[last].end()
+                    if span[0] <= cue.start() < span[1]:
+                        found.append(Notice(template.license, *span, saved, *wording))
         return _best_of_overlapping(found)
 
-    def winners(self, words: list[str]) -> list[tuple[int, Template]]:
-        """The templates that shrink a block enough, with the bytes they save, most first."""
-        savings = self._savings(" ".join(words).encode())
-        return [
-            (savings[at], self._settings.templates[at])
-            for at in sorted(range(len(savings)), key=lambda at: -savings[at])
-            if savings[at] >= self._settings.min_saving * self._full_savings[at]
-        ]
-
-    def _savings(self, block: bytes) -> list[int]:
-        alone = len(self._plain.compress(block))
-        return [alone - len(primed.compress(block)) for primed in self._primed]
-
-    def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """Stretches of bounded length that hold every cue with room for a template either side."""
-        first = last = None
-        for cue in self._cues.finditer(text):
-            if first is not None and cue.start() - first > _BLOCK_CHARS:
-                yield max(first - self._margin, 0), last + self._margin
-                first = None
-            first, last = cue.start() if first is None else first, cue.end()
-        if first is not None:
-            yield max(first - self._margin, 0), last + self._margin
+    def winners(self, text: str, place: int) -> list[tuple[int, Template, list[re.Match]]]:
+        """The bytes saved, template and block of all that save enough at a place, most first."""
+        ranked = []
+        for margin, templates in self._by_margin.items():
+            block = list(_WORD.finditer(text, max(place - margin, 0), place + margin))
+            data = _normalized(" ".join(word[0] for word in block)).encode()
+            alone = _size(self._plain, data)
+            for template, primed, full_saving in templates:
+                saved = alone - _size(primed, data)
+                if saved >= self._settings.min_saving * full_saving:
+                    ranked.append((saved, template, block))
+        return sorted(ranked, key=lambda winner: -winner[0])
 
     def _confirm(self, template: Template, words: list[str]) -> Iterator[tuple]:
         """The first and last word, the similarity and the differences of each true occurrence."""
@@ -150,7 +144,8 @@ class LicenseScanner:
             end = place + len(key)
             end += _reach(expected[lead + len(key) :], words[end:])
             comparison = SequenceMatcher(None, expected, words[first:end], autojunk=False)
-            negated = _NEGATIONS.intersection(words[max(first - 1, 0) : end]).difference(expected)
+            before = max(min(first, place - lead) - 1, 0)
+            negated = _NEGATIONS.intersection(words[before:end]).difference(expected)
             if comparison.ratio() >= self._settings.min_similarity and not negated:
                 differences = [
                     (" ".join(expected[a:b]), " ".join(words[first + c : first + d]))
@@ -161,12 +156,20 @@ class LicenseScanner:
 
 
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
+    """The fast strategy with a target length stores literals as they are, so only matches save."""
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=12
+    )
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(_COMPRESSION_LEVEL, raw, write_content_size=False)
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
+
+
+def _size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:
+    return len(compressor.compress(data))
 
 
-def _normalized(word: str) -> str:
-    return word.lower().replace("licenc", "licens")
+def _normalized(text: str) -> str:
+    return text.lower().replace("licenc", "licens")
 
 
 def _words(text: str) -> list[str]:

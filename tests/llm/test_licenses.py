@@ -33,8 +33,8 @@ def test_every_template_is_told_from_its_relatives_within_other_text(scanner):
 
 
 def test_the_template_that_saves_most_is_the_one_in_the_block(scanner):
-    block = "this is free and unencumbered software released into the public domain".split()
-    (saved, template), *_ = scanner.winners(block)
+    text = "This is free and unencumbered software released into the public domain."
+    (saved, template, _), *_ = scanner.winners(text, text.index("public"))
     assert template.license == "Unlicense" and saved > 30
 
 

@@ -57,7 +57,7 @@ def test_the_query_matches_brute_force(spark, sample):
     pairs = rows(read_table(spark, sample, "documents"), "doc_id", "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in pairs}
     roots = smallest_reachable(prints, lambda a, b: distance(prints[a], prints[b]) <= 2)
-    assert any(prints[doc_id] != prints[root] for doc_id, root in roots.items())
+    assert len(set(roots.values())) < len(roots)
     expected = [(doc_id, f"{value:016x}", roots[doc_id]) for doc_id, value in prints.items()]
     assert_same_rows(rows(simhash_groups(spark, sample)), expected)
 
