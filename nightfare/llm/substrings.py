@@ -6,11 +6,11 @@ its shorter phrases (Schleimer et al., "Winnowing", 2003). Equal windows have eq
 anchor names the only shard whose automaton could match the window.
 
 1. All documents report their anchors, and those found in two documents are kept.
-2. All documents are cut into the pieces around such anchors, and each piece goes to its shard.
+2. Every distinct text is cut into the pieces around such anchors, and each goes to its shard.
 3. A shard confirms its recurring passages word for word, compiles them into an automaton, and
    streams its pieces through it to locate every occurrence.
 
-Hashes only route text, so a collision costs time and cannot change the result.
+Anchors only route text, so a collision costs time and cannot change the result.
 """
 
 from collections.abc import Iterator
@@ -23,20 +23,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightfare.llm.arrays import lists_of, ranges, runs
-from nightfare.llm.corpus import row_key, shard_count, shard_of, text_of, texts, unused_name
+from nightfare.llm.corpus import shard_count, shard_of, text_of, texts, unused_name
 from nightfare.llm.words import RunningHash, Words, split_words
 from nightfare.session import stage
 
 _ANCHORS = "anchor long, salt long, doc_id long, weight long"
 _PIECES = (
     "route long, text string, first_doc long, last_doc long, "
-    "places array<struct<doc_id: long, text_hash: long, start: long>>"
+    "places array<struct<digest: binary, start: long>>"
 )
-_OCCURRENCES = "doc_id long, text_hash long, start long, end long, earlier_doc_id long"
+_OCCURRENCES = "digest binary, start long, end long, first_doc long"
 _CUT = "text string, n_words long, n_removed long"
 _LETTER_BITS = 5
 
@@ -68,26 +68,17 @@ def repeated_passages(
 ) -> DataFrame:
     """Every occurrence of a passage of at least ``window_words`` words that two documents share.
 
-    Words are the runs between ASCII white space. A row holds ``doc_id``, ``text_hash`` (which tells
-    apart rows with one id), the word range from ``start`` up to ``end``, and ``earlier_doc_id``:
-    some smaller id that has the passage too, or null at its first document. A long passage comes
-    as several overlapping ranges.
+    Words are the runs between ASCII white space. A row holds ``doc_id``, the word range from
+    ``start`` up to ``end``, and ``earlier_doc_id``: some smaller id that has the passage too, or
+    null at its first document. A long passage comes as several overlapping ranges.
 
     Rows with one id are one document, so they do not repeat each other. Rows without an id and
     texts that are null or shorter than a window take no part. Other columns are ignored.
     """
-    rows = texts(documents).filter(F.col("doc_id").isNotNull())
-    shared = stage(_shared_anchors(rows, settings))
-    load = shared.agg(F.sum(F.size("anchors"))).first()[0]
-    pieces = _in_fixed_order(rows.join(shared, "doc_id")).mapInArrow(
-        partial(_cut_pieces, settings), _PIECES
-    )
-    shard = shard_of(shard_count(load, settings.shard_pieces), "route")
-    return (
-        pieces.withColumn("route", shard)
-        .groupBy("route")
-        .applyInArrow(lambda table: _search_shard(table, settings.window_words), _OCCURRENCES)
-    )
+    holders = _identified(documents).select("doc_id", _digest().alias("digest")).distinct()
+    earlier = F.when(F.col("first_doc") < F.col("doc_id"), F.col("first_doc"))
+    found = holders.join(_occurrences(documents, settings), "digest")
+    return found.select("doc_id", "start", "end", earlier.alias("earlier_doc_id"))
 
 
 def remove_repeats(
@@ -100,17 +91,17 @@ def remove_repeats(
     what is kept keeps its layout. A null text stays null and has no words. See
     ``repeated_passages`` for missing and repeated ids.
     """
-    key, cut = unused_name(documents, "key"), unused_name(documents, "cut")
-    repeats = (
-        repeated_passages(documents, settings)
-        .filter(F.col("earlier_doc_id").isNotNull())
-        .groupBy(F.struct(F.col("doc_id").alias("id"), "text_hash").alias(key))
-        .agg(F.collect_set(F.struct("start", "end")).alias(cut))
+    digest, cut = unused_name(documents, "digest"), unused_name(documents, "cut")
+    passages = (
+        _occurrences(documents, settings)
+        .groupBy(F.col("digest").alias(digest))
+        .agg(F.collect_set(F.struct("start", "end", "first_doc")).alias(cut))
     )
+    repeats = F.filter(cut, lambda passage: passage.first_doc < F.col("doc_id"))
     return (
-        documents.withColumn(key, row_key())
-        .join(repeats, key, "left")
-        .withColumn(cut, F.arrow_udf(_cut_words, _CUT)(text_of(), cut))
+        documents.withColumn(digest, _digest())
+        .join(passages, digest, "left")
+        .withColumn(cut, F.arrow_udf(_cut_words, _CUT)(text_of(), repeats))
         .withColumns(
             {
                 "text": F.coalesce(F.col(cut)["text"], "text"),
@@ -118,21 +109,51 @@ def remove_repeats(
                 "n_removed": F.col(cut)["n_removed"],
             }
         )
-        .drop(key, cut)
+        .drop(digest, cut)
     )
 
 
-def _in_fixed_order(rows: DataFrame) -> DataFrame:
-    """Salts depend on what shares a batch, so a task that is run again must see the same ones."""
-    hashed = rows.withColumn("text_hash", F.xxhash64("text"))
-    return hashed.sortWithinPartitions("doc_id", "text_hash")
+def _digest() -> Column:
+    """The half of its SHA-256 that stands for a text, however many rows have it."""
+    return F.coalesce(F.unhex(F.substring(F.sha2(text_of(), 256), 1, 32)), F.lit(b""))
+
+
+def _identified(documents: DataFrame) -> DataFrame:
+    return texts(documents).filter(F.isnotnull("doc_id"))
+
+
+def _occurrences(documents: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The recurring passages of each distinct text, with a ``first_doc`` known to hold them."""
+    rows = _identified(documents)
+    distinct = rows.groupBy(_digest().alias("digest")).agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+    )
+    shared = _shared_anchors(rows, settings).withColumnRenamed("doc_id", "first_doc")
+    wanted = stage(distinct.join(shared, "first_doc"))
+    load = wanted.agg(F.sum(F.size("anchors"))).first()[0]
+
+    # No row is dropped before this join, so Spark can use its shuffle again for the final cut.
+    is_first_copy = F.coalesce("doc_id", "last_doc") <= F.col("first_doc")
+    pieces = (
+        documents.select("doc_id", "text", _digest().alias("digest"))
+        .join(wanted, "digest")
+        .filter(is_first_copy)
+        .select(*wanted.columns, text_of().alias("text"))
+        .sortWithinPartitions("digest")
+        .mapInArrow(partial(_cut_pieces, settings), _PIECES)
+    )
+    return (
+        pieces.withColumn("route", shard_of(shard_count(load, settings.shard_pieces), "route"))
+        .groupBy("route")
+        .applyInArrow(lambda table: _search_shard(table, settings.window_words), _OCCURRENCES)
+    )
 
 
 def _shared_anchors(rows: DataFrame, settings: PassageSettings) -> DataFrame:
     """For each document, the ``anchors`` that another has too, and the ``crowded`` among them."""
     holders = Window.partitionBy("anchor", "salt")
     return (
-        _in_fixed_order(rows)
+        rows.sortWithinPartitions("doc_id", "text")
         .mapInArrow(partial(_report_anchors, settings), _ANCHORS)
         .select(
             "doc_id",
@@ -161,9 +182,12 @@ def _window_anchors(
     return numbers, starts, reduce(np.minimum, choices)[starts]
 
 
-def _salt(batch: pa.RecordBatch) -> int:
-    """A positive number that differs from batch to batch."""
-    return xxhash.xxh32_intdigest(batch["doc_id"].to_numpy().tobytes()) + 1
+def _salt(ids: pa.Array) -> int:
+    """A positive number that differs from batch to batch.
+
+    Partitions are sorted first, so that a task which is run again gets the same batches and salts.
+    """
+    return xxhash.xxh32_intdigest(ids.to_numpy().tobytes()) + 1
 
 
 def _report_anchors(
@@ -187,10 +211,11 @@ def _report_anchors(
         crowded = np.repeat(holders > settings.batch_copies, holders)
         envoys = firsts[crowded[firsts]]
         sent = np.concatenate((np.arange(len(anchors)), envoys))
+        salts = crowded * _salt(batch["doc_id"])
         yield pa.record_batch(
             {
                 "anchor": anchors[sent],
-                "salt": np.concatenate((crowded * _salt(batch), np.zeros_like(envoys))),
+                "salt": np.concatenate((salts, np.zeros_like(envoys))),
                 "doc_id": ids[sent],
                 "weight": 1 + crowded[sent] * settings.shard_pieces,
             }
@@ -215,15 +240,10 @@ def _cut_pieces(
         laps = ranges(np.zeros_like(firsts), sizes) // settings.anchor_choices
         firsts, sizes = runs(np.repeat(firsts, sizes), laps)
         numbers, starts = numbers[firsts], starts[firsts]
-        places = pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(numbers),
-                "text_hash": batch["text_hash"].take(numbers),
-                "start": starts - words.offsets[numbers],
-            }
-        )
+        places = batch.select(["digest", "first_doc", "last_doc"]).take(numbers)
+        places = places.append_column("start", starts - words.offsets[numbers])
         pieces = words.phrases(starts, sizes + settings.window_words - 1)
-        yield _merge_copies(pieces, routes[firsts], places, settings.batch_copies, _salt(batch))
+        yield _merge_copies(pieces, routes[firsts], places, settings.batch_copies)
 
 
 def _is_listed(values: np.ndarray, lists: pa.ListArray) -> np.ndarray:
@@ -231,34 +251,35 @@ def _is_listed(values: np.ndarray, lists: pa.ListArray) -> np.ndarray:
 
 
 def _merge_copies(
-    pieces: pa.Array, routes: np.ndarray, places: pa.RecordBatch, max_copies: int, salt: int
+    pieces: pa.Array, routes: np.ndarray, places: pa.RecordBatch, max_copies: int
 ) -> pa.RecordBatch:
     """One row for the equal pieces of a batch, with their places and their first and last document.
 
     Only the first document's copies need to meet the rest of the corpus. If the others are many,
     they take a salted route, so that a common passage does not flood one shard.
     """
-    wordings, ids = pieces.dictionary_encode().indices.to_numpy(), places["doc_id"].to_numpy()
+    wordings, ids = pieces.dictionary_encode().indices.to_numpy(), places["first_doc"].to_numpy()
     order = np.lexsort((ids, wordings))
     wordings, ids = wordings[order], ids[order]
     firsts, copies = runs(wordings)
     first_docs = np.repeat(ids[firsts], copies)
-    last_docs = np.repeat(ids[firsts + copies - 1], copies)
+    last_docs = np.repeat(np.maximum.reduceat(places["last_doc"].to_numpy()[order], firsts), copies)
     salted = np.repeat(copies > max_copies, copies) & (ids > first_docs)
     firsts, copies = runs(wordings, salted)
+    listed = places.select(["digest", "start"]).take(order).to_struct_array()
     return pa.record_batch(
         {
-            "route": routes[order[firsts]] ^ (salted[firsts] * salt),
+            "route": routes[order[firsts]] ^ (salted[firsts] * _salt(places["first_doc"])),
             "text": pieces.take(order[firsts]),
             "first_doc": first_docs[firsts],
             "last_doc": last_docs[firsts],
-            "places": lists_of(places.take(order).to_struct_array(), copies),
+            "places": lists_of(listed, copies),
         }
     )
 
 
 def _search_shard(pieces: pa.Table, window_words: int) -> pa.Table:
-    """Every occurrence, in the documents behind a shard's pieces, of its recurring passages."""
+    """Every occurrence, in the texts behind a shard's pieces, of its recurring passages."""
     words = split_words(pieces["text"].combine_chunks())
     starts, lengths, first_docs = _confirm_passages(words, pieces, window_words)
     passages, found = _locate(words, starts, lengths)
@@ -268,15 +289,14 @@ def _search_shard(pieces: pa.Table, window_words: int) -> pa.Table:
 
     places = pieces["places"].combine_chunks().take(numbers[within])
     hits = pc.list_parent_indices(places).to_numpy()
-    ids, text_hashes, piece_starts = (field.to_numpy() for field in places.flatten().flatten())
-    earlier = first_docs[passages[hits]]
+    digests, piece_starts = places.flatten().flatten()
+    passages, begins = passages[hits], piece_starts.to_numpy() + shifts[hits]
     return pa.table(
         {
-            "doc_id": ids,
-            "text_hash": text_hashes,
-            "start": piece_starts + shifts[hits],
-            "end": piece_starts + (shifts + lengths[passages])[hits],
-            "earlier_doc_id": pa.array(earlier, mask=earlier == ids),
+            "digest": digests,
+            "start": begins,
+            "end": begins + lengths[passages],
+            "first_doc": first_docs[passages],
         }
     )
 
@@ -342,12 +362,12 @@ def _cut_words(originals: pa.Array, spans: pa.Array) -> pa.Array:
         data = np.frombuffer(b" " + text, np.uint8)
         blank = (data == 32) | ((data >= 9) & (data <= 13))
         word_starts = np.flatnonzero(blank[:-1] & ~blank[1:])
-        if not own.is_valid:
+        if not own.is_valid or not len(own):
             results.append((None, len(word_starts), 0))
             continue
         opened, closed = (
-            np.bincount(edge.to_numpy(), minlength=len(word_starts) + 1)
-            for edge in own.values.flatten()
+            np.bincount(own.values.field(edge).to_numpy(), minlength=len(word_starts) + 1)
+            for edge in ("start", "end")
         )
         removed = (opened - closed).cumsum()[:-1] > 0
         stretches = np.diff(word_starts, prepend=0, append=len(text))

@@ -9,7 +9,7 @@ from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string"
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "KEY_", "cut", "place", "anchors", "fingerprint", "root", "both", "outcome")
+CLASHING = ("key", "KEY_", "cut", "place", "digest", "fingerprint", "root", "both", "outcome")
 
 
 def documents(spark, pairs, partitions=3):
