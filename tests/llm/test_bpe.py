@@ -18,11 +18,12 @@ from tests.llm.corpora import CLASHING, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-AWKWARD = st.sampled_from([*" \n\t\r\x1c\x85\xa0\u2028\u3000\ufeff'=-.a0é日😀", "'ll", "the", "ing"])
+SPACES = " \n\t\r\x1c\x85\xa0\u2028\u3000\ufeff"
+AWKWARD = st.sampled_from([*SPACES, *"'=-.a0é日😀", "'ll", "the", "ing"])
 
 
 def known_good(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module", params=[DEFAULT_RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])

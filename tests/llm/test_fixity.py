@@ -53,7 +53,8 @@ def test_pages_survive_being_written_and_read(spark, tmp_path):
 def test_damage_anywhere_loses_no_byte_and_spares_the_neighbours(spark, parts):
     whole = b"".join(parts)
     files = {str(at): flipped(whole, len(parts[0]) + at) for at in range(len(parts[1]))}
-    split = sorted(rows(split_records(archives(spark, files.items())), "archive", "offset", "record"))
+    records = split_records(archives(spark, files.items()))
+    split = sorted(rows(records, "archive", "offset", "record"))
     for name, content in files.items():
         pieces = [piece for archive, _, piece in split if archive == name]
         assert b"".join(pieces) == content and (pieces[0], pieces[-1]) == (parts[0], parts[2])
@@ -72,7 +73,8 @@ def test_every_kind_of_damage_is_located(spark):
     both = [(None, RECORDS[0]), ("empty", b""), ("null", None)]
     original = [(name, PLAIN) for name in (*replicas, "same")] + [("lost", RECORDS[0])]
     original += [("packed", packed), *both]
-    replica = [*replicas.items(), ("new", RECORDS[1]), ("packed", flipped(packed, third + 4)), *both]
+    replica = [*replicas.items(), ("new", RECORDS[1])]
+    replica += [("packed", flipped(packed, third + 4)), *both]
 
     report = audit(forest(spark, original), forest(spark, replica))
     assert_same_rows(

@@ -48,8 +48,8 @@ def wandering_fingerprints(count):
     """Signed fingerprints, most of them a few bits from an earlier one."""
     chance, values = random.Random(1), [0, 2**64 - 1]
     while len(values) < count:
-        flips = sum(1 << bit for bit in chance.sample(range(64), chance.choice([1, 2, 2, 3, 4, 30])))
-        values.append(chance.choice(values) ^ flips)
+        bits = chance.sample(range(64), chance.choice([1, 2, 2, 3, 4, 30]))
+        values.append(chance.choice(values) ^ sum(1 << bit for bit in bits))
     return np.unique(np.array(values, np.uint64).view(np.int64))
 
 
@@ -96,8 +96,9 @@ def test_odd_rows_have_defined_groups(spark):
     pairs += [(9, "É"), (10, "é"), (None, "é"), (None, "alone"), (11, long), (12, f"{long} end")]
     groups = [4, 4, 4, 7, 7, 7, 9, 10, 10, None, 11, 11]
     table = with_clashing_columns(documents(spark, pairs))
+    found = rows(near_duplicate_groups(table))
     assert_same_rows(
-        [(doc_id, value % 2**64, root) for doc_id, value, root in rows(near_duplicate_groups(table))],
+        [(doc_id, value % 2**64, root) for doc_id, value, root in found],
         [(doc_id, plain_fingerprint(text), root) for (doc_id, text), root in zip(pairs, groups)],
     )
     kept = [(*pairs[at], *CLASHING) for at in (1, 3, 6, 7, 9, 10)]
