@@ -78,10 +78,10 @@ def similar_hotels(
 ) -> DataFrame:
     """Each hotel's nearest hotels of other companies by last year's demand profile.
 
-    The result is exact, although only distinct profiles are searched. A company has one profile,
-    so the ``peers + 1`` nearest profiles hold enough hotels of other companies. And the hotels of
-    one profile are all equally far away, so ``2 * peers`` of them, no more than half from any one
-    company, can stand for the rest.
+    Beyond ``cell_size`` distinct profiles the search is approximate; distances are always true.
+    A company has one profile, so the ``peers + 1`` nearest profiles hold enough hotels of other
+    companies. And the hotels of one profile are all equally far away, so ``2 * peers`` of them, no
+    more than half from any one company, can stand for the rest.
     """
     hotels = demand_profiles(open_sources(spark, source), config.year - 1)
     points = materialize(hotels.groupBy("profile").agg(*named(id="min(hotel_id)")))

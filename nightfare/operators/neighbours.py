@@ -1,126 +1,93 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Approximate nearest neighbours, at a cost per point that does not grow with their number.
 
-Space is halved again and again, as in a k-d tree (Bentley, 1975), until every cell fits in a
-task. Each point first searches its own cell, which gives it a radius, and then only those other
-cells that reach into that radius. The tree is a DataFrame per level; nothing is collected.
+Space is halved again and again, as in a k-d tree, until every cell is small, and each point
+searches only its own cell. A border may part two neighbours, so this is done for several random
+rotations of the space (Silpa-Anan and Hartley, 2008), all side by side. Nothing is collected.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightfare.functions.columns import named
 from nightfare.functions.kernels import squared_distances
-from nightfare.operators.skew import broadcast_if_few, join_summary
+from nightfare.operators.skew import broadcast_if_few
 from nightfare.session import materialize
 
-CELL_SIZE = 2048
+CELL_SIZE = 512
+TREES = 12
 
 
 def nearest_neighbours(
     points: DataFrame, dimensions: int, count: int, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """For each ``id``, the ``count`` nearest ids as ``neighbour``, with their ``distance``.
+    """For each ``id``, the ``count`` nearest ids found, as ``neighbour``, with their ``distance``.
 
     ``points`` has a unique bigint ``id`` and a distinct ``point`` array. A point is its own
-    nearest neighbour.
+    nearest neighbour. If all points fit in one cell, the result is exact.
     """
-    cells, levels = _divide_space(points.select("id", "point"), dimensions, cell_size)
-    at_home = _search(cells, cells, ["cell"], count)
-    if not levels:
-        return at_home
-
-    at_home = materialize(at_home)
-    radius = f"if(count(*) < {count}, double('inf'), max(distance))"
-    seekers = cells.join(at_home.groupBy("id").agg(*named(radius=radius)), "id")
-    visits = materialize(_cells_in_reach(seekers, levels, dimensions))
 
-    # A cell with many visitors is copied, and each copy receives a share of them.
-    shares = visits.groupBy("cell").agg(*named(shares=f"ceil(count(*) / {cell_size})"))
-    visitors = join_summary(visits, shares, ["cell"])
-    visitors = visitors.withColumn("share", F.expr("pmod(xxhash64(id), shares)"))
-    hosts = cells.join(shares, "cell").selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-    found = at_home.unionByName(_search(visitors, hosts, ["cell", "share"], count))
+    def search(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
+        ids = cell["id"].to_numpy()
+        coordinates = cell["point"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
+        squares = squared_distances(coordinates, coordinates)
+        nearest = np.argpartition(squares, min(count, len(cell)) - 1, axis=1)[:, :count]
+        return pa.table(
+            {
+                "id": ids.repeat(nearest.shape[1]),
+                "neighbour": ids[nearest].ravel(),
+                "distance": np.sqrt(np.take_along_axis(squares, nearest, axis=1)).ravel(),
+            }
+        )
 
     nearest_first = Window.partitionBy("id").orderBy("distance", "neighbour")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.filter(f"rank <= {count}").drop("rank")
+    return (
+        forest_cells(points, dimensions, max(cell_size, 4 * count))
+        .groupBy("cell")
+        .applyInArrow(search, "id bigint, neighbour bigint, distance double")
+        .repartition("id")
+        .groupBy("id", "neighbour")
+        .agg(*named(distance="min(distance)"))
+        .withColumn("rank", F.row_number().over(nearest_first))
+        .filter(f"rank <= {count}")
+        .drop("rank")
+    )
+
 
+def forest_cells(points: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
+    """Every point once per tree, rotated, with its ``cell`` in that tree, named by its path.
 
-def _divide_space(
-    points: DataFrame, dimensions: int, cell_size: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Give every point a ``cell``, named by its path; also return each level's splits."""
-    # A cell is split at the mean of the axis that varies most. Should rounding put the mean at an
-    # end of the range, the minimum takes its place, so that both halves always receive points.
-    axes = ", ".join(
-        f"struct(min({x}) < max({x}) AS varies, var_pop({x}) AS spread, {axis} AS axis, "
-        f"if(avg({x}) < max({x}), greatest(avg({x}), min({x})), min({x})) AS threshold)"
-        for axis, x in enumerate(f"point[{axis}]" for axis in range(dimensions))
+    A cell is split near the median of the axis that varies most, so none ends up nearly empty. The
+    tiny spread by id settles ties, and lets even a crowd of almost equal points be halved.
+    """
+    if points.count() <= cell_size:
+        return points.selectExpr("id", "point", "'' AS cell")
+    rotations = np.linalg.qr(np.random.default_rng(0).normal(size=(TREES, dimensions, dimensions)))
+    matrices = F.from_json(F.lit(str(rotations[0].tolist())), "array<array<array<double>>>")
+    product = "aggregate(zip_with(line, point, (a, b) -> a * b), 0D, (total, x) -> total + x)"
+    cells = materialize(
+        points.select("id", "point", F.posexplode(matrices).alias("tree", "matrix")).selectExpr(
+            "id", f"transform(matrix, line -> {product}) AS point", "string(tree) AS cell"
+        )
     )
-    half = "CASE WHEN axis IS NULL THEN '' WHEN point[axis] <= threshold THEN 'L' ELSE 'R' END"
-    cells, levels = materialize(points.withColumn("cell", F.lit("/"))), []
+    spreads = ", ".join(f"struct(var_pop(point[{n}]) AS v, {n} AS axis)" for n in range(dimensions))
+    place = F.expr("point[axis] + (1 + abs(point[axis])) * 1e-12 * xxhash64(id) / pow(2, 63)")
+    half = "CASE WHEN place <= middle THEN 'L' WHEN place > middle THEN 'R' ELSE '' END"
     while True:
-        splits = materialize(
+        axes = materialize(
             cells.groupBy("cell")
-            .agg(*named(size="count(*)", split=f"array_max(array({axes}))"))
-            .filter(f"size > {cell_size} AND split.varies")
-            .selectExpr("cell", "split.axis", "split.threshold")
+            .agg(*named(size="count(*)", axis=f"array_max(array({spreads})).axis"))
+            .filter(f"size > {cell_size}")
         )
-        if splits.isEmpty():
-            return cells, levels
-        levels.append(broadcast_if_few(splits))
-        halved = cells.join(levels[-1], "cell", "left")
-        cells = materialize(halved.selectExpr("id", "point", f"cell || {half} AS cell"))
-
-
-def _cells_in_reach(seekers: DataFrame, levels: Sequence[DataFrame], dimensions: int) -> DataFrame:
-    """One row per point and foreign cell whose box comes within the point's ``radius``."""
-    # gaps holds, per axis, how far the point lies outside the cell.
-    widened = "transform(gaps, (gap, i) -> if(i = axis, abs(point[axis] - threshold), gap))"
-    halves = f"""
-        CASE WHEN axis IS NULL THEN array(struct(cell, gaps)) ELSE array(
-            struct(cell || 'L' AS cell, if(point[axis] <= threshold, gaps, {widened}) AS gaps),
-            struct(cell || 'R' AS cell, if(point[axis] > threshold, gaps, {widened}) AS gaps)
-        ) END"""
-    carried = ("id", "point", "radius", "home")
-    reach = seekers.withColumnRenamed("cell", "home").selectExpr(
-        *carried, "left(home, 1) AS cell", f"array_repeat(0D, {dimensions}) AS gaps"
-    )
-    for splits in levels:
-        reach = (
-            reach.join(splits, "cell", "left")
-            .selectExpr(*carried, f"inline({halves})")
-            .filter("sqrt(aggregate(gaps, 0D, (total, gap) -> total + gap * gap)) <= radius")
+        placed = cells.join(broadcast_if_few(axes), "cell", "left").withColumn("place", place)
+        middles = materialize(
+            placed.groupBy("cell")
+            .agg(*named(middle="percentile_approx(place, 0.5, 100)", top="max(place)"))
+            .filter("middle < top")
         )
-    return reach.filter("cell != home").select("id", "point", "cell")
-
-
-def _search(seekers: DataFrame, residents: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The ``count`` residents nearest to each seeker, among those that share its keys."""
-
-    def search(seeking: pa.Table, resident: pa.Table) -> pa.Table:
-        def coordinates(rows: pa.Table) -> np.ndarray:
-            return rows["point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-        resident = resident.sort_by("id")
-        squares = squared_distances(coordinates(seeking), coordinates(resident))
-        nearest = np.argpartition(squares, min(count, len(resident)) - 1, axis=1)[:, :count]
-        return pa.table(
-            {
-                "id": seeking["id"].to_numpy().repeat(nearest.shape[1]),
-                "neighbour": resident["id"].to_numpy()[nearest].ravel(),
-                "distance": np.sqrt(np.take_along_axis(squares, nearest, axis=1)).ravel(),
-            }
-        )
-
-    def grouped(rows: DataFrame) -> GroupedData:
-        # Fresh aliases keep the two sides apart when they are the same frame.
-        columns = [f"{column} AS {column}" for column in (*keys, "id", "point")]
-        return rows.selectExpr(*columns).groupBy(*keys)
-
-    paired = grouped(seekers).cogroup(grouped(residents))
-    return paired.applyInArrow(search, "id bigint, neighbour bigint, distance double")
+        if middles.isEmpty():
+            return cells
+        halved = placed.join(broadcast_if_few(middles), "cell", "left")
+        cells = materialize(halved.selectExpr("id", "point", f"cell || {half} AS cell"))
