@@ -70,29 +70,33 @@ def smoothed_occupancy(
 
 
 def pickup_examples(snapshots: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Each company's nights as they looked in advance, using only snapshots up to ``cutoff``.
+    """Each company's nights as seen in advance: up to ``cutoff`` to learn, then to predict.
 
     Time is cut into periods of ``horizon_days``, the last of which follows the cut-off, and every
-    night is seen from the eve of its period. So past nights pose the same problem as coming ones,
-    and their ``pickup``, the occupancy gained since, is known. It is held within -1 and 1, so that
-    a misreported night cannot dominate a fit.
+    past night is seen from the eve of its period. So it poses the same problem as a coming one,
+    which is seen through its newest snapshot, and its ``pickup``, the occupancy gained by the
+    cut-off, is known. That is held within -1 and 1, so that no misreported night dominates a fit.
     """
     days_into_period = f"pmod(datediff(considered_date, DATE '{cutoff}') - 1, {horizon_days}) + 1"
     report = "struct(to_date(created_date) AS day, created_date, cf_occ / 100 AS occupancy)"
+    is_coming = f"considered_date > DATE '{cutoff}'"
+    early = f"max(if({is_coming} OR report.day <= eve, report, NULL))"
+    lead = "greatest(datediff(considered_date, early.day), 0)"
     nights = (
-        known_on(hotel_level_snapshots(snapshots), cutoff)
+        hotel_level_snapshots(snapshots)
+        .filter(f"{is_coming} OR to_date(created_date) <= DATE '{cutoff}'")
         .filter(within("considered_date", last=cutoff + timedelta(days=horizon_days)))
         .withColumn("eve", F.expr(f"date_sub(considered_date, {days_into_period})"))
         .withColumn("report", F.expr(report))
         .groupBy(*COMPANY_NIGHT, "eve")
-        .agg(*named(early="max(if(report.day <= eve, report, NULL))", latest="max(report)"))
+        .agg(*named(early=early, latest="max(report)"))
         .filter("early.occupancy IS NOT NULL")
         .selectExpr(
             *COMPANY_NIGHT,
             "eve",
             "early.occupancy AS on_books",
             "if(latest.day >= considered_date, latest.occupancy, NULL) AS final",
-            f"1 - exp(-datediff(considered_date, early.day) / {_BOOKING_LEAD_DAYS}) AS ahead",
+            f"1 - exp(-{lead} / {_BOOKING_LEAD_DAYS}) AS ahead",
         )
         .withColumn("pickup", F.expr("signum(final - on_books) * least(abs(final - on_books), 1)"))
     )
@@ -143,7 +147,8 @@ def occupancy_forecast(
     """Forecast last month's nights from what was known before it began, beside what happened."""
     tables = open_sources(spark, source)
     first, last = config.last_month_start, config.last_month_end
-    forecast = forecast_occupancy(tables["snapshots"], first - timedelta(days=1), last.day, output)
+    cutoff = first - timedelta(days=1)
+    forecast = forecast_occupancy(known_on(tables["snapshots"], cutoff), cutoff, last.day, output)
     actual = reported_days(tables, first, last).selectExpr(*COMPANY_NIGHT, "occupancy AS actual")
     held_out = forecast.join(actual.filter(present("actual")), list(COMPANY_NIGHT))
     return attach_hotel(

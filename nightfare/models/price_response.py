@@ -12,8 +12,8 @@ from nightfare.operators.bands import sound_bands
 from nightfare.operators.events import merge_events
 from nightfare.operators.scope import attach_hotel, keyed_by_hotel
 from nightfare.operators.serving import HOTEL_NIGHT, overlay_stored_prices
-from nightfare.operators.snapshots import COMPANY_NIGHT, known_on
-from nightfare.plans.extracts import holiday_adjusted_prices, reported_days
+from nightfare.operators.snapshots import COMPANY_NIGHT
+from nightfare.plans.extracts import booked_nights, holiday_adjusted_prices, reported_days
 from nightfare.session import materialize
 from nightfare.sources.catalog import Source, Sources, open_sources
 
@@ -81,6 +81,19 @@ def _usable_elasticities(tables: Sources, config: RunConfig) -> DataFrame:
     return hotels.join(responses, "hotel_id", "left").select(*hotels.columns, elasticity)
 
 
+def _booked_since(books: DataFrame, tables: Sources) -> DataFrame:
+    """The rooms ``taken`` by billable reservations that were made after each night's snapshot."""
+    reservations = booked_nights(tables).selectExpr(
+        "hotel_id", "stay_date AS considered_date", "room_count", "created_date AS booked_at"
+    )
+    return (
+        reservations.join(books, list(HOTEL_NIGHT))
+        .filter("booked_at > created_date AND room_count > 0")
+        .groupBy(*HOTEL_NIGHT)
+        .agg(*named(taken="sum(room_count)"))
+    )
+
+
 def _rooms_sold_at(price: str) -> str:
     return f"least(rooms_free, base_demand * exp(elasticity * ({price} / base_price - 1)))"
 
@@ -112,35 +125,39 @@ def revenue_optimal_prices(
 ) -> DataFrame:
     """The price within each remaining night's band that earns most from the rooms still free.
 
-    The bookings still to come at the base price are forecast, and their response to the price is
-    the hotel's learned elasticity. The price that would be served today is valued by the same
-    model, for comparison. Nights need a sound band with a positive base price, and a snapshot.
+    The rooms still free are those of the night's newest snapshot, less any that reservations have
+    taken since it was made. The bookings still to come at the base price are forecast, and their
+    response to the price is the hotel's elasticity; both are learned from the nights up to
+    yesterday. The price that would be served today is valued by the same model, for comparison.
+    Nights need a sound band with a positive base price, and a snapshot.
     """
     tables = open_sources(spark, source).for_priced_hotels()
-    tables = tables.replace(snapshots=known_on(tables["snapshots"], config.yesterday))
     horizon_days = (config.year_end - config.yesterday).days
     forecast = forecast_occupancy(tables["snapshots"], config.yesterday, horizon_days, output)
-    demand = (
+    books = materialize(
         reported_days(tables, config.today, config.year_end)
         .filter("inventory_rooms > 0 AND no_rooms >= 0")
         .join(forecast, list(COMPANY_NIGHT))
-        .selectExpr(
-            *COMPANY_NIGHT,
-            "greatest(inventory_rooms - no_rooms, 0) AS rooms_free",
-            "greatest(pickup, 0) * inventory_rooms AS base_demand",
-        )
+        .transform(attach_hotel, tables["hotels"])
+    )
+    demand = books.join(_booked_since(books, tables), list(HOTEL_NIGHT), "left").selectExpr(
+        *HOTEL_NIGHT,
+        "coalesce(taken, 0) AS booked_since",
+        "greatest(inventory_rooms - no_rooms - booked_since, 0) AS rooms_free",
+        "greatest(pickup * inventory_rooms - booked_since, 0) AS base_demand",
     )
     bands = tables["price_bands"].filter(within("base_date", config.today, config.year_end))
     bands = sound_bands(bands.filter("base_price > 0"))
     bands = bands.withColumnRenamed("date_day", "considered_date")
     return (
-        demand.join(_usable_elasticities(tables, config), "company_id")
+        demand.join(_usable_elasticities(tables, config), "hotel_id")
         .join(bands, ["room_type_id", "considered_date"])
         .transform(overlay_stored_prices, holiday_adjusted_prices(spark, tables, config))
         .transform(with_optimal_price)
         .selectExpr(
             *HOTEL_NIGHT,
             *BAND,
+            "booked_since",
             "rooms_free",
             "base_demand",
             "elasticity",

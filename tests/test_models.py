@@ -147,3 +147,30 @@ def test_optimal_prices_are_one_per_night_under_falling_demand(spark, request, t
     assert all(date(2024, 7, 1) <= night <= date(2024, 12, 31) for _, night in nights)
     assert all(elasticity < 0 for (elasticity,) in rows(prices, "elasticity"))
     assert_best_in_band(prices)
+
+
+def test_the_rooms_still_free_follow_todays_snapshots_and_later_reservations(spark):
+    def report(night, moment, rooms):
+        figures = {"no_rooms": rooms, "inventory_rooms": 20, "cf_occ": 5 * rooms}
+        return {"company_id": 7, "considered_date": night, "created_date": moment, **figures}
+
+    stay = {"hotel_id": 1, "arrival_date": "2024-07-11", "departure_date": "2024-07-12"}
+    stay |= {"room_count": 2, "special_offers": ["Standard"]}
+    band = {"room_type_id": 10, "base_price": 100, "min_price": 50, "max_price": 200}
+    tables = sources(
+        spark,
+        hotels=[{"id": 1, "company_id": 7, "room_type_id": 10}],
+        room_types=[{"id": 10, "hotel_id": 1}],
+        price_bands=[{**band, "base_date": night} for night in ("2024-07-10", "2024-07-11")],
+        snapshots=[
+            report("2024-07-10", "2024-06-30", 5),
+            report("2024-07-10", "2024-07-01 08:00", 18),
+            report("2024-07-11", "2024-07-01 08:00", 4),
+        ],
+        bookings=[{**stay, "id": n, "created_date": f"2024-07-01 0{n}:00"} for n in (8, 9)],
+        booking_room_types=[
+            {"hotel_booking_id": n, "hotel_booking_room_type_id": 10} for n in (8, 9)
+        ],
+    )
+    found = rows(revenue_optimal_prices(spark, tables), "considered_date", "rooms_free")
+    assert sorted(found) == [(date(2024, 7, 10), 2), (date(2024, 7, 11), 14)]
