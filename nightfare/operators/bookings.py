@@ -41,7 +41,8 @@ def sellable_room_types(room_types: DataFrame) -> DataFrame:
 
 def sellable_capacity(room_types: DataFrame) -> DataFrame:
     """Each hotel's number of sellable rooms, as ``capacity``."""
-    return sellable_room_types(room_types).groupBy("hotel_id").agg(*named(capacity="sum(capacity)"))
+    owned = sellable_room_types(room_types).filter("hotel_id IS NOT NULL")
+    return owned.groupBy("hotel_id").agg(*named(capacity="sum(capacity)"))
 
 
 def attach_capacity(nights: DataFrame, room_types: DataFrame) -> DataFrame:
@@ -84,6 +85,16 @@ def booking_facts(
     A fact is one combination of a guest, a paid offer, a charge and a sellable room type. There
     are ``facts`` of them, ``rated_facts`` have a nightly rate, and those add up to ``rate_total``.
     """
+    return facts_of_bookings(bookings, booking_children(prices, links, room_types))
+
+
+def booking_children(prices: DataFrame, links: DataFrame, room_types: DataFrame) -> DataFrame:
+    """The `booking_charges` and `booked_room_types` of each booking that has both."""
+    return booking_charges(prices).join(booked_room_types(links, room_types), "booking_id")
+
+
+def facts_of_bookings(bookings: DataFrame, children: DataFrame) -> DataFrame:
+    """The `booking_facts`, given the `booking_children`."""
     guest_rates = F.aggregate(
         "guest_nights",
         F.lit(0.0),
@@ -93,8 +104,7 @@ def booking_facts(
         billable_bookings(bookings)
         .withColumn("guests", F.array_size("guest_nights"))
         .filter("guests > 0")
-        .join(booking_charges(prices), "booking_id")
-        .join(booked_room_types(links, room_types), "booking_id")
+        .join(children, "booking_id")
         .withColumn("guest_rates", guest_rates)
         .selectExpr(
             "booking_id",

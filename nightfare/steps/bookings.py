@@ -11,10 +11,13 @@ from nightfare.sources.catalog import Source, open_sources
 
 
 def bookings_that_count(spark: SparkSession, source: Source) -> DataFrame:
-    """The bookings that are neither canceled nor free, with their number of paid offers."""
-    billable = bookings.billable_bookings(open_sources(spark, source)["bookings"])
-    return billable.select(
-        "booking_id", "hotel_id", "arrival_date", "departure_date", "paid_offers"
+    """The bookings that are not canceled, free or no-shows, with their number of paid offers."""
+    tables = open_sources(spark, source)
+    sellable = bookings.booked_room_types(tables["booking_room_types"], tables["room_types"])
+    return (
+        bookings.billable_bookings(tables["bookings"])
+        .join(sellable, "booking_id", "left_semi")
+        .select("booking_id", "hotel_id", "arrival_date", "departure_date", "paid_offers")
     )
 
 
@@ -25,12 +28,13 @@ def nights_slept(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def guest_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """For each guest of a charged booking, its total charges per room and night of that guest."""
+    """For each guest of a booking that counts, its charges per room and night of that guest."""
     tables = open_sources(spark, source)
     rate = nightly_rate("total_price", "room_count", "nights")
+    children = bookings.booking_children(*(tables[table] for table in BOOKING_TABLES[1:]))
     return (
         bookings.billable_bookings(tables["bookings"])
-        .join(bookings.booking_charges(tables["booking_prices"]), "booking_id")
+        .join(children, "booking_id")
         .withColumn("nights", F.explode("guest_nights"))
         .select("booking_id", "total_price", "room_count", "nights", rate.alias("rate"))
     )

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightfare.config import DEFAULT_RUN, RunConfig
+from nightfare.functions.dates import within
 from nightfare.operators import history, serving
 from nightfare.operators.scope import scope_to_targets
-from nightfare.plans.extracts import banded_records, forward_horizon, repriced_records
+from nightfare.plans.extracts import (
+    banded_records,
+    forward_horizon,
+    latest_figures,
+    repriced_records,
+)
 from nightfare.plans.run import PricingRun
 from nightfare.sources.catalog import Source, open_sources
 
@@ -59,9 +65,14 @@ def serving_copy(spark: SparkSession, source: Source, config: RunConfig = DEFAUL
     return PricingRun(spark, source, config).serving_copy
 
 
-def served_hotels(spark: SparkSession, source: Source) -> DataFrame:
+def served_hotels(
+    spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
+) -> DataFrame:
     """The hotels that a run would update rather than append."""
-    return serving.known_hotels(open_sources(spark, source)["pricing_state"])
+    tables = open_sources(spark, source)
+    days = latest_figures(tables.for_priced_hotels(), config)
+    incoming = days.filter(within("considered_date", config.today)).select("hotel_id").distinct()
+    return incoming.join(serving.known_hotels(tables["pricing_state"]), "hotel_id", "left_semi")
 
 
 def rows_to_update(

@@ -1 +1 @@
-SELECT DISTINCT hotel_id FROM {clean_state} WHERE hotel_id IS NOT NULL
+SELECT DISTINCT hotel_id FROM {dynamic_prices} SEMI JOIN {clean_state} USING (hotel_id)
