@@ -21,7 +21,7 @@ from nightfare.sources.database import Database
 Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("plans", "reports", "models", "streaming", "steps")
-_FOLDER_OPTIONS = ("output", "landing", "sheets")
+_JOB_OPTIONS = ("output", "landing", "sheets", "version")
 
 
 def find_jobs() -> dict[str, Job]:
@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--output", help="folder for written tables, reports and models")
     tables.add_argument("--landing", help="folder in which a streamed table's files arrive")
     tables.add_argument("--sheets", help="folder of comma-separated prior-year sheets")
+    tables.add_argument("--version", type=int, help="the price version to roll back")
     tables.add_argument("--hotels", type=int, nargs="+", help="ids of the only hotels to cover")
 
     run = parser.add_argument_group("run", argument_default=argparse.SUPPRESS)
@@ -80,7 +81,7 @@ def _misuse(job: Job, options: argparse.Namespace) -> str | None:
         return "needs --output"
     if options.hotels and "output" in accepted and "hotel_ids" not in accepted:
         return "writes whole tables, so it cannot be narrowed with --hotels"
-    unwanted = [name for name in _FOLDER_OPTIONS if getattr(options, name) and name not in accepted]
+    unwanted = [name for name in _JOB_OPTIONS if getattr(options, name) and name not in accepted]
     return f"takes no --{unwanted[0]}" if unwanted else None
 
 
@@ -97,7 +98,7 @@ def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> DataFram
         "database": database,
         "config": RunConfig(**settings),
         "hotel_ids": options.hotels,
-        **{name: given[name] for name in _FOLDER_OPTIONS},
+        **{name: given[name] for name in _JOB_OPTIONS},
     }
     return job(spark, **{name: value for name, value in offered.items() if name in accepted})
 

@@ -26,6 +26,12 @@ def kmeans_labels(points: np.ndarray, k: int, seed: int) -> np.ndarray:
     order of the points does not affect which of them end up together.
     """
     distinct, origin, weights = np.unique(points, axis=0, return_inverse=True, return_counts=True)
+    centres = kmeans_centres(distinct, weights, k, seed)
+    return squared_distances(distinct, centres).argmin(axis=1)[origin.ravel()]
+
+
+def kmeans_centres(distinct: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The centres behind `kmeans_labels`, for distinct points that count ``weights`` times."""
     k = min(k, len(distinct))
     random = np.random.default_rng(seed)
     chosen = [random.choice(len(distinct), p=weights / weights.sum())]
@@ -46,7 +52,7 @@ def kmeans_labels(points: np.ndarray, k: int, seed: int) -> np.ndarray:
             labels = nearest
             sums = [np.bincount(labels, weights * values, k) for values in distinct.T]
             centres = np.column_stack(sums) / sizes[:, None]
-    return labels[origin.ravel()]
+    return centres
 
 
 def seasonal_smoothing(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import present
 from nightfare.functions.pricing import anchor_price
-from nightfare.operators.pricing import index_factors, with_ranges
+from nightfare.operators.features import with_ranges
+from nightfare.operators.pricing import index_factors
 from nightfare.operators.serving import HOTEL_NIGHT
 from nightfare.operators.snapshots import known_on
 from nightfare.plans.extracts import achieved_rates

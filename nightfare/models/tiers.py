@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present
+from nightfare.functions.dates import within
 from nightfare.functions.kernels import kmeans_labels
 from nightfare.models.fitting import DEFAULT_SEED, fit_kmeans, save_and_load, with_features
-from nightfare.operators.features import HOTEL, fill_missing, filter_year
-from nightfare.operators.pricing import feature_range, scaled
+from nightfare.operators.clusters import with_clusters
+from nightfare.operators.features import HOTEL, fill_missing, filter_year, with_ranges
+from nightfare.operators.pricing import feature_range, price_features, scaled
 from nightfare.operators.scope import attach_hotel
 from nightfare.operators.skew import SizedGroups, join_summary
 from nightfare.operators.snapshots import COMPANY_NIGHT
 from nightfare.operators.tiers import assign_tiers, tier_floors, tier_number
 from nightfare.plans.extracts import daily_performance, reported_days
-from nightfare.session import materialize
+from nightfare.plans.pricing import pricing_features
+from nightfare.session import materialize, stage
 from nightfare.sources.catalog import Source, open_sources
+from nightfare.sources.schemas import PRICED_COLUMNS
 
 DEMAND_FEATURES = ("revpar", "occupancy", "adr")
 
@@ -33,7 +37,7 @@ def tier_points(spark: SparkSession, source: Source, config: RunConfig) -> Sized
 def demand_tiers(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The size and revpar range of each hotel's demand tiers, exactly as pricing forms them."""
     points = tier_points(spark, source, config)
-    tiered = assign_tiers(points.rows, points, config.tier_count)
+    tiered = assign_tiers(points, config.tier_count)
     return tiered.groupBy("hotel_id", "new_cluster").agg(
         *named(
             points="count(*)",
@@ -124,6 +128,38 @@ def multi_feature_tiers(
     return attach_hotel(tiered, tables["hotels"])
 
 
+def prices_from_feature_tiers(
+    spark: SparkSession,
+    source: Source,
+    config: RunConfig = DEFAULT_RUN,
+    features: Sequence[str] = ("revpar", "cf_occ", "cf_adr_by_room"),
+    tier_count: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Price every hotel on tiers clustered from chosen pricing features, not from revpar alone.
+
+    Each feature is scaled over the hotel's year, a missing one counting as 0. Tiers are numbered by
+    their lowest and then their mean revpar. Past nights are returned too, without index and price.
+    """
+    days = with_ranges(stage(pricing_features(spark, source, config).drop("new_cluster")), features)
+    point = F.array(*(F.coalesce(scaled(name), F.lit(0.0)) for name in features))
+    k = tier_count or config.tier_count
+    clustered = stage(with_clusters(days.withColumn("point", point), len(features), k, seed))
+
+    by_demand = Window.partitionBy("hotel_id").orderBy("floor", "mean", "cluster")
+    tiers = (
+        clustered.groupBy("hotel_id", "cluster")
+        .agg(*named(floor="min(revpar)", mean="avg(revpar)"))
+        .select("hotel_id", "cluster", F.row_number().over(by_demand).alias("new_cluster"))
+    )
+    results = ("price_index", "dynamic_price")
+    tiered = join_summary(clustered, tiers, ["hotel_id", "cluster"])
+    tiered = tiered.select(*(name for name in PRICED_COLUMNS if name not in results))
+    is_coming = within("considered_date", config.today)
+    coming = {name: F.when(is_coming, F.col(name)) for name in results}
+    return price_features(tiered, config).withColumns(coming)
+
+
 def portfolio_demand_tiers(
     spark: SparkSession,
     source: Source,

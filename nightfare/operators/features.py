@@ -4,21 +4,26 @@
 versions of a hotel's year are processed side by side, as in a backtest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightfare.config import RunConfig
-from nightfare.functions.columns import lowest
+from nightfare.functions.columns import lowest, named
 from nightfare.functions.dates import calendar_parts, in_years, within
 from nightfare.functions.pricing import BAND
-from nightfare.operators.skew import SizedGroups, left_join_groups, salt, with_previous
+from nightfare.operators.skew import (
+    SizedGroups,
+    join_summary,
+    left_join_groups,
+    salt,
+    with_previous,
+)
 from nightfare.operators.snapshots import MEASURES
-from nightfare.operators.tiers import assign_tiers
-from nightfare.session import materialize
+from nightfare.operators.tiers import tiers_across_tasks, tiers_within_tasks
+from nightfare.session import materialize, stage
 
 HOTEL = ("hotel_id",)
 PRIOR_YEAR = ("no_rooms_previous_year", "cf_occ_previous_year", "adr_previous_year")
@@ -84,27 +89,53 @@ def attach_pace(days: DataFrame, pace: DataFrame, by: Sequence[str] = HOTEL) ->
 
 def daily_growth(series: SizedGroups) -> DataFrame:
     """Add ``daily_cagr``: the growth in rooms sold since the row before, or 0 where undefined."""
-    link = partial(
-        with_previous, keys=series.keys, order=["considered_date", *ROW_ORDER], columns=["no_rooms"]
+    return series.apply(
+        lambda days: _growth(days, series.keys), lambda days: _growth_in_slices(days, series.keys)
     )
 
-    def link_in_slices(days: DataFrame) -> DataFrame:
-        """From copies of one report up to whole nights, which the calendar bounds."""
-        copies = F.struct("considered_date", "net_room_revenue", "no_rooms", salt())
-        similar = F.expr("struct(considered_date, floor(net_room_revenue / 100))")
-        return link(days, slices=[copies, similar, F.col("considered_date")])
 
+def _growth(days: DataFrame, by: Sequence[str], slices: Sequence[Column] = ()) -> DataFrame:
+    linked = with_previous(days, by, ["considered_date", *ROW_ORDER], ["no_rooms"], slices)
     growth = F.expr("coalesce(try_divide(no_rooms, previous.no_rooms) - 1, 0)")
-    return series.apply(link, link_in_slices).withColumn("daily_cagr", growth).drop("previous")
+    return linked.withColumn("daily_cagr", growth).drop("previous")
+
+
+def _growth_in_slices(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From copies of one report up to whole nights, which the calendar bounds."""
+    copies = F.struct("considered_date", "net_room_revenue", "no_rooms", salt())
+    similar = F.expr("struct(considered_date, floor(net_room_revenue / 100))")
+    return _growth(days, by, [copies, similar, F.col("considered_date")])
+
+
+def with_ranges(rows: DataFrame, features: Iterable[str], by: Sequence[str] = HOTEL) -> DataFrame:
+    """Add the lowest and highest value that each feature takes in the row's group."""
+    extremes = _extremes(features)
+    return join_summary(rows, rows.groupBy(*by).agg(*named(**extremes)), by) if extremes else rows
+
+
+def _extremes(features: Iterable[str]) -> dict[str, str]:
+    return {f"{name}_{end}": f"{end}({name})" for name in features for end in ("min", "max")}
 
 
 def build_features(
     performance: DataFrame, pace: DataFrame, config: RunConfig, by: Sequence[str] = HOTEL
 ) -> DataFrame:
-    """This year's performance rows with every feature of the price index.
+    """This year's performance rows with every feature of the price index, and `with_ranges`.
 
-    Past dates are kept: tiers and scaling ranges are fitted on the whole year.
+    Past dates are kept: tiers and scaling ranges are fitted on the whole year. For the series that
+    fit in a task, growth, tiers and ranges share one shuffle.
     """
+
+    def within_tasks(days: DataFrame) -> DataFrame:
+        tiered = tiers_within_tasks(_growth(days.repartition(*by), by), by, config.tier_count)
+        extremes, series = _extremes(config.scaled_features), f"PARTITION BY {', '.join(by)}"
+        ranges = (f"{extreme} OVER ({series}) AS {name}" for name, extreme in extremes.items())
+        return tiered.selectExpr("*", *ranges)
+
+    def across_tasks(days: DataFrame) -> DataFrame:
+        tiered = tiers_across_tasks(stage(_growth_in_slices(days, by)), by, config.tier_count)
+        return with_ranges(tiered, config.scaled_features, by)
+
     days = calendar_features(fill_missing(performance))
     this_year = (
         filter_year(days, config.year)
@@ -112,8 +143,7 @@ def build_features(
         .transform(attach_pace, pace, by)
         .transform(prior_year_values, filter_year(days, config.year - 1), by)
     )
-    series = SizedGroups(materialize(this_year), by)
-    return assign_tiers(daily_growth(series), series, config.tier_count)
+    return SizedGroups(stage(this_year), by).apply(within_tasks, across_tasks)
 
 
 def apply_prior_year_sheets(features: DataFrame, sheet_rows: DataFrame, today: date) -> DataFrame:

@@ -1,6 +1,5 @@
 """From features to a price index and a price."""
 
-from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -8,21 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightfare.config import RunConfig
-from nightfare.functions.columns import named
 from nightfare.functions.pricing import bounded_price, min_max_scale
-from nightfare.operators.features import HOTEL
-from nightfare.operators.skew import join_summary
+from nightfare.operators.features import with_ranges
 
 # The nearer a night is, the more this feature adds to the index.
 _LEAD = "days_prior"
 
 
-def with_ranges(rows: DataFrame, features: Iterable[str], by: Sequence[str] = HOTEL) -> DataFrame:
-    """Add the lowest and highest value that each feature takes in the row's group."""
-    extremes = {f"{name}_{end}": f"{end}({name})" for name in features for end in ("min", "max")}
-    return join_summary(rows, rows.groupBy(*by).agg(*named(**extremes)), by) if extremes else rows
-
-
 def feature_range(feature: str) -> tuple[str, str]:
     """The two columns that `with_ranges` added for the feature."""
     return f"{feature}_min", f"{feature}_max"
@@ -50,11 +41,15 @@ def price_index(config: RunConfig) -> Column:
     return reduce(add, terms)
 
 
-def price_features(features: DataFrame, config: RunConfig, by: Sequence[str] = HOTEL) -> DataFrame:
+def price_features(features: DataFrame, config: RunConfig) -> DataFrame:
     """Add ``price_index`` and ``dynamic_price``, scaling each feature over the rows given."""
+    return with_prices(with_ranges(features, config.scaled_features), config)
+
+
+def with_prices(ranged: DataFrame, config: RunConfig) -> DataFrame:
+    """Give rows `with_ranges` a ``price_index`` and ``dynamic_price`` in place of the ranges."""
     return (
-        with_ranges(features, config.scaled_features, by)
-        .withColumn("price_index", price_index(config))
+        ranged.withColumn("price_index", price_index(config))
         .withColumn("dynamic_price", bounded_price("price_index"))
-        .selectExpr(*features.columns, "price_index", "dynamic_price")
+        .drop(*(end for name in config.scaled_features for end in feature_range(name)))
     )

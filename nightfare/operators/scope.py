@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from nightfare.functions.columns import present
+from nightfare.functions.columns import named, present
+from nightfare.operators.skew import max_group_rows
+from nightfare.session import stage
+
+# About three years of nights.
+_ROWS_PER_HOTEL = 1000
 
 
 def keyed_by_hotel(hotels: DataFrame) -> DataFrame:
@@ -25,6 +30,24 @@ def attach_hotel(rows: DataFrame, hotels: DataFrame) -> DataFrame:
 
     Sister hotels share a company's figures, so jobs work per company and call this last.
     """
-    columns = [column for column in rows.columns if column != "company_id"]
-    owners = hotels.selectExpr("id AS hotel_id", "company_id")
-    return rows.join(owners, "company_id").selectExpr("hotel_id", *columns)
+    return join_hotels(rows, hotels).drop("company_id")
+
+
+def join_hotels(rows: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Repeat each row, with a ``hotel_id`` in front, for every hotel of its company.
+
+    Spark sizes tasks by what they read, not by what they emit. So if any company has very many
+    hotels, they are dealt into lots, and each lot joins a copy of the rows in a task of its own.
+    """
+    owners = hotels.filter(present("company_id")).selectExpr("id AS hotel_id", "company_id")
+    lot_size = max(max_group_rows(rows) // _ROWS_PER_HOTEL, 1)
+    lots = owners.groupBy("company_id").agg(*named(lots=f"ceil(count(*) / {lot_size})"))
+    if lots.filter("lots > 1").isEmpty():
+        return rows.join(owners, "company_id").selectExpr("hotel_id", *rows.columns)
+
+    lots, lot = stage(lots), ["company_id", "lot"]
+    dealt = owners.join(lots, "company_id").selectExpr("*", "pmod(xxhash64(hotel_id), lots) AS lot")
+    copies = rows.join(lots, "company_id").selectExpr("*", "explode(sequence(0, lots - 1)) AS lot")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = copies.repartition(tasks, *lot).join(dealt.hint("shuffle_hash"), lot)
+    return joined.selectExpr("hotel_id", *rows.columns)

@@ -55,14 +55,8 @@ def overlay_by_row_number(
     repeated date shifts all later prices, so prefer `overlay_stored_prices`.
     """
     one = F.lit(1)
-    within_night = F.struct(*map(F.expr, ties), salt())
-    rows = with_running_total(
-        prices.drop(*_OVERLAID),
-        ["hotel_id"],
-        [F.col("considered_date"), within_night, one],
-        one,
-        "row_no",
-    )
+    order = [F.col("considered_date"), *map(F.expr, ties)]
+    rows = with_running_total(prices.drop(*_OVERLAID), ["hotel_id"], order, one, "row_no")
     stored_order = [F.col("date_day"), F.struct("hse", "dynamic_price", "price_index")]
     stored = with_running_total(adjusted, ["hotel_id"], stored_order, one, "row_no")
     stored = stored.selectExpr("hotel_id", "row_no", "date_day AS source_date", *_OVERLAID)

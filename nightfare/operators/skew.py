@@ -6,12 +6,13 @@ Those that prove small get a plain window. A crowded one is cut into slices that
 apart, and only a summary of each slice is passed on to the whole group.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightfare.session import materialize
+from nightfare.session import materialize, stage
 
 # The session setting for the most rows of one group that a task may be given.
 MAX_GROUP_ROWS_SETTING = "spark.nightfare.maxGroupRows"
@@ -20,6 +21,14 @@ _DEFAULT_MAX_GROUP_ROWS = 50_000
 # This many narrow rows take up some tens of megabytes.
 _MAX_BROADCAST_ROWS = 500_000
 
+_RANKING_SALTS = 16
+# Slices are cut at sampled bounds and may share a task, so they aim well below the limit.
+_SLICES_PER_LIMIT = 8
+
+
+def max_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+
 
 def salt() -> Column:
     """A value that keeps equal rows as spread out as they already are.
@@ -48,6 +57,38 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
 
 
+def narrow_if_few(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match no row of ``wanted``, if that can be done without a shuffle.
+
+    Otherwise all are kept, so this only brings forward what a later join must do anyway.
+    """
+    if wanted.count() > _MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").selectExpr(*rows.columns)
+
+
+def newest_candidates(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """A staged part of a log that still has all rows with their group's newest ``created_date``.
+
+    Each task drops its own older rows before the shuffle. The rest meet under a few salts, so that
+    a row that was sent a great many times does not gather in one task.
+    """
+    salted = Window.partitionBy(*keys, "_salt").orderBy(F.desc("created_date"))
+    ranked = rows.withColumn("_salt", salt() % _RANKING_SALTS)
+    ranked = ranked.withColumn("_rank", F.rank().over(salted))
+    return stage(ranked.filter("_rank = 1").drop("_salt", "_rank"))
+
+
+def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``slice``, a number that rises with ``order`` and that only tied rows can crowd.
+
+    The slices are ranges of about equal size, wherever the values happen to bunch up.
+    """
+    rows, limit = materialize(rows), max_group_rows(rows)
+    count = min(math.ceil(_SLICES_PER_LIMIT * (rows.count() + 1) / limit), limit)
+    return materialize(rows.repartitionByRange(count, *order).withColumn("slice", salt()))
+
+
 class SizedGroups:
     """Rows whose groups have been counted, so that each can be handled according to its size.
 
@@ -57,10 +98,9 @@ class SizedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.rows = rows
         self.keys = tuple(keys)
-        limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS))
-        crowded = rows.groupBy(*keys).count().filter(f"count > {int(limit)}")
-        listed = materialize(crowded.select(F.struct(*keys).alias("_group")))
-        self._crowded = None if listed.isEmpty() else broadcast_if_few(listed)
+        crowded = rows.groupBy(*keys).count().filter(f"count > {max_group_rows(rows)}")
+        listed = crowded.select(F.struct(*keys).alias("_group"))
+        self._crowded = None if listed.isEmpty() else broadcast_if_few(materialize(listed))
 
     @property
     def all_fit(self) -> bool:
@@ -150,29 +190,29 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the group up to and including this one.
 
-    ``order`` lists sort keys from coarse to fine, by which a crowded group is also sliced. Nulls
-    sort first, and tied rows follow each other in any order. Keys and amounts must not be null.
+    Nulls sort first, and tied rows follow each other in any order. Keys and amounts must not be
+    null. A crowded group is summed `in_slices`, each of which starts from the total before it.
     """
-    levels = {f"_level{depth}": F.struct(key) for depth, key in enumerate(order)}
-    groups = SizedGroups(materialize(rows.withColumns({**levels, "_amount": amount})), keys)
-    totals = groups.apply(
-        lambda ordinary: _cumulate(ordinary, keys, list(levels)),
-        lambda crowded: _cumulate_slices(crowded, keys, list(levels)),
-    )
-    return totals.withColumnRenamed("_total", name).drop("_amount", *levels)
+    ordered = rows.withColumns({"_order": F.struct(*order), "_amount": amount})
+
+    def slice_by_slice(crowded: DataFrame) -> DataFrame:
+        tie = F.struct(F.xxhash64(*crowded.columns), salt())
+        sliced = in_slices(crowded.withColumn("_tie", tie), [*keys, "_order", "_tie"])
+        piece = [*keys, "slice"]
+        sums = sliced.groupBy(*piece).agg(F.sum("_amount").alias("_amount"))
+        before = _cumulate(sums, keys, "slice").selectExpr(*piece, "_total - _amount AS _start")
+        return (
+            _cumulate(sliced, piece, "_order")
+            .join(before, piece)
+            .withColumn("_total", F.expr("_start + _total"))
+            .drop("_start", "_tie", "slice")
+        )
 
+    groups = SizedGroups(materialize(ordered), keys)
+    totals = groups.apply(lambda ordinary: _cumulate(ordinary, keys, "_order"), slice_by_slice)
+    return totals.withColumnRenamed("_total", name).drop("_amount", "_order")
 
-def _cumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("_total", F.sum("_amount").over(so_far))
 
-
-def _cumulate_slices(rows: DataFrame, keys: Sequence[str], levels: Sequence[str]) -> DataFrame:
-    *coarse, finest = levels
-    piece = [*keys, *coarse]
-    totals = _cumulate(rows, piece, [finest])
-    if not coarse:
-        return totals
-    slices = rows.groupBy(*piece).agg(F.sum("_amount").alias("_amount"))
-    before = _cumulate_slices(slices, keys, coarse).selectExpr(*piece, "_total - _amount AS _start")
-    return totals.join(before, piece).withColumn("_total", F.expr("_start + _total")).drop("_start")
+def _cumulate(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("_total", F.sum("_amount").over(so_far))

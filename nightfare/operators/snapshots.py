@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nightfare.functions.columns import highest, named, present, value_as_of
 from nightfare.functions.pricing import revpar
+from nightfare.operators.skew import newest_candidates
 
 COMPANY_NIGHT = ("company_id", "considered_date")
 ROOM_TYPE = "hotel_booking_room_type_id"
@@ -36,11 +37,12 @@ def known_on(snapshots: DataFrame, day: date) -> DataFrame:
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """Every snapshot that carries the newest timestamp of its night, ties and repeats included.
 
-    A rank window would gather all ties of a night in one task. The join is spread by timestamp
-    as well, and is split further if one snapshot was re-sent a great many times.
+    The log is read once. Its `newest_candidates` are then narrowed by a join, which Spark splits
+    if one snapshot was re-sent a great many times.
     """
-    newest = snapshots.groupBy(*COMPANY_NIGHT).agg(*named(created_date="max(created_date)"))
-    return snapshots.join(newest, [*COMPANY_NIGHT, "created_date"], "left_semi")
+    candidates = newest_candidates(snapshots, COMPANY_NIGHT)
+    newest = candidates.groupBy(*COMPANY_NIGHT).agg(*named(created_date="max(created_date)"))
+    return candidates.join(newest, [*COMPANY_NIGHT, "created_date"], "left_semi")
 
 
 def latest_snapshots_on(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -15,8 +15,6 @@ from nightfare.functions.columns import named
 from nightfare.operators.skew import SizedGroups, join_summary, with_running_total
 from nightfare.session import materialize
 
-_VALUES_PER_SLICE = 4096
-
 
 def tier_floors(series: SizedGroups, tier_counts: Sequence[int]) -> DataFrame:
     """Per group and ``k`` in ``tier_counts``, ``floors``: the lowest revpar of each tier.
@@ -35,12 +33,34 @@ def tier_number() -> Column:
     return F.expr("array_size(filter(floors, floor -> floor <= revpar))")
 
 
-def assign_tiers(days: DataFrame, series: SizedGroups, tier_count: int) -> DataFrame:
-    """Add ``new_cluster``: the tier fitted to ``series``. Few distinct values give fewer tiers."""
-    floors = tier_floors(series, [tier_count]).drop("k")
-    # Every row has a match. As a left join, this is skipped by aggregates that ignore the tier.
-    with_floors = join_summary(days, floors, series.keys, "left")
-    return with_floors.withColumn("new_cluster", tier_number()).drop("floors")
+def assign_tiers(series: SizedGroups, tier_count: int) -> DataFrame:
+    """Add ``new_cluster``: the row's tier in its group. Few distinct values give fewer tiers."""
+    return series.apply(
+        lambda days: tiers_within_tasks(days, series.keys, tier_count),
+        lambda days: tiers_across_tasks(days, series.keys, tier_count),
+    )
+
+
+def tiers_within_tasks(days: DataFrame, by: Sequence[str], tier_count: int) -> DataFrame:
+    """The tiers of groups that fit in a task. A partitioning by ``by`` is used, and kept."""
+    others = ", ".join(column for column in days.columns if column not in by)
+    return (
+        days.groupBy(*by)
+        .agg(
+            *named(
+                days=f"collect_list(struct({others}))", points="sort_array(collect_list(revpar))"
+            )
+        )
+        .selectExpr(*by, "days", f"{kmeans.cluster_floors('points', str(tier_count))} AS floors")
+        .selectExpr(*by, "floors", "inline(days)")
+        .select(*days.columns, tier_number().alias("new_cluster"))
+    )
+
+
+def tiers_across_tasks(days: DataFrame, by: Sequence[str], tier_count: int) -> DataFrame:
+    """The same tiers for groups of any size."""
+    floors = _floors_across_tasks(days, by, F.lit(tier_count)).drop("k")
+    return join_summary(days, floors, by).withColumn("new_cluster", tier_number()).drop("floors")
 
 
 def _floors_within_tasks(points: DataFrame, by: Sequence[str], k: Column) -> DataFrame:
@@ -80,8 +100,7 @@ def _floors_across_tasks(points: DataFrame, by: Sequence[str], k: Column) -> Dat
 
 
 def _start_centres(values: DataFrame, by: Sequence[str], k: Column) -> DataFrame:
-    order = [F.floor(F.col("revpar") / _VALUES_PER_SLICE), F.col("revpar")]
-    ranked = with_running_total(values, by, order, F.lit(1), "rank")
+    ranked = with_running_total(values, by, [F.col("revpar")], F.lit(1), "rank")
     position = F.explode(F.expr(kmeans.start_positions("count", "k")))
     wanted = values.groupBy(*by).count().withColumn("k", k).withColumn("position", position)
     return (

@@ -1,7 +1,7 @@
 """How the figures of one night changed from report to report, and from run to run.
 
 The timeline of a night has no bound, since a company may report every single change. A timeline
-that proves too long for one task is worked through day by day, and the days are then linked up.
+that proves too long for one task is cut into slices of even size, which are then linked up.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nightfare.functions.columns import highest, named, present
 from nightfare.operators.history import PRICE_KEY, index_points, valid_price_records
-from nightfare.operators.skew import SizedGroups, with_previous
+from nightfare.operators.skew import SizedGroups, in_slices, salt, with_previous
 from nightfare.operators.snapshots import COMPANY_NIGHT, TIE_BREAKERS, hotel_level_snapshots
 from nightfare.session import materialize
 
@@ -24,18 +24,25 @@ def _one_per_moment(snapshots: DataFrame, precedence: Sequence[str]) -> DataFram
     return kept.selectExpr(*moment, "kept.*")
 
 
+def _whole(moments: DataFrame) -> DataFrame:
+    return moments.withColumn("slice", F.expr("int(NULL)"))
+
+
+def _sliced(moments: DataFrame, keys: Sequence[str] = COMPANY_NIGHT) -> DataFrame:
+    return in_slices(moments, [*keys, "created_date"])
+
+
 def snapshot_steps(snapshots: DataFrame) -> DataFrame:
     """The ``rooms`` and ``revenue`` that each report added to its night since the one before."""
     figures = ("no_rooms", "net_room_revenue")
 
-    def link(reports: DataFrame, *slices: Column) -> DataFrame:
-        kept = _one_per_moment(reports, figures)
-        return with_previous(kept, COMPANY_NIGHT, ["created_date"], figures, slices)
+    def link(moments: DataFrame, *slices: Column) -> DataFrame:
+        return with_previous(moments, COMPANY_NIGHT, ["created_date"], figures, slices)
 
     nights = SizedGroups(hotel_level_snapshots(snapshots).filter(present(*figures)), COMPANY_NIGHT)
     linked = nights.apply(
-        lambda short: link(short.repartition(*COMPANY_NIGHT)),
-        lambda long: link(long, F.to_date("created_date")),
+        lambda short: link(_whole(_one_per_moment(short.repartition(*COMPANY_NIGHT), figures))),
+        lambda long: link(_sliced(_one_per_moment(long, figures)), F.col("slice")),
     )
     return linked.filter(present("previous")).selectExpr(
         *COMPANY_NIGHT,
@@ -48,10 +55,10 @@ def snapshot_steps(snapshots: DataFrame) -> DataFrame:
 def snapshot_versions(snapshots: DataFrame) -> DataFrame:
     """One row per stretch of time in which a night's rooms, inventory and revenue stood still."""
 
-    def fuse_reports(reports: DataFrame, lane: str) -> DataFrame:
-        pieces = _one_per_moment(reports, TIE_BREAKERS).selectExpr(
+    def fuse(moments: DataFrame) -> DataFrame:
+        pieces = moments.selectExpr(
             *COMPANY_NIGHT,
-            f"{lane} AS lane",
+            "slice AS lane",
             f"struct({', '.join(_VERSIONED)}) AS figures",
             "created_date AS valid_from",
             "CAST(NULL AS timestamp_ntz) AS valid_to",
@@ -59,16 +66,17 @@ def snapshot_versions(snapshots: DataFrame) -> DataFrame:
         )
         return _fuse_equal_neighbours(pieces)
 
-    def day_by_day(reports: DataFrame) -> DataFrame:
-        daily = fuse_reports(reports, lane="to_date(created_date)")
-        # A version that neither opens nor closes its day is complete, and stays in that day's lane.
+    def at_once(reports: DataFrame) -> DataFrame:
+        return fuse(_whole(_one_per_moment(reports.repartition(*COMPANY_NIGHT), TIE_BREAKERS)))
+
+    def slice_by_slice(reports: DataFrame) -> DataFrame:
+        fused = fuse(_sliced(_one_per_moment(reports, TIE_BREAKERS)))
+        # A version that neither opens nor closes its slice is complete, and stays in that lane.
         edges_together = F.expr("CASE WHEN version > 1 AND valid_to IS NOT NULL THEN lane END")
-        return _fuse_equal_neighbours(daily.withColumn("lane", edges_together))
+        return _fuse_equal_neighbours(fused.withColumn("lane", edges_together))
 
-    versions = SizedGroups(hotel_level_snapshots(snapshots), COMPANY_NIGHT).apply(
-        lambda short: fuse_reports(short.repartition(*COMPANY_NIGHT), lane="date(NULL)"), day_by_day
-    )
-    return versions.selectExpr(
+    nights = SizedGroups(hotel_level_snapshots(snapshots), COMPANY_NIGHT)
+    return nights.apply(at_once, slice_by_slice).selectExpr(
         *COMPANY_NIGHT, "valid_from", "valid_to", "figures.*", "snapshot_count"
     )
 
@@ -102,19 +110,18 @@ def index_revisions(history: DataFrame) -> DataFrame:
     def at_once(records: DataFrame) -> DataFrame:
         return _chain_stretches(_single_points(records.repartition(*PRICE_KEY)), PRICE_KEY)
 
-    def day_by_day(records: DataFrame) -> DataFrame:
-        days = _chain_stretches(_single_points(records), [*PRICE_KEY, "day"])
-        return _chain_stretches(days, PRICE_KEY)
+    def slice_by_slice(records: DataFrame) -> DataFrame:
+        points = _sliced(_single_points(records), PRICE_KEY)
+        return _chain_stretches(_chain_stretches(points, [*PRICE_KEY, "slice"]), PRICE_KEY)
 
-    nights = SizedGroups(valid_price_records(history), PRICE_KEY)
-    return nights.apply(at_once, day_by_day).drop("started", "first_direction", "last_direction")
+    revisions = SizedGroups(valid_price_records(history), PRICE_KEY).apply(at_once, slice_by_slice)
+    return revisions.drop("started", "first_direction", "last_direction")
 
 
 def _single_points(history: DataFrame) -> DataFrame:
     """Each stored index as the summary of a stretch in which nothing has moved yet."""
     return index_points(history).selectExpr(
         *PRICE_KEY,
-        "to_date(created_date) AS day",
         "created_date AS started",
         "1L AS points",
         "price_index AS first_index",
@@ -164,22 +171,25 @@ def join_as_of(rows: DataFrame, points: DataFrame, keys: Sequence[str], value: s
     timeline = materialize(
         rows.filter(present(*keys, "created_date"))
         .unionByName(points.select(*keys, "created_date", value), allowMissingColumns=True)
-        .withColumns({"day": F.to_date("created_date"), "is_row": F.isnull(value)})
+        .withColumn("is_row", F.isnull(value))
     )
 
     def carry(entries: DataFrame, *apart: str) -> DataFrame:
         so_far = Window.partitionBy(*keys, *apart).orderBy("created_date", "is_row")
         return entries.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
 
-    def day_by_day(entries: DataFrame) -> DataFrame:
-        before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    def slice_by_slice(entries: DataFrame) -> DataFrame:
+        tied = entries.withColumn("tie", F.struct(F.xxhash64(*entries.columns), salt()))
+        sliced, piece = in_slices(tied, [*keys, "created_date", "is_row", "tie"]), [*keys, "slice"]
+        in_time = Window.partitionBy(*keys).orderBy("slice")
+        before = in_time.rowsBetween(Window.unboundedPreceding, -1)
         openings = (
-            entries.groupBy(*keys, "day")
+            sliced.groupBy(*piece)
             .agg(*named(closing=f"max_by({value}, created_date) FILTER (WHERE NOT is_row)"))
-            .select(*keys, "day", F.last("closing", ignorenulls=True).over(before).alias("opening"))
+            .select(*piece, F.last("closing", ignorenulls=True).over(before).alias("opening"))
         )
-        opened = carry(entries, "day").join(openings, [*keys, "day"])
-        return opened.withColumn(value, F.coalesce(value, "opening")).drop("opening")
+        opened = carry(sliced, "slice").join(openings, piece)
+        return opened.withColumn(value, F.coalesce(value, "opening")).select(*entries.columns)
 
-    carried = SizedGroups(timeline, keys).apply(carry, day_by_day)
+    carried = SizedGroups(timeline, keys).apply(carry, slice_by_slice)
     return carried.filter(F.col("is_row") & present(value)).selectExpr(*rows.columns, value)

@@ -30,7 +30,8 @@ from nightfare.operators.events import (
     imported_events,
 )
 from nightfare.operators.history import PRICE_KEY, latest_price
-from nightfare.operators.scope import attach_hotel
+from nightfare.operators.scope import attach_hotel, priced_hotels
+from nightfare.operators.skew import narrow_if_few
 from nightfare.operators.snapshots import (
     COMPANY_NIGHT,
     MEASURES,
@@ -60,8 +61,11 @@ def daily_performance(
 
 def latest_figures(tables: Sources, config: RunConfig) -> DataFrame:
     """The figures of each hotel's newest snapshots for the nights of this year and last."""
-    latest = latest_snapshot(year_window(hotel_level_snapshots(tables["snapshots"]), config))
-    return attach_hotel(with_ratios(latest.selectExpr(*COMPANY_NIGHT, *MEASURES)), tables["hotels"])
+    log = year_window(hotel_level_snapshots(tables["snapshots"]), config)
+    latest = latest_snapshot(log.selectExpr(*COMPANY_NIGHT, "created_date", *MEASURES))
+    # Said again after the staging, the years also reach the scans of what is joined by date.
+    figures = year_window(latest, config).selectExpr(*COMPANY_NIGHT, *MEASURES)
+    return attach_hotel(with_ratios(figures), tables["hotels"])
 
 
 def year_window(days: DataFrame, config: RunConfig) -> DataFrame:
@@ -126,8 +130,11 @@ def forward_horizon(history: DataFrame, config: RunConfig) -> DataFrame:
 
 def banded_records(tables: Sources, config: RunConfig) -> DataFrame:
     """The latest stored figures of each hotel's priced room type, each with that night's bands."""
+    priced = priced_hotels(tables["hotels"]).selectExpr("id AS hotel_id", "room_type_id")
+    coming = narrow_if_few(forward_horizon(tables["price_history"], config), priced)
     return (
-        latest_price(forward_horizon(tables["price_history"], config))
+        latest_price(coming.selectExpr(*PRICE_KEY, "created_date", "version", *_STORED_FIGURES))
+        .transform(forward_horizon, config)
         .selectExpr(*PRICE_KEY, *_STORED_FIGURES)
         .distinct()
         .transform(attach_room_bands, tables["price_bands"], tables["hotels"], tables["room_types"])

@@ -1,21 +1,23 @@
-"""Jobs that keep stored prices small and current between full runs."""
+"""Jobs that keep stored prices small, current and right between full runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightfare.config import DEFAULT_RUN, RunConfig
-from nightfare.functions.columns import named
-from nightfare.operators.history import PRICE_KEY, newest_valid_times
-from nightfare.operators.serving import HOTEL_NIGHT
+from nightfare.functions.columns import named, present
+from nightfare.operators.history import PRICE_KEY, max_version, newest_valid_times
+from nightfare.operators.scope import scope_to_targets
+from nightfare.operators.serving import HOTEL_NIGHT, overlay_stored_prices
 from nightfare.operators.skew import SizedGroups, mark_first
 from nightfare.operators.snapshots import hotel_level_snapshots
-from nightfare.plans.extracts import year_window
+from nightfare.plans.extracts import forward_horizon, holiday_adjusted_prices, year_window
 from nightfare.plans.pricing import dynamic_prices
-from nightfare.session import materialize, output_folder
-from nightfare.sources.catalog import Source, open_sources
+from nightfare.plans.publishing import history_table, serving_table
+from nightfare.session import materialize, output_folder, stage
+from nightfare.sources.catalog import Source, Sources, open_sources
 from nightfare.sources.table import FileTable, Layout
 
-_HOTEL_BUCKETS = 16
+_FIRST_PRICES = "prices from the snapshots loaded by today"
 
 
 def compact_price_history(
@@ -23,45 +25,118 @@ def compact_price_history(
 ) -> DataFrame:
     """Shrink the price history to the records that pricing still reads, and archive the rest.
 
-    The history of the output folder is compacted, or that of the source if it has none yet. The
-    archive is written first and only once, so a crash in between loses and doubles nothing.
-    Timestamps decide, not versions: a version that is archived whole may be numbered again.
+    The history of the output folder is compacted, or that of the source if it has none yet.
+    Timestamps decide, but one record of the highest version always stays, so that its number is not
+    used again. The archive is written first; if the job stops there, its next start finishes it.
     """
-    folder = output_folder(spark, output)
-    table = FileTable(spark, f"{folder}/price_history")
-    history = table.read() if table.exists() else open_sources(spark, source)["price_history"]
+    tables, folder = open_sources(spark, source), output_folder(spark, output)
+    table = _settled_history(spark, tables, folder)
+    history = table.read() if table.exists() else tables["price_history"]
+    columns = history.columns
 
-    nights = SizedGroups(history, PRICE_KEY)
     newest = newest_valid_times(history).withColumn("is_latest", F.lit(True))
-    marked = materialize(
-        mark_first(nights, history.columns, F.col("created_date"), "is_first")
+    marked = stage(
+        mark_first(SizedGroups(history, PRICE_KEY), columns, F.col("created_date"), "is_first")
         .join(newest, [*PRICE_KEY, "created_date"], "left")
-        .selectExpr(*history.columns, "is_first AND is_latest IS NOT NULL AS is_kept")
+        .fillna(False, ["is_latest"])
     )
-    archive = FileTable(spark, f"{folder}/price_history_archive")
-    label = f"compaction of commit {table.commit_count()}"
-    archive.append(marked.filter("NOT is_kept").drop("is_kept"), label)
-    return table.replace(marked.filter("is_kept").drop("is_kept")).read()
+    version_keeper = (
+        marked.filter(present("version"))
+        .orderBy(F.desc("version"), F.desc("is_latest"), *map(F.asc_nulls_last, columns))
+        .limit(1)
+        .select(F.struct(*columns))
+    )
+    keeps_version = F.struct(*columns).eqNullSafe(materialize(version_keeper).scalar())
+    is_kept = F.col("is_first") & (F.col("is_latest") | keeps_version)
+
+    archive = _archive(spark, folder)
+    label = _compaction_label(archive.commit_count() + 1)
+    archive.append(marked.filter(~is_kept).select(*columns), label)
+    return table.replace(marked.filter(is_kept).select(*columns), label).read()
+
+
+def _archive(spark: SparkSession, folder: str) -> FileTable:
+    return FileTable(spark, f"{folder}/price_history_archive")
+
+
+def _compaction_label(number: int) -> str:
+    return f"compaction {number}"
+
+
+def _settled_history(spark: SparkSession, tables: Sources, folder: str) -> FileTable:
+    """The history of an output folder, rid of the rows that a stopped compaction has archived.
+
+    Versions that runs have appended since then stay as they are.
+    """
+    table, archive = FileTable(spark, f"{folder}/price_history"), _archive(spark, folder)
+    label = _compaction_label(archive.commit_count())
+    if archive.exists() and not table.has_committed(label):
+        history = table.read() if table.exists() else tables["price_history"]
+        table.replace(history.exceptAll(archive.read_written(label)), label)
+    return table
+
+
+def rollback_price_version(
+    spark: SparkSession,
+    source: Source,
+    config: RunConfig = DEFAULT_RUN,
+    output: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Undo a bad run: withdraw its version, and serve what the remaining history gives.
+
+    The records of ``version``, by default the highest, stay but lose their index, so the number is
+    not used again. The coming nights that they priced get the event-adjusted price of the records
+    before them, or none. Returns the index and price of every serving row, and whether it was
+    ``affected``. Starting the job again, even after a stop between its writes, gives the same.
+    """
+    tables, folder = open_sources(spark, source), output_folder(spark, output)
+    _settled_history(spark, tables, folder)
+    serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
+    if version is None:
+        version = max_version(history.read()).first().max_version
+    is_withdrawn = F.col("version") == F.lit(version)
+    index = F.when(is_withdrawn, None).otherwise(F.col("price_index"))
+    history.replace(history.read().withColumn("price_index", index))
+
+    withdrawn = forward_horizon(history.read().filter(is_withdrawn), config)
+    nights = materialize(
+        scope_to_targets(withdrawn, tables["hotels"], "hotel_id", "room_type_id")
+        .selectExpr("hotel_id", "date_day AS considered_date", "true AS affected")
+        .distinct()
+    )
+    coming = serving.read_between(config.today, config.year_end)
+    adjusted = holiday_adjusted_prices(spark, tables.replace(price_history=history.read()), config)
+    restored = overlay_stored_prices(coming.join(nights, list(HOTEL_NIGHT), "left_semi"), adjusted)
+    serving.upsert(restored, HOTEL_NIGHT)
+    served = serving.read().select(*HOTEL_NIGHT, "price_index", "dynamic_price")
+    return served.join(nights, list(HOTEL_NIGHT), "left").fillna(False, ["affected"])
 
 
 def reprice_changed_hotels(
-    spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    config: RunConfig = DEFAULT_RUN,
+    output: str | None = None,
+    hotel_buckets: int = 64,
 ) -> DataFrame:
     """Reprice only the hotels with snapshots loaded after today, and show how their prices move.
 
-    The day's first call fills its table of prices from the snapshots loaded by today. A hotel is
-    repriced whole, because one new snapshot can shift the scaling and tiers of its entire year.
+    The day's first call fills its table of prices from the snapshots loaded by today, and every
+    call compares with those. A hotel is repriced whole, because one new snapshot can shift the
+    scaling and tiers of its entire year. Only the buckets that hold a changed hotel are rewritten,
+    so choose ``hotel_buckets`` well above the number of hotels that change in a day.
     """
     tables = open_sources(spark, source)
     snapshots = tables["snapshots"]
     is_new = F.col("loaded_date") > config.today
 
     path = f"{output_folder(spark, output)}/prices/{config.today}"
-    stored = FileTable(spark, path, Layout.by_hash("hotel_id", _HOTEL_BUCKETS))
-    if not stored.exists():
+    stored = FileTable(spark, path, Layout.by_hash("hotel_id", hotel_buckets))
+    if not stored.has_committed(_FIRST_PRICES):
         before = tables.replace(snapshots=snapshots.filter(F.isnull("loaded_date") | ~is_new))
-        stored.replace(dynamic_prices(spark, before, config))
-    old_prices = stored.read()
+        stored.replace(dynamic_prices(spark, before, config), _FIRST_PRICES)
+    old_prices = stored.read_written(_FIRST_PRICES)
 
     news = year_window(hotel_level_snapshots(snapshots.filter(is_new)), config)
     changed = tables["hotels"].join(news.select("company_id").distinct(), "company_id", "left_semi")

@@ -12,7 +12,7 @@ from nightfare.operators.bookings import sellable_room_types
 from nightfare.operators.events import event_days, imported_events, summarize_event_days
 from nightfare.operators.features import apply_prior_year_sheets, build_features
 from nightfare.operators.history import PRICE_KEY
-from nightfare.operators.pricing import price_features
+from nightfare.operators.pricing import price_features, with_prices
 from nightfare.operators.sheets import accepted_sheet_rows
 from nightfare.plans.extracts import (
     daily_performance,
@@ -21,7 +21,7 @@ from nightfare.plans.extracts import (
     with_pricing_context,
     year_window,
 )
-from nightfare.session import materialize, output_folder
+from nightfare.session import materialize, output_folder, stage
 from nightfare.sources.catalog import Source, open_sources
 from nightfare.sources.schemas import PRICED_COLUMNS
 from nightfare.sources.table import FileTable
@@ -33,25 +33,23 @@ def pricing_features(
     """This year's nights of every priced hotel, with prior year, pace, growth and demand tier."""
     tables = open_sources(spark, source).for_priced_hotels()
     performance = daily_performance(spark, tables, config)
-    return features_from(performance, occupancy_pace(spark, tables, config), config)
-
-
-def features_from(performance: DataFrame, pace: DataFrame, config: RunConfig) -> DataFrame:
-    """The features of two extracts, in the column order of priced rows."""
-    features = build_features(performance, pace, config)
+    features = build_features(performance, occupancy_pace(spark, tables, config), config)
     return features.selectExpr(*(name for name in PRICED_COLUMNS if name in features.columns))
 
 
-def fresh_prices(features: DataFrame, config: RunConfig) -> DataFrame:
-    """Price the nights from today on. Past nights still count for the scaling ranges."""
-    return price_features(features, config).filter(within("considered_date", config.today))
+def fresh_prices(performance: DataFrame, pace: DataFrame, config: RunConfig) -> DataFrame:
+    """Price the nights from today on. Past nights still count for tiers and scaling ranges."""
+    priced = with_prices(build_features(performance, pace, config), config)
+    return priced.filter(within("considered_date", config.today)).selectExpr(*PRICED_COLUMNS)
 
 
 def dynamic_prices(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """A demand index, and a price within the band, for every priced hotel and remaining night."""
-    return fresh_prices(pricing_features(spark, source, config), config)
+    tables = open_sources(spark, source).for_priced_hotels()
+    performance = daily_performance(spark, tables, config)
+    return fresh_prices(performance, occupancy_pace(spark, tables, config), config)
 
 
 def override_prior_year(
@@ -77,7 +75,8 @@ def prices_from_prior_year_sheets(
     tables = open_sources(spark, source)
     uploaders = tables["prior_year"].selectExpr("hotel_id AS id").distinct()
     tables = tables.for_hotels(tables["hotels"].join(uploaders, "id", "left_semi"))
-    return fresh_prices(override_prior_year(spark, tables, config), config).select(
+    priced = price_features(stage(override_prior_year(spark, tables, config)), config)
+    return priced.filter(within("considered_date", config.today)).select(
         "hotel_id",
         "considered_date",
         "line_no",
@@ -94,8 +93,7 @@ def prices_from_bookings(
     tables = open_sources(spark, source).for_priced_hotels()
     nights = stay_night_kpis(spark, tables.for_hotels(tables["hotels"]))
     performance = with_pricing_context(materialize(year_window(nights, config)), tables, config)
-    features = features_from(performance, occupancy_pace(spark, tables, config), config)
-    return fresh_prices(features, config).selectExpr(
+    return fresh_prices(performance, occupancy_pace(spark, tables, config), config).selectExpr(
         "hotel_id",
         "considered_date",
         "no_rooms",

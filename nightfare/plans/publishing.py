@@ -6,7 +6,7 @@ the price history there, and every later run into that folder continues from tho
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present
 from nightfare.functions.dates import timestamp, within
-from nightfare.operators.history import max_version
+from nightfare.operators.history import cast_price_records, max_version
 from nightfare.operators.serving import HOTEL_NIGHT, known_hotels, order_by_date
 from nightfare.operators.skew import join_summary
 from nightfare.plans.pricing import dynamic_prices
@@ -22,9 +22,12 @@ from nightfare.plans.run import PricingRun, fetch
 from nightfare.session import materialize, output_folder
 from nightfare.sources.catalog import Source, Sources, open_sources
 from nightfare.sources.database import Database, DatabaseTable
-from nightfare.sources.delimited import report_table
+from nightfare.sources.delimited import PriceReport
 from nightfare.sources.schemas import PRICED_COLUMNS
-from nightfare.sources.table import FileTable, Layout, Table
+from nightfare.sources.table import FileTable, Layout
+
+# Some databases take no longer list of values in a filter.
+_MAX_LISTED_IDS = 1000
 
 
 def serving_table(spark: SparkSession, tables: Sources, folder: str) -> FileTable:
@@ -74,7 +77,9 @@ def export_price_report(
 ) -> DataFrame:
     """Replace the comma-separated price report with the fresh prices, and read it back."""
     prices = materialize(dynamic_prices(spark, source, config))
-    return report_table(spark, output_folder(spark, output)).replace(order_by_date(prices)).read()
+    report = PriceReport(spark, output_folder(spark, output))
+    report.replace(order_by_date(prices))
+    return report.read()
 
 
 def pricing_run(
@@ -86,7 +91,7 @@ def pricing_run(
 ) -> DataFrame:
     """Fetch, price and write the report; return the rows that publishing would serve."""
     run = PricingRun(spark, source, config, hotel_ids)
-    run.write_report(report_table(spark, output_folder(spark, output)))
+    run.write_report(PriceReport(spark, output_folder(spark, output)))
     return run.serving_copy
 
 
@@ -127,7 +132,7 @@ def append_price_history(
     tables = open_sources(spark, source)
     history = history_table(spark, tables, output_folder(spark, output))
     PricingRun(spark, tables.replace(price_history=history.read()), config).append_version(history)
-    return _version_of_run(history.read(), config)
+    return history.read_written(config.run_label)
 
 
 def publish(
@@ -140,7 +145,7 @@ def publish(
     """Run, or finish, the nightly run into an output folder."""
     serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
     run = PricingRun(spark, tables.replace(price_history=history.read()), config, hotel_ids)
-    run.publish(report_table(spark, folder), serving, history)
+    run.publish(PriceReport(spark, folder), serving, history)
 
 
 def publish_prices(
@@ -154,7 +159,8 @@ def publish_prices(
     tables, folder = open_sources(spark, source), output_folder(spark, output)
     publish(spark, tables, folder, config, hotel_ids)
     serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
-    return _control_totals(serving.read_before(config.run_label), serving, history, config)
+    known = known_hotels(serving.read_before(config.run_label))
+    return _control_totals(known, serving.read(), history.read_written(config.run_label))
 
 
 def publish_to_database(
@@ -166,16 +172,51 @@ def publish_to_database(
 ) -> DataFrame:
     """Like `publish_prices`, but read from a database and write both tables back into it.
 
-    Each table changes in one transaction. Only the report goes to ``output``. The database keeps
-    no earlier states, so after a restart the totals call every hotel updated.
+    Only the nights and hotels that the run needs leave the database, and each table changes in one
+    transaction. ``output`` gets the report and the list of hotels that were served before, which a
+    restart could no longer learn from the database.
     """
-    tables = database.sources()
+    folder, label = output_folder(spark, output), config.run_label
     serving = DatabaseTable(database, "pricing_state")
     history = DatabaseTable(database, "price_history")
-    served_before = tables["pricing_state"]
-    report = report_table(spark, output_folder(spark, output))
-    PricingRun(spark, tables, config, hotel_ids).publish(report, serving, history)
-    return materialize(_control_totals(served_before, serving, history, config))
+    known = FileTable(spark, f"{folder}/known_hotels").replace(known_hotels(serving.read()), label)
+    run = PricingRun(spark, run_inputs(database, config, hotel_ids).copied(), config, hotel_ids)
+    run.publish(PriceReport(spark, folder), serving, history)
+
+    coming = database.read("price_history", config.today, config.year_end)
+    stamped = materialize(coming.filter(F.col("created_date") == timestamp(config.run_time)))
+    version = stamped.filter(F.col("version") == max_version(stamped).first().max_version)
+    return materialize(_control_totals(known.read_written(label), serving.read(), version))
+
+
+def run_inputs(database: Database, config: RunConfig, hotel_ids: Sequence[int] | None) -> Sources:
+    """The tables of a database, with filters for it to apply that keep all that a run reads."""
+    last_year = date(config.year - 1, 1, 1)
+    tables = {
+        "snapshots": database.read("snapshots", last_year),
+        "price_bands": database.read("price_bands", last_year),
+        "price_history": database.read("price_history", config.today, config.year_end),
+    }
+
+    def narrow(table: str, key: str, ids: DataFrame) -> None:
+        listed = [row[0] for row in ids.dropna().distinct().take(_MAX_LISTED_IDS + 1)]
+        if len(listed) <= _MAX_LISTED_IDS:
+            tables[table] = tables[table].filter(F.col(key).isin(listed))
+
+    if hotel_ids is not None and len(hotel_ids) <= _MAX_LISTED_IDS:
+        hotels = materialize(database.read("hotels").filter(F.col("id").isin(list(hotel_ids))))
+        rooms = database.read("room_types").filter(F.col("hotel_id").isin(list(hotel_ids)))
+        room_ids = rooms.select("id").union(hotels.select("room_type_id"))
+        narrow("snapshots", "company_id", hotels.select("company_id"))
+        narrow("price_bands", "room_type_id", room_ids)
+        narrow("price_history", "hotel_id", hotels.select("id"))
+        tables["hotels"] = hotels
+
+    # The next version follows the highest of all, which a record without a night carries along.
+    highest = F.lit(database.highest("price_history", "version")).alias("version")
+    marker = cast_price_records(tables["price_history"].sparkSession.range(1).select(highest))
+    tables["price_history"] = tables["price_history"].union(marker)
+    return Sources(database.read).replace(**tables)
 
 
 def consecutive_runs(
@@ -212,7 +253,7 @@ def publish_restart(
     tables, folder = open_sources(spark, source), output_folder(spark, output)
     serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
     abandoned = PricingRun(spark, tables.replace(price_history=history.read()), config)
-    abandoned.write_report(report_table(spark, folder))
+    abandoned.write_report(PriceReport(spark, folder))
     abandoned.write_serving_table(serving)
     publish(spark, tables, folder, config)
     publish(spark, tables, folder, config)
@@ -235,16 +276,8 @@ def publish_restart(
     )
 
 
-def _version_of_run(history: DataFrame, config: RunConfig) -> DataFrame:
-    """The records of the highest version that is stamped with the run's time."""
-    stamped = history.filter(F.col("created_date") == timestamp(config.run_time))
-    return stamped.filter(F.col("version") == max_version(stamped).first().max_version)
-
-
-def _control_totals(
-    served_before: DataFrame, serving: Table, history: Table, config: RunConfig
-) -> DataFrame:
-    actions = known_hotels(served_before).withColumn("action", F.lit("update"))
+def _control_totals(known: DataFrame, state: DataFrame, version: DataFrame) -> DataFrame:
+    """Per hotel of the new version: whether it was served before, and what both tables hold."""
     served = named(
         state_rows="count(*)",
         served_prices="count(dynamic_price)",
@@ -252,7 +285,8 @@ def _control_totals(
     )
     stored = named(version="max(version)", history_rows="count(*)", index_total="sum(price_index)")
     return (
-        actions.join(serving.read().groupBy("hotel_id").agg(*served), "hotel_id", "right")
+        known.withColumn("action", F.lit("update"))
+        .join(state.groupBy("hotel_id").agg(*served), "hotel_id", "right")
         .fillna("append", ["action"])
-        .join(_version_of_run(history.read(), config).groupBy("hotel_id").agg(*stored), "hotel_id")
+        .join(version.groupBy("hotel_id").agg(*stored), "hotel_id")
     )

@@ -21,11 +21,12 @@ from nightfare.operators.serving import (
     updated_rows,
 )
 from nightfare.plans.extracts import daily_performance, holiday_adjusted_prices, occupancy_pace
-from nightfare.plans.pricing import features_from, fresh_prices
+from nightfare.plans.pricing import fresh_prices
 from nightfare.session import materialize
 from nightfare.sources.catalog import Source, open_sources
+from nightfare.sources.delimited import PriceReport
 from nightfare.sources.schemas import PRICED_COLUMNS
-from nightfare.sources.table import FileTable, Table
+from nightfare.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -108,8 +109,8 @@ class PricingRun:
     def prices(self) -> DataFrame:
         """The fresh prices."""
         with _stage("price"):
-            features = features_from(self.inputs.performance, self.inputs.pace, self._config)
-            return materialize(fresh_prices(features, self._config))
+            inputs = self.inputs
+            return materialize(fresh_prices(inputs.performance, inputs.pace, self._config))
 
     @cached_property
     def serving_copy(self) -> DataFrame:
@@ -131,7 +132,7 @@ class PricingRun:
             store_prices=self._config.store_prices,
         )
 
-    def write_report(self, report: FileTable) -> None:
+    def write_report(self, report: PriceReport) -> None:
         """Replace the report with the fresh prices, in order of hotel and date."""
         with _stage("report"):
             report.replace(order_by_date(self.prices))
@@ -157,7 +158,7 @@ class PricingRun:
         with _stage("append"):
             history.append(self.records, self._label)
 
-    def publish(self, report: FileTable, serving: Table, history: Table) -> None:
+    def publish(self, report: PriceReport, serving: Table, history: Table) -> None:
         """Make all three writes. The history comes last, so it marks the run as finished."""
         if history.has_committed(self._label):
             logger.info("Nothing to do: %s has already been published", self._label)

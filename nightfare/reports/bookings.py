@@ -99,10 +99,7 @@ def overbooked_room_types(spark: SparkSession, source: Source) -> DataFrame:
         .join(capacities, "room_type_id")
         .filter("rooms_booked > capacity")
     )
-    booking_order = [
-        F.struct(F.isnull("created_date"), F.to_date("created_date")),
-        F.struct("created_date", "booking_id"),
-    ]
+    booking_order = [F.isnull("created_date"), F.col("created_date"), F.col("booking_id")]
     return (
         join_summary(queue, overbooked, night)
         .transform(with_running_total, night, booking_order, F.col("room_count"), "taken")

@@ -12,7 +12,7 @@ from nightfare.functions.dates import lead_days, within
 from nightfare.operators.bands import pace_on_price_dates, price_dates
 from nightfare.operators.features import build_features
 from nightfare.operators.history import PRICE_KEY, valid_price_records
-from nightfare.operators.pricing import price_features
+from nightfare.operators.pricing import with_prices
 from nightfare.operators.scope import attach_hotel, keyed_by_hotel
 from nightfare.operators.serving import HOTEL_NIGHT
 from nightfare.operators.snapshots import (
@@ -99,7 +99,7 @@ def replayed_prices(tables: Sources, config: RunConfig, days: Sequence[date]) ->
     )
     series = ("as_of", "hotel_id")
     features = build_features(performance.drop("created_date"), pace, config, series)
-    return price_features(features, config, series).filter("considered_date >= as_of")
+    return with_prices(features, config).filter("considered_date >= as_of")
 
 
 def price_backtest(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present
 from nightfare.functions.dates import in_years, month_start
-from nightfare.operators.scope import attach_hotel
+from nightfare.operators.scope import attach_hotel, join_hotels
 from nightfare.operators.skew import join_summary
 from nightfare.operators.snapshots import ROOM_TYPE, winning_snapshot
 from nightfare.operators.spans import date_spans
@@ -31,9 +31,8 @@ def hotel_days(spark: SparkSession, source: Source) -> DataFrame:
     """Exactly one current record per hotel and night, on which the other reports rest."""
     tables = open_sources(spark, source)
     days = reported_days(tables)
-    owners = tables["hotels"].selectExpr("id AS hotel_id", "company_id")
     figures = [column for column in days.columns if column != "considered_date"]
-    return days.join(owners, "company_id").selectExpr("hotel_id", "considered_date", *figures)
+    return join_hotels(days, tables["hotels"]).selectExpr("hotel_id", "considered_date", *figures)
 
 
 def kpi_rollup(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,8 @@ from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present
 from nightfare.functions.dates import month_start, within
 from nightfare.functions.pricing import asked_price, relative_change
-from nightfare.operators.pricing import index_factors, with_ranges
+from nightfare.operators.features import with_ranges
+from nightfare.operators.pricing import index_factors
 from nightfare.operators.serving import (
     HOTEL_NIGHT,
     known_hotels,

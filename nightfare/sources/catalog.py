@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from nightfare.operators.scope import priced_hotels, scope_to_targets
-from nightfare.operators.skew import broadcast_if_few
-from nightfare.session import materialize, split_hot_keys
+from nightfare.operators.skew import broadcast_if_few, narrow_if_few
+from nightfare.session import materialize, split_hot_keys, stage
 from nightfare.sources.schemas import DOUBLE, SCHEMAS, SchemaError, check_schema
 
 
@@ -67,9 +67,23 @@ class Sources:
         """These sources with some tables swapped for the given DataFrames."""
         return Sources(lambda table: tables[table] if table in tables else self[table])
 
+    def copied(self) -> Sources:
+        """These sources, each copied once on first use, so that a job sees one state of each."""
+        return Sources(lambda table: stage(self[table]))
+
     def for_priced_hotels(self) -> Sources:
-        """These sources without the hotels that have no room type to price."""
-        return self.replace(hotels=priced_hotels(self["hotels"]))
+        """These sources without the hotels that have no room type to price.
+
+        Where that takes no shuffle, other companies' snapshots are dropped as they are read.
+        """
+        hotels = priced_hotels(self["hotels"])
+
+        def narrowed(table: str) -> DataFrame:
+            if table == "snapshots":
+                return narrow_if_few(self[table], hotels.select("company_id"))
+            return hotels if table == "hotels" else self[table]
+
+        return Sources(narrowed)
 
     def for_hotels(self, hotels: Sequence[int] | DataFrame) -> Sources:
         """These sources narrowed to some hotels, given by id or as rows of the hotels table.

@@ -1,10 +1,13 @@
 """Comma-separated files: the price report going out, and prior-year sheets coming in."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from nightfare.sources.schemas import SCHEMAS
-from nightfare.sources.table import FileTable
+from nightfare.sources.files import Folder
+from nightfare.sources.schemas import PRICED_COLUMNS, SCHEMAS
 
+_REPORT, _EARLIER_REPORTS = "price_report", "price_report_archive"
 _REPORT_FORMAT = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": ""}
 
 # Quoting as spreadsheets do it, so that cells keep their commas, quotes, padding and line breaks.
@@ -17,9 +20,33 @@ _SHEET_FORMAT = {
 }
 
 
-def report_table(spark: SparkSession, folder: str) -> FileTable:
-    """The price report inside an output folder."""
-    return FileTable(spark, f"{folder}/price_report", file_format="csv", options=_REPORT_FORMAT)
+class PriceReport:
+    """The folder ``price_report`` of an output folder, which holds the current report and no other.
+
+    Earlier reports are kept, numbered in order, in ``price_report_archive``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.path = f"{folder}/{_REPORT}"
+        self._spark, self._folder = spark, folder
+
+    def exists(self) -> bool:
+        return Folder(self._spark, self._folder).holds(_REPORT)
+
+    def replace(self, prices: DataFrame) -> None:
+        """Write a new report. It takes the place of the current one only when it is complete."""
+        draft = f"{_EARLIER_REPORTS}/_draft-{uuid.uuid4().hex}"
+        prices.select(*PRICED_COLUMNS).write.csv(f"{self._folder}/{draft}", **_REPORT_FORMAT)
+        output = Folder(self._spark, self._folder)
+        if self.exists():
+            earlier = Folder(self._spark, f"{self._folder}/{_EARLIER_REPORTS}").names()
+            number = max(map(int, filter(str.isdigit, earlier)), default=0) + 1
+            output.rename(_REPORT, f"{_EARLIER_REPORTS}/{number:08d}")
+        output.rename(draft, _REPORT)
+
+    def read(self) -> DataFrame:
+        """The report with its declared schema."""
+        return self._spark.read.csv(self.path, SCHEMAS["pricing_state"], **_REPORT_FORMAT)
 
 
 def write_sheets(lines: DataFrame, folder: str) -> None:

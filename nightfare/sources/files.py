@@ -38,12 +38,16 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear with all of its text at once. An existing file is never replaced."""
-        draft = self._make_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._make_path(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._make_path(self._path, name)
-        if self.holds(name) or not self._files.rename(draft, target):
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is still free. Nothing is ever overwritten."""
+        source, target = (self._make_path(self._path, name) for name in (old, new))
+        if self.holds(new) or not self._files.rename(source, target):
             raise FileExistsError(f"{target.toString()} was written by someone else")

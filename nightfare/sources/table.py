@@ -11,20 +11,23 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightfare.functions.dates import within
 from nightfare.operators.skew import join_summary
 from nightfare.session import materialize, no_rows
 from nightfare.sources.files import Folder
 
-# A repeated write is recognized among this many labelled writes before it.
-_LABELS_KEPT = 1000
+# A name, which is remembered for good, or the number of a batch, which must only ever rise.
+Label = str | int
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -51,26 +54,46 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is split into folders ``<name>=<value of expression>``."""
+    """How a table is split into folders ``<name>=<value>``, by a ``rule`` on one of its columns."""
 
     name: str
-    expression: str
+    column: str
+    rule: str
+    kind: str
 
     @classmethod
     def by_month(cls, column: str, name: str = "stay_month") -> Layout:
-        return cls(name, f"trunc({column}, 'month')")
+        return cls(name, column, "trunc({}, 'month')", "date")
+
+    @classmethod
+    def by_week(cls, column: str) -> Layout:
+        return cls("week", column, "trunc({}, 'week')", "date")
 
     @classmethod
     def by_hash(cls, column: str, buckets: int) -> Layout:
-        return cls("bucket", f"pmod(xxhash64({column}), {buckets})")
+        return cls("bucket", column, f"pmod(xxhash64({{}}), {buckets})", "bigint")
+
+    @property
+    def expression(self) -> str:
+        return self.rule.format(self.column)
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
     schema: dict | None = None
+    layout: dict | None = None
     folders: list[str] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
+    last_batch: int = -1
+
+    def includes(self, label: Label | None) -> bool:
+        return label <= self.last_batch if isinstance(label, int) else label in self.labels
+
+    def labelled(self, label: Label | None) -> _Commit:
+        if isinstance(label, int):
+            return replace(self, last_batch=label)
+        return replace(self, labels=[*self.labels, label]) if label else self
 
 
 def _commit_file(number: int) -> str:
@@ -78,25 +101,17 @@ def _commit_file(number: int) -> str:
 
 
 class FileTable:
-    """A `Table` in a folder, as Parquet unless another format is given.
+    """A `Table` of Parquet files in a folder.
 
-    With a ``layout``, merges and upserts rewrite only the partitions that they touch; their keys
-    must then determine the partition. Nothing is ever deleted: see `superseded_folders`.
+    With a ``layout``, which the first write fixes, merges and upserts rewrite only the partitions
+    that they touch; their keys must then determine the partition. A read for one value of the
+    layout's column opens only its partition. Nothing is ever deleted: see `superseded_folders`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        layout: Layout | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
         self.path = path
         self._spark = spark
-        self._layout = layout
-        self._format = file_format
-        self._options = dict(options or {})
+        self._unwritten = _Commit(layout=layout and asdict(layout))
         self._log = Folder(spark, f"{path}/_commits")
 
     def commit_count(self) -> int:
@@ -111,8 +126,8 @@ class FileTable:
     def exists(self) -> bool:
         return self.commit_count() > 0
 
-    def has_committed(self, label: str) -> bool:
-        return label in self._head().labels
+    def has_committed(self, label: Label) -> bool:
+        return self._head().includes(label)
 
     def current_folders(self) -> list[str]:
         """The folders whose files make up the table now."""
@@ -125,9 +140,9 @@ class FileTable:
         return [
             f"{self.path}/{name}"
             for name in Folder(self._spark, self.path).names()
-            if name.startswith("write-")
+            if name.startswith("write=")
             and name not in in_use
-            and int(name.split("-")[1]) <= head.number
+            and int(name.removeprefix("write=").split("-")[0]) <= head.number
         ]
 
     def read(self) -> DataFrame:
@@ -135,13 +150,25 @@ class FileTable:
         head = self._head()
         return self._load(head, head.folders)
 
-    def read_before(self, label: str) -> DataFrame:
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """Of a table that is split by date, the rows from ``first`` through ``last``."""
+        head = self._head()
+        layout = Layout(**head.layout)
+        low, high = (layout.rule.format(f"DATE '{day}'") for day in (first, last))
+        nearby = self._load(head, head.folders, f"{layout.name} BETWEEN {low} AND {high}")
+        return nearby.filter(within(layout.column, first, last))
+
+    def read_before(self, label: Label) -> DataFrame:
         """The table as the write with this label found it, or will find it."""
-        commit = self._head()
-        while label in commit.labels:
-            commit = self._commit_numbered(commit.number - 1)
+        commit = self._commit_numbered(self._number_of(label) - 1)
         return self._load(commit, commit.folders)
 
+    def read_written(self, label: Label) -> DataFrame:
+        """Only the rows in the files of the committed write with this label."""
+        number = self._number_of(label)
+        before, commit = self._commit_numbered(number - 1), self._commit_numbered(number)
+        return self._load(commit, sorted(set(commit.folders) - set(before.folders)))
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Only those partitions of the table in which ``rows`` would be stored."""
         head = self._head()
@@ -150,28 +177,30 @@ class FileTable:
     def create_if_missing(self, schema: StructType) -> FileTable:
         """Start the table without rows, unless it exists already."""
         if not self.exists():
-            self._record(_Commit(1, schema.jsonValue()))
+            self._record(replace(self._unwritten, number=1, schema=schema.jsonValue()))
         return self
 
-    def replace(self, rows: DataFrame) -> FileTable:
+    def replace(self, rows: DataFrame, label: Label | None = None) -> FileTable:
         """Make ``rows`` the whole content of the table."""
-        self._commit(self._head(), rows, kept=[], label=None)
+        head = self._head()
+        if not head.includes(label):
+            self._commit(head, rows, [], label)
         return self
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: Label | None = None) -> None:
         head = self._head()
-        if label not in head.labels:
+        if not head.includes(label):
             self._commit(head, self._fitted(head, rows), head.folders, label)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str | None = None,
+        label: Label | None = None,
     ) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(stored, changes)``."""
         head = self._head()
-        if label in head.labels:
+        if head.includes(label):
             return
         stored, touched = changes.limit(0), []
         if head.folders:
@@ -181,7 +210,7 @@ class FileTable:
         kept = sorted(set(head.folders) - set(touched))
         self._commit(head, self._fitted(head, combine(stored, changes)), kept, label)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], label: Label | None = None) -> None:
         def replace_keys(stored: DataFrame, changes: DataFrame) -> DataFrame:
             others = join_summary(stored, changes.select(*keys).distinct(), keys, "left_anti")
             return changes.unionByName(others)
@@ -193,22 +222,35 @@ class FileTable:
 
     def _commit_numbered(self, number: int) -> _Commit:
         if number == 0:
-            return _Commit()
+            return self._unwritten
         return _Commit(**json.loads(self._log.read_text(_commit_file(number))))
 
-    def _load(self, head: _Commit, folders: Sequence[str]) -> DataFrame:
+    def _number_of(self, label: Label) -> int:
+        """The number of the commit with this label, or that of the next one."""
+        numbers = range(self.commit_count() + 1)
+        return bisect_left(numbers, True, key=lambda n: self._commit_numbered(n).includes(label))
+
+    def _load(self, head: _Commit, folders: Sequence[str], partitions: str = "true") -> DataFrame:
         if head.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         schema = StructType.fromJson(head.schema)
         if not folders:
             return no_rows(self._spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self._spark.read.load(paths, self._format, schema, **self._options)
+        if head.layout is None:
+            return self._spark.read.schema(schema).parquet(*paths)
+        layout = Layout(**head.layout)
+        stored = StructType([*schema, *StructType.fromDDL(f"{layout.name} {layout.kind}")])
+        rows = self._spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
+        # This is always true, and lets Spark turn a value of the column into a partition filter.
+        placed = f"{layout.name} <=> {layout.expression}"
+        return rows.filter(f"{placed} AND {partitions}").selectExpr(*schema.names)
 
     def _folders_near(self, head: _Commit, rows: DataFrame) -> list[str]:
-        if self._layout is None:
+        if head.layout is None:
             return head.folders
-        value = f"coalesce(string({self._layout.expression}), '{_NULL_PARTITION}') AS value"
+        partition = Layout(**head.layout).expression
+        value = f"coalesce(string({partition}), '{_NULL_PARTITION}') AS value"
         # One row per partition, of which a layout has few.
         touched = {row.value for row in rows.selectExpr(value).distinct().collect()}
         return [folder for folder in head.folders if folder.split("=")[-1] in touched]
@@ -223,23 +265,22 @@ class FileTable:
             raise ValueError(f"{self.path} holds columns {expected}, not {dict(rows.dtypes)}")
         return rows.selectExpr(*expected)
 
-    def _commit(self, head: _Commit, rows: DataFrame, kept: list[str], label: str | None) -> None:
+    def _commit(self, head: _Commit, rows: DataFrame, kept: list[str], label: Label | None) -> None:
         number = head.number + 1
-        written = self._write(rows, f"write-{number:08d}-{uuid.uuid4().hex[:8]}")
-        labels = head.labels + ([label] if label else [])
-        schema = rows.schema.jsonValue()
-        self._record(_Commit(number, schema, kept + written, labels[-_LABELS_KEPT:]))
+        written = self._write(head, rows, f"write={number:08d}-{uuid.uuid4().hex[:8]}")
+        content = {"schema": rows.schema.jsonValue(), "folders": kept + written}
+        self._record(replace(head, number=number, **content).labelled(label))
 
     def _record(self, commit: _Commit) -> None:
         self._log.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, head: _Commit, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/{folder}"
-        if self._layout is None:
-            rows.write.save(target, self._format, **self._options)
+        if head.layout is None:
+            rows.write.parquet(target)
             return [folder]
         # Rebalancing gives each partition a few files of even size, however large it is.
-        name = self._layout.name
-        placed = rows.withColumn(name, F.expr(self._layout.expression)).hint("rebalance", name)
-        placed.write.save(target, self._format, partitionBy=name, **self._options)
+        layout = Layout(**head.layout)
+        placed = rows.withColumn(layout.name, F.expr(layout.expression))
+        placed.hint("rebalance", layout.name).write.parquet(target, partitionBy=layout.name)
         return [f"{folder}/{partition}" for partition in Folder(self._spark, target).names()]

@@ -84,14 +84,14 @@ def tier_thresholds(
 def tiered_days(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The revpar and demand tier of each of this year's rows."""
     points = tier_points(spark, source, config)
-    return tiers.assign_tiers(points.rows, points, config.tier_count)
+    return tiers.assign_tiers(points, config.tier_count)
 
 
 def scaled_features(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """The features that the index scales, on their scale from 0 to 1."""
-    ranged = pricing.with_ranges(pricing_features(spark, source, config), config.scaled_features)
+    ranged = features.with_ranges(pricing_features(spark, source, config), config.scaled_features)
     return ranged.select(
         *HOTEL_NIGHT, *(pricing.scaled(name).alias(name) for name in config.scaled_features)
     )
@@ -101,7 +101,7 @@ def restored_revpar(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """Each row's scaled revpar, and the revpar that this scaled value stands for at its hotel."""
-    ranged = pricing.with_ranges(tier_points(spark, source, config).rows, ["revpar"])
+    ranged = features.with_ranges(tier_points(spark, source, config).rows, ["revpar"])
     scaled = ranged.withColumn("scaled_revpar", pricing.scaled("revpar"))
     restored = min_max_restore("scaled_revpar", *pricing.feature_range("revpar"))
     return scaled.select(*HOTEL_NIGHT, "scaled_revpar", restored.alias("revpar"))

@@ -1,6 +1,7 @@
 """A source table as a stream of Parquet files that arrive in a landing folder."""
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -65,17 +66,17 @@ class Feed:
         self.rows = conform(reader.parquet(visible_files), table)
         self.sources = self.static.replace(**{table: self.rows})
 
-    def consume(self, updates: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
+    def consume(self, updates: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch of ``updates``, a stream made from this feed, to ``write``.
 
         Returns when everything that has arrived is written, and resumes from there next time. A
-        batch that is repeated after a crash comes with the same label as before.
+        batch that is repeated after a crash comes with the same number as before.
         """
 
         def hand_over(batch: DataFrame, number: int) -> None:
             # A stateful stream turns adaptive execution off in its copy of the session. The union
             # brings the batch back into the job's own.
-            write(no_rows(self._spark, batch.schema).union(batch), f"batch {number}")
+            write(no_rows(self._spark, batch.schema).union(batch), number)
 
         writer = (
             updates.writeStream.outputMode("update")
@@ -99,14 +100,14 @@ class Feed:
         fractions = [number / _DELIVERIES for number in range(1, _DELIVERIES)]
         cuts = stored.agg(F.percentile(arrival, fractions)).first()[0] or []
         bounds = [float("-inf"), *cuts, float("inf")]
+        folder = Folder(self._spark, self._replay_folder)
         for number, (after, until) in enumerate(zip(bounds, bounds[1:])):
-            path = f"{self._replay_folder}/{number}"
-            folder = Folder(self._spark, path)
-            if not folder.holds("_SUCCESS"):
-                if folder.names():
-                    raise RuntimeError(f"{path} holds half a delivery; remove it and replay again")
+            if not any(name.startswith(f"{number}-") for name in folder.names()):
+                # Each attempt has a folder of its own, hidden from the stream until it is complete.
+                name = f"{number}-{uuid.uuid4().hex}"
                 delivery = stored.filter((arrival > after) & (arrival <= until))
-                delivery.write.mode("append").parquet(path)
+                delivery.write.parquet(f"{self._replay_folder}/_{name}")
+                folder.rename(f"_{name}", name)
             yield
 
 

@@ -6,7 +6,8 @@ Arrival order, batch boundaries and restarts never change the outcome. The other
 as static: a change to them reaches only the rows that a later batch touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,26 @@ from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import present
 from nightfare.functions.dates import week_start, within
 from nightfare.operators.bands import price_dates
-from nightfare.operators.bookings import nightly_kpis, sum_facts
+from nightfare.operators.bookings import (
+    booking_children,
+    facts_of_bookings,
+    nightly_kpis,
+    stay_nights,
+    sum_facts,
+)
 from nightfare.operators.history import PRICE_KEY, still_relevant
 from nightfare.operators.serving import HOTEL_NIGHT, best_adjusted_price
-from nightfare.operators.skew import join_summary
 from nightfare.operators.snapshots import COMPANY_NIGHT, hotel_level_snapshots, snapshot_occupancy
-from nightfare.plans.extracts import facts_by_night, forward_horizon, holiday_adjusted_prices
+from nightfare.plans.extracts import (
+    BOOKING_TABLES,
+    facts_by_night,
+    forward_horizon,
+    holiday_adjusted_prices,
+)
 from nightfare.reports.feed import feed_activity
 from nightfare.reports.pace import sellout_alerts
 from nightfare.reports.performance import hotel_days
-from nightfare.session import materialize
+from nightfare.session import materialize, stage
 from nightfare.sources.catalog import Source
 from nightfare.sources.table import FileTable, Layout
 from nightfare.streaming.feed import Feed
@@ -35,10 +46,25 @@ def _result_table(feed: Feed, day: str) -> FileTable:
     return FileTable(feed.rows.sparkSession, f"{feed.folder}/table", Layout.by_month(day, "month"))
 
 
-def _upsert_updates(feed: Feed, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep a streaming aggregate, keyed by hotel and date, in the job's table."""
-    table = _result_table(feed, keys[-1]).create_if_missing(updates.schema)
-    feed.consume(updates, lambda batch, _: table.upsert(batch, keys))
+def _keep_best(
+    feed: Feed, report: Callable[[SparkSession, Source], DataFrame], precedence: Sequence[str]
+) -> DataFrame:
+    """Keep the row of each hotel and night that is highest in ``precedence`` over all batches.
+
+    The table is the only state: each batch's own report is merged into the months that it touches.
+    """
+    spark = feed.rows.sparkSession
+    schema = report(spark, feed.sources).schema
+    table = _result_table(feed, "considered_date").create_if_missing(schema)
+    best = F.max_by(F.struct(*schema.names), F.struct(*map(F.expr, precedence))).alias("best")
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(*HOTEL_NIGHT).agg(best).select("best.*")
+
+    def write(batch: DataFrame, number: int) -> None:
+        table.merge(report(spark, feed.static.replace(snapshots=batch)), combine, number)
+
+    feed.consume(hotel_level_snapshots(feed.rows), write)
     return table.read()
 
 
@@ -47,7 +73,8 @@ def stream_hotel_days(
 ) -> DataFrame:
     """Keep each hotel's current figures per night up to date as snapshots arrive."""
     feed = Feed(spark, source, "snapshots", "hotel_days", output, landing)
-    return _upsert_updates(feed, hotel_days(spark, feed.sources), HOTEL_NIGHT)
+    ties = ("occupancy", "net_room_revenue", "no_rooms", "inventory_rooms", "adr")
+    return _keep_best(feed, hotel_days, ("created_date", *ties))
 
 
 def stream_sellout_alerts(
@@ -55,7 +82,8 @@ def stream_sellout_alerts(
 ) -> DataFrame:
     """Raise one alert per hotel and night as soon as a snapshot shows it nearly full early on."""
     feed = Feed(spark, source, "snapshots", "sellout_alerts", output, landing)
-    return _upsert_updates(feed, sellout_alerts(spark, feed.sources), HOTEL_NIGHT)
+    earliness = "TIMESTAMP_NTZ '2000-01-01' - alerted_at"
+    return _keep_best(feed, sellout_alerts, (earliness, "occupancy"))
 
 
 def stream_stay_night_kpis(
@@ -63,21 +91,22 @@ def stream_stay_night_kpis(
 ) -> DataFrame:
     """Update nightly occupancy, rate and revenue as reservations arrive, each exactly once.
 
-    The table holds unrounded sums, to which a batch adds its own. A streaming join would shuffle
-    all charges for every batch; here only those of the batch's bookings are looked up.
+    The table holds unrounded sums, to which a batch adds its own. Charges and room types are
+    reduced to one row per booking only once in a call, however many batches it works off.
     """
     feed = Feed(spark, source, "bookings", "stay_night_kpis", output, landing)
     table = _result_table(feed, "considered_date")
     table.create_if_missing(facts_by_night(feed.sources).schema)
 
-    def write(batch: DataFrame, label: str) -> None:
-        arrived = batch.selectExpr("id AS hotel_booking_id")
-        children = {
-            name: feed.static[name].join(arrived, "hotel_booking_id", "left_semi")
-            for name in ("booking_prices", "booking_room_types")
-        }
-        added = facts_by_night(feed.static.replace(bookings=batch, **children))
-        table.merge(added, lambda stored, new: sum_facts(stored.unionByName(new)), label)
+    @cache
+    def children() -> DataFrame:
+        return stage(booking_children(*(feed.static[name] for name in BOOKING_TABLES[1:])))
+
+    def write(batch: DataFrame, number: int) -> None:
+        low, high = batch.agg(F.min("id"), F.max("id")).first()
+        nearby = children().filter(F.col("booking_id").between(low, high))
+        added = sum_facts(stay_nights(facts_of_bookings(batch, nearby), "considered_date"))
+        table.merge(added, lambda stored, new: sum_facts(stored.unionByName(new)), number)
 
     feed.consume(feed.rows.drop("remark"), write)
     return nightly_kpis(table.read(), feed.static["room_types"])
@@ -107,7 +136,8 @@ def stream_occupancy_pace(
     coming = hotel_level_snapshots(feed.rows).filter(within("considered_date", config.today))
     occupancy = snapshot_occupancy(coming, F.lit(config.today), config.pace_lag_days)
     updates = occupancy.join(dates, list(COMPANY_NIGHT)).selectExpr(*night, *rates)
-    return _upsert_updates(feed, updates, ("hotel_id", "date_day"))
+    feed.consume(updates, lambda batch, _: table.upsert(batch, ("hotel_id", "date_day")))
+    return table.read()
 
 
 def stream_feed_activity(
@@ -116,17 +146,17 @@ def stream_feed_activity(
     """Monitor each company's feed per week: volume, re-sent rows and late deliveries.
 
     Recognizing a re-sent row takes every row ever received, which is too much for stream state.
-    Rows are archived by month instead, and a batch recounts just the weeks that it touches.
+    Rows are archived by week instead, and a batch recounts just the weeks that it touches.
     """
     feed = Feed(spark, source, "snapshots", "feed_activity", output, landing)
     week = ("company_id", "week_start")
     rows = feed.rows.filter(present("company_id", "created_date"))
-    received = FileTable(spark, f"{feed.folder}/received", Layout.by_month("week_start", "month"))
+    received = FileTable(spark, f"{feed.folder}/received", Layout.by_week("week_start"))
     table = _result_table(feed, "week_start")
     table.create_if_missing(feed_activity(spark, feed.sources).schema)
 
-    def write(batch: DataFrame, label: str) -> None:
-        received.append(batch, label)
+    def write(batch: DataFrame, number: int) -> None:
+        received.append(batch, number)
         touched = materialize(batch.select(*week).distinct())
         recount = received.read_near(touched).join(touched, list(week), "left_semi")
         table.upsert(feed_activity(spark, feed.static.replace(snapshots=recount)), week)
@@ -159,10 +189,10 @@ def stream_adjusted_prices(
     relevant.create_if_missing(rows.schema)
     table = _result_table(feed, "date_day").create_if_missing(prices(relevant.read()).schema)
 
-    def write(batch: DataFrame, label: str) -> None:
-        relevant.merge(batch, lambda stored, new: still_relevant(stored.unionByName(new)), label)
-        touched = batch.select(*night).distinct()
-        records = join_summary(relevant.read(), touched, night, "left_semi")
+    def write(batch: DataFrame, number: int) -> None:
+        relevant.merge(batch, lambda stored, new: still_relevant(stored.unionByName(new)), number)
+        touched = materialize(batch.select(*night).distinct())
+        records = relevant.read_near(touched).join(touched, list(night), "left_semi")
         table.upsert(prices(records), night)
 
     feed.consume(rows, write)

@@ -9,10 +9,16 @@ import pytest
 from nightfare.config import RunConfig
 from nightfare.functions.kernels import kmeans_labels
 from nightfare.models.peers import hotel_segments, similar_hotels
-from nightfare.models.tiers import multi_feature_tiers, portfolio_demand_tiers
-from nightfare.operators.neighbours import nearest_neighbours
+from nightfare.models.tiers import (
+    multi_feature_tiers,
+    portfolio_demand_tiers,
+    prices_from_feature_tiers,
+)
+from nightfare.operators import clusters
+from nightfare.operators.neighbours import forest_cells, nearest_neighbours
 from nightfare.sources.catalog import open_sources
-from tests.support import assert_same_rows, defined_records, frame, rows, sources
+from nightfare.sources.schemas import PRICED_COLUMNS
+from tests.support import assert_same_rows, defined_records, frame, group_limit, rows, sources
 
 
 def distances(points, others):
@@ -182,10 +188,63 @@ def test_sister_hotels_never_crowd_out_peers(spark, hotels):
     assert_exact_peers(rows(similar_hotels(spark, tables)), profiles, companies)
 
 
-def test_neighbours_are_exact_across_many_cells(spark):
+def point_table(spark, points):
+    return frame(spark, "id bigint, point array<double>", enumerate(points.tolist()))
+
+
+def assert_nearly_nearest(found, points, checked):
+    """Distances are true, and 95% are within a tenth of the true neighbour's of the same rank."""
+    assert len(found) == 6 * len(points)
+    ordered = np.array(sorted(found, key=lambda row: (row[0], row[2]))).reshape(len(points), 6, 3)
+    true = distances(points[:checked], points)
+    neighbours, reported = ordered[:checked, :, 1].astype(int), ordered[:checked, :, 2]
+    assert np.allclose(reported, np.take_along_axis(true, neighbours, axis=1))
+    assert np.mean(reported[:, 1:] <= 1.1 * np.sort(true, axis=1)[:, 1:6]) >= 0.95
+
+
+def test_neighbours_are_found_across_many_uneven_cells(spark):
     rng = np.random.default_rng(1)
     points = np.vstack([rng.normal(0, 1, (300, 4)), rng.normal(2, 0.01, (200, 4)), [[90, 0, 0, 0]]])
-    table = frame(spark, "id bigint, point array<double>", enumerate(points.tolist()))
-    found = rows(nearest_neighbours(table, 4, count=6, cell_size=60), "id", "neighbour")
-    nearest = np.argsort(distances(points, points), axis=1)[:, :6]
-    assert sorted(found) == sorted((one, other) for one in range(501) for other in nearest[one])
+    found = nearest_neighbours(point_table(spark, points), 4, count=6, cell_size=60)
+    assert_nearly_nearest(rows(found), points, checked=len(points))
+
+
+def test_neighbours_are_found_among_40000_profiles_without_any_structure(spark):
+    points = np.random.default_rng(2).normal(size=(40_000, 11))
+    found = nearest_neighbours(point_table(spark, points).repartition(8), 11, count=6)
+    assert_nearly_nearest(rows(found), points, checked=100)
+
+
+def test_candidates_per_point_stay_flat_when_the_points_double(spark):
+    points, candidates = np.random.default_rng(3).normal(size=(600, 11)), []
+    for count in (300, 600):
+        cells = forest_cells(point_table(spark, points[:count]), 11, cell_size=100)
+        candidates.append(sum(n * n for _, n in rows(cells.groupBy("cell").count())) / count)
+    assert candidates[1] == pytest.approx(candidates[0], rel=0.1)
+
+
+@pytest.mark.parametrize("limit", [50_000, 60], ids=["within tasks", "across tasks"])
+def test_prices_from_feature_tiers_rest_on_converged_tiers(spark, messy, monkeypatch, limit):
+    monkeypatch.setattr(clusters, "_STARTING_POINTS", 40)
+    with group_limit(spark, limit):
+        priced = prices_from_feature_tiers(spark, messy)
+        found = [dict(zip(priced.columns, row)) for row in rows(priced)]
+    assert tuple(priced.columns) == PRICED_COLUMNS
+    for hotel in {row["hotel_id"] for row in found}:
+        own = [row for row in found if row["hotel_id"] == hotel]
+        points = np.array([[row["revpar"], row["cf_occ"], row["cf_adr_by_room"]] for row in own])
+        labels = np.array([row["new_cluster"] for row in own])
+        assert share_at_nearest_mean(scaled(points), labels) == 1
+        count = min(3, len(np.unique(points, axis=0)))
+        revpars = [points[labels == tier, 0] for tier in range(1, count + 1)]
+        order = [(revpar.min(), revpar.mean()) for revpar in revpars]
+        assert order == sorted(order)
+
+    def without_tier(row):
+        index = row["price_index"] and row["price_index"] - 0.2 * row["new_cluster"]
+        return (*(row[name] for name in PRICED_COLUMNS[:-3]), index)
+
+    features = defined_records(messy, "pricing_features")
+    past = [row | {"price_index": None} for row in features if row["month"] < 7]
+    expected = past + defined_records(messy, "dynamic_prices")
+    assert_same_rows(list(map(without_tier, found)), list(map(without_tier, expected)))

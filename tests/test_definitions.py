@@ -34,6 +34,7 @@ TESTED_ELSEWHERE = {
     "multi_feature_tiers",
     "occupancy_forecast",
     "portfolio_demand_tiers",
+    "prices_from_feature_tiers",
     "publish_to_database",
     "revenue_optimal_prices",
     "similar_hotels",

@@ -4,12 +4,20 @@ import json
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from nightfare.plans.extracts import holiday_adjusted_prices
 from nightfare.plans.loads import booking_nights, load_prior_year, load_snapshots
-from nightfare.plans.maintenance import compact_price_history, reprice_changed_hotels
+from nightfare.plans.maintenance import (
+    compact_price_history,
+    reprice_changed_hotels,
+    rollback_price_version,
+)
+from nightfare.plans.publishing import append_price_history
 from nightfare.plans.validation import validate_sources
 from nightfare.sources.catalog import open_sources
 from nightfare.sources.table import FileTable
+from tests.cases import band, record
 from tests.support import assert_matches_definition, assert_same_rows, rows, sources
 
 
@@ -76,4 +84,56 @@ def test_repricing_changed_hotels_leaves_the_prices_of_a_full_run(spark, sample,
     assert_matches_definition(stored, sample, "dynamic_prices")
 
     again = reprice_changed_hotels(spark, sample, output=str(tmp_path))
-    assert (True,) in rows(repriced, "moved") and (True,) not in rows(again, "moved")
+    assert (True,) in rows(repriced, "moved")
+    assert_same_rows(rows(again), rows(repriced))
+
+
+def fail(*_):
+    raise OSError("power cut")
+
+
+def test_a_compaction_that_stopped_is_finished_even_after_another_run(
+    spark, messy, tmp_path, monkeypatch
+):
+    tables, folder = open_sources(spark, messy), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FileTable, "replace", fail)
+        compact_price_history(spark, tables, folder)
+    appended = rows(append_price_history(spark, tables, output=folder))
+
+    kept = rows(compact_price_history(spark, tables, folder))
+    archived = rows(written(spark, tmp_path, "price_history_archive").read())
+    assert_same_rows(kept + archived, rows(tables["price_history"]) + appended)
+
+
+def test_compaction_keeps_one_record_of_an_outdated_highest_version(spark, tmp_path):
+    outdated = [record("2024-07-10", "2024-06-01", index, 9) for index in (0.7, 0.7, 0.8, None)]
+    tables = sources(spark, price_history=[*outdated, record("2024-07-10", "2024-06-02", 1.0, 3)])
+    for _ in range(2):
+        kept = compact_price_history(spark, tables, str(tmp_path))
+        assert sorted(rows(kept, "version", "price_index")) == [(3, 1.0), (9, 0.7)]
+
+
+def test_a_rollback_serves_the_version_before_and_can_be_resumed(spark, tmp_path, monkeypatch):
+    nights = ("2024-06-30", "2024-07-10", "2024-07-10", "2024-07-11", "2024-07-12", None)
+    served = {"hotel_id": 1, "price_index": 9, "dynamic_price": 9}
+    bad_run = [record(night, "2024-06-02", 9, version=2) for night in nights[:4]]
+    tables = sources(
+        spark,
+        hotels=[{"id": 1, "room_type_id": 10}],
+        room_types=[{"id": 10}],
+        price_bands=[band(night) for night in nights],
+        price_history=[record("2024-07-10", "2024-06-01", 0.75), *bad_run],
+        pricing_state=[{**served, "considered_date": night} for night in nights],
+    )
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FileTable, "upsert", fail)
+        rollback_price_version(spark, tables, output=str(tmp_path))
+
+    state = rollback_price_version(spark, tables, output=str(tmp_path))
+    assert_same_rows(
+        rows(state, "price_index", "dynamic_price", "affected"),
+        [(0.75, 150.0, True)] * 2 + [(None, None, True)] + [(9.0, 9.0, False)] * 3,
+    )
+    history = rows(written(spark, tmp_path, "price_history").read(), "version", "price_index")
+    assert_same_rows(history, [(1, 0.75)] + [(2, None)] * 4)

@@ -4,37 +4,78 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
-
-from nightfare.plans.extracts import daily_performance, occupancy_pace, stay_night_kpis
-from nightfare.session import output_folder, shared_folder
+from pyspark.sql.classic.dataframe import DataFrame
+
+from nightfare.plans.extracts import (
+    daily_performance,
+    holiday_adjusted_prices,
+    occupancy_pace,
+    stay_night_kpis,
+)
+from nightfare.plans.pricing import dynamic_prices
+from nightfare.session import output_folder, shared_folder, stage
 from nightfare.sources.catalog import open_sources
 from tests.support import assert_scalable, plan_of, settings
 
 
-def scans(spark, result, table):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
-        found = re.findall(rf"FileScan.*/{table}\.parquet.*", plan_of(result))
+@pytest.fixture
+def plans(spark, sample, monkeypatch):
+    """The plans of a job's result and of all that it stages, as if no table were small."""
+    staged, write = [], DataFrame.write.fget
+
+    def recorded(rows):
+        staged.append(plan_of(rows))
+        return write(rows)
+
+    def plans_of(job):
+        result = plan_of(job(spark, sample))
+        return "".join([*staged, result])
+
+    monkeypatch.setattr(DataFrame, "write", property(recorded))
+    in_full = {"spark.sql.maxMetadataStringLength": "9999"}
+    with settings(spark, {**in_full, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield plans_of
+
+
+def scans(plan, table):
+    found = re.findall(rf"FileScan.*/{table}\.parquet.*", plan)
     assert found
     return found
 
 
-def test_the_years_are_pushed_into_the_scans_of_snapshots_and_bands(spark, sample):
-    performance = daily_performance(spark, sample)
-    for scan in scans(spark, performance, "snapshots"):
+def test_the_years_are_pushed_into_the_scans_of_snapshots_and_bands(plans):
+    performance = plans(daily_performance)
+    for scan in scans(performance, "snapshots"):
         assert "GreaterThanOrEqual(considered_date,2023-01-01)" in scan
         assert "IsNull(hotel_booking_room_type_id)" in scan
-    for scan in scans(spark, performance, "price_bands"):
+    for scan in scans(performance, "price_bands"):
         assert "LessThanOrEqual(base_date,2024-12-31)" in scan
 
 
-def test_pace_reads_the_log_once_and_only_its_occupancy(spark, sample):
-    (scan,) = scans(spark, occupancy_pace(spark, sample), "snapshots")
+@pytest.mark.parametrize(
+    "job, log, count",
+    [
+        (daily_performance, "snapshots", 1),
+        (dynamic_prices, "snapshots", 2),
+        (holiday_adjusted_prices, "price_history", 1),
+    ],
+)
+def test_logs_are_read_sparingly_and_reduced_before_any_shuffle(plans, job, log, count):
+    plan = plans(job)
+    assert len(scans(plan, log)) == count
+    for scan in scans(plan, log):
+        above = plan[: plan.index(scan)].rpartition("Exchange hashpartitioning")[2]
+        assert re.search(r"WindowGroupLimit .* Partial|partial_max", above), above
+
+
+def test_pace_reads_the_log_once_and_only_its_occupancy(plans):
+    (scan,) = scans(plans(occupancy_pace), "snapshots")
     assert "GreaterThanOrEqual(considered_date,2024-07-01)" in scan
     assert "net_room_revenue" not in scan
 
 
-def test_long_remarks_are_not_read(spark, sample):
-    (scan,) = scans(spark, stay_night_kpis(spark, sample), "bookings")
+def test_long_remarks_are_not_read(plans):
+    (scan,) = scans(plans(stay_night_kpis), "bookings")
     assert "remark" not in scan
 
 
@@ -50,6 +91,7 @@ def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark) == named
     assert named in spark.sparkContext.getCheckpointDir()
+    assert all(named in path for path in stage(spark.range(3)).inputFiles())
     assert output_folder(spark, None).startswith(named)
     assert output_folder(spark, None) != output_folder(spark, None)
 

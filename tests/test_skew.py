@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from nightfare.operators.scope import attach_hotel
 from nightfare.operators.skew import (
     SizedGroups,
+    in_slices,
     join_summary,
     mark_first,
+    newest_candidates,
     with_previous,
     with_running_total,
 )
+from nightfare.operators.timelines import join_as_of
 from tests.support import assert_same_rows, frame, group_limit, plan_of, rows, settings
 
 
@@ -98,3 +102,52 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark):
         joined = join_summary(many, summary, ["key"])
         assert len(joined.toArrow()) == 300_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.fixture
+def bulk(spark):
+    """300,000 rows of one key, at the usual group limit and with tasks that are not merged."""
+    many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    with group_limit(spark, 50_000), settings(spark, many_tasks):
+        yield spark.range(0, 300_000, numPartitions=16).selectExpr("id DIV 300000 AS key", "id")
+
+
+def task_sizes(result, column):
+    """The rows per task in which ``column`` is true."""
+    placed = result.select(F.spark_partition_id().alias("task"), F.expr(column).alias("is_right"))
+    return [size for _, size in rows(placed.groupBy("task").agg(F.count_if("is_right")))]
+
+
+@pytest.mark.parametrize("moment", ["TIMESTAMP_NTZ '2024-07-01 08:00'", "CAST(NULL AS DATE)"])
+def test_a_bulk_import_under_one_timestamp_or_none_is_summed_in_small_tasks(bulk, moment):
+    totals = with_running_total(bulk, ["key"], [F.expr(moment), bulk.id], F.lit(1), "total")
+    sizes = task_sizes(totals, "total = id + 1")
+    assert sum(sizes) == 300_000 and max(sizes) <= 50_000
+
+
+def test_a_bulk_import_finds_its_point_in_small_tasks(spark, bulk):
+    points = frame(spark, "key long, created_date int, value int", [(0, n, -n) for n in (4, 5, 6)])
+    found = join_as_of(bulk.withColumn("created_date", F.lit(5)), points, ["key"], "value")
+    sizes = task_sizes(found, "value = -5")
+    assert sum(sizes) == 300_000 and max(sizes) <= 50_000
+
+
+def test_slices_are_even_and_in_order_wherever_values_bunch_up(bulk):
+    bunched = bulk.selectExpr("if(id % 1000 = 0, id * 1e12, id) AS value")
+    spans = in_slices(bunched, ["value"]).groupBy("slice").agg(F.min("value"), F.max("value"))
+    edges = [edge for _, *span in sorted(rows(spans)) for edge in span]
+    assert edges == sorted(edges) and len(edges) > 80
+
+
+def test_a_snapshot_sent_very_often_is_ranked_in_many_tasks(bulk):
+    copies = bulk.selectExpr("key", "id % 2 AS created_date")
+    kept = newest_candidates(copies, ["key"]).groupBy("created_date", F.input_file_name()).count()
+    moments, _, sizes = zip(*rows(kept))
+    assert set(moments) == {1} and sum(sizes) == 150_000 and max(sizes) <= 50_000
+
+
+def test_very_many_sister_hotels_get_their_nights_in_small_tasks(bulk):
+    nights = bulk.filter("id < 100").selectExpr("key AS company_id", "id AS night")
+    hotels = bulk.filter("id < 3000").selectExpr("id", "key AS company_id")
+    sizes = task_sizes(attach_hotel(nights, hotels), "hotel_id + night >= 0")
+    assert sum(sizes) == 300_000 and max(sizes) <= 50_000

@@ -1,10 +1,12 @@
 """Streams reach the batch result whatever the arrival order, and survive a crash mid-batch."""
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from nightfare.sources.schemas import SCHEMAS
 from nightfare.sources.table import FileTable
@@ -14,6 +16,8 @@ from tests.support import arrow_table, assert_matches_definition, rows, sources
 STREAMS = [
     (jobs.stream_stay_night_kpis, "bookings", "stay_night_kpis", "after"),
     (jobs.stream_hotel_days, "snapshots", "hotel_days", "before"),
+    (jobs.stream_occupancy_pace, "snapshots", "occupancy_pace", "before"),
+    (jobs.stream_sellout_alerts, "snapshots", "sellout_alerts", "after"),
     (jobs.stream_feed_activity, "snapshots", "feed_activity", "before"),
     (jobs.stream_adjusted_prices, "price_history", "best_adjusted_prices", "before"),
 ]
@@ -82,3 +86,19 @@ def test_a_backfill_can_be_repeated_and_then_continued_even_with_old_files(spark
     os.utime(long_delayed, (1e9, 1e9))
     activity = jobs.stream_feed_activity(spark, tables, **folders)
     assert rows(activity, "row_count", "distinct_rows") == [(5, 1)]
+
+
+def test_the_files_of_a_killed_delivery_are_never_counted(spark, folders, monkeypatch):
+    report = {"company_id": 7, "created_date": "2024-07-01 08:00"}
+    tables = sources(spark, snapshots=[report] * 2)
+
+    def die_after_one_task(_, path):
+        task = Path(path, "_temporary/0/task_202407010600000000_0001_m_000000")
+        task.mkdir(parents=True)
+        pq.write_table(arrow_table(SCHEMAS["snapshots"], [report]), task / "part-00000.parquet")
+        raise OSError("killed")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(DataFrameWriter, "parquet", die_after_one_task)
+        jobs.stream_feed_activity(spark, tables, folders["output"])
+    assert rows(jobs.stream_feed_activity(spark, tables, folders["output"]), "row_count") == [(2,)]

@@ -1,5 +1,6 @@
 """File tables: atomic, repeatable writes that touch only what they must."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 
 from nightfare.sources.files import Folder
 from nightfare.sources.table import FileTable, Layout
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, plan_of, rows
 
 JUNE, JULY, AUGUST = date(2024, 6, 30), date(2024, 7, 1), date(2024, 8, 2)
 STORED = [(JUNE, 1), (JULY, 2), (JULY, 3), (None, 4)]
@@ -62,6 +63,39 @@ def test_a_labelled_write_happens_only_once(spark, stored):
     assert_same_rows(rows(stored.read()), [*STORED, (JULY, 9), (JULY, 9)])
 
 
+def test_a_label_is_still_known_after_more_than_a_thousand_others(spark, stored, monkeypatch):
+    added = nights(spark, [(JULY, 9)])
+    stored.append(added, "first")
+    with monkeypatch.context() as patch:
+        # To be quick, these commits hold no rows and bypass the JVM.
+        log = Path(stored.path, "_commits")
+        patch.setattr(FileTable, "_write", lambda *_: [])
+        patch.setattr(Folder, "holds", lambda _, name: (log / name).exists())
+        patch.setattr(Folder, "read_text", lambda _, name: (log / name).read_text())
+        patch.setattr(Folder, "create_text", lambda _, name, text: (log / name).write_text(text))
+        for number in range(1001):
+            stored.append(added, f"run {number}")
+    stored.append(added, "first")
+    assert_same_rows(rows(stored.read()), [*STORED, (JULY, 9)])
+    assert_same_rows(rows(stored.read_before("first")), STORED)
+    assert rows(stored.read_written("first")) == [(JULY, 9)]
+
+
+def test_of_batch_numbers_only_the_highest_needs_keeping(spark, stored):
+    for number in (0, 0, 1, 2, 1):
+        stored.append(nights(spark, [(AUGUST, number)]), number)
+    assert_same_rows(rows(stored.read()), [*STORED, (AUGUST, 0), (AUGUST, 1), (AUGUST, 2)])
+
+
+def test_reads_by_date_skip_the_other_partitions(spark, stored):
+    stored.append(nights(spark, [(JULY, 5), (AUGUST, 6)]))
+    reopened = FileTable(spark, stored.path)
+    one_day = reopened.read().filter(f"night = DATE '{JULY}'")
+    for some in (one_day, reopened.read_between(JULY, JULY)):
+        assert re.search(r"PartitionFilters: \[[^\]]*stay_month", plan_of(some))
+        assert_same_rows(rows(some), [(JULY, 2), (JULY, 3), (JULY, 5)])
+
+
 def test_a_table_can_be_replaced_by_what_is_computed_from_it(stored):
     earlier = stored.read()
     stored.replace(earlier.filter("rooms > 3"))

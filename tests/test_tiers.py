@@ -50,5 +50,5 @@ def test_floors_equal_those_found_by_hand(spark, max_rows_per_task):
 
 def test_tiers_rise_with_revpar(spark):
     series = revpar_series(spark, [[95, 10, 52, 12, 90, 50]], max_rows=100)
-    tiered = assign_tiers(series.rows, series, 3)
+    tiered = assign_tiers(series, 3)
     assert [tier for _, tier in sorted(rows(tiered, "revpar", "new_cluster"))] == [1, 1, 2, 2, 3, 3]
