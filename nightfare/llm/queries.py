@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightfare.llm.bpe import load_tokenizer
 from nightfare.llm.collision_search import nearest_neighbours
-from nightfare.llm.corpus import read_table, texts
+from nightfare.llm.corpus import read_table, text_of
 from nightfare.llm.decontamination import flag_contaminated
 from nightfare.llm.licenses import scan_licenses
 from nightfare.llm.quality import QualityModel, train_quality_model
@@ -48,8 +48,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, how many lie in 13-word repeats, and a digest of the others."""
-    cut = remove_repeats(texts(read_table(spark, folder, "documents")))
-    kept = F.trim(F.regexp_replace("text", r"[\t-\r][\t-\r ]*| [\t-\r ]+", " "))
+    cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(text_of(), r"[\t-\r][\t-\r ]*| [\t-\r ]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
