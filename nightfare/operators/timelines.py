@@ -28,8 +28,8 @@ def _whole(moments: DataFrame) -> DataFrame:
     return moments.withColumn("slice", F.expr("int(NULL)"))
 
 
-def _sliced(moments: DataFrame, keys: Sequence[str] = COMPANY_NIGHT) -> DataFrame:
-    return in_slices(moments, [*keys, "created_date"])
+def _sliced(moments: DataFrame) -> DataFrame:
+    return in_slices(moments, [*COMPANY_NIGHT, "created_date"])
 
 
 def snapshot_steps(snapshots: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def index_revisions(history: DataFrame) -> DataFrame:
         return _chain_stretches(_single_points(records.repartition(*PRICE_KEY)), PRICE_KEY)
 
     def slice_by_slice(records: DataFrame) -> DataFrame:
-        points = _sliced(_single_points(records), PRICE_KEY)
+        points = in_slices(_single_points(records), [*PRICE_KEY, "started"])
         return _chain_stretches(_chain_stretches(points, [*PRICE_KEY, "slice"]), PRICE_KEY)
 
     revisions = SizedGroups(valid_price_records(history), PRICE_KEY).apply(at_once, slice_by_slice)
