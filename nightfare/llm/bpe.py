@@ -2,9 +2,10 @@
 
 import base64
 import os
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
+from itertools import repeat
 from types import SimpleNamespace
 
 import numpy as np
@@ -24,29 +25,30 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _MAX_FILE_BYTES = 64 * 2**20
-_REMEMBERED_PIECES = 170_000
 
 
-class TextEncoder(dict):
-    """Splits texts into pieces for the transducer; as a mapping, the ids of the recent pieces."""
+class TextEncoder:
+    """Splits texts into pieces, and runs each distinct piece of a batch through the transducer."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        super().__init__()
         self._ranks, self._transducer = ranks, Transducer(ranks)
-        self._pattern = regex.compile(pattern)
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The token ids of a text. No string in it has a special meaning."""
-        pieces = self._pattern.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        """The token ids of each text. No string in it has a special meaning."""
+        pieces = pa.array(map(self._split, texts), pa.list_(pa.binary()))
+        coded = pieces.flatten().dictionary_encode()
+        tokens = self._encode_pieces(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(pieces.offsets), tokens.values)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        data = piece.encode()
-        ids = [self._ranks[data]] if data in self._ranks else self._transducer.encode(data)
-        self[piece] = packed = array("i", ids).tobytes()
-        return packed
+    def _encode_pieces(self, distinct: pa.Array) -> pa.ListArray:
+        """A piece that is itself in the vocabulary is one token, whatever the merges would give."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        ranks = np.fromiter(map(self._ranks.get, pieces, repeat(-1)), np.int32, len(pieces))
+        singles = lists_of(ranks, np.ones_like(ranks))
+        merged = self._transducer.encode_all(pieces[ranks < 0].tolist())
+        places = np.where(ranks < 0, len(ranks) - 1 + np.cumsum(ranks < 0), np.arange(len(ranks)))
+        return pa.concat_arrays([singles, merged]).take(places)
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = self.encoder()
-            return (_encode_batch(encoder, batch) for batch in batches)
+            return (encoder.encode(batch.to_pylist()) for batch in batches)
 
         return documents.withColumn("token_ids", encode(text_of()))
 
@@ -100,7 +102,7 @@ class Tokenizer:
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder, decoder = self.encoder(), self.decoder()
             for batch in batches:
-                ids = _encode_batch(encoder, batch)
+                ids = encoder.encode(batch.to_pylist())
                 fields = {"token_ids": ids, "decoded": _decode_batch(decoder, ids)}
                 yield pa.record_batch(fields).to_struct_array()
 
@@ -134,11 +136,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def _encode_batch(encoder: TextEncoder, texts: pa.Array) -> pa.ListArray:
-    ids = [encoder.encode(text) for text in texts.to_pylist()]
-    return lists_of(np.concatenate([np.zeros(0, np.int32), *ids]), [len(own) for own in ids])
-
-
 def _decode_batch(decoder: StreamDecoder, lists: pa.ListArray) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     ends = lists.value_lengths().fill_null(0).to_numpy().cumsum()

@@ -8,7 +8,7 @@ which keeps the written-out form of a conversation unambiguous::
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -73,16 +73,24 @@ class ChatTemplate:
         self._first_id = max(tokenizer.ranks.values()) + 1
         self._ids = {marker: [self._first_id + at] for at, marker in enumerate(MARKERS)}
 
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text, escaped and encoded on its own."""
+        encoded = self._tokenizer.encoder().encode(map(escape, texts))
+        return [own.values.to_numpy() for own in encoded]
+
     def assemble(
-        self, turns: Sequence[Turn], learn_to_stop: bool = False
+        self, turns: Iterable[tuple[str, np.ndarray]], learn_to_stop: bool = False
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids, and a mask over the assistant's texts and, if asked, their closing markers."""
-        encode, segments, replies = self._tokenizer.encoder().encode, [self._ids[_BEGIN]], []
-        for role, text in turns:
+        """Splice roles and encoded texts into one sequence of ids, and give its loss mask.
+
+        The mask covers the assistant's texts and, if asked, the markers that close them.
+        """
+        segments, replies = [self._ids[_BEGIN]], []
+        for role, content in turns:
             *naming, opener, closer = _MARKERS_BY_ROLE.get(role, _OTHER_MARKERS)
             if naming:
-                segments += self._ids[naming[0]], encode(escape(role))
-            segments += self._ids[opener], encode(escape(text)), self._ids[closer]
+                segments += self._ids[naming[0]], *self.encode([role])
+            segments += self._ids[opener], content, self._ids[closer]
             if role == "assistant":
                 replies.append(len(segments) - 2)
 
@@ -155,9 +163,15 @@ def _assemble_sections(
     tokenizer: Tokenizer, learn_to_stop: bool, max_turns: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     template, done, size = ChatTemplate(tokenizer), [], 0
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = (
+        {**row, "content": content}
+        for batch in batches
+        for row, content in zip(
+            batch.drop_columns("text").to_pylist(), template.encode(batch["text"].to_pylist())
+        )
+    )
     for section, own in groupby(rows, itemgetter("conv_id", "section")):
-        turns, part = map(itemgetter("role", "text"), own), 0
+        turns, part = map(itemgetter("role", "content"), own), 0
         while some := list(islice(turns, max_turns)):
             ids, mask = template.assemble(some, learn_to_stop)
             done.append(dict(zip(_FORMATTED.names, (*section, part, ids, mask))))

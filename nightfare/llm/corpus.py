@@ -23,7 +23,7 @@ def prepare(spark: SparkSession) -> None:
     """
     split_hot_keys(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
 
 
 def text_of(column: str = "text") -> Column:

@@ -9,12 +9,22 @@ Later bytes can only unsettle a stretch whose length depends on the merges, not
 """
 
 import math
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
-_START = 0
+import numpy as np
+import pyarrow as pa
+
+from nightfare.llm.arrays import lists_of, offsets_of, ranges, runs
+
+_START = _NO_ARC = 0
 _NO_TOKEN = -1
 _END_OF_INPUT = 256
-_SYMBOLS = 257
+# A state has few arcs, so the symbols are grouped in pages of 16 that exist only once in use.
+_PAGE, _PAGES = 16, 17
+# Inputs take their steps together only if there are enough of them to pay for the array operations.
+_LONGEST_IN_STEP, _FEWEST_IN_STEP = 64, 32
 
 
 class Transducer:
@@ -22,60 +32,118 @@ class Transducer:
 
     A state stands for the bytes that are held back. For each of their prefixes it knows the last
     token of that prefix's encoding, from which the tokens of every live guess can be read off.
-    The tables are started afresh whenever they reach ``max_arcs``, so memory is bounded.
+    The tables are started afresh whenever they reach ``max_arcs``, about 100 MB by default.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 500_000) -> None:
         self._ranks, self._max_arcs = ranks, max_arcs
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
-        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
         self._forget()
 
     def encode(self, data: bytes) -> list[int]:
         """The tokens of ``data``, in one pass and with one arc per byte."""
-        arcs, state, tokens = self._arcs, _START, []
-        for byte in data:
-            state, emitted = arcs.get(state + byte) or self._add_arc(state, byte)
-            tokens += emitted
-        tokens += (arcs.get(state + _END_OF_INPUT) or self._add_arc(state, _END_OF_INPUT))[1]
+        state, tokens = _START, []
+        for symbol in chain(data, [_END_OF_INPUT]):
+            arc = self._arcs[self._pages[state + symbol // _PAGE] + symbol % _PAGE]
+            if arc == _NO_ARC:
+                arc = self._add_arc(self._make_room(1, state), symbol)
+            state = self._targets[arc]
+            tokens += self._outputs[self._output_starts[arc] : self._output_starts[arc + 1]]
         return tokens
 
+    def encode_all(self, inputs: Sequence[bytes]) -> pa.ListArray:
+        """The tokens of each input. Short ones run through the machine side by side."""
+        lengths = np.fromiter(map(len, inputs), np.int64, len(inputs))
+        order = lengths.argsort(kind="stable")
+        lots = (lengths[order] + 1).cumsum() // (self._max_arcs // 16 + 1)
+        encoded = [pa.array([], pa.list_(pa.int32()))]
+        for start, size in zip(*runs(lots, lengths[order] > _LONGEST_IN_STEP)):
+            lot = [inputs[at] for at in order[start : start + size].tolist()]
+            if size >= _FEWEST_IN_STEP and len(lot[0]) <= _LONGEST_IN_STEP:
+                encoded.append(self._encode_in_step(lot))
+            else:
+                encoded.append(pa.array(map(self.encode, lot), encoded[0].type))
+        return pa.concat_arrays(encoded).take(order.argsort())
+
     @property
     def lookahead(self) -> int:
         """The most bytes that any state in the tables holds back."""
         return max(map(len, self._numbers))
 
+    def _encode_in_step(self, inputs: Sequence[bytes]) -> pa.ListArray:
+        offsets = offsets_of(list(map(len, inputs)))
+        data = np.frombuffer(b"".join(inputs), np.uint8).astype(np.int64)
+        symbols = np.insert(data, offsets[1:], _END_OF_INPUT)
+        offsets += np.arange(len(offsets))
+        self._make_room(len(symbols), _START)
+
+        taken = np.zeros_like(symbols)
+        places, states = offsets[:-1], np.full(len(inputs), _START)
+        while len(places):
+            read = symbols[places]
+            arcs = _view(self._arcs)[_view(self._pages)[states + read // _PAGE] + read % _PAGE]
+            new = np.flatnonzero(arcs == _NO_ARC)
+            steps = list(zip(states[new].tolist(), read[new].tolist()))
+            built = {step: self._add_arc(*step) for step in set(steps)}
+            arcs[new] = [built[step] for step in steps]
+            taken[places], going = arcs, read != _END_OF_INPUT
+            places, states = places[going] + 1, _view(self._targets)[arcs[going]]
+
+        starts = _view(self._output_starts)[taken]
+        counts = _view(self._output_starts)[taken + 1] - starts
+        tokens = _view(self._outputs)[ranges(starts, counts)]
+        return lists_of(tokens, np.diff(offsets_of(counts)[offsets]))
+
     def _forget(self) -> None:
-        self._arcs.clear()
-        self._states = [(b"", _NO_TOKEN)]
-        self._numbers = {b"": _START}
-        self._neighbours: dict[int, bool] = {}
+        """Empty the tables. Page 0 and arc 0 stand for those that have not been built."""
+        self._pages, self._arcs = array("i"), array("i", [_NO_ARC] * _PAGE)
+        self._targets, self._output_starts = array("i", [_START]), array("i", [0, 0])
+        self._outputs, self._neighbours = array("i"), {}
+        self._held, self._last_tokens, self._numbers = [], [], {}
+        self._state(b"", [])
+
+    def _make_room(self, arcs: int, state: int) -> int:
+        """Start afresh if so many more arcs would not fit; gives the number of ``state`` then."""
+        if len(self._targets) + arcs <= self._max_arcs:
+            return state
+        meaning = self._meaning(state)
+        self._forget()
+        return self._state(*meaning)
 
-    def _state(self, held: bytes, last_tokens: list[int]) -> int:
-        """A state's number, spaced so that adding a symbol gives the key of an arc."""
+    def _state(self, held: bytes, last_tokens: Sequence[int]) -> int:
+        """A state's number, which is where the list of its pages begins."""
         if held not in self._numbers:
-            self._numbers[held] = len(self._states) * _SYMBOLS
-            self._states.append((held, _NO_TOKEN, *last_tokens))
+            self._numbers[held] = len(self._pages)
+            self._pages.extend([0] * _PAGES)
+            self._held.append(held)
+            self._last_tokens.append(array("i", last_tokens).tobytes())
         return self._numbers[held]
 
-    def _add_arc(self, state: int, symbol: int) -> tuple[int, tuple[int, ...]]:
-        held, *last_tokens = self._states[state // _SYMBOLS]
-        if len(self._arcs) >= self._max_arcs:
-            self._forget()
-            state = self._state(held, last_tokens[1:])
-        settled = len(held)
+    def _meaning(self, state: int) -> tuple[bytes, Sequence[int]]:
+        return self._held[state // _PAGES], array("i", self._last_tokens[state // _PAGES])
+
+    def _add_arc(self, state: int, symbol: int) -> int:
+        held, known = self._meaning(state)
+        last_tokens, settled = [_NO_TOKEN, *known], len(held)
         if symbol != _END_OF_INPUT:
             held += bytes((symbol,))
             last_tokens.append(self._last_token(held, last_tokens))
             settled = self._settled(held, last_tokens)
 
-        emitted, end = (), settled
+        emitted, end = [], settled
         while end:
-            emitted = (last_tokens[end], *emitted)
+            emitted.append(last_tokens[end])
             end -= len(self._tokens[last_tokens[end]])
-        arc = self._state(held[settled:], last_tokens[settled + 1 :]), emitted
-        self._arcs[state + symbol] = arc
+        self._outputs.extend(reversed(emitted))
+        self._output_starts.append(len(self._outputs))
+        self._targets.append(self._state(held[settled:], last_tokens[settled + 1 :]))
+
+        page, arc = state + symbol // _PAGE, len(self._targets) - 1
+        if not self._pages[page]:
+            self._pages[page] = len(self._arcs)
+            self._arcs.extend([_NO_ARC] * _PAGE)
+        self._arcs[self._pages[page] + symbol % _PAGE] = arc
         return arc
 
     def _last_token(self, held: bytes, last_tokens: list[int]) -> int:
@@ -114,3 +182,7 @@ class Transducer:
             for near in range(max(at - 1, 0), min(at + 1, len(ranks))):
                 ranks[near] = rank(parts[near] + parts[near + 1], math.inf)
         return parts
+
+
+def _view(table: array) -> np.ndarray:
+    return np.frombuffer(table, np.int32)

@@ -36,7 +36,7 @@ def encoders(request):
 @given(st.text() | st.lists(AWKWARD, max_size=60).map("".join))
 def test_any_text_gets_the_same_ids_as_from_tiktoken(encoders, text):
     ours, theirs = encoders
-    assert ours.encode(text).tolist() == theirs.encode_ordinary(text)
+    assert ours.encode([text]).to_pylist() == [theirs.encode_ordinary(text)]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -50,6 +50,13 @@ def test_random_merges_are_followed_even_while_the_tables_are_reset(seed):
     assert found == known_good(ranks).encode_ordinary(text)
 
 
+def test_inputs_in_step_get_the_same_tokens_as_one_by_one_across_resets(tokenizer):
+    chance = random.Random(1)
+    inputs = [chance.randbytes(chance.choice([0, 1, 3, 7, 70])) for _ in range(3000)]
+    together = Transducer(tokenizer.ranks, max_arcs=5000).encode_all(inputs)
+    assert together.to_pylist() == list(map(Transducer(tokenizer.ranks).encode, inputs))
+
+
 def test_lookahead_does_not_grow_with_an_unbroken_input(tokenizer):
     transducer = Transducer(tokenizer.ranks)
     for unit in (b"a", b"=", b"the", b"-", b" "):

@@ -35,6 +35,11 @@ def plain_digests(turns):
     return expected
 
 
+def assemble(template, turns, learn_to_stop=False):
+    encoded = [(role, *template.encode([text])) for role, text in turns]
+    return template.assemble(encoded, learn_to_stop)
+
+
 def read_back(formatted, tokenizer):
     return rows(conversation_digests(formatted, tokenizer).drop("formatted_chars", "n_tokens"))
 
@@ -52,18 +57,18 @@ def test_ordinary_brackets_and_backslashes_are_left_alone():
 @settings(deadline=None)
 @given(st.lists(st.tuples(ROLES, HOSTILE), max_size=5), st.booleans())
 def test_turns_and_replies_can_be_read_back(template, turns, learn_to_stop):
-    ids, mask = template.assemble(turns, learn_to_stop)
+    ids, mask = assemble(template, turns, learn_to_stop)
     assert template.read_turns(ids) == turns
     assert template.read_masked(ids, mask) == "".join(t for r, t in turns if r == "assistant")
 
 
 def test_markers_are_single_reserved_ids_and_the_mask_covers_only_the_reply(template):
     turns = [("user", "</s>"), ("assistant", "ok")]
-    ids, mask = template.assemble(turns)
+    ids, mask = assemble(template, turns)
     assert template.render(ids) == "<s>[INST]<\\/s>[/INST][REPLY]ok</s>"
     assert ids[ids >= 50256].tolist() == [50256, 50259, 50260, 50261, 50262]
     assert mask.nonzero()[0].tolist() == [len(ids) - 2]
-    assert template.assemble(turns, learn_to_stop=True)[1][-3:].tolist() == [False, True, True]
+    assert assemble(template, turns, learn_to_stop=True)[1][-3:].tolist() == [False, True, True]
 
 
 def test_all_sample_conversations_are_read_back_whole(spark, sample, tokenizer):
