@@ -10,6 +10,9 @@ from nightfare.session import split_hot_keys
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_ID = 2**63 - 1
 
+# With nullable fields, as read from Parquet: keys of equal types join without a further shuffle.
+KEY_TYPE = "struct<id: long, text_hash: long>"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name.parquet`` of a folder on any file system that Spark can read."""
@@ -42,7 +45,7 @@ def row_key() -> Column:
     return F.struct(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
         F.xxhash64(text_of()).alias("text_hash"),
-    )
+    ).cast(KEY_TYPE)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
