@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightfare.llm.corpus import shard_count, shard_of
+from nightfare.operators.skew import join_summary
 from nightfare.session import stage
 
 LINKS = "node long, root long"
@@ -30,10 +31,10 @@ def connected_components(links: DataFrame, shard_links: int = 500_000) -> DataFr
             F.min("root").alias("parent"), F.count("*").alias("n_parents")
         )
         forks = parents.filter("n_parents > 1").select("root")
-        chains = links.join(parents, "root", "left_semi").select("root")
+        chains = join_summary(links, parents, ["root"], "left_semi").select("root")
         if forks.union(chains).isEmpty():
             return links
-        raised = links.join(parents, "root", "left")
+        raised = join_summary(links, parents, ["root"], "left")
         links = stage(raised.select("node", F.coalesce("parent", "root").alias("root")))
 
 

@@ -14,15 +14,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightfare.llm.corpus import row_key, shard_count, shard_of, text_of, texts, unused_name
+from nightfare.llm.corpus import (
+    KEY_TYPE,
+    row_key,
+    shard_count,
+    shard_of,
+    text_of,
+    texts,
+    unused_name,
+)
 from nightfare.llm.tiling import Tile, greedy_tiles
 from nightfare.llm.words import RunningHash, split_tokens
+from nightfare.operators.skew import join_summary
 from nightfare.session import stage
 
-_KEY = "key struct<id: long, text_hash: long>"
+_KEY = f"key {KEY_TYPE}"
 _ITEM_SEEDS = "wording string, seed long, start long, item_tokens long"
 _TILINGS = (
     f"{_KEY}, doc_id long, wording string, item_tokens long, "
@@ -35,12 +44,14 @@ _MAX_SIEVE_WORDS = 2**21
 class TilingSettings:
     """An item has leaked if tiles of ``min_match`` tokens or more cover ``min_coverage`` of it.
 
-    A document is tiled with items of about ``slice_tokens`` tokens in all at a time.
+    The rest only sizes the work. A document is tiled with items of about ``slice_tokens`` tokens
+    in all at a time, and a seed that the items hold over ``stock_count`` times is a stock phrase.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
     slice_tokens: int = 200_000
+    stock_count: int = 32
 
     def __post_init__(self) -> None:
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
@@ -59,7 +70,7 @@ def find_leaks(
     """
     items = _items(benchmark)
     leaks = _leaks(documents, items, settings)
-    named = leaks.join(items.select("wording", "item_id").distinct(), "wording")
+    named = leaks.join(stage(items.select("wording", "item_id").distinct()), "wording")
     return named.select("doc_id", "item_id", "item_tokens", "coverage", "tiles")
 
 
@@ -72,7 +83,7 @@ def flag_contaminated(
     row has null and 0. See ``find_leaks`` for odd rows.
     """
     items = _items(benchmark)
-    names = items.groupBy("wording").agg(F.min("item_id").alias("item_id"))
+    names = stage(items.groupBy("wording").agg(F.min("item_id").alias("item_id")))
     worst = F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id")
     found = (
         _leaks(documents, items, settings)
@@ -85,7 +96,7 @@ def flag_contaminated(
         )
     )
     rows = texts(documents).select("doc_id", row_key().alias("key"))
-    return rows.join(found, "key", "left").select(
+    return join_summary(rows, found, ["key"], "left").select(
         "doc_id",
         F.isnotnull("n_leaks").alias("contaminated"),
         F.zeroifnull("n_leaks").alias("n_leaks"),
@@ -112,7 +123,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
 def _leaks(documents: DataFrame, items: DataFrame, settings: TilingSettings) -> DataFrame:
     """The tilings that reach the threshold, one per distinct document and item text."""
     rows = texts(documents).withColumn("key", row_key())
-    wordings = items.select("wording", "text").distinct()
+    wordings = stage(items.select("wording", "text").distinct())
     item_seeds = stage(wordings.mapInArrow(partial(_item_seeds, settings.min_match), _ITEM_SEEDS))
     seed_count = item_seeds.count()
     sieve = _sieve(item_seeds, min(seed_count + 1, _MAX_SIEVE_WORDS))
@@ -140,14 +151,33 @@ def _leaks(documents: DataFrame, items: DataFrame, settings: TilingSettings) ->
 def _pairs_worth_tiling(
     document_seeds: DataFrame, item_seeds: DataFrame, settings: TilingSettings
 ) -> DataFrame:
-    """The documents and items whose shared seeds touch enough of the item's tokens."""
-    spans = F.transform("starts", lambda start: F.sequence(start, start + settings.min_match - 1))
-    touched = F.size(F.array_distinct(F.flatten(spans)))
+    """The documents and items whose shared seeds may touch enough of the item's tokens.
+
+    A stock phrase would pair every document that has it with every item that has it. So an item
+    whose stock phrases cannot reach the threshold alone is joined on its other seeds only, and the
+    stock phrases are then assumed to be shared too.
+    """
+
+    def suffice(starts: Column) -> Column:
+        spans = F.transform(starts, lambda at: F.sequence(at, at + settings.min_match - 1))
+        touched = F.size(F.array_distinct(F.flatten(spans)))
+        return touched / F.col("item_tokens") >= settings.min_coverage
+
+    stock = item_seeds.groupBy("seed").count().filter(F.col("count") > settings.stock_count)
+    assumed = stage(
+        join_summary(item_seeds, stock, ["seed"], "left_semi")
+        .groupBy("wording", "item_tokens")
+        .agg(F.collect_set("start").alias("assumed"))
+        .filter(~suffice(F.col("assumed")))
+        .drop("item_tokens")
+    )
+    skipped = assumed.select("wording", F.explode("assumed").alias("start"))
     return (
-        document_seeds.join(item_seeds, "seed")
+        document_seeds.join(item_seeds.join(skipped, skipped.columns, "left_anti"), "seed")
         .groupBy("key", "wording", "item_tokens")
         .agg(F.collect_set("start").alias("starts"))
-        .filter(touched / F.col("item_tokens") >= settings.min_coverage)
+        .join(assumed, "wording", "left")
+        .filter(suffice(F.concat("starts", F.coalesce("assumed", F.array()))))
         .select("key", "wording")
     )
 

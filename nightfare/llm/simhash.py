@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from nightfare.llm.arrays import ranges, runs
 from nightfare.llm.components import LINKS, connected_components, merge_roots, star_links
 from nightfare.llm.corpus import row_key, shard_count, shard_of, texts, unused_name
+from nightfare.operators.skew import join_summary
 from nightfare.session import stage
 
 _BITS = 64
@@ -118,7 +119,7 @@ def _grouped(documents: DataFrame, settings: SimHashSettings) -> tuple[DataFrame
     components = rooted.groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.min("key").alias("keeper")
     )
-    return rows, rooted.select("fingerprint", "root").join(components, "root")
+    return rows, join_summary(rooted.select("fingerprint", "root"), components, ["root"])
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from nightfare.llm.arrays import lists_of, ranges, runs
 from nightfare.llm.corpus import shard_count, shard_of, text_of, texts, unused_name
 from nightfare.llm.words import RunningHash, Words, split_words
+from nightfare.operators.skew import join_summary
 from nightfare.session import stage
 
 _ANCHORS = "anchor long, salt long, doc_id long, weight long"
@@ -100,7 +101,7 @@ def remove_repeats(
     repeats = F.filter(cut, lambda passage: passage.first_doc < F.col("doc_id"))
     return (
         documents.withColumn(digest, _digest())
-        .join(passages, digest, "left")
+        .transform(join_summary, passages, [digest], "left")
         .withColumn(cut, F.arrow_udf(_cut_words, _CUT)(text_of(), repeats))
         .withColumns(
             {

@@ -3,9 +3,11 @@
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from nightfare.llm import decontamination
 from nightfare.llm.corpus import read_table
 from nightfare.llm.decontamination import (
     TilingSettings,
@@ -51,7 +53,8 @@ def test_tiles_match_the_definition_even_if_all_hashes_collide(item, document, m
     assert greedy_tiles(tokens, hashes, *sides, min_match) == plain_tiles(item, document, min_match)
 
 
-def test_the_seed_join_misses_no_pair(spark):
+@pytest.mark.parametrize("stock_count", [1, 1000])
+def test_the_seed_join_misses_no_pair(spark, stock_count):
     texts = {n: prose(n, 30, 4) for n in range(25)}
     items = {n: prose(-n, 14, 4) for n in range(1, 9)}
     tilings = {
@@ -62,11 +65,25 @@ def test_the_seed_join_misses_no_pair(spark):
     coverages = [(*pair, sum(tile[2] for tile in tiles) / 14) for pair, tiles in tilings.items()]
     expected = [row for row in coverages if row[2] >= 0.5]
     tables = documents(spark, texts.items()), benchmark(spark, items.items())
-    found = find_leaks(*tables, TilingSettings(slice_tokens=30))
+    found = find_leaks(*tables, TilingSettings(slice_tokens=30, stock_count=stock_count))
     assert 0 < len(expected) < len(coverages)
     assert_same_rows(rows(found, "doc_id", "item_id", "coverage"), expected)
 
 
+def test_a_stock_phrase_pairs_nothing_but_still_counts_towards_coverage(spark, monkeypatch):
+    stock, tiled = "which of the following is true", []
+    items = [(n, f"{stock} {prose(n, 14)}") for n in range(50)]
+    texts = [(n, f"{stock} {prose(-n, 30, 50)}") for n in range(1, 50)]
+    texts += [(0, f"{prose(7, 4)} or {stock}")]
+    choose = decontamination._pairs_worth_tiling
+    monkeypatch.setattr(
+        decontamination, choose.__name__, lambda *given: tiled.append(choose(*given)) or tiled[0]
+    )
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert rows(found, "doc_id", "item_id", "coverage") == [(0, 7, 0.5)]
+    assert tiled[0].count() == 1
+
+
 def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark):
     words = QUESTION.split()
     reordered = " and then ".join(" ".join(words[at : at + 5]) for at in (15, 5, 10, 0))

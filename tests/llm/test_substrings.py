@@ -5,11 +5,13 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nightfare.llm import words
 from nightfare.llm.corpus import read_table
 from nightfare.llm.queries import substring_dedup
 from nightfare.llm.substrings import PassageSettings, remove_repeats, repeated_passages
+from tests import support
 from tests.llm.corpora import CLASHING, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows
 
@@ -52,10 +54,12 @@ def tangled_corpus(seed):
     return pairs + [(None, pairs[0][1]), (None, None), (300, None), (301, ""), (302, " \n")]
 
 
-def test_the_query_matches_brute_force(spark, sample):
+def test_the_query_matches_brute_force(spark, sample, tmp_path):
     pairs = rows(read_table(spark, sample, "documents"), "doc_id", "text")
+    pairs += [(-1, None), (-2, ""), (-3, " \t\x1fa \r\n\u00a0\v"), (-4, pairs[0][1])]
+    documents(spark, pairs).write.parquet(str(tmp_path / "documents.parquet"))
     expected = [(*row, sha256(kept.encode()).hexdigest()) for *row, kept in brute_force(pairs, 13)]
-    assert_same_rows(rows(substring_dedup(spark, sample)), expected)
+    assert_same_rows(rows(substring_dedup(spark, str(tmp_path))), expected)
 
 
 @pytest.mark.parametrize(
@@ -103,5 +107,20 @@ def test_every_occurrence_is_located_including_the_first(spark):
     )
 
 
+def test_a_text_with_very_many_copies_is_cut_in_many_tasks(spark):
+    text = f"if(id % 3 = 0, '{prose(1, 20)}', string(id)) AS text"
+    table = spark.range(0, 60_000, numPartitions=8).selectExpr("id AS doc_id", text)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    with support.settings(spark, as_if_large):
+        cut = remove_repeats(table).filter("n_removed = 20")
+        sizes = [size for _, size in rows(cut.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 19_999 and max(sizes) <= 10_000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
