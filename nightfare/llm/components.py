@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, shard_links: int = 500_000) -> DataFr
     links = stage(links)
     while True:
         shard = shard_of(shard_count(links.count(), shard_links), "node").alias("shard")
-        links = stage(links.select("*", shard).groupBy("shard").applyInArrow(_contract, LINKS))
+        links = stage(links.select("*", shard).groupBy("shard").applyInArrow(_merge_shard, LINKS))
         parents = links.groupBy(F.col("node").alias("root")).agg(
             F.min("root").alias("parent"), F.count("*").alias("n_parents")
         )
@@ -55,7 +55,7 @@ def star_links(nodes: np.ndarray, roots: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[linked], "root": nodes[roots[linked]]})
 
 
-def _contract(links: pa.Table) -> pa.Table:
+def _merge_shard(links: pa.Table) -> pa.Table:
     ends = np.concatenate((links["node"].to_numpy(), links["root"].to_numpy()))
     nodes, places = np.unique(ends, return_inverse=True)
     return star_links(nodes, merge_roots(np.arange(len(nodes)), *places.reshape(2, -1)))
