@@ -55,10 +55,11 @@ class StreamDecoder:
         """The characters that these tokens complete."""
         ids = np.asarray(ids, np.int64).clip(-1, len(self._tokens) - 1)
         whole, parts = self._whole[ids], self._texts[ids].tolist()
-        interrupted = self.finish() if whole[:1].any() else ""
-        for at in np.flatnonzero(~whole).tolist():
-            parts[at] = "".join(map(self._step, self._tokens[ids[at]]))
-            if self._held and whole[at + 1 : at + 2].any():
+        interrupted = self.finish() if self._held and whole[:1].any() else ""
+        places = np.flatnonzero(~whole).tolist()
+        for at, token, following in zip(places, ids[~whole].tolist(), [*places[1:], len(ids)]):
+            parts[at] = "".join(map(self._step, self._tokens[token]))
+            if self._held and following > at + 1:
                 parts[at] += self.finish()
         return interrupted + "".join(parts)
 
