@@ -49,20 +49,18 @@ _FORMATTED = pa.schema(
 )
 _TOKENS_PER_BATCH = 500_000
 
-_ESCAPE, _UNESCAPE = (
-    re.compile("|".join(rf"({re.escape(m[0])}){slash}(?=\\*{re.escape(m[1:])})" for m in MARKERS))
-    for slash in ("", r"\\")
-)
+# A marker's bracket, then any backslashes, then the rest of that marker.
+_LOOKALIKE = re.compile("|".join(rf"{re.escape(m[0])}\\*{re.escape(m[1:])}" for m in MARKERS))
 
 
 def escape(text: str) -> str:
     """Put a backslash after the bracket that opens a marker, or one that looks escaped already."""
-    return _ESCAPE.sub(lambda found: found[0] + "\\", text)
+    return _LOOKALIKE.sub(lambda found: found[0][0] + "\\" + found[0][1:], text)
 
 
 def unescape(text: str) -> str:
     """The exact inverse of ``escape``."""
-    return _UNESCAPE.sub(lambda found: found[0][0], text)
+    return _LOOKALIKE.sub(lambda found: found[0].replace("\\", "", 1), text)
 
 
 class ChatTemplate:
