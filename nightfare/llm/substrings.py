@@ -40,6 +40,8 @@ _PIECES = (
 _OCCURRENCES = "digest binary, start long, end long, first_doc long"
 _CUT = "text string, n_words long, n_removed long"
 _LETTER_BITS = 5
+# 48 bits tell apart nearly all anchors of 100 TB of text, and make their shuffle smaller.
+_UNUSED_HASH_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -180,7 +182,7 @@ def _window_anchors(
     length = settings.anchor_words
     phrases = hashes.of(np.arange(len(words.codes) - length + 1), length)
     choices = (phrases[shift : shift + size] for shift in range(settings.anchor_choices))
-    return numbers, starts, reduce(np.minimum, choices)[starts]
+    return numbers, starts, reduce(np.minimum, choices)[starts] >> _UNUSED_HASH_BITS
 
 
 def _salt(ids: pa.Array) -> int:
