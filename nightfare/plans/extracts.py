@@ -41,10 +41,13 @@ from nightfare.operators.snapshots import (
     snapshot_occupancy,
     with_ratios,
 )
+from nightfare.session import together
 from nightfare.sources.catalog import Source, Sources, open_sources
 
 BOOKING_TABLES = ("bookings", "booking_prices", "booking_room_types", "room_types")
 
+# These are opened and checked while a log is being reduced.
+_CONTEXT_TABLES = ("price_bands", "room_types", "special_events")
 _STORED_FIGURES = ("previous_week_occupancy", "current_occupancy", "adr", "price_index")
 
 
@@ -56,7 +59,12 @@ def daily_performance(
     A night has several rows if its newest snapshots tie or its master rooms disagree on the band.
     """
     tables = open_sources(spark, source)
-    return with_pricing_context(latest_figures(tables, config), tables, config)
+    figures, _ = together(
+        spark,
+        lambda: latest_figures(tables, config),
+        lambda: [tables[name] for name in ("hotels", *_CONTEXT_TABLES)],
+    )
+    return with_pricing_context(figures, tables, config)
 
 
 def latest_figures(tables: Sources, config: RunConfig) -> DataFrame:
@@ -149,8 +157,13 @@ def coming_multipliers(tables: Sources, config: RunConfig) -> DataFrame:
 
 def repriced_records(tables: Sources, config: RunConfig) -> DataFrame:
     """The `banded_records` with each of their night's multipliers and the price that results."""
-    records = banded_records(tables, config)
-    raised = attach_events(records, coming_multipliers(tables, config), "date_day")
+    records, multipliers, _ = together(
+        tables["hotels"].sparkSession,
+        lambda: banded_records(tables, config),
+        lambda: coming_multipliers(tables, config),
+        lambda: [tables[name] for name in _CONTEXT_TABLES],
+    )
+    raised = attach_events(records, multipliers, "date_day")
     return raised.withColumn("dynamic_price", event_price("price_index", "coefficient"))
 
 

@@ -1,5 +1,7 @@
 """Fresh prices, and the variants that price from other inputs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,19 +23,25 @@ from nightfare.plans.extracts import (
     with_pricing_context,
     year_window,
 )
-from nightfare.session import materialize, output_folder, stage
+from nightfare.session import materialize, output_folder, stage, together
 from nightfare.sources.catalog import Source, open_sources
 from nightfare.sources.schemas import PRICED_COLUMNS
 from nightfare.sources.table import FileTable
 
 
+def _performance_and_pace(
+    spark: SparkSession, source: Source, config: RunConfig
+) -> list[DataFrame]:
+    tables = open_sources(spark, source).for_priced_hotels()
+    extracts = (daily_performance, occupancy_pace)
+    return together(spark, *(partial(extract, spark, tables, config) for extract in extracts))
+
+
 def pricing_features(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """This year's nights of every priced hotel, with prior year, pace, growth and demand tier."""
-    tables = open_sources(spark, source).for_priced_hotels()
-    performance = daily_performance(spark, tables, config)
-    features = build_features(performance, occupancy_pace(spark, tables, config), config)
+    features = build_features(*_performance_and_pace(spark, source, config), config)
     return features.selectExpr(*(name for name in PRICED_COLUMNS if name in features.columns))
 
 
@@ -47,9 +55,7 @@ def dynamic_prices(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """A demand index, and a price within the band, for every priced hotel and remaining night."""
-    tables = open_sources(spark, source).for_priced_hotels()
-    performance = daily_performance(spark, tables, config)
-    return fresh_prices(performance, occupancy_pace(spark, tables, config), config)
+    return fresh_prices(*_performance_and_pace(spark, source, config), config)
 
 
 def override_prior_year(

@@ -7,6 +7,7 @@ the price history there, and every later run into that folder continues from tho
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from nightfare.operators.serving import HOTEL_NIGHT, known_hotels, order_by_date
 from nightfare.operators.skew import join_summary
 from nightfare.plans.pricing import dynamic_prices
 from nightfare.plans.run import PricingRun, fetch
-from nightfare.session import materialize, output_folder
+from nightfare.session import materialize, output_folder, together
 from nightfare.sources.catalog import Source, Sources, open_sources
 from nightfare.sources.database import Database, DatabaseTable
 from nightfare.sources.delimited import PriceReport
@@ -143,7 +144,9 @@ def publish(
     hotel_ids: Sequence[int] | None = None,
 ) -> None:
     """Run, or finish, the nightly run into an output folder."""
-    serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
+    serving, history = together(
+        spark, *(partial(table, spark, tables, folder) for table in (serving_table, history_table))
+    )
     run = PricingRun(spark, tables.replace(price_history=history.read()), config, hotel_ids)
     run.publish(PriceReport(spark, folder), serving, history)
 

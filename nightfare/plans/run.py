@@ -22,7 +22,7 @@ from nightfare.operators.serving import (
 )
 from nightfare.plans.extracts import daily_performance, holiday_adjusted_prices, occupancy_pace
 from nightfare.plans.pricing import fresh_prices
-from nightfare.session import materialize
+from nightfare.session import materialize, together
 from nightfare.sources.catalog import Source, open_sources
 from nightfare.sources.delimited import PriceReport
 from nightfare.sources.schemas import PRICED_COLUMNS
@@ -71,13 +71,14 @@ def fetch(
     """Check the sources and prepare the inputs for ``hotel_ids``, or for every priced hotel."""
     portfolio = open_sources(spark, source).for_priced_hotels()
     tables = portfolio if hotel_ids is None else portfolio.for_hotels(hotel_ids)
-    return PricingInputs(
-        hotels=tables["hotels"],
-        performance=daily_performance(spark, tables, config),
-        pace=occupancy_pace(spark, tables, config),
-        adjusted_prices=holiday_adjusted_prices(spark, tables, config),
-        max_version=max_version(portfolio["price_history"]).first().max_version,
+    performance, pace, adjusted_prices, version = together(
+        spark,
+        lambda: daily_performance(spark, tables, config),
+        lambda: occupancy_pace(spark, tables, config),
+        lambda: holiday_adjusted_prices(spark, tables, config),
+        lambda: max_version(portfolio["price_history"]).first().max_version,
     )
+    return PricingInputs(tables["hotels"], performance, pace, adjusted_prices, version)
 
 
 class PricingRun:

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -74,6 +77,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, whose Spark jobs fill each other's idle executors.
+
+    If one fails, the others are awaited before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and so drops from plans."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from functools import partial
 from os import PathLike
@@ -57,10 +58,12 @@ class Sources:
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            self._opened[table] = self._open_table(table)
+        with self._locks.setdefault(table, threading.Lock()):
+            if table not in self._opened:
+                self._opened[table] = self._open_table(table)
         return self._opened[table]
 
     def replace(self, **tables: DataFrame) -> Sources:
