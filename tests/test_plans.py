@@ -13,7 +13,7 @@ from nightfare.plans.extracts import (
     stay_night_kpis,
 )
 from nightfare.plans.pricing import dynamic_prices
-from nightfare.session import output_folder, shared_folder, stage
+from nightfare.session import output_folder, shared_folder, stage, together
 from nightfare.sources.catalog import open_sources
 from tests.support import assert_scalable, plan_of, settings
 
@@ -104,3 +104,12 @@ def test_a_session_that_declines_to_split_hot_keys_is_left_alone(spark, sample):
         spark.conf.unset(setting)
         open_sources(spark, sample)
         assert spark.conf.get(setting) == "true"
+
+
+def test_steps_that_run_together_keep_their_order_properties_and_errors(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("nightfare.test", "inherited")
+    steps = (lambda: 1, lambda: context.getLocalProperty("nightfare.test"))
+    assert together(spark, *steps) == [1, "inherited"]
+    with pytest.raises(ZeroDivisionError):
+        together(spark, *steps, lambda: 1 / 0)
