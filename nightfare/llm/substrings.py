@@ -98,7 +98,8 @@ def remove_repeats(
     passages = (
         _occurrences(documents, settings)
         .groupBy(F.col("digest").alias(digest))
-        .agg(F.collect_set(F.struct("start", "end", "first_doc")).alias(cut))
+        .agg(F.sort_array(F.collect_set(F.struct("first_doc", "start", "end"))).alias(cut))
+        .withColumn(cut, _fused(F.col(cut)))
     )
     repeats = F.filter(cut, lambda passage: passage.first_doc < F.col("doc_id"))
     return (
@@ -116,6 +117,19 @@ def remove_repeats(
     )
 
 
+def _fused(spans: Column) -> Column:
+    """Join the sorted spans of one ``first_doc`` that touch. None lies within another."""
+
+    def is_gap(at: Column) -> Column:
+        before, after = F.get(spans, at - 1), F.get(spans, at)
+        touch = (before.first_doc == after.first_doc) & (before.end >= after.start)
+        return ~touch.eqNullSafe(True)
+
+    heads = F.filter(spans, lambda _, at: is_gap(at))
+    tails = F.filter(spans, lambda _, at: is_gap(at + 1))
+    return F.zip_with(heads, tails, lambda head, tail: head.withField("end", tail.end))
+
+
 def _digest() -> Column:
     """The half of its SHA-256 that stands for a text, however many rows have it."""
     return F.coalesce(F.unhex(F.substring(F.sha2(text_of(), 256), 1, 32)), F.lit(b""))
