@@ -102,10 +102,12 @@ def remove_repeats(
         .withColumn(cut, _fused(F.col(cut)))
     )
     repeats = F.filter(cut, lambda passage: passage.first_doc < F.col("doc_id"))
+    # Otherwise a filter on the counts would make Spark cut every text twice, in two processes.
+    cut_words = F.arrow_udf(_cut_words, _CUT).asNondeterministic()
     return (
         documents.withColumn(digest, _digest())
         .transform(join_summary, passages, [digest], "left")
-        .withColumn(cut, F.arrow_udf(_cut_words, _CUT)(text_of(), repeats))
+        .withColumn(cut, cut_words(text_of(), repeats))
         .withColumns(
             {
                 "text": F.coalesce(F.col(cut)["text"], "text"),
@@ -149,13 +151,16 @@ def _occurrences(documents: DataFrame, settings: PassageSettings) -> DataFrame:
     wanted = stage(distinct.join(shared, "first_doc"))
     load = wanted.agg(F.sum(F.size("anchors"))).first()[0]
 
-    # No row is dropped before this join, so Spark can use its shuffle again for the final cut.
-    is_first_copy = F.coalesce("doc_id", "last_doc") <= F.col("first_doc")
+    # The documents enter this join with all their rows and columns, just as they enter the final
+    # cut, so that Spark shuffles them only once.
+    digest, known = unused_name(documents, "digest"), unused_name(documents, "known")
+    every_column = F.array(*(F.isnull(documents[at]) for at in range(len(documents.columns))))
+    wanted = wanted.select(F.col("digest").alias(digest), F.struct("*").alias(known))
     pieces = (
-        documents.select("doc_id", "text", _digest().alias("digest"))
-        .join(wanted, "digest")
-        .filter(is_first_copy)
-        .select(*wanted.columns, text_of().alias("text"))
+        documents.withColumn(digest, _digest())
+        .join(wanted, digest)
+        .filter(F.coalesce("doc_id", f"{known}.last_doc") <= F.col(f"{known}.first_doc"))
+        .select(f"{known}.*", text_of().alias("text"), every_column.alias("nulls"))
         .sortWithinPartitions("digest")
         .mapInArrow(partial(_cut_pieces, settings), _PIECES)
     )

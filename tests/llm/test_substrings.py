@@ -122,5 +122,13 @@ def test_a_text_with_very_many_copies_is_cut_in_many_tasks(spark):
     assert sum(sizes) == 19_999 and max(sizes) <= 10_000
 
 
+def test_the_documents_are_shuffled_once_and_cut_once(spark, sample):
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cut = remove_repeats(read_table(spark, sample, "documents")).filter("n_removed > 0")
+        assert rows(cut)
+    plan = support.plan_of(cut).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
