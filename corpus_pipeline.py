@@ -31,14 +31,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is brought up to date where a text was cut.
     """
-    others = F.struct("*").dropFields("text").alias("others")
-    cut = remove_repeats(docs.select("doc_id", "text", others))
-    shortened = F.col("n_removed") > 0
-    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(shortened, F.length("text")).otherwise(columns["n_chars"])
+    # The other columns travel under numbers, so that the operator's counts replace none of them.
+    used = ("doc_id", "text", "n_chars")
+    names = [name if name in used else f"_{at}" for at, name in enumerate(docs.columns)]
+    cut, shortened = remove_repeats(docs.toDF(*names)), F.col("n_removed") > 0
+    if "n_chars" in names:
+        cut = cut.withColumn("n_chars", F.when(shortened, F.length("text")).otherwise(cut.n_chars))
     left = cut.filter(~shortened | (F.col("n_removed") < F.col("n_words")))
-    return left.select(*(column.alias(name) for name, column in columns.items()))
+    return left.select(*names).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
