@@ -2,12 +2,16 @@
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
-from itertools import islice
+from functools import partial
+from io import SEEK_END, BufferedReader, BytesIO
+from typing import Any, BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,9 +31,12 @@ _RECORD = (
 _RECORD_END = b"\r\n\r\n"
 _WARC_START = b"WARC/1."
 _GZIP_START = b"\x1f\x8b\x08"
+_ANY_START = re.compile(re.escape(_WARC_START) + b"|" + _GZIP_START)
 _FIELD = re.compile(rb"\r\n([\w-]+):[ \t]*([^\r\n]*)")
 _MAX_HEADER_BYTES = 2**16
-_INFLATE_STEP = 2**14
+_STEP_BYTES = 2**14
+_READ_BYTES = 2**23
+_BYTES_PER_BATCH = 2**21
 _RECORDS_PER_BATCH = 256
 
 _RECORDS = pa.schema(
@@ -68,10 +75,11 @@ def write_archives(
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The name, as ``archive``, and the ``content`` of each file in a folder.
 
-    A task holds one whole file at a time, and Spark reads none of more than 2 GB.
+    A task holds one whole file at a time, and Spark reads none of more than 2 GB. For large
+    files, use ``stream_records``.
     """
     files = spark.read.format("binaryFile").load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("archive"), "content")
+    return files.select(_file_name(), "content")
 
 
 def split_records(archives: DataFrame) -> DataFrame:
@@ -83,62 +91,107 @@ def split_records(archives: DataFrame) -> DataFrame:
     """
     prepare(archives.sparkSession)
     files = archives.select(F.col("archive").cast("string"), "content")
-    return files.mapInArrow(_split_files, from_arrow_schema(_RECORDS))
+    return files.mapInArrow(partial(_split_files, BytesIO), from_arrow_schema(_RECORDS))
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (
-        {"archive": name.as_py(), **record}
-        for batch in batches
-        for name, content in zip(*batch.columns)
-        for record in _records(content.as_py() or b"")
-    )
-    while some := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, _RECORDS)
-
-
-def _records(content: bytes) -> Iterator[dict]:
-    next_start, start = re.compile(re.escape(_WARC_START) + b"|" + _GZIP_START), 0
-    while start < len(content):
-        measure = _gzip_member if content.startswith(_GZIP_START, start) else _plain_record
-        fields, end = measure(content, start)
-        if end is None:
-            following = next_start.search(content, start + 1)
-            end = following.start() if following else len(content)
-        yield {
-            "offset": start,
-            "record_id": fields.get(b"warc-record-id"),
-            "target_uri": fields.get(b"warc-target-uri"),
-            "record": content[start:end],
-        }
-        start = end
-
-
-def _header(content: bytes, start: int) -> tuple[dict[bytes, str], int]:
-    """The fields of the header at ``start``, by lower-case name, and where its block begins."""
-    end = content.find(_RECORD_END, start, start + _MAX_HEADER_BYTES)
-    found = _FIELD.findall(content, start, max(end, start))
+def stream_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``split_records`` for a folder of files of any size, none of them held whole.
+
+    Spark lists the files and deals them to tasks, which read them a few megabytes at a time. So
+    PyArrow on the executors must be able to open the folder, as it can on a shared disk, HDFS or a
+    common object store. ``read_archives`` serves the file systems that only Spark knows.
+    """
+    files = spark.read.format("binaryFile").load(folder).select(_file_name(), "path")
+    return files.mapInArrow(partial(_split_files, _open_path), from_arrow_schema(_RECORDS))
+
+
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("archive")
+
+
+def _open_path(path: str) -> BinaryIO:
+    """Spark gives paths without escapes, and has a scheme of its own for S3."""
+    system, name = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+    return BufferedReader(system.open_input_file(name), _READ_BYTES)
+
+
+def _split_files(
+    open_file: Callable[[Any], BinaryIO], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    done, size = [], 0
+    for name, source in (row for batch in batches for row in zip(*batch.columns)):
+        with open_file(source.as_py()) as file:
+            for record in _Archive(file).records():
+                done.append({"archive": name.as_py(), **record})
+                size += len(record["record"])
+                if size >= _BYTES_PER_BATCH or len(done) == _RECORDS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(done, _RECORDS)
+                    done, size = [], 0
+    yield pa.RecordBatch.from_pylist(done, _RECORDS)
+
+
+class _Archive:
+    """An open file, of which little more than one record is in memory at a time."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file, self._size = file, file.seek(0, SEEK_END)
+
+    def records(self) -> Iterator[dict]:
+        start = 0
+        while start < self._size:
+            measure = self._gzip_member if self._holds(_GZIP_START, start) else self._plain_record
+            fields, end = measure(start)
+            end = end or self._next_start(start + 1)
+            yield {
+                "offset": start,
+                "record_id": fields.get(b"warc-record-id"),
+                "target_uri": fields.get(b"warc-target-uri"),
+                "record": self._read(start, end - start),
+            }
+            start = end
+
+    def _read(self, start: int, length: int) -> bytes:
+        self._file.seek(min(start, self._size))
+        return self._file.read(length)
+
+    def _holds(self, mark: bytes, start: int) -> bool:
+        return self._read(start, len(mark)) == mark
+
+    def _next_start(self, earliest: int) -> int:
+        """Where a record next seems to begin, or else the end of the file."""
+        for at in range(earliest, self._size, _STEP_BYTES):
+            if found := _ANY_START.search(self._read(at, _STEP_BYTES + len(_WARC_START))):
+                return at + found.start()
+        return self._size
+
+    def _plain_record(self, start: int) -> tuple[dict[bytes, str], int | None]:
+        """A record's fields, and its end if it closes where its length says."""
+        head = self._read(start, _MAX_HEADER_BYTES)
+        fields, header_bytes = _header(head)
+        if head.find(_WARC_START, 0, header_bytes) > 0:
+            # These are stray bytes, and the header is that of the record after them.
+            return {}, None
+        length = fields.get(b"content-length", "").strip()
+        if not re.fullmatch("[0-9]{1,15}", length):
+            return fields, None
+        end = start + header_bytes + int(length)
+        return fields, end + len(_RECORD_END) if self._holds(_RECORD_END, end) else None
+
+    def _gzip_member(self, start: int) -> tuple[dict[bytes, str], int | None]:
+        """A compressed record's fields, and its end if it inflates without fault."""
+        inflater, head, at = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", start
+        try:
+            while not inflater.eof and (step := self._read(at, _STEP_BYTES)):
+                head += inflater.decompress(step)[: _MAX_HEADER_BYTES - len(head)]
+                at += len(step)
+        except zlib.error:
+            return _header(head)[0], None
+        return _header(head)[0], at - len(inflater.unused_data) if inflater.eof else None
+
+
+def _header(head: bytes) -> tuple[dict[bytes, str], int]:
+    """The fields of the header that ``head`` begins with, by lower-case name, and its length."""
+    end = head.find(_RECORD_END)
+    found = _FIELD.findall(head, 0, max(end, 0))
     fields = {name.lower(): value.decode(errors="replace") for name, value in found}
     return fields, end + len(_RECORD_END)
-
-
-def _plain_record(content: bytes, start: int) -> tuple[dict[bytes, str], int | None]:
-    """A record's fields, and its end if it closes where its length says."""
-    fields, block = _header(content, start)
-    length = fields.get(b"content-length", "").strip()
-    if not re.fullmatch("[0-9]{1,15}", length):
-        return fields, None
-    end = block + int(length)
-    return fields, end + len(_RECORD_END) if content.startswith(_RECORD_END, end) else None
-
-
-def _gzip_member(content: bytes, start: int) -> tuple[dict[bytes, str], int | None]:
-    """A compressed record's fields, and its end if it inflates without fault."""
-    inflater, head, at = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", start
-    try:
-        while not inflater.eof and (step := content[at : at + _INFLATE_STEP]):
-            head += inflater.decompress(step)[: _MAX_HEADER_BYTES - len(head)]
-            at += len(step)
-    except zlib.error:
-        return _header(head, 0)[0], None
-    return _header(head, 0)[0], at - len(inflater.unused_data) if inflater.eof else None

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from nightfare.llm.fixity import TreeShape, audit, merkle_forest, mismatching_ranges
-from nightfare.llm.warc import read_archives, split_records, write_archives
+from nightfare.llm.warc import read_archives, split_records, stream_records, write_archives
 from tests.support import assert_same_rows, frame, rows
 
 SHAPE = TreeShape(range_bytes=256, fanout=2, root_level=3)
@@ -60,6 +60,36 @@ def test_damage_anywhere_loses_no_byte_and_spares_the_neighbours(spark, parts):
         assert b"".join(pieces) == content and (pieces[0], pieces[-1]) == (parts[0], parts[2])
 
 
+def test_streamed_files_give_the_records_of_files_read_whole(spark, tmp_path):
+    files = {
+        "plain 100%.warc": PLAIN,
+        "packed é.warc.gz": flipped(b"".join(MEMBERS), 200),
+        "overlong.warc": PLAIN.replace(b": 42", b": 99999999", 1),
+        "empty.warc": b"",
+        **{f"junk-{size}.warc": b"?" * size + PLAIN for size in range(16_376, 16_388)},
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    streamed = rows(stream_records(spark, str(tmp_path)))
+    assert_same_rows(streamed, rows(split_records(read_archives(spark, str(tmp_path)))))
+    for name, content in files.items():
+        pieces = [piece for archive, *_, piece in streamed if archive == name]
+        assert b"".join(pieces) == content
+        assert pieces[1:] == RECORDS or not name.startswith("junk")
+
+
+def test_a_file_beyond_two_gigabytes_is_streamed(spark, tmp_path):
+    header = f"WARC/1.0\r\nContent-Length: {2**22}\r\n\r\n".encode()
+    # The blocks are holes, which take up no disk.
+    with open(tmp_path / "large.warc", "wb") as file:
+        for _ in range(520):
+            last = file.tell()
+            file.seek(last + file.write(header) + 2**22)
+            file.write(b"\r\n\r\n")
+    found = stream_records(spark, str(tmp_path)).selectExpr("count(*)", "max(offset)")
+    assert rows(found) == [(520, last)] and last > 2**31
+
+
 def test_every_kind_of_damage_is_located(spark):
     packed, third = b"".join(MEMBERS), len(MEMBERS[0] + MEMBERS[1])
     replicas = {
@@ -108,6 +138,7 @@ def test_branches_under_equal_nodes_are_never_compared(spark):
     assert sorted(rows(mismatching_ranges(original, tampered))) == [("a", 0), ("a", 1)]
 
 
-def test_empty_replicas_give_an_empty_report(spark):
+def test_empty_replicas_give_an_empty_report(spark, tmp_path):
+    assert rows(stream_records(spark, str(tmp_path))) == []
     nothing = forest(spark, [])
     assert rows(audit(nothing, nothing)) == []
