@@ -1,9 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import math
 import re
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import cache
 
@@ -107,9 +106,9 @@ def assert_matches_definition(result, folder, name):
 
 def plan_of(result):
     """The text of the physical plan; after an action, as adaptive execution left it."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    # Capturing what ``explain`` prints would mix up the plans of steps that run together.
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "simple")
 
 
 def assert_scalable(result):
