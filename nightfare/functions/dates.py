@@ -5,11 +5,13 @@ The filters compare the bare column with constants, so Parquet statistics can sk
 
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CALENDAR_PARTS = ("month", "year", "day", "day_of_week", "week_number")
 
+_DAYS_PER_STEP = 366
+
 
 def calendar_parts(day: str) -> dict[str, Column]:
     """The `CALENDAR_PARTS` of a date. Monday is weekday 0, and weeks are ISO weeks."""
@@ -37,6 +39,20 @@ def each_day(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def with_each_day(rows: DataFrame, day: str, first: Column, last: Column) -> DataFrame:
+    """Add the column ``day`` with `each_day`, for spans that may last for centuries.
+
+    A span is cut into years first, so that no array holds more than some thousands of values.
+    """
+    span, offset = F.datediff(last, first), F.col(day)
+    steps = F.when(span >= 0, F.sequence(F.lit(0), span, F.lit(_DAYS_PER_STEP)))
+    return (
+        rows.withColumn(day, F.explode(steps))
+        .withColumn(day, F.explode(F.sequence(offset, F.least(offset + _DAYS_PER_STEP - 1, span))))
+        .withColumn(day, F.date_add(first, offset))
+    )
+
+
 def timestamp(moment: datetime) -> Column:
     """A zone-less timestamp constant, whatever the time zone of the session."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

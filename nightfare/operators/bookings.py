@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightfare.functions.columns import named
-from nightfare.functions.dates import each_day
+from nightfare.functions.dates import with_each_day
 from nightfare.functions.pricing import nightly_rate
 from nightfare.functions.rounding import round_whole
 
@@ -74,7 +74,7 @@ def stay_nights(stays: DataFrame, night: str) -> DataFrame:
     """One row per stay and night slept; a same-day stay has one night and a reversed one none."""
     last = F.expr("greatest(arrival_date, date_sub(departure_date, 1))")
     dated = stays.filter("arrival_date <= departure_date")
-    return dated.withColumn(night, each_day(F.col("arrival_date"), last))
+    return with_each_day(dated, night, F.col("arrival_date"), last)
 
 
 def booking_facts(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present, quantiles
-from nightfare.functions.dates import each_day, lead_days, month_start, within
+from nightfare.functions.dates import lead_days, month_start, with_each_day, within
 from nightfare.functions.pricing import event_price
 from nightfare.operators.bands import sound_bands
 from nightfare.operators.bookings import COMPLIMENTARY, attach_capacity, is_canceled
@@ -40,7 +40,7 @@ def room_night_kpis(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*named(**totals))
         .withColumn("until", F.coalesce(F.date_sub(following, 1), "night"))
         .transform(attach_capacity, tables["room_types"])
-        .withColumn("stay_date", each_day(F.col("night"), F.col("until")))
+        .transform(with_each_day, "stay_date", F.col("night"), F.col("until"))
         .withColumns({name: F.expr(f"if(stay_date = night, {name}, 0)") for name in totals})
         .selectExpr(
             "hotel_id",

@@ -1,5 +1,7 @@
 """The pricing formulas on hand-worked cases."""
 
+from datetime import date
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nightfare.config import INDEX_WEIGHTS, RunConfig
 from nightfare.functions import pricing
+from nightfare.functions.dates import with_each_day
 from nightfare.operators.pricing import price_index
 from tests.support import frame, rows
 
@@ -106,3 +109,15 @@ def test_prices_never_leave_a_sound_band(spark, cases):
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError):
         RunConfig(**setting)
+
+
+def test_spans_of_any_length_give_each_of_their_days_once(spark):
+    first = date(2024, 1, 1)
+    lasts = [first, date(2024, 12, 31), date(2025, 1, 1), date(9999, 12, 31)]
+    without_days = [(first, date(2023, 12, 31)), (first, None), (None, date(2030, 1, 1))]
+    spans = frame(spark, "start date, stop date", [(first, last) for last in lasts] + without_days)
+    days = with_each_day(spans, "day", F.col("start"), F.col("stop"))
+    found = days.groupBy("stop").agg(F.count("*"), F.sum(F.datediff("day", "start")), F.max("day"))
+    offsets = [range((last - first).days + 1) for last in lasts]
+    expected = [(last, len(own), sum(own), last) for last, own in zip(lasts, offsets)]
+    assert sorted(rows(found)) == expected
