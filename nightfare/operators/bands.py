@@ -8,7 +8,8 @@ from nightfare.functions.columns import highest, present
 from nightfare.functions.dates import within
 from nightfare.functions.pricing import BAND
 from nightfare.operators.scope import keyed_by_hotel
-from nightfare.operators.skew import join_summary
+from nightfare.operators.skew import SizedGroups, join_summary, left_join_groups
+from nightfare.session import stage
 
 # The category of the room types whose bands bound a hotel's fresh prices.
 MASTER_ROOM = "master_room"
@@ -24,9 +25,17 @@ def master_bands(bands: DataFrame, room_types: DataFrame) -> DataFrame:
     )
 
 
-def attach_master_bands(days: DataFrame, bands: DataFrame, room_types: DataFrame) -> DataFrame:
-    """Repeat each day once per distinct master band; a day without one keeps null prices."""
-    return days.join(master_bands(bands, room_types), ["hotel_id", "considered_date"], "left")
+def sized_master_bands(bands: DataFrame, room_types: DataFrame) -> SizedGroups:
+    """The `master_bands`, staged and counted per hotel and night."""
+    return SizedGroups(stage(master_bands(bands, room_types)), ["hotel_id", "considered_date"])
+
+
+def attach_master_bands(days: DataFrame, bands: SizedGroups) -> DataFrame:
+    """Repeat each day once per distinct master band; a day without one keeps null prices.
+
+    A night with very many `sized_master_bands` is joined in several tasks.
+    """
+    return left_join_groups(days, bands)
 
 
 def attach_room_bands(

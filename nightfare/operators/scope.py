@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from nightfare.functions.columns import named, present
-from nightfare.operators.skew import max_group_rows
+from nightfare.operators.skew import max_group_rows, shuffle_tasks
 from nightfare.session import stage
 
 # About three years of nights.
@@ -48,6 +48,5 @@ def join_hotels(rows: DataFrame, hotels: DataFrame) -> DataFrame:
     lots, lot = stage(lots), ["company_id", "lot"]
     dealt = owners.join(lots, "company_id").selectExpr("*", "pmod(xxhash64(hotel_id), lots) AS lot")
     copies = rows.join(lots, "company_id").selectExpr("*", "explode(sequence(0, lots - 1)) AS lot")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = copies.repartition(tasks, *lot).join(dealt.hint("shuffle_hash"), lot)
+    joined = copies.repartition(shuffle_tasks(rows), *lot).join(dealt.hint("shuffle_hash"), lot)
     return joined.selectExpr("hotel_id", *rows.columns)

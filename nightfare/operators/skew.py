@@ -21,6 +21,7 @@ _DEFAULT_MAX_GROUP_ROWS = 50_000
 # This many narrow rows take up some tens of megabytes.
 _MAX_BROADCAST_ROWS = 500_000
 
+_ONLY_LOT = -1
 _RANKING_SALTS = 16
 # Slices are cut at sampled bounds and may share a task, so they aim well below the limit.
 _SLICES_PER_LIMIT = 8
@@ -30,6 +31,10 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt() -> Column:
     """A value that keeps equal rows as spread out as they already are.
 
@@ -123,14 +128,23 @@ class SizedGroups:
 def left_join_groups(rows: DataFrame, groups: SizedGroups) -> DataFrame:
     """Repeat each row for every member of its group, and keep a row without one as it is.
 
-    Spark cannot split a hot key on the optional side of an outer join, but can in an inner join.
+    Spark cannot split a hot key on the optional side of an outer join. So a crowded group is dealt
+    into lots, and each lot joins a copy of the rows with that key.
     """
     keys = list(groups.keys)
     if groups.all_fit:
         return rows.join(groups.rows, keys, "left")
-    rows = materialize(rows)
-    unmatched = join_summary(rows, groups.rows.select(*keys).distinct(), keys, "left_anti")
-    return rows.join(groups.rows, keys).unionByName(unmatched, allowMissingColumns=True)
+    tasks, lot = shuffle_tasks(rows), [*keys, "_lot"]
+    drawn = F.pmod(F.xxhash64(*groups.rows.columns, salt()), F.lit(tasks))
+    dealt = stage(
+        groups.apply(
+            lambda ordinary: ordinary.withColumn("_lot", F.lit(_ONLY_LOT)),
+            lambda crowded: crowded.withColumn("_lot", drawn),
+        )
+    )
+    lots = dealt.filter(F.col("_lot") != _ONLY_LOT).select(*lot).distinct()
+    copies = join_summary(rows, lots, keys, "left").fillna(_ONLY_LOT, ["_lot"])
+    return copies.repartition(tasks, *lot).join(dealt.hint("merge"), lot, "left").drop("_lot")
 
 
 def mark_first(groups: SizedGroups, alike: Sequence[str], order: Column, flag: str) -> DataFrame:

@@ -13,6 +13,7 @@ from nightfare.operators.bands import (
     attach_room_bands,
     pace_on_price_dates,
     price_dates,
+    sized_master_bands,
 )
 from nightfare.operators.bookings import (
     billable_nights,
@@ -31,7 +32,7 @@ from nightfare.operators.events import (
 )
 from nightfare.operators.history import PRICE_KEY, latest_price
 from nightfare.operators.scope import attach_hotel, priced_hotels
-from nightfare.operators.skew import narrow_if_few
+from nightfare.operators.skew import SizedGroups, narrow_if_few
 from nightfare.operators.snapshots import (
     COMPANY_NIGHT,
     MEASURES,
@@ -59,12 +60,13 @@ def daily_performance(
     A night has several rows if its newest snapshots tie or its master rooms disagree on the band.
     """
     tables = open_sources(spark, source)
-    figures, _ = together(
+    figures, bands, _ = together(
         spark,
         lambda: latest_figures(tables, config),
-        lambda: [tables[name] for name in ("hotels", *_CONTEXT_TABLES)],
+        lambda: window_bands(tables, config),
+        lambda: [tables[name] for name in ("room_types", "hotels", "special_events")],
     )
-    return with_pricing_context(figures, tables, config)
+    return with_pricing_context(figures, bands, tables, config)
 
 
 def latest_figures(tables: Sources, config: RunConfig) -> DataFrame:
@@ -81,14 +83,22 @@ def year_window(days: DataFrame, config: RunConfig) -> DataFrame:
     return days.filter(in_years("considered_date", config.year - 1, config.year))
 
 
-def with_pricing_context(days: DataFrame, tables: Sources, config: RunConfig) -> DataFrame:
+def window_bands(tables: Sources, config: RunConfig) -> SizedGroups:
+    """The master-room bands of the nights in the `year_window`."""
+    bands = tables["price_bands"].filter(in_years("base_date", config.year - 1, config.year))
+    return sized_master_bands(bands, tables["room_types"])
+
+
+def with_pricing_context(
+    days: DataFrame, bands: SizedGroups, tables: Sources, config: RunConfig
+) -> DataFrame:
     """Add the signed lead ``days_prior``, the master-room band and ``holiday_power``."""
     mark_holidays = daily_holiday_power if config.daily_holiday_power else holiday_peak
     events = imported_events(tables["special_events"])
     holidays = mark_holidays(events, config.year_start, config.year_end)
     return (
         days.withColumn("days_prior", lead_days("considered_date", F.lit(config.today)))
-        .transform(attach_master_bands, tables["price_bands"], tables["room_types"])
+        .transform(attach_master_bands, bands)
         .transform(attach_events, holidays, "considered_date")
     )
 

@@ -20,6 +20,7 @@ from nightfare.plans.extracts import (
     daily_performance,
     occupancy_pace,
     stay_night_kpis,
+    window_bands,
     with_pricing_context,
     year_window,
 )
@@ -98,7 +99,8 @@ def prices_from_bookings(
     """Price hotels from their reservations instead of the figures that they report."""
     tables = open_sources(spark, source).for_priced_hotels()
     nights = stay_night_kpis(spark, tables.for_hotels(tables["hotels"]))
-    performance = with_pricing_context(materialize(year_window(nights, config)), tables, config)
+    nights = materialize(year_window(nights, config))
+    performance = with_pricing_context(nights, window_bands(tables, config), tables, config)
     return fresh_prices(performance, occupancy_pace(spark, tables, config), config).selectExpr(
         "hotel_id",
         "considered_date",

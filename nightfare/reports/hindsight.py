@@ -27,6 +27,7 @@ from nightfare.operators.timelines import index_revisions
 from nightfare.plans.extracts import (
     achieved_rates,
     reported_days,
+    window_bands,
     with_pricing_context,
     year_window,
 )
@@ -87,7 +88,7 @@ def replayed_prices(tables: Sources, config: RunConfig, days: Sequence[date]) ->
 
     latest = attach_hotel(with_ratios(latest_snapshots_on(snapshots, days)), tables["hotels"])
     performance = (
-        with_pricing_context(latest, tables, config)
+        with_pricing_context(latest, window_bands(tables, config), tables, config)
         .withColumn("as_of", F.explode("as_of"))
         .withColumn("days_prior", lead_days("considered_date", "as_of"))
     )

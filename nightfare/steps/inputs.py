@@ -15,6 +15,7 @@ from nightfare.plans.extracts import (
     coming_multipliers,
     daily_performance,
     latest_figures,
+    window_bands,
     year_window,
 )
 from nightfare.session import materialize
@@ -78,7 +79,7 @@ def banded_nights(
     """Each night's figures with every master-room band of its date."""
     tables = open_sources(spark, source)
     figures = latest_figures(tables, config)
-    return bands.attach_master_bands(figures, tables["price_bands"], tables["room_types"])
+    return bands.attach_master_bands(figures, window_bands(tables, config))
 
 
 def events_that_count(spark: SparkSession, source: Source) -> DataFrame:

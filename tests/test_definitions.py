@@ -57,6 +57,7 @@ END_TO_END = [
 GROUP_LIMITS = {
     "booked_rate_vs_stored_price": 12,
     "compact_price_history": 6,
+    "daily_performance": 1,
     "dynamic_prices": 120,
     "load_snapshots": 12,
     "overbooked_room_types": 4,

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from nightfare.operators.bands import attach_master_bands, sized_master_bands
 from nightfare.operators.scope import attach_hotel
 from nightfare.operators.skew import (
     SizedGroups,
     in_slices,
     join_summary,
+    left_join_groups,
     mark_first,
     newest_candidates,
     with_previous,
@@ -151,3 +153,23 @@ def test_very_many_sister_hotels_get_their_nights_in_small_tasks(bulk):
     hotels = bulk.filter("id < 3000").selectExpr("id", "key AS company_id")
     sizes = task_sizes(attach_hotel(nights, hotels), "hotel_id + night >= 0")
     assert sum(sizes) == 300_000 and max(sizes) <= 50_000
+
+
+def test_a_left_join_in_lots_equals_the_plain_one(spark, steps):
+    left = frame(spark, "key int, name string", zip([0, 0, 7, -5, None], "aabcd"))
+    joined = left_join_groups(left, SizedGroups(steps, ["key"]))
+    plain = left.join(steps, "key", "left")
+    assert joined.columns == plain.columns
+    assert_same_rows(rows(joined), rows(plain))
+
+
+def test_a_night_with_very_many_different_bands_gets_them_in_small_tasks(spark, bulk):
+    prices = ("id AS base_price", "0 AS min_price", "id AS max_price")
+    night = "date_from_unix_date(int(key)) AS base_date"
+    bands = bulk.selectExpr("key AS room_type_id", night, *prices)
+    room_types = frame(spark, "id long, hotel_id long, category string", [(0, 1, "master_room")])
+    nights = [(1, "1970-01-01"), (1, "1970-01-01"), (1, "1970-01-02")]
+    days = frame(spark, "hotel_id long, considered_date date", nights)
+    banded = attach_master_bands(days, sized_master_bands(bands, room_types))
+    sizes = task_sizes(banded, "(base_price IS NULL) = (considered_date = '1970-01-02')")
+    assert sum(sizes) == 600_001 and max(sizes) <= 50_000
