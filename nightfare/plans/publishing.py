@@ -92,8 +92,7 @@ def pricing_run(
 ) -> DataFrame:
     """Fetch, price and write the report; return the rows that publishing would serve."""
     run = PricingRun(spark, source, config, hotel_ids)
-    run.write_report(PriceReport(spark, output_folder(spark, output)))
-    return run.serving_copy
+    return run.report_and_overlay(PriceReport(spark, output_folder(spark, output)))
 
 
 def update_or_append_state(

@@ -32,7 +32,7 @@ logger = logging.getLogger(__name__)
 
 
 class StageFailed(RuntimeError):
-    """A stage of a run failed, and no later one was started. The cause is chained."""
+    """A stage of a run failed, and no later write was started. The cause is chained."""
 
     def __init__(self, stage: str, cause: Exception) -> None:
         super().__init__(f"Stage '{stage}' failed: {cause}")
@@ -138,6 +138,12 @@ class PricingRun:
         with _stage("report"):
             report.replace(order_by_date(self.prices))
 
+    def report_and_overlay(self, report: PriceReport) -> DataFrame:
+        """The `serving_copy`, worked out while the report is being written."""
+        # Both steps start from the prices, which must be ready first so as to be computed once.
+        spark = self.prices.sparkSession
+        return together(spark, lambda: self.write_report(report), lambda: self.serving_copy)[1]
+
     def write_serving_table(self, serving: Table) -> None:
         """Update the nights that known hotels already have, and add all rows of new hotels.
 
@@ -164,6 +170,6 @@ class PricingRun:
         if history.has_committed(self._label):
             logger.info("Nothing to do: %s has already been published", self._label)
             return
-        self.write_report(report)
+        self.report_and_overlay(report)
         self.write_serving_table(serving)
         self.append_version(history)

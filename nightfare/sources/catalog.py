@@ -40,16 +40,20 @@ def read_parquet(spark: SparkSession, folder: str | PathLike, table: str) -> Dat
     """
     path = f"{folder}/{table}.parquet"
     try:
-        stored = spark.read.parquet(path).schema
+        rows = spark.read.parquet(path)
     except AnalysisException as error:
         raise SchemaError(f"Table {table} cannot be read from {path}: {error}") from error
+    stored = rows.schema
     check_schema(table, stored)
     # The Parquet reader widens every accepted type by itself, except for decimals.
     readable = [
         stored[column.name] if isinstance(stored[column.name].dataType, DecimalType) else column
         for column in SCHEMAS[table]
     ]
-    return conform(spark.read.schema(StructType(readable)).parquet(path), table)
+    # Opening the table again lists all of its files again, so that is done only to widen a type.
+    if any(stored[column.name].dataType != column.dataType for column in readable):
+        rows = spark.read.schema(StructType(readable)).parquet(path)
+    return conform(rows, table)
 
 
 class Sources:
