@@ -22,9 +22,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from nightfare.llm.arrays import offsets_of, runs
 from nightfare.llm.bpe import Tokenizer
 from nightfare.llm.corpus import text_of
+from nightfare.session import stage
 
 Turn = tuple[str, str]
 
+MAX_TURNS = 1024
+
 _BEGIN = "<s>"
 _MARKERS_BY_ROLE = {
     "system": ("[SYS]", "[/SYS]"),
@@ -129,7 +132,7 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, tokenizer: Tokenizer, learn_to_stop: bool = False, max_turns: int = 1024
+    turns: DataFrame, tokenizer: Tokenizer, learn_to_stop: bool = False, max_turns: int = MAX_TURNS
 ) -> DataFrame:
     """Training sequences from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -141,20 +144,34 @@ def format_conversations(
     or text is empty, repeated rows are kept, and all rows without an id are one conversation.
     Other columns are ignored.
     """
+    rows = _sectioned(turns, max_turns)
+    assemble = partial(_assemble_sections, tokenizer, learn_to_stop, max_turns)
+    return (
+        rows.repartition("conv_id", "section")
+        .sortWithinPartitions(*rows.columns)
+        .mapInArrow(assemble, from_arrow_schema(_FORMATTED))
+    )
+
+
+def split_by_length(turns: DataFrame, max_turns: int = MAX_TURNS) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that are formatted as one row, and those of all others."""
+    rows, size, placed = _sectioned(turns, max_turns), F.count("*"), F.count("section")
+    continued = (size > max_turns) | (F.min("section") < F.max("section")) | ~placed.isin(0, size)
+    judged = rows.groupBy(F.col("conv_id").alias("long_id")).agg(continued.alias("continued"))
+    long_ids = stage(judged.filter("continued").select("long_id"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    return rows.join(long_ids, is_long, "left_anti"), rows.join(long_ids, is_long, "left_semi")
+
+
+def _sectioned(turns: DataFrame, max_turns: int) -> DataFrame:
     number = F.col("turn").cast("long")
-    rows = turns.select(
+    return turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.call_function("div", number, F.lit(max_turns)).alias("section"),
         number.alias("turn"),
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
-    assemble = partial(_assemble_sections, tokenizer, learn_to_stop, max_turns)
-    return (
-        rows.repartition("conv_id", "section")
-        .sortWithinPartitions(*rows.columns)
-        .mapInArrow(assemble, from_arrow_schema(_FORMATTED))
-    )
 
 
 def _assemble_sections(

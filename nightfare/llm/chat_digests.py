@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightfare.llm.bpe import Tokenizer
-from nightfare.llm.chat import ChatTemplate
+from nightfare.llm.chat import MAX_TURNS, ChatTemplate, format_conversations, split_by_length
 
 _DIGESTS = pa.schema(
     {
@@ -34,11 +34,27 @@ def conversation_digests(formatted: DataFrame, tokenizer: Tokenizer) -> DataFram
     ``loss_chars`` and ``loss_sha256`` cover the text under the mask, and ``formatted_chars`` the
     rendered form. The parts of a long conversation are streamed through the digests in order.
     """
-    return (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-        .mapInArrow(partial(_digest_partition, tokenizer), from_arrow_schema(_DIGESTS))
+    order = ("conv_id", F.asc_nulls_last("section"), "part")
+    return _digests(formatted.repartition("conv_id").sortWithinPartitions(*order), tokenizer)
+
+
+def round_trip_digests(
+    turns: DataFrame, tokenizer: Tokenizer, max_turns: int = MAX_TURNS
+) -> DataFrame:
+    """``format_conversations`` and then ``conversation_digests``, with less to shuffle.
+
+    A conversation of one row is read back in the task that formatted it, so that only the tokens
+    of the longer ones have to be brought together.
+    """
+    whole, continued = (
+        format_conversations(some, tokenizer, max_turns=max_turns)
+        for some in split_by_length(turns, max_turns)
     )
+    return _digests(whole, tokenizer).union(conversation_digests(continued, tokenizer))
+
+
+def _digests(ordered: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    return ordered.mapInArrow(partial(_digest_partition, tokenizer), from_arrow_schema(_DIGESTS))
 
 
 def _digest_partition(

@@ -7,8 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nightfare.llm.chat import MARKERS, ChatTemplate, escape, format_conversations, unescape
-from nightfare.llm.chat_digests import conversation_digests
+from nightfare.llm.chat import (
+    MARKERS,
+    ChatTemplate,
+    escape,
+    format_conversations,
+    split_by_length,
+    unescape,
+)
+from nightfare.llm.chat_digests import conversation_digests, round_trip_digests
 from nightfare.llm.corpus import read_table
 from tests.llm.corpora import prose
 from tests.support import assert_same_rows, frame, rows
@@ -88,5 +95,22 @@ def test_odd_and_long_conversations_are_split_but_lose_nothing(spark, tokenizer)
     assert_same_rows(read_back(formatted, tokenizer), plain_digests(turns))
 
 
+def test_only_conversations_of_several_rows_are_brought_together_again(spark, tokenizer):
+    short = {1: [0, 1, 2, 3], 2: [None, None], 3: [8, 11]}
+    long = {4: [3, 4], 5: [0] * 5, 6: [0, None], None: [0, 9, 20]}
+    turns = [
+        (conv_id, turn, "assistant", f"</s> {at}")
+        for conv_id, numbers in (short | long).items()
+        for at, turn in enumerate(numbers)
+    ]
+    table = frame(spark, TURNS, turns).selectExpr("*", "1 AS long_id", "'x' AS section")
+    found = [{key for key, *_ in rows(some)} for some in split_by_length(table, max_turns=4)]
+    assert found == [set(short), set(long)]
+
+    digests = rows(round_trip_digests(table.repartition(3), tokenizer, max_turns=4))
+    assert_same_rows([row[:5] for row in digests], plain_digests(turns))
+
+
 def test_an_empty_table_gives_no_rows(spark, tokenizer):
     assert read_back(format_conversations(frame(spark, TURNS, []), tokenizer), tokenizer) == []
+    assert rows(round_trip_digests(frame(spark, TURNS, []), tokenizer)) == []
