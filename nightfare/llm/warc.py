@@ -34,6 +34,7 @@ _GZIP_START = b"\x1f\x8b\x08"
 _ANY_START = re.compile(re.escape(_WARC_START) + b"|" + _GZIP_START)
 _FIELD = re.compile(rb"\r\n([\w-]+):[ \t]*([^\r\n]*)")
 _MAX_HEADER_BYTES = 2**16
+_MAX_STRAY_BYTES = 2**23
 _STEP_BYTES = 2**14
 _READ_BYTES = 2**23
 _BYTES_PER_BATCH = 2**21
@@ -86,8 +87,9 @@ def split_records(archives: DataFrame) -> DataFrame:
     """Each ``record`` as stored, with its ``archive``, ``offset``, ``record_id``, ``target_uri``.
 
     Records may be plain or each a gzip member. Bytes that are no sound record come as a row too,
-    which ends where the next record seems to begin, so the rows of an archive add up to all of it.
-    Fields that cannot be read are null. A null or empty content gives no rows.
+    which ends where the next record seems to begin; beyond 8 MB they continue in further rows. So
+    the rows of an archive add up to all of it. Fields that cannot be read are null. A null or empty
+    content gives no rows.
     """
     prepare(archives.sparkSession)
     files = archives.select(F.col("archive").cast("string"), "content")
@@ -158,11 +160,12 @@ class _Archive:
         return self._read(start, len(mark)) == mark
 
     def _next_start(self, earliest: int) -> int:
-        """Where a record next seems to begin, or else the end of the file."""
-        for at in range(earliest, self._size, _STEP_BYTES):
+        """Where a record next seems to begin, or else where a row of stray bytes has to end."""
+        latest = min(earliest + _MAX_STRAY_BYTES, self._size)
+        for at in range(earliest, latest, _STEP_BYTES):
             if found := _ANY_START.search(self._read(at, _STEP_BYTES + len(_WARC_START))):
                 return at + found.start()
-        return self._size
+        return latest
 
     def _plain_record(self, start: int) -> tuple[dict[bytes, str], int | None]:
         """A record's fields, and its end if it closes where its length says."""

@@ -78,6 +78,13 @@ def test_streamed_files_give_the_records_of_files_read_whole(spark, tmp_path):
         assert pieces[1:] == RECORDS or not name.startswith("junk")
 
 
+def test_a_long_blanked_stretch_comes_in_bounded_rows(spark):
+    content = RECORDS[0] + bytes(20_000_000) + RECORDS[1]
+    pieces = [piece for *_, piece in rows(split_records(archives(spark, [("a", content)])))]
+    assert b"".join(pieces) == content and (pieces[0], pieces[-1]) == tuple(RECORDS[:2])
+    assert max(map(len, pieces)) < 9_000_000
+
+
 def test_a_file_beyond_two_gigabytes_is_streamed(spark, tmp_path):
     header = f"WARC/1.0\r\nContent-Length: {2**22}\r\n\r\n".encode()
     # The blocks are holes, which take up no disk.
