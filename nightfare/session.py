@@ -14,6 +14,8 @@ from nightfare.sources.files import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _HOT_KEY_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Spark refuses tables of more buckets.
+_MAX_BUCKETS = 100_000
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -109,3 +111,19 @@ def stage(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``stage``, but in buckets by ``key``, so that work per key needs no further shuffle.
+
+    Each task writes a file for every bucket that it holds rows of, so partition ``rows`` by the key
+    first. Spark knows buckets only through its catalog. The entry is dropped at once; the files and
+    the returned DataFrame outlast it.
+    """
+    spark, name = rows.sparkSession, f"nightfare_{uuid.uuid4().hex}"
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.bucketBy(min(buckets, _MAX_BUCKETS), key).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
