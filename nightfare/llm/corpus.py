@@ -34,6 +34,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text, joined by one space."""
+    return F.trim(F.regexp_replace(text, r"[\t-\r][\t-\r ]*| [\t-\r ]+", " "))
+
+
 def texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     prepare(documents.sparkSession)

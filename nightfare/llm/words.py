@@ -58,6 +58,26 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def word_starts(text: bytes) -> np.ndarray:
+    """The byte at which each word of a text begins."""
+    data = np.frombuffer(b" " + text, np.uint8)
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    return np.flatnonzero(blank[:-1] & ~blank[1:])
+
+
+def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """A text without the words in some ranges, at least one, and whether each word was removed.
+
+    A word goes with the white space after it; what is kept keeps its layout.
+    """
+    begins = word_starts(text)
+    opened, closed = (np.bincount(edges, minlength=len(begins) + 1) for edges in (starts, ends))
+    removed = (opened - closed).cumsum()[:-1] > 0
+    stays = np.repeat(np.append(True, ~removed), np.diff(begins, prepend=0, append=len(text)))
+    kept = np.frombuffer(text, np.uint8)[stays].tobytes()
+    return kept.rstrip() if removed[-1] else kept, removed
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """The XXH3 hash of each string."""
     values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
