@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from nightfare.llm.bpe import load_tokenizer
 from nightfare.llm.collision_search import nearest_neighbours
-from nightfare.llm.corpus import read_table, text_of
+from nightfare.llm.corpus import read_table, single_spaced, text_of
 from nightfare.llm.decontamination import flag_contaminated
 from nightfare.llm.licenses import scan_licenses
 from nightfare.llm.quality import QualityModel, train_quality_model
 from nightfare.llm.simhash import near_duplicate_groups
 from nightfare.llm.substrings import remove_repeats
+from nightfare.llm.suffix_tree import score_documents
 from nightfare.llm.url_filter import UrlRule, judge_urls
 
 CRAWL_RULES = (
@@ -49,7 +50,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, how many lie in 13-word repeats, and a digest of the others."""
     cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    kept = F.trim(F.regexp_replace(text_of(), r"[\t-\r][\t-\r ]*| [\t-\r ]+", " "))
+    kept = single_spaced(text_of())
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
@@ -112,3 +113,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     scanned = scan_licenses(read_table(spark, folder, "documents"))
     notices = scanned.select("doc_id", F.inline_outer("notices"))
     return notices.withColumn("differences", F.to_json("differences"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log probability under a suffix tree learned from four fifths of them."""
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_documents(read_table(spark, folder, "documents"), is_held_out)
