@@ -10,7 +10,7 @@ _DATE = r"\A(19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 _WHOLE_NUMBER = r"\A[0-9]{1,9}\z"
 _DECIMAL_NUMBER = r"\A[0-9]{1,9}(\.[0-9]+)?\z"
 
-_CELLS = {
+CELLS = {
     "considered_date": (_DATE, "date"),
     "cf_occ_previous_year": (_DECIMAL_NUMBER, "double"),
     "no_rooms_previous_year": (_WHOLE_NUMBER, "bigint"),
@@ -19,15 +19,22 @@ _CELLS = {
 
 
 def classify_sheet_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``outcome``, and ``typed``: a struct of the values of its valid cells."""
-    text = {cell: F.expr(f"nullif(trim({cell}), '')") for cell in _CELLS}
+    """Add each line's ``outcome``, and ``typed``: a struct of the values of its valid cells.
+
+    Lines that were read from files are first judged by their ``cell_count``.
+    """
+    cell_count = F.col("cell_count") if "cell_count" in lines.columns else F.lit(len(CELLS))
+    text = {cell: F.expr(f"nullif(trim({cell}), '')") for cell in CELLS}
     typed = [
         F.when(text[cell].rlike(form), text[cell].try_cast(kind)).alias(cell)
-        for cell, (form, kind) in _CELLS.items()
+        for cell, (form, kind) in CELLS.items()
     ]
-    unreadable = [F.when(F.isnull(f"typed.{cell}"), text[cell]) for cell in _CELLS]
+    unreadable = [F.when(F.isnull(f"typed.{cell}"), text[cell]) for cell in CELLS]
     outcome = (
-        F.when(text["considered_date"] == "considered_date", "header")
+        F.when(cell_count > len(CELLS), "too_many_cells")
+        .when(cell_count < len(CELLS), "too_few_cells")
+        .when(text["considered_date"] == "considered_date", "header")
+        .when(F.isnull("hotel_id") | F.isnull("line_no"), "bad_key")
         .when(F.coalesce(*text.values()).isNull(), "blank")
         .when(F.isnull("typed.considered_date"), "bad_date")
         .when(F.coalesce(*unreadable).isNotNull(), "bad_number")

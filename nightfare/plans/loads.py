@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present
 from nightfare.functions.dates import within
-from nightfare.operators.sheets import ACCEPTED, accepted_sheet_rows, rejected_sheet_lines
+from nightfare.operators.sheets import ACCEPTED, CELLS, accepted_sheet_rows, rejected_sheet_lines
 from nightfare.operators.skew import SizedGroups, join_summary, mark_first
 from nightfare.operators.snapshots import (
     COMPANY_NIGHT,
@@ -16,9 +16,9 @@ from nightfare.operators.snapshots import (
 )
 from nightfare.operators.timelines import snapshot_versions
 from nightfare.plans.extracts import booked_nights
-from nightfare.session import materialize, output_folder
+from nightfare.session import materialize, output_folder, scratch_folder, stage
 from nightfare.sources.catalog import Source, open_sources
-from nightfare.sources.delimited import read_sheets, write_sheets
+from nightfare.sources.delimited import read_sheets, read_uploads, write_sheets, write_uploads
 from nightfare.sources.table import FileTable, Layout
 
 
@@ -109,10 +109,11 @@ def load_prior_year(
     """Load prior-year sheets into a typed table and a quarantine; return each line's outcome.
 
     ``sheets`` is a folder of comma-separated sheets. Without one, the lines of the source table
-    are first laid out as such files.
+    are first laid out as such files. A line with too many or too few cells is never accepted; the
+    quarantine keeps its raw text.
     """
     if sheets is None:
-        sheets = output_folder(spark, None)
+        sheets = f"{scratch_folder(spark)}/sheets"
         write_sheets(open_sources(spark, source)["prior_year"], sheets)
         lines = read_sheets(spark, sheets, line_end="\n")
     else:
@@ -125,3 +126,27 @@ def load_prior_year(
     accepted = typed.read().withColumn("outcome", F.lit(ACCEPTED))
     rejected = quarantine.read().select("hotel_id", "line_no", "outcome")
     return rejected.unionByName(accepted, allowMissingColumns=True)
+
+
+def screen_sheet_uploads(
+    spark: SparkSession, source: Source, output: str | None = None, sheets: str | None = None
+) -> DataFrame:
+    """Screen uploaded sheets as raw text, so that no figure can slip into the wrong column.
+
+    ``sheets`` is a folder of text files with lines of a hotel id, a line number and four cells.
+    Without one, the lines of the source table are first saved as such. Sound lines go to a typed
+    table, and all others to a quarantine with their ``raw_line``. Returns each line's number of
+    cells and outcome, with its figures or its raw text, as read back.
+    """
+    if sheets is None:
+        sheets = f"{scratch_folder(spark)}/uploads"
+        write_uploads(open_sources(spark, source)["prior_year"], sheets)
+    lines, folder = stage(read_uploads(spark, sheets)), output_folder(spark, output)
+
+    typed = FileTable(spark, f"{folder}/uploaded_figures").replace(accepted_sheet_rows(lines))
+    quarantine = FileTable(spark, f"{folder}/upload_quarantine")
+    rejected = rejected_sheet_lines(lines)
+    quarantine.replace(rejected.select("hotel_id", "line_no", "cell_count", "outcome", "raw_line"))
+    verdict = {"cell_count": F.lit(len(CELLS)), "outcome": F.lit(ACCEPTED)}
+    accepted = typed.read().withColumns(verdict)
+    return quarantine.read().unionByName(accepted, allowMissingColumns=True)

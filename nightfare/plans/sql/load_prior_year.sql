@@ -4,7 +4,7 @@ WITH cells AS (
         nullif(trim(cf_occ_previous_year, ' '), '') AS occupancy,
         nullif(trim(no_rooms_previous_year, ' '), '') AS rooms,
         nullif(trim(adr_previous_year, ' '), '') AS rate
-    FROM prior_year
+    FROM {sheet_lines}
 )
 SELECT hotel_id, line_no,
     CASE

@@ -2,8 +2,12 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from nightfare.operators.sheets import CELLS
+from nightfare.session import stage
 from nightfare.sources.files import Folder
 from nightfare.sources.schemas import PRICED_COLUMNS, SCHEMAS
 
@@ -19,6 +23,12 @@ _SHEET_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A comma and the cell after it, which is quoted only if its closing quote also ends it.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+_QUOTED = r'(?s)\A"(.*)"\z'
+# In a file, each line begins with these two, followed by the cells of the sheet.
+_LINE_KEY = ("hotel_id", "line_no")
+
 
 class PriceReport:
     """The folder ``price_report`` of an output folder, which holds the current report and no other.
@@ -57,7 +67,72 @@ def write_sheets(lines: DataFrame, folder: str) -> None:
 def read_sheets(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """Read prior-year sheets with every cell as text; a file with another header is an error.
 
+    Each line also gets its ``cell_count``. One that does not fit the header keeps its text as
+    ``raw_line`` and has no cells, since any of them may have slipped into another's column.
+
     Unless ``line_end`` is given it is detected per file, and inside cells becomes a newline.
     """
-    reader = spark.read.schema(SCHEMAS["prior_year"]).options(**_SHEET_FORMAT)
-    return reader.csv(folder, enforceSchema=False, lineSep=line_end)
+    schema = StructType([*SCHEMAS["prior_year"], *StructType.fromDDL("misfit string")])
+    reader = spark.read.schema(schema).options(**_SHEET_FORMAT, columnNameOfCorruptRecord="misfit")
+    # Spark notices a misfit only in the columns that a query reads, so all are read, once.
+    lines = stage(reader.csv(folder, mode="PERMISSIVE", enforceSchema=False, lineSep=line_end))
+    return lines.withColumn("raw_line", _after_key(F.col("misfit"))).select(
+        *_LINE_KEY,
+        *(F.when(F.isnull("misfit"), F.col(cell)).alias(cell) for cell in CELLS),
+        F.coalesce(F.array_size(_cells_of("raw_line")), F.lit(len(CELLS))).alias("cell_count"),
+        "raw_line",
+    )
+
+
+def write_uploads(lines: DataFrame, folder: str) -> None:
+    """Write sheet lines to a new folder as a careless export does, one line of text for each.
+
+    Line breaks become spaces, only cells with a quote are quoted, and a missing last figure is left
+    off. So a decimal comma splits its cell.
+    """
+
+    def saved(cell: str) -> Column:
+        text = F.translate(F.coalesce(cell, F.lit("")), "\r\n", "  ")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.contains('"'), quoted).otherwise(text)
+
+    *first, last = CELLS
+    ending = F.when(F.isnotnull(last) | F.isnull(first[-1]), saved(last))
+    key = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _LINE_KEY)
+    lines.select(F.concat_ws(",", *key, *map(saved, first), ending)).write.text(folder)
+
+
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of `read_sheets` from files of raw lines, each of which keeps its ``raw_line``.
+
+    No cell reaches beyond its line, so a stray quote harms no other, and large files are split
+    among tasks. A header is a line like any other. A key that is no integer is null.
+    """
+    key = (F.get(F.split("value", ",", 3), at).try_cast("bigint") for at in range(len(_LINE_KEY)))
+    fits = F.size("cells") == len(CELLS)
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.regexp_extract(cell, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(cell.rlike(_QUOTED), inner).otherwise(cell)
+
+    return (
+        spark.read.text(folder)
+        .select(*key, _after_key(F.col("value")))
+        .toDF(*_LINE_KEY, "raw_line")
+        .withColumn("cells", F.transform(_cells_of("raw_line"), unquoted))
+        .select(
+            *_LINE_KEY,
+            *(F.when(fits, F.get("cells", at)).alias(cell) for at, cell in enumerate(CELLS)),
+            F.size("cells").alias("cell_count"),
+            "raw_line",
+        )
+    )
+
+
+def _after_key(line: Column) -> Column:
+    """A line without its key, or all of it if it is too short to have one."""
+    return F.coalesce(F.get(F.split(line, ",", 3), len(_LINE_KEY)), line)
+
+
+def _cells_of(line: str) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
