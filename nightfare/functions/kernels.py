@@ -9,6 +9,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_LLOYD_STEPS = 1000
+# Squared distances within this factor tie, so that the order of a sum cannot decide between them.
+NEAR_TIE = 1 + 1e-9
+# A centre rests once the square of its move is no more than this.
+RESTING_MOVE = 1e-18
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -55,6 +59,24 @@ def kmeans_centres(distinct: np.ndarray, weights: np.ndarray, k: int, seed: int)
     return centres
 
 
+def settled_centres(distinct: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to the means until they rest. A lost one restarts at the furthest point.
+
+    Ties go to the first centre and to the highest point.
+    """
+    while True:
+        distances = squared_distances(distinct, centres)
+        gaps = distances.min(axis=1)
+        labels = (distances <= gaps[:, None] * NEAR_TIE).argmax(axis=1)
+        sizes = np.bincount(labels, weights, len(centres))[:, None]
+        sums = [np.bincount(labels, weights * values, len(centres)) for values in distinct.T]
+        furthest = max(distinct[gaps == gaps.max()].tolist())
+        moved = np.where(sizes > 0, np.column_stack(sums) / sizes.clip(1), furthest)
+        if sizes.all() and ((moved - centres) ** 2).sum(axis=1).max() <= RESTING_MOVE:
+            return moved
+        centres = moved
+
+
 def seasonal_smoothing(
     values: np.ndarray, seasons: np.ndarray, level_gain: float, season_gain: float
 ) -> tuple[list[float], list[float]]:

@@ -1,7 +1,8 @@
 """K-means in several dimensions, with one model per hotel.
 
-A hotel's distinct points are clustered inside one task. If they are too many for that, only the
-starting centres come from a task, and Lloyd's steps then run over all points as aggregations.
+Every hotel starts from the clusters of a fixed number of its distinct points, drawn by their hash.
+Lloyd's steps then run over all of its points: inside one task or, if they are too many for that, as
+aggregations. Both take the same steps, so the group limit cannot change a cluster.
 """
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightfare.functions.columns import named
-from nightfare.functions.kernels import kmeans_centres
+from nightfare.functions.kernels import NEAR_TIE, RESTING_MOVE, kmeans_centres, settled_centres
 from nightfare.operators.skew import SizedGroups
 from nightfare.session import materialize, stage
 
@@ -22,11 +23,14 @@ def with_clusters(rows: DataFrame, dimensions: int, k: int, seed: int) -> DataFr
 
     No cluster is empty, and a hotel with fewer than ``k`` distinct points has one for each.
     """
+    starters = max(_STARTING_POINTS, k)
 
     def fit(own: pa.Table) -> pa.Table:
         own = own.sort_by("lot")
         distinct = own["point"].combine_chunks().flatten().to_numpy().reshape(len(own), -1)
-        centres = kmeans_centres(distinct, own["count"].to_numpy(), k, seed)
+        weights = own["count"].to_numpy()
+        start = kmeans_centres(distinct[:starters], weights[:starters], k, seed)
+        centres = settled_centres(distinct, weights, start) if len(own) > starters else start
         return pa.table({"hotel_id": own["hotel_id"][:1], "centres": [centres.tolist()]})
 
     def within_tasks(points: DataFrame) -> DataFrame:
@@ -35,21 +39,22 @@ def with_clusters(rows: DataFrame, dimensions: int, k: int, seed: int) -> DataFr
 
     def across_tasks(points: DataFrame) -> DataFrame:
         drawn = F.row_number().over(Window.partitionBy("hotel_id").orderBy("lot"))
-        some = points.withColumn("drawn", drawn).filter(f"drawn <= {max(_STARTING_POINTS, k)}")
+        some = points.withColumn("drawn", drawn).filter(f"drawn <= {starters}")
         return _converged(points, within_tasks(some), dimensions)
 
     distinct = rows.groupBy("hotel_id", "point").count().withColumn("lot", F.xxhash64("point"))
-    centres = SizedGroups(stage(distinct), ["hotel_id"]).apply(within_tasks, across_tasks)
+    centres = SizedGroups.staged(distinct, ["hotel_id"]).apply(within_tasks, across_tasks)
     return _assigned(rows, stage(centres)).select(*rows.columns, "cluster")
 
 
 def _assigned(rows: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the nearest ``cluster``, from 1, and the squared distance to it as ``gap``."""
+    near = f"transform(gaps, own -> own <= gap * {NEAR_TIE}D)"
     return (
         rows.join(centres, "hotel_id")
         .withColumn("gaps", F.expr(f"transform(centres, centre -> {_SQUARES})"))
         .withColumn("gap", F.array_min("gaps"))
-        .withColumn("cluster", F.expr("array_position(gaps, gap)"))
+        .withColumn("cluster", F.array_position(F.expr(near), True))
     )
 
 
@@ -68,7 +73,7 @@ def _converged(points: DataFrame, centres: DataFrame, dimensions: int) -> DataFr
                 *named(
                     means="map_from_entries(collect_list(struct(cluster, point)))",
                     spare="max(furthest).point",
-                    moving=f"count(*) < size(centres) OR max({_SQUARES}) > 1e-18",
+                    moving=f"count(*) < size(centres) OR max({_SQUARES}) > {RESTING_MOVE}",
                 )
             )
         )

@@ -248,3 +248,16 @@ def test_prices_from_feature_tiers_rest_on_converged_tiers(spark, messy, monkeyp
     past = [row | {"price_index": None} for row in features if row["month"] < 7]
     expected = past + defined_records(messy, "dynamic_prices")
     assert_same_rows(list(map(without_tier, found)), list(map(without_tier, expected)))
+
+
+@pytest.mark.parametrize("steps", [7, 10**6], ids=["tied points on a grid", "scattered points"])
+def test_the_group_limit_moves_no_point_to_another_cluster(spark, monkeypatch, steps):
+    monkeypatch.setattr(clusters, "_STARTING_POINTS", 12)
+    chance = np.random.default_rng(4)
+    points = chance.integers(steps, size=(300, 2)) / steps + chance.integers(2, size=(300, 2))
+    table = frame(spark, "hotel_id long, point array<double>", [(1, p) for p in points.tolist()])
+    found = []
+    for limit in (20, 50_000):
+        with group_limit(spark, limit):
+            found.append(rows(clusters.with_clusters(table.repartition(3), 2, 3, seed=42)))
+    assert_same_rows(*found)
