@@ -10,7 +10,7 @@ from nightfare.functions.pricing import BAND
 from nightfare.models.forecast import forecast_occupancy
 from nightfare.operators.bands import sound_bands
 from nightfare.operators.events import merge_events
-from nightfare.operators.scope import attach_hotel, keyed_by_hotel
+from nightfare.operators.scope import attach_hotel, priced_hotels, keyed_by_hotel
 from nightfare.operators.serving import HOTEL_NIGHT, overlay_stored_prices
 from nightfare.operators.snapshots import COMPANY_NIGHT
 from nightfare.plans.extracts import booked_nights, holiday_adjusted_prices, reported_days
@@ -35,7 +35,7 @@ def rate_response(tables: Sources, config: RunConfig) -> DataFrame:
     drop out. The slope is ``covariation / variation``.
     """
     days = reported_days(tables, last=config.yesterday).filter("no_rooms > 0 AND adr > 0")
-    days = attach_hotel(days, tables["hotels"]).withColumn("month", month_start("considered_date"))
+    days = attach_hotel(days, tables.portfolio).withColumn("month", month_start("considered_date"))
 
     # Listing each period under its months lets a night meet only the few periods near it.
     last_month = month_start(F.least("end_date", F.lit(config.yesterday)))
@@ -128,17 +128,19 @@ def revenue_optimal_prices(
     The rooms still free are those of the night's newest snapshot, less any that reservations have
     taken since it was made. The bookings still to come at the base price are forecast, and their
     response to the price is the hotel's elasticity; both are learned from the nights up to
-    yesterday. The price that would be served today is valued by the same model, for comparison.
-    Nights need a sound band with a positive base price, and a snapshot.
+    yesterday, the forecast from those of all companies. The price that would be served today is
+    valued by the same model, for comparison. Nights need a sound band with a positive base price,
+    and a snapshot.
     """
-    tables = open_sources(spark, source).for_priced_hotels()
+    tables = open_sources(spark, source)
+    tables = tables.replace(hotels=priced_hotels(tables["hotels"]))
     horizon_days = (config.year_end - config.yesterday).days
     forecast = forecast_occupancy(tables["snapshots"], config.yesterday, horizon_days, output)
     books = materialize(
         reported_days(tables, config.today, config.year_end)
         .filter("inventory_rooms > 0 AND no_rooms >= 0")
         .join(forecast, list(COMPANY_NIGHT))
-        .transform(attach_hotel, tables["hotels"])
+        .transform(attach_hotel, tables.portfolio)
     )
     demand = books.join(_booked_since(books, tables), list(HOTEL_NIGHT), "left").selectExpr(
         *HOTEL_NIGHT,

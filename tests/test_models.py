@@ -15,7 +15,15 @@ from nightfare.models.forecast import occupancy_forecast, smoothed_occupancy
 from nightfare.models.index_weights import fit_index_weights
 from nightfare.models.price_response import revenue_optimal_prices, with_optimal_price
 from nightfare.sources.catalog import open_sources
-from tests.support import assert_same_rows, defined_records, defined_result, frame, rows, sources
+from tests.support import (
+    assert_same_rows,
+    broadcast_limit,
+    defined_records,
+    defined_result,
+    frame,
+    rows,
+    sources,
+)
 
 
 def test_smoothing_equals_the_recurrence_by_hand(spark, messy):
@@ -149,6 +157,12 @@ def test_optimal_prices_are_one_per_night_under_falling_demand(spark, request, t
     assert_best_in_band(prices)
 
 
+def test_optimal_prices_do_not_depend_on_whether_the_hotels_can_be_broadcast(spark, messy):
+    few = rows(revenue_optimal_prices(spark, messy))
+    with broadcast_limit(spark, 0):
+        assert_same_rows(rows(revenue_optimal_prices(spark, messy)), few)
+
+
 def test_the_rooms_still_free_follow_todays_snapshots_and_later_reservations(spark):
     def report(night, moment, rooms):
         figures = {"no_rooms": rooms, "inventory_rooms": 20, "cf_occ": 5 * rooms}
