@@ -66,7 +66,7 @@ def smoothed_occupancy(
             "smoothed_level double",
         )
     )
-    return attach_hotel(smoothed, tables["hotels"])
+    return attach_hotel(smoothed, tables.portfolio)
 
 
 def pickup_examples(snapshots: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:

@@ -13,9 +13,10 @@ from nightfare.functions.dates import within
 from nightfare.functions.kernels import kmeans_labels
 from nightfare.models.fitting import DEFAULT_SEED, fit_kmeans, save_and_load, with_features
 from nightfare.operators.clusters import with_clusters
-from nightfare.operators.features import HOTEL, fill_missing, filter_year, with_ranges
+from nightfare.operators.features import fill_missing, filter_year, with_ranges
 from nightfare.operators.pricing import feature_range, price_features, scaled
 from nightfare.operators.scope import attach_hotel
+from nightfare.operators.series import HOTEL
 from nightfare.operators.skew import SizedGroups, join_summary
 from nightfare.operators.snapshots import COMPANY_NIGHT
 from nightfare.operators.tiers import assign_tiers, tier_floors, tier_number
@@ -125,7 +126,7 @@ def multi_feature_tiers(
 
     schema = days.withColumn("new_cluster", F.lit(None).cast("int")).schema
     tiered = _with_scaled(days, features).groupBy("company_id").applyInArrow(cluster, schema)
-    return attach_hotel(tiered, tables["hotels"])
+    return attach_hotel(tiered, tables.portfolio)
 
 
 def prices_from_feature_tiers(
@@ -173,7 +174,7 @@ def portfolio_demand_tiers(
     days = days.filter(present(*DEMAND_FEATURES)).filter("inventory_rooms > 0")
     axes = [f"scaled_{name}" for name in DEMAND_FEATURES]
     points = _with_scaled(days, DEMAND_FEATURES).select(*COMPANY_NIGHT, *axes)
-    points = materialize(attach_hotel(points, tables["hotels"]))
+    points = materialize(attach_hotel(points, tables.portfolio))
     if config.tier_count == 1 or points.isEmpty():
         return points.withColumn("new_cluster", F.lit(1))
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from nightfare.functions.columns import highest, present
 from nightfare.functions.dates import within
 from nightfare.functions.pricing import BAND
+from nightfare.operators.history import PRICE_KEY
 from nightfare.operators.scope import keyed_by_hotel
-from nightfare.operators.skew import SizedGroups, join_summary, left_join_groups
-from nightfare.session import stage
+from nightfare.operators.skew import SizedGroups, join_groups, join_summary, left_join_groups
 
 # The category of the room types whose bands bound a hotel's fresh prices.
 MASTER_ROOM = "master_room"
@@ -26,8 +26,8 @@ def master_bands(bands: DataFrame, room_types: DataFrame) -> DataFrame:
 
 
 def sized_master_bands(bands: DataFrame, room_types: DataFrame) -> SizedGroups:
-    """The `master_bands`, staged and counted per hotel and night."""
-    return SizedGroups(stage(master_bands(bands, room_types)), ["hotel_id", "considered_date"])
+    """The `master_bands`, staged and measured per hotel and night."""
+    return SizedGroups.staged(master_bands(bands, room_types), ["hotel_id", "considered_date"])
 
 
 def attach_master_bands(days: DataFrame, bands: SizedGroups) -> DataFrame:
@@ -38,13 +38,8 @@ def attach_master_bands(days: DataFrame, bands: SizedGroups) -> DataFrame:
     return left_join_groups(days, bands)
 
 
-def attach_room_bands(
-    records: DataFrame, bands: DataFrame, hotels: DataFrame, room_types: DataFrame
-) -> DataFrame:
-    """Pair the price records of each hotel's priced room type with its distinct bands of the date.
-
-    Other records are dropped, as are those without a band or whose room type no longer exists.
-    """
+def priced_room_bands(bands: DataFrame, hotels: DataFrame, room_types: DataFrame) -> SizedGroups:
+    """The distinct bands of each hotel's priced room type, if it exists, staged and measured."""
     existing = room_types.selectExpr("id AS room_type_id")
     priced = keyed_by_hotel(hotels).join(existing, "room_type_id", "left_semi")
     distinct = (
@@ -52,7 +47,15 @@ def attach_room_bands(
         .selectExpr("hotel_id", "room_type_id", "base_date AS date_day", *BAND)
         .distinct()
     )
-    return records.join(distinct, ["hotel_id", "room_type_id", "date_day"])
+    return SizedGroups.staged(distinct, PRICE_KEY)
+
+
+def attach_room_bands(records: SizedGroups, bands: SizedGroups) -> DataFrame:
+    """Pair each price record with every one of its night's `priced_room_bands`; others are dropped.
+
+    A night whose records and bands make very many pairs is joined in several tasks.
+    """
+    return join_groups(records, bands)
 
 
 def sound_bands(bands: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """From daily performance rows to the features that the price index is made of.
 
-``by`` names the columns that identify one series of days. That is the hotel, unless several
-versions of a hotel's year are processed side by side, as in a backtest.
+``by`` names the columns that identify one series of days, as in `HotelSeries`.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,6 +13,13 @@ from nightfare.config import RunConfig
 from nightfare.functions.columns import lowest, named
 from nightfare.functions.dates import calendar_parts, in_years, within
 from nightfare.functions.pricing import BAND
+from nightfare.operators.series import (
+    HOTEL,
+    HotelSeries,
+    LookUp,
+    look_up_by_key,
+    look_up_by_series,
+)
 from nightfare.operators.skew import (
     SizedGroups,
     join_summary,
@@ -23,9 +29,8 @@ from nightfare.operators.skew import (
 )
 from nightfare.operators.snapshots import MEASURES
 from nightfare.operators.tiers import tiers_across_tasks, tiers_within_tasks
-from nightfare.session import materialize, stage
+from nightfare.session import stage
 
-HOTEL = ("hotel_id",)
 PRIOR_YEAR = ("no_rooms_previous_year", "cf_occ_previous_year", "adr_previous_year")
 
 # Tied snapshots and conflicting bands give a date several rows. This is their order.
@@ -61,18 +66,20 @@ def first_per_week_slot(days: DataFrame, by: Sequence[str] = HOTEL) -> DataFrame
     return days.groupBy(*by, *_WEEK_SLOT).agg(first).selectExpr(*by, *_WEEK_SLOT, "first.*")
 
 
-def prior_year_values(days: DataFrame, earlier: DataFrame, by: Sequence[str] = HOTEL) -> DataFrame:
+def prior_year_values(
+    days: DataFrame, earlier: DataFrame, by: Sequence[str] = HOTEL, look_up: LookUp = look_up_by_key
+) -> DataFrame:
     """Add the `PRIOR_YEAR` figures of the same week slot, or nulls, from the ``earlier`` days."""
+    slot = "({year}) * 1000 + week_number * 10 + day_of_week AS _slot"
     a_year_on = first_per_week_slot(earlier, by).selectExpr(
         *by,
-        "year + 1 AS year",
-        "week_number",
-        "day_of_week",
+        slot.format(year="year + 1"),
         "no_rooms AS no_rooms_previous_year",
         "cf_occ AS cf_occ_previous_year",
         "cf_adr_by_room AS adr_previous_year",
     )
-    return days.join(a_year_on, [*by, *_WEEK_SLOT], "left")
+    slotted = days.selectExpr("*", slot.format(year="year"))
+    return look_up(slotted, a_year_on, by, "_slot").drop("_slot")
 
 
 def past_occupancy(pace: DataFrame, by: Sequence[str] = HOTEL) -> DataFrame:
@@ -82,9 +89,11 @@ def past_occupancy(pace: DataFrame, by: Sequence[str] = HOTEL) -> DataFrame:
     )
 
 
-def attach_pace(days: DataFrame, pace: DataFrame, by: Sequence[str] = HOTEL) -> DataFrame:
+def attach_pace(
+    days: DataFrame, pace: DataFrame, by: Sequence[str] = HOTEL, look_up: LookUp = look_up_by_key
+) -> DataFrame:
     """Add the `past_occupancy`, which is null for past nights and nights without a band."""
-    return days.join(past_occupancy(pace, by), [*by, "considered_date"], "left")
+    return look_up(days, past_occupancy(pace, by), by, "considered_date")
 
 
 def daily_growth(series: SizedGroups) -> DataFrame:
@@ -118,32 +127,39 @@ def _extremes(features: Iterable[str]) -> dict[str, str]:
 
 
 def build_features(
-    performance: DataFrame, pace: DataFrame, config: RunConfig, by: Sequence[str] = HOTEL
+    performance: HotelSeries, pace: DataFrame, config: RunConfig, beside: DataFrame | None = None
 ) -> DataFrame:
     """This year's performance rows with every feature of the price index, and `with_ranges`.
 
-    Past dates are kept: tiers and scaling ranges are fitted on the whole year. For the series that
-    fit in a task, growth, tiers and ranges share one shuffle.
+    Past dates are kept: tiers and scaling ranges are fitted on the whole year. The rows also get
+    the columns of ``beside``, which has at most one row per series and ``considered_date``. If it
+    and the pace are in the same buckets, hotels that fit in a task need no shuffle at all.
     """
-
-    def within_tasks(days: DataFrame) -> DataFrame:
-        tiered = tiers_within_tasks(_growth(days.repartition(*by), by), by, config.tier_count)
+    by, pace = performance.by, pace.filter(in_years("date_day", config.year))
+
+    def this_year(rows: DataFrame, look_up: LookUp) -> DataFrame:
+        days = calendar_features(fill_missing(rows))
+        joined = (
+            filter_year(days, config.year)
+            .withColumn("days_prior", F.abs("days_prior"))
+            .transform(attach_pace, pace, by, look_up)
+            .transform(prior_year_values, filter_year(days, config.year - 1), by, look_up)
+        )
+        return joined if beside is None else look_up(joined, beside, by, "considered_date")
+
+    def within_buckets(rows: DataFrame) -> DataFrame:
+        days = this_year(rows, look_up_by_series)
+        tiered = tiers_within_tasks(_growth(days, by), by, config.tier_count)
         extremes, series = _extremes(config.scaled_features), f"PARTITION BY {', '.join(by)}"
         ranges = (f"{extreme} OVER ({series}) AS {name}" for name, extreme in extremes.items())
         return tiered.selectExpr("*", *ranges)
 
-    def across_tasks(days: DataFrame) -> DataFrame:
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        days = stage(this_year(rows, look_up_by_key))
         tiered = tiers_across_tasks(stage(_growth_in_slices(days, by)), by, config.tier_count)
         return with_ranges(tiered, config.scaled_features, by)
 
-    days = calendar_features(fill_missing(performance))
-    this_year = (
-        filter_year(days, config.year)
-        .withColumn("days_prior", F.abs("days_prior"))
-        .transform(attach_pace, pace, by)
-        .transform(prior_year_values, filter_year(days, config.year - 1), by)
-    )
-    return SizedGroups(stage(this_year), by).apply(within_tasks, across_tasks)
+    return performance.apply(within_buckets, across_tasks)
 
 
 def apply_prior_year_sheets(features: DataFrame, sheet_rows: DataFrame, today: date) -> DataFrame:
@@ -154,6 +170,6 @@ def apply_prior_year_sheets(features: DataFrame, sheet_rows: DataFrame, today: d
     """
     upcoming = sheet_rows.filter(within("considered_date", today))
     overrides = upcoming.selectExpr("hotel_id", "considered_date", *PRIOR_YEAR, "line_no")
-    lines = SizedGroups(materialize(overrides), ["hotel_id", "considered_date"])
+    lines = SizedGroups.staged(overrides, ["hotel_id", "considered_date"])
     replaced = left_join_groups(features.drop(*PRIOR_YEAR), lines)
     return replaced.selectExpr(*features.columns, "line_no")

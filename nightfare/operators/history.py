@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightfare.functions.columns import named, present
 from nightfare.functions.dates import timestamp
-from nightfare.operators.skew import join_summary, newest_candidates
+from nightfare.operators.skew import SizedGroups, join_summary, newest_rows
 from nightfare.sources.schemas import SCHEMAS
 
 PRICE_KEY = ("hotel_id", "room_type_id", "date_day")
@@ -29,11 +29,13 @@ def newest_valid_times(history: DataFrame) -> DataFrame:
 
 def latest_price(history: DataFrame) -> DataFrame:
     """Every record, valid or not, that shares the timestamp of its night's newest valid one."""
-    # An invalid record outdates no other, so it is ranked only among those of its own moment.
-    moment = [*PRICE_KEY, "created_date"]
-    apart = F.when(~present("version", "price_index"), F.col("created_date"))
-    candidates = newest_candidates(history.filter(present(*moment)), [*PRICE_KEY, apart])
-    return candidates.join(newest_valid_times(candidates), moment, "left_semi")
+    return sized_latest_price(history).rows
+
+
+def sized_latest_price(history: DataFrame) -> SizedGroups:
+    """The `latest_price` records, with a bound on how many a night has."""
+    dated = history.filter(present(*PRICE_KEY, "created_date"))
+    return newest_rows(dated, PRICE_KEY, counts=present("version", "price_index"))
 
 
 def still_relevant(history: DataFrame) -> DataFrame:

@@ -1,13 +1,20 @@
 """Which hotels a row belongs to, and which hotels a job covers."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, Observation
 
 from nightfare.functions.columns import named, present
-from nightfare.operators.skew import max_group_rows, shuffle_tasks
-from nightfare.session import stage
+from nightfare.operators.bloom import BloomFilter
+from nightfare.operators.skew import max_broadcast_rows, max_group_rows, shuffle_tasks
+from nightfare.session import Once, stage, stage_in_buckets
 
 # About three years of nights.
 _ROWS_PER_HOTEL = 1000
+# Fewer hotels are not worth a task of their own.
+_MIN_HOTELS_PER_BUCKET = 25
 
 
 def keyed_by_hotel(hotels: DataFrame) -> DataFrame:
@@ -20,12 +27,71 @@ def priced_hotels(hotels: DataFrame) -> DataFrame:
     return hotels.filter(present("room_type_id"))
 
 
-def scope_to_targets(rows: DataFrame, hotels: DataFrame, *keys: str) -> DataFrame:
-    """Keep the rows that match one of the hotels in ``keys``: hotel, company or room type id."""
-    return rows.join(keyed_by_hotel(hotels).select(*keys), list(keys), "left_semi")
+class Portfolio:
+    """Rows of the hotels table, measured once for all the joins that a job makes with them."""
+
+    def __init__(self, hotels: DataFrame) -> None:
+        self.hotels = hotels
+        self._once = Once()
+
+    @classmethod
+    def of(cls, hotels: DataFrame | Portfolio) -> Portfolio:
+        return hotels if isinstance(hotels, cls) else cls(hotels)
+
+    @property
+    def size(self) -> int:
+        return self._once("sizes", self._measure)["hotels"] or 0
+
+    @property
+    def largest_company(self) -> int:
+        """The most hotels that share a company."""
+        return self._once("sizes", self._measure)["sisters"] or 0
+
+    @property
+    def can_be_broadcast(self) -> bool:
+        return self.size <= max_broadcast_rows(self.hotels)
+
+    def sift(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Without a shuffle, drop the rows that match no hotel in ``keys``, or nearly all of them.
+
+        A few stay if the hotels are too many to broadcast. So either join the hotels later on, or
+        use `scope_to_targets`.
+        """
+        wanted = keyed_by_hotel(self.hotels).selectExpr(*keys)
+        if self.can_be_broadcast:
+            return rows.join(wanted.hint("broadcast"), list(keys), "semi").selectExpr(*rows.columns)
+        return rows.filter(self._once(keys, lambda: BloomFilter(wanted, self.size)).might_contain())
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Stage rows in buckets by ``hotel_id``, which line up with those of all others so staged.
+
+        Several tasks share the writing of a bucket that one hotel fills.
+        """
+        buckets = min(math.ceil(self.size / _MIN_HOTELS_PER_BUCKET) or 1, shuffle_tasks(rows))
+        return stage_in_buckets(rows.hint("rebalance", buckets, "hotel_id"), "hotel_id", buckets)
+
+    def _measure(self) -> dict[str, int | None]:
+        sizes = Observation()
+        measures = named(hotels="sum(count)", sisters="max(if(company_id IS NULL, 0, count))")
+        companies = self.hotels.groupBy("company_id").count().observe(sizes, *measures)
+        companies.write.save(format="noop", mode="append")
+        return sizes.get
+
+
+def scope_to_targets(rows: DataFrame, hotels: DataFrame | Portfolio, *keys: str) -> DataFrame:
+    """Keep the rows that match one of the hotels in ``keys``: hotel, company or room type id.
+
+    The result is exact for any number of hotels, and other rows are dropped before any shuffle.
+    """
+    portfolio = Portfolio.of(hotels)
+    sifted = portfolio.sift(rows, *keys)
+    if portfolio.can_be_broadcast:
+        return sifted
+    wanted = keyed_by_hotel(portfolio.hotels).selectExpr(*keys)
+    return sifted.join(wanted.hint("merge"), list(keys), "semi").selectExpr(*rows.columns)
 
 
-def attach_hotel(rows: DataFrame, hotels: DataFrame) -> DataFrame:
+def attach_hotel(rows: DataFrame, hotels: DataFrame | Portfolio) -> DataFrame:
     """Give every hotel the rows of its company, with ``hotel_id`` in place of ``company_id``.
 
     Sister hotels share a company's figures, so jobs work per company and call this last.
@@ -33,20 +99,22 @@ def attach_hotel(rows: DataFrame, hotels: DataFrame) -> DataFrame:
     return join_hotels(rows, hotels).drop("company_id")
 
 
-def join_hotels(rows: DataFrame, hotels: DataFrame) -> DataFrame:
+def join_hotels(rows: DataFrame, hotels: DataFrame | Portfolio) -> DataFrame:
     """Repeat each row, with a ``hotel_id`` in front, for every hotel of its company.
 
     Spark sizes tasks by what they read, not by what they emit. So if any company has very many
     hotels, they are dealt into lots, and each lot joins a copy of the rows in a task of its own.
     """
-    owners = hotels.filter(present("company_id")).selectExpr("id AS hotel_id", "company_id")
+    portfolio = Portfolio.of(hotels)
+    owners = portfolio.hotels.selectExpr("id AS hotel_id", "company_id")
+    owners = owners.filter(present("company_id"))
     lot_size = max(max_group_rows(rows) // _ROWS_PER_HOTEL, 1)
-    lots = owners.groupBy("company_id").agg(*named(lots=f"ceil(count(*) / {lot_size})"))
-    if lots.filter("lots > 1").isEmpty():
+    if portfolio.largest_company <= lot_size:
         return rows.join(owners, "company_id").selectExpr("hotel_id", *rows.columns)
 
-    lots, lot = stage(lots), ["company_id", "lot"]
+    lots = stage(owners.groupBy("company_id").agg(*named(lots=f"ceil(count(*) / {lot_size})")))
     dealt = owners.join(lots, "company_id").selectExpr("*", "pmod(xxhash64(hotel_id), lots) AS lot")
     copies = rows.join(lots, "company_id").selectExpr("*", "explode(sequence(0, lots - 1)) AS lot")
+    lot = ["company_id", "lot"]
     joined = copies.repartition(shuffle_tasks(rows), *lot).join(dealt.hint("shuffle_hash"), lot)
     return joined.selectExpr("hotel_id", *rows.columns)

@@ -38,12 +38,25 @@ def best_adjusted_price(adjusted: DataFrame) -> DataFrame:
     )
 
 
+def stored_prices(adjusted: DataFrame) -> DataFrame:
+    """Each hotel night's `best_adjusted_price`, as ``stored_index`` and ``stored_price``."""
+    return best_adjusted_price(adjusted).selectExpr(
+        "hotel_id",
+        "date_day AS considered_date",
+        "price_index AS stored_index",
+        "dynamic_price AS stored_price",
+    )
+
+
+def serve_stored_prices(prices: DataFrame) -> DataFrame:
+    """For rows that are joined to their `stored_prices`, put those in place of index and price."""
+    names = dict(zip(("stored_index", "stored_price"), _OVERLAID))
+    return prices.drop(*_OVERLAID).withColumnsRenamed(names)
+
+
 def overlay_stored_prices(prices: DataFrame, adjusted: DataFrame) -> DataFrame:
     """Replace index and price with the night's `best_adjusted_price`, or with nulls."""
-    stored = best_adjusted_price(adjusted).selectExpr(
-        "hotel_id", "date_day AS considered_date", *_OVERLAID
-    )
-    return join_summary(prices.drop(*_OVERLAID), stored, HOTEL_NIGHT, "left")
+    return serve_stored_prices(join_summary(prices, stored_prices(adjusted), HOTEL_NIGHT, "left"))
 
 
 def overlay_by_row_number(

@@ -6,10 +6,14 @@ Those that prove small get a plain window. A crowded one is cut into slices that
 apart, and only a summary of each slice is passed on to the whole group.
 """
 
+from __future__ import annotations
+
 import math
+import struct
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from nightfare.session import materialize, stage
@@ -18,19 +22,32 @@ from nightfare.session import materialize, stage
 MAX_GROUP_ROWS_SETTING = "spark.nightfare.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 50_000
 
-# This many narrow rows take up some tens of megabytes.
-_MAX_BROADCAST_ROWS = 500_000
+# The session setting for the most narrow rows to broadcast. The default is some tens of megabytes.
+MAX_BROADCAST_ROWS_SETTING = "spark.nightfare.maxBroadcastRows"
+_DEFAULT_MAX_BROADCAST_ROWS = 500_000
+
+# Each task of a measured write reports this many counters.
+_SKETCH_COUNTERS = 1024
 
 _ONLY_LOT = -1
 _RANKING_SALTS = 16
 # Slices are cut at sampled bounds and may share a task, so they aim well below the limit.
 _SLICES_PER_LIMIT = 8
+# The cells of a grid fall into tasks by their hash, so both aim well below the limit too.
+_CELLS_PER_LIMIT = 25
+_GRID_TASKS_PER_LIMIT = 3
+_MAX_GRID_TASKS = 100_000
 
 
 def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def max_broadcast_rows(rows: DataFrame) -> int:
+    default = str(_DEFAULT_MAX_BROADCAST_ROWS)
+    return int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, default))
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -59,29 +76,7 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
     Left alone, Spark would learn their size only after shuffling the other side of the join.
     """
-    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
-
-
-def narrow_if_few(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows that match no row of ``wanted``, if that can be done without a shuffle.
-
-    Otherwise all are kept, so this only brings forward what a later join must do anyway.
-    """
-    if wanted.count() > _MAX_BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").selectExpr(*rows.columns)
-
-
-def newest_candidates(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """A staged part of a log that still has all rows with their group's newest ``created_date``.
-
-    Each task drops its own older rows before the shuffle. The rest meet under a few salts, so that
-    a row that was sent a great many times does not gather in one task.
-    """
-    salted = Window.partitionBy(*keys, "_salt").orderBy(F.desc("created_date"))
-    ranked = rows.withColumn("_salt", salt() % _RANKING_SALTS)
-    ranked = ranked.withColumn("_rank", F.rank().over(salted))
-    return stage(ranked.filter("_rank = 1").drop("_salt", "_rank"))
+    return F.broadcast(rows) if rows.count() <= max_broadcast_rows(rows) else rows
 
 
 def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -95,17 +90,48 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 class SizedGroups:
-    """Rows whose groups have been counted, so that each can be handled according to its size.
+    """Rows whose groups are each handled according to their size.
 
-    Counting reads the keys of ``rows`` at once, so they should be stored or materialized.
+    ``at_most`` is a known bound on the rows of any group. Unless it shows that all fit in a task,
+    the groups are counted, so ``rows`` should be stored or materialized.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> None:
         self.rows = rows
         self.keys = tuple(keys)
-        crowded = rows.groupBy(*keys).count().filter(f"count > {max_group_rows(rows)}")
-        listed = crowded.select(F.struct(*keys).alias("_group"))
-        self._crowded = None if listed.isEmpty() else broadcast_if_few(materialize(listed))
+        self.at_most = at_most
+        self._limit = max_group_rows(rows)
+
+    @classmethod
+    def staged(
+        cls, rows: DataFrame, keys: Sequence[str], write: Callable[[DataFrame], DataFrame] = stage
+    ) -> SizedGroups:
+        """Stage the rows, and bound their groups during that write, with no job of its own.
+
+        A count-min sketch (Cormode and Muthukrishnan, 2005) counts the rows by a hash of their key,
+        so no group exceeds its highest counter. That settles some tens of millions of rows. A write
+        with more tasks than counters is too large for it, and is not sketched.
+        """
+        if shuffle_tasks(rows) > _SKETCH_COUNTERS:
+            return cls(write(rows), keys)
+        seen = Observation()
+        sketch = f"count_min_sketch(xxhash64({', '.join(keys)}), {2 / _SKETCH_COUNTERS}D, 0.5D, 1)"
+        stored = write(rows.observe(seen, F.expr(f"{sketch} AS sketch")))
+        # The stored form of a sketch ends with its counters, as big-endian longs.
+        counters = struct.Struct(f">{_SKETCH_COUNTERS}q")
+        return cls(stored, keys, max(counters.unpack(seen.get["sketch"][-counters.size :])))
+
+    def thinned(self, thin: Callable[[DataFrame], DataFrame]) -> SizedGroups:
+        """These groups after a step that adds no row to any, and so keeps their bound."""
+        return SizedGroups(thin(self.rows), self.keys, self.at_most)
+
+    @cached_property
+    def _crowded(self) -> DataFrame | None:
+        if self.at_most <= self._limit:
+            return None
+        crowded = self.rows.groupBy(*self.keys).count().filter(f"count > {self._limit}")
+        listed = materialize(crowded.select(F.struct(*self.keys).alias("_group")))
+        return None if listed.isEmpty() else broadcast_if_few(listed)
 
     @property
     def all_fit(self) -> bool:
@@ -125,6 +151,85 @@ class SizedGroups:
         return within_tasks(ordinary).unionByName(across_tasks(crowded))
 
 
+def newest_candidates(rows: DataFrame, keys: Sequence[str], *apart: Column) -> SizedGroups:
+    """A staged part of a log that still has all rows with their group's newest ``created_date``.
+
+    Each task drops its own older rows before the shuffle. The rest meet under a few salts, so that
+    a row that was sent a great many times does not gather in one task. Rows that differ in
+    ``apart`` do not outdate each other.
+    """
+    salted = Window.partitionBy(*keys, *apart, "_salt").orderBy(F.desc("created_date"))
+    ranked = rows.withColumn("_salt", salt() % _RANKING_SALTS)
+    ranked = ranked.withColumn("_rank", F.rank().over(salted))
+    return SizedGroups.staged(ranked.filter("_rank = 1").drop("_salt", "_rank"), keys)
+
+
+def newest_rows(log: DataFrame, keys: Sequence[str], counts: Column | None = None) -> SizedGroups:
+    """All rows of a log with the newest ``created_date`` of those that count in their group.
+
+    The log is read once. Its `newest_candidates` are then narrowed by a window or, where a group
+    has a great many, by a join that Spark can split. Keys and timestamps must not be null.
+    """
+    moment, apart = F.col("created_date"), []
+    if counts is not None:
+        # A row that does not count outdates no other, so it is ranked only within its own moment.
+        moment, apart = F.when(counts, moment), [F.when(~counts, moment)]
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("_newest", F.max(moment).over(Window.partitionBy(*keys)))
+        return dated.filter("created_date = _newest").drop("_newest")
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*keys).agg(F.max(moment).alias("created_date"))
+        return rows.join(newest, [*keys, "created_date"], "left_semi")
+
+    candidates = newest_candidates(log, keys, *apart)
+    return SizedGroups(candidates.apply(by_window, by_join), keys, candidates.at_most)
+
+
+def join_groups(left: SizedGroups, right: SizedGroups) -> DataFrame:
+    """The inner join of two sides with the same keys, in which no task emits a crowded key whole.
+
+    A key is crowded if the product of its two counts is, however small each side. Its pairs are
+    laid out as a grid: each side is dealt into lots, a lot is copied once for each lot of the other
+    side, and every cell is joined apart (fragment and replicate; Stamos and Young, 1993).
+    """
+    keys, limit = list(left.keys), max_group_rows(left.rows)
+    if left.at_most * right.at_most <= limit:
+        return left.rows.join(right.rows, keys)
+    lefts, rights = (
+        side.rows.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+        for side, name in ((left, "_left"), (right, "_right"))
+    )
+    cell = limit / _CELLS_PER_LIMIT
+    rows = f"ceil(least(_left, _left / sqrt({cell}), _left * _right / {cell}))"
+    grids = stage(
+        lefts.join(rights, keys)
+        .filter(f"_left * _right > {limit}")
+        .selectExpr(*keys, "_left * _right AS _pairs", f"{rows} AS _rows", "_right")
+        .withColumn("_columns", F.expr(f"ceil(least(_right, _pairs / _rows / {cell}))"))
+    )
+    pairs = grids.agg(F.sum("_pairs")).first()[0]
+    if pairs is None:
+        return left.rows.join(right.rows, keys)
+    grids = broadcast_if_few(grids)
+    tasks = min(math.ceil(_GRID_TASKS_PER_LIMIT * pairs / limit), _MAX_GRID_TASKS)
+    cells = [*keys, "_row", "_column"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.withColumn(own, F.xxhash64(*side.columns, salt()))
+            .join(grids, keys)
+            .withColumn(own, F.pmod(own, f"{own}s"))
+            .selectExpr(*side.columns, own, f"explode(sequence(0, {other}s - 1)) AS {other}")
+            .repartition(tasks, *cells)
+        )
+
+    ordinary = left.rows.join(grids, keys, "anti").join(right.rows.join(grids, keys, "anti"), keys)
+    across, down = dealt(left.rows, "_row", "_column"), dealt(right.rows, "_column", "_row")
+    return ordinary.unionByName(across.join(down.hint("merge"), cells).drop("_row", "_column"))
+
+
 def left_join_groups(rows: DataFrame, groups: SizedGroups) -> DataFrame:
     """Repeat each row for every member of its group, and keep a row without one as it is.
 

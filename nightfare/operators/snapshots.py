@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nightfare.functions.columns import highest, named, present, value_as_of
 from nightfare.functions.pricing import revpar
-from nightfare.operators.skew import newest_candidates
+from nightfare.operators.skew import newest_rows
 
 COMPANY_NIGHT = ("company_id", "considered_date")
 ROOM_TYPE = "hotel_booking_room_type_id"
@@ -35,14 +35,8 @@ def known_on(snapshots: DataFrame, day: date) -> DataFrame:
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Every snapshot that carries the newest timestamp of its night, ties and repeats included.
-
-    The log is read once. Its `newest_candidates` are then narrowed by a join, which Spark splits
-    if one snapshot was re-sent a great many times.
-    """
-    candidates = newest_candidates(snapshots, COMPANY_NIGHT)
-    newest = candidates.groupBy(*COMPANY_NIGHT).agg(*named(created_date="max(created_date)"))
-    return candidates.join(newest, [*COMPANY_NIGHT, "created_date"], "left_semi")
+    """Every keyed snapshot with the newest timestamp of its night, ties and repeats included."""
+    return newest_rows(keyed_snapshots(snapshots), COMPANY_NIGHT).rows
 
 
 def latest_snapshots_on(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -13,6 +13,7 @@ from nightfare.operators.bands import (
     attach_room_bands,
     pace_on_price_dates,
     price_dates,
+    priced_room_bands,
     sized_master_bands,
 )
 from nightfare.operators.bookings import (
@@ -30,9 +31,9 @@ from nightfare.operators.events import (
     holiday_peak,
     imported_events,
 )
-from nightfare.operators.history import PRICE_KEY, latest_price
-from nightfare.operators.scope import attach_hotel, priced_hotels
-from nightfare.operators.skew import SizedGroups, narrow_if_few
+from nightfare.operators.history import PRICE_KEY, sized_latest_price
+from nightfare.operators.scope import attach_hotel
+from nightfare.operators.skew import SizedGroups
 from nightfare.operators.snapshots import (
     COMPANY_NIGHT,
     MEASURES,
@@ -47,8 +48,6 @@ from nightfare.sources.catalog import Source, Sources, open_sources
 
 BOOKING_TABLES = ("bookings", "booking_prices", "booking_room_types", "room_types")
 
-# These are opened and checked while a log is being reduced.
-_CONTEXT_TABLES = ("price_bands", "room_types", "special_events")
 _STORED_FIGURES = ("previous_week_occupancy", "current_occupancy", "adr", "price_index")
 
 
@@ -60,22 +59,23 @@ def daily_performance(
     A night has several rows if its newest snapshots tie or its master rooms disagree on the band.
     """
     tables = open_sources(spark, source)
-    figures, bands, _ = together(
+    figures, bands, *_ = together(
         spark,
         lambda: latest_figures(tables, config),
         lambda: window_bands(tables, config),
-        lambda: [tables[name] for name in ("room_types", "hotels", "special_events")],
+        lambda: [tables[name] for name in ("room_types", "special_events")],
+        lambda: tables.portfolio.size,
     )
     return with_pricing_context(figures, bands, tables, config)
 
 
 def latest_figures(tables: Sources, config: RunConfig) -> DataFrame:
     """The figures of each hotel's newest snapshots for the nights of this year and last."""
-    log = year_window(hotel_level_snapshots(tables["snapshots"]), config)
+    log = year_window(hotel_level_snapshots(tables.sifted("snapshots")), config)
     latest = latest_snapshot(log.selectExpr(*COMPANY_NIGHT, "created_date", *MEASURES))
     # Said again after the staging, the years also reach the scans of what is joined by date.
     figures = year_window(latest, config).selectExpr(*COMPANY_NIGHT, *MEASURES)
-    return attach_hotel(with_ratios(figures), tables["hotels"])
+    return attach_hotel(with_ratios(figures), tables.portfolio)
 
 
 def year_window(days: DataFrame, config: RunConfig) -> DataFrame:
@@ -108,7 +108,7 @@ def occupancy_pace(
 ) -> DataFrame:
     """For each coming night that has a band, its occupancy as known today and last week."""
     tables = open_sources(spark, source)
-    coming = hotel_level_snapshots(tables["snapshots"]).filter(
+    coming = hotel_level_snapshots(tables.sifted("snapshots")).filter(
         within("considered_date", config.today)
     )
     return pace_on_price_dates(
@@ -148,15 +148,22 @@ def forward_horizon(history: DataFrame, config: RunConfig) -> DataFrame:
 
 def banded_records(tables: Sources, config: RunConfig) -> DataFrame:
     """The latest stored figures of each hotel's priced room type, each with that night's bands."""
-    priced = priced_hotels(tables["hotels"]).selectExpr("id AS hotel_id", "room_type_id")
-    coming = narrow_if_few(forward_horizon(tables["price_history"], config), priced)
-    return (
-        latest_price(coming.selectExpr(*PRICE_KEY, "created_date", "version", *_STORED_FIGURES))
-        .transform(forward_horizon, config)
-        .selectExpr(*PRICE_KEY, *_STORED_FIGURES)
-        .distinct()
-        .transform(attach_room_bands, tables["price_bands"], tables["hotels"], tables["room_types"])
-    )
+
+    def latest_records() -> SizedGroups:
+        coming = forward_horizon(tables.sifted("price_history"), config)
+        coming = coming.selectExpr(*PRICE_KEY, "created_date", "version", *_STORED_FIGURES)
+        return sized_latest_price(portfolio.sift(coming, "hotel_id", "room_type_id")).thinned(
+            lambda latest: latest.selectExpr(*PRICE_KEY, *_STORED_FIGURES).distinct()
+        )
+
+    def coming_bands() -> SizedGroups:
+        coming = tables["price_bands"].filter(within("base_date", config.today, config.year_end))
+        return priced_room_bands(coming, tables["hotels"], tables["room_types"])
+
+    portfolio = tables.for_priced_hotels().portfolio
+    steps = (latest_records, coming_bands, lambda: portfolio.size, lambda: tables["room_types"])
+    records, bands, *_ = together(portfolio.hotels.sparkSession, *steps)
+    return attach_room_bands(records, bands)
 
 
 def coming_multipliers(tables: Sources, config: RunConfig) -> DataFrame:
@@ -167,11 +174,10 @@ def coming_multipliers(tables: Sources, config: RunConfig) -> DataFrame:
 
 def repriced_records(tables: Sources, config: RunConfig) -> DataFrame:
     """The `banded_records` with each of their night's multipliers and the price that results."""
-    records, multipliers, _ = together(
+    records, multipliers = together(
         tables["hotels"].sparkSession,
         lambda: banded_records(tables, config),
         lambda: coming_multipliers(tables, config),
-        lambda: [tables[name] for name in _CONTEXT_TABLES],
     )
     raised = attach_events(records, multipliers, "date_day")
     return raised.withColumn("dynamic_price", event_price("price_index", "coefficient"))
@@ -206,5 +212,6 @@ def reported_days(
 
 def achieved_rates(tables: Sources, first: date, last: date) -> DataFrame:
     """The positive average rate, ``adr``, that each hotel finally reported for its nights."""
-    days = reported_days(tables, first, last).filter("adr > 0")
-    return attach_hotel(days.select(*COMPANY_NIGHT, "adr"), tables["hotels"])
+    log = tables.sifted("snapshots").filter(within("considered_date", first, last))
+    days = company_days(log).filter("adr > 0")
+    return attach_hotel(days.select(*COMPANY_NIGHT, "adr"), tables.portfolio)

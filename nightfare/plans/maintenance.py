@@ -1,23 +1,31 @@
 """Jobs that keep stored prices small, current and right between full runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present
-from nightfare.operators.history import PRICE_KEY, max_version, newest_valid_times
-from nightfare.operators.scope import scope_to_targets
+from nightfare.operators.history import PRICE_KEY, newest_valid_times
+from nightfare.operators.scope import priced_hotels, scope_to_targets
 from nightfare.operators.serving import HOTEL_NIGHT, overlay_stored_prices
 from nightfare.operators.skew import SizedGroups, mark_first
 from nightfare.operators.snapshots import hotel_level_snapshots
 from nightfare.plans.extracts import forward_horizon, holiday_adjusted_prices, year_window
 from nightfare.plans.pricing import dynamic_prices
-from nightfare.plans.publishing import history_table, serving_table
+from nightfare.plans.stores import (
+    Archive,
+    continued_from,
+    history_table,
+    hotel_ranges,
+    serving_table,
+    stored_history,
+)
 from nightfare.session import materialize, output_folder, stage
 from nightfare.sources.catalog import Source, Sources, open_sources
-from nightfare.sources.table import FileTable, Layout
+from nightfare.sources.table import FileTable
 
 _FIRST_PRICES = "prices from the snapshots loaded by today"
+_RETIRED = "retired"
 
 
 def compact_price_history(
@@ -64,11 +72,12 @@ def _compaction_label(number: int) -> str:
 
 
 def _settled_history(spark: SparkSession, tables: Sources, folder: str) -> FileTable:
-    """The history of an output folder, rid of the rows that a stopped compaction has archived.
+    """The history of an output folder, rid of the rows that a stopped job has archived.
 
     Versions that runs have appended since then stay as they are.
     """
-    table, archive = FileTable(spark, f"{folder}/price_history"), _archive(spark, folder)
+    table, archive = stored_history(spark, folder), _archive(spark, folder)
+    Archive(spark, table, _RETIRED).settle()
     label = _compaction_label(archive.commit_count())
     if archive.exists() and not table.has_committed(label):
         history = table.read() if table.exists() else tables["price_history"]
@@ -88,51 +97,94 @@ def rollback_price_version(
     The records of ``version``, by default the highest, stay but lose their index, so the number is
     not used again. The coming nights that they priced get the event-adjusted price of the records
     before them, or none. Returns the index and price of every serving row, and whether it was
-    ``affected``. Starting the job again, even after a stop between its writes, gives the same.
+    ``affected``. Starting the job again, even after a stop between its writes, gives the same. Of
+    the history only that version is rewritten, and only once.
     """
     tables, folder = open_sources(spark, source), output_folder(spark, output)
     _settled_history(spark, tables, folder)
     serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
     if version is None:
-        version = max_version(history.read()).first().max_version
-    is_withdrawn = F.col("version") == F.lit(version)
-    index = F.when(is_withdrawn, None).otherwise(F.col("price_index"))
-    history.replace(history.read().withColumn("price_index", index))
-
-    withdrawn = forward_horizon(history.read().filter(is_withdrawn), config)
+        ((version,),) = continued_from(tables, history).max_version().collect()
+    records = history.read().filter(F.col("version") == F.lit(version))
+    indexed = records.filter(present("price_index")).limit(1)
+    if not indexed.isEmpty():
+        no_index = F.lit(None).cast("double")
+        history.merge(indexed, lambda stored, _: stored.withColumn("price_index", no_index))
+
+    withdrawn = forward_horizon(records, config)
     nights = materialize(
-        scope_to_targets(withdrawn, tables["hotels"], "hotel_id", "room_type_id")
+        scope_to_targets(withdrawn, tables.portfolio, "hotel_id", "room_type_id")
         .selectExpr("hotel_id", "date_day AS considered_date", "true AS affected")
         .distinct()
     )
     coming = serving.read_between(config.today, config.year_end)
-    adjusted = holiday_adjusted_prices(spark, tables.replace(price_history=history.read()), config)
+    adjusted = holiday_adjusted_prices(spark, continued_from(tables, history), config)
     restored = overlay_stored_prices(coming.join(nights, list(HOTEL_NIGHT), "left_semi"), adjusted)
     serving.upsert(restored, HOTEL_NIGHT)
     served = serving.read().select(*HOTEL_NIGHT, "price_index", "dynamic_price")
     return served.join(nights, list(HOTEL_NIGHT), "left").fillna(False, ["affected"])
 
 
+def retire_hotels(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Archive the serving and history rows of hotels that have left or are no longer priced.
+
+    Records of the highest version stay, so that its number is not used again, and so do rows
+    without a hotel. Only the partitions that held archived rows are rewritten, and a job that
+    stopped between its writes is finished by its next start. Returns, per table and hotel, the
+    number and the index total of the rows that are kept and archived.
+    """
+    tables, folder = open_sources(spark, source), output_folder(spark, output)
+    _settled_history(spark, tables, folder)
+    serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
+    ((highest,),) = continued_from(tables, history).max_version().collect()
+    priced = priced_hotels(tables["hotels"]).selectExpr("id AS hotel_id", "false AS retired")
+
+    def retire(name: str, table: FileTable, stays: Column) -> DataFrame:
+        archive = Archive(spark, table, _RETIRED)
+        archive.settle()
+        rows = table.read().filter(present("hotel_id") & ~stays)
+        archive.move(rows.join(priced, "hotel_id", "left_anti").selectExpr(*rows.columns))
+        columns = (f"'{name}' AS table_name", "hotel_id", "price_index")
+        kept = table.read().selectExpr(*columns, "true AS kept")
+        return kept.union(archive.read().selectExpr(*columns, "false AS kept"))
+
+    totals = named(
+        kept_rows="count_if(kept)",
+        archived_rows="count_if(NOT kept)",
+        kept_index="sum(price_index) FILTER (WHERE kept)",
+        archived_index="sum(price_index) FILTER (WHERE NOT kept)",
+    )
+    return (
+        retire("pricing_state", serving, F.lit(False))
+        .union(retire("price_history", history, (F.col("version") == highest).eqNullSafe(True)))
+        .groupBy("table_name", "hotel_id")
+        .agg(F.struct(*totals).alias("totals"))
+        .join(priced, "hotel_id", "left")
+        .withColumn("retired", F.coalesce("retired", F.isnotnull("hotel_id")))
+        .select("table_name", "hotel_id", "retired", "totals.*")
+    )
+
+
 def reprice_changed_hotels(
     spark: SparkSession,
     source: Source,
     config: RunConfig = DEFAULT_RUN,
     output: str | None = None,
-    hotel_buckets: int = 64,
+    hotels_per_range: int = 4,
 ) -> DataFrame:
     """Reprice only the hotels with snapshots loaded after today, and show how their prices move.
 
     The day's first call fills its table of prices from the snapshots loaded by today, and every
     call compares with those. A hotel is repriced whole, because one new snapshot can shift the
-    scaling and tiers of its entire year. Only the buckets that hold a changed hotel are rewritten,
-    so choose ``hotel_buckets`` well above the number of hotels that change in a day.
+    scaling and tiers of its entire year. The table is split into ranges of about
+    ``hotels_per_range`` hotels, some thousands at most, and only changed ones are rewritten.
     """
     tables = open_sources(spark, source)
     snapshots = tables["snapshots"]
     is_new = F.col("loaded_date") > config.today
 
     path = f"{output_folder(spark, output)}/prices/{config.today}"
-    stored = FileTable(spark, path, Layout.by_hash("hotel_id", hotel_buckets))
+    stored = FileTable(spark, path, hotel_ranges(tables["hotels"], hotels_per_range))
     if not stored.has_committed(_FIRST_PRICES):
         before = tables.replace(snapshots=snapshots.filter(F.isnull("loaded_date") | ~is_new))
         stored.replace(dynamic_prices(spark, before, config), _FIRST_PRICES)

@@ -1,7 +1,5 @@
 """Fresh prices, and the variants that price from other inputs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from nightfare.operators.events import event_days, imported_events, summarize_ev
 from nightfare.operators.features import apply_prior_year_sheets, build_features
 from nightfare.operators.history import PRICE_KEY
 from nightfare.operators.pricing import price_features, with_prices
+from nightfare.operators.series import HotelSeries
 from nightfare.operators.sheets import accepted_sheet_rows
 from nightfare.plans.extracts import (
     daily_performance,
@@ -30,33 +29,44 @@ from nightfare.sources.schemas import PRICED_COLUMNS
 from nightfare.sources.table import FileTable
 
 
-def _performance_and_pace(
+def performance_and_pace(
     spark: SparkSession, source: Source, config: RunConfig
-) -> list[DataFrame]:
+) -> tuple[HotelSeries, DataFrame]:
+    """The two extracts behind the features of the priced hotels, in the same buckets."""
     tables = open_sources(spark, source).for_priced_hotels()
-    extracts = (daily_performance, occupancy_pace)
-    return together(spark, *(partial(extract, spark, tables, config) for extract in extracts))
+    performance, pace = together(
+        spark,
+        lambda: HotelSeries(daily_performance(spark, tables, config), tables.portfolio),
+        lambda: tables.portfolio.in_buckets(occupancy_pace(spark, tables, config)),
+    )
+    return performance, pace
 
 
 def pricing_features(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """This year's nights of every priced hotel, with prior year, pace, growth and demand tier."""
-    features = build_features(*_performance_and_pace(spark, source, config), config)
+    features = build_features(*performance_and_pace(spark, source, config), config)
     return features.selectExpr(*(name for name in PRICED_COLUMNS if name in features.columns))
 
 
-def fresh_prices(performance: DataFrame, pace: DataFrame, config: RunConfig) -> DataFrame:
-    """Price the nights from today on. Past nights still count for tiers and scaling ranges."""
-    priced = with_prices(build_features(performance, pace, config), config)
-    return priced.filter(within("considered_date", config.today)).selectExpr(*PRICED_COLUMNS)
+def fresh_prices(
+    performance: HotelSeries, pace: DataFrame, config: RunConfig, beside: DataFrame | None = None
+) -> DataFrame:
+    """Price the nights from today on. Past nights still count for tiers and scaling ranges.
+
+    The columns that ``beside`` has for a night, as in `build_features`, follow the usual ones.
+    """
+    priced = with_prices(build_features(performance, pace, config, beside), config)
+    columns = dict.fromkeys([*PRICED_COLUMNS, *(beside.columns if beside else ())])
+    return priced.filter(within("considered_date", config.today)).selectExpr(*columns)
 
 
 def dynamic_prices(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """A demand index, and a price within the band, for every priced hotel and remaining night."""
-    return fresh_prices(*_performance_and_pace(spark, source, config), config)
+    return fresh_prices(*performance_and_pace(spark, source, config), config)
 
 
 def override_prior_year(
@@ -101,7 +111,8 @@ def prices_from_bookings(
     nights = stay_night_kpis(spark, tables.for_hotels(tables["hotels"]))
     nights = materialize(year_window(nights, config))
     performance = with_pricing_context(nights, window_bands(tables, config), tables, config)
-    return fresh_prices(performance, occupancy_pace(spark, tables, config), config).selectExpr(
+    pace = occupancy_pace(spark, tables, config)
+    return fresh_prices(HotelSeries(performance, tables.portfolio), pace, config).selectExpr(
         "hotel_id",
         "considered_date",
         "no_rooms",

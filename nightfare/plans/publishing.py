@@ -1,8 +1,4 @@
-"""The entry points of the nightly run, from fetching alone to publishing.
-
-Source tables are never written. The first run into an output folder copies the serving table and
-the price history there, and every later run into that folder continues from those copies.
-"""
+"""The entry points of the nightly run, from fetching alone to publishing."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -15,32 +11,20 @@ from pyspark.sql import functions as F
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present
 from nightfare.functions.dates import timestamp, within
-from nightfare.operators.history import cast_price_records, max_version
+from nightfare.operators.history import max_version
+from nightfare.operators.scope import scope_to_targets
 from nightfare.operators.serving import HOTEL_NIGHT, known_hotels, order_by_date
 from nightfare.operators.skew import join_summary
 from nightfare.plans.pricing import dynamic_prices
 from nightfare.plans.run import PricingRun, fetch
+from nightfare.plans.stores import continued_from, history_table, serving_table, stored_history
 from nightfare.session import materialize, output_folder, together
 from nightfare.sources.catalog import Source, Sources, open_sources
 from nightfare.sources.database import Database, DatabaseTable
 from nightfare.sources.delimited import PriceReport
+from nightfare.sources.id_ranges import IdRanges, near_hotels
 from nightfare.sources.schemas import PRICED_COLUMNS
-from nightfare.sources.table import FileTable, Layout
-
-# Some databases take no longer list of values in a filter.
-_MAX_LISTED_IDS = 1000
-
-
-def serving_table(spark: SparkSession, tables: Sources, folder: str) -> FileTable:
-    """The serving table of an output folder. Runs leave its past months untouched."""
-    table = FileTable(spark, f"{folder}/pricing_state", Layout.by_month("considered_date"))
-    return table if table.exists() else table.replace(tables["pricing_state"])
-
-
-def history_table(spark: SparkSession, tables: Sources, folder: str) -> FileTable:
-    """The price history of an output folder."""
-    table = FileTable(spark, f"{folder}/price_history")
-    return table if table.exists() else table.replace(tables["price_history"])
+from nightfare.sources.table import FileTable
 
 
 def fetch_pricing_inputs(
@@ -51,7 +35,7 @@ def fetch_pricing_inputs(
 ) -> DataFrame:
     """Check the sources, and show for each priced hotel how much a run would start from."""
     inputs = fetch(spark, source, config, hotel_ids)
-    performance = inputs.performance.groupBy("hotel_id").agg(
+    performance = inputs.performance.rows.groupBy("hotel_id").agg(
         *named(performance="count(*)", first="min(considered_date)", last="max(considered_date)")
     )
     pace = inputs.pace.groupBy("hotel_id").agg(*named(pace="count(*)"))
@@ -92,7 +76,8 @@ def pricing_run(
 ) -> DataFrame:
     """Fetch, price and write the report; return the rows that publishing would serve."""
     run = PricingRun(spark, source, config, hotel_ids)
-    return run.report_and_overlay(PriceReport(spark, output_folder(spark, output)))
+    run.write_report(PriceReport(spark, output_folder(spark, output)))
+    return run.serving_copy
 
 
 def update_or_append_state(
@@ -131,8 +116,8 @@ def append_price_history(
     """Write only the price history: append one new version, and read that version back."""
     tables = open_sources(spark, source)
     history = history_table(spark, tables, output_folder(spark, output))
-    PricingRun(spark, tables.replace(price_history=history.read()), config).append_version(history)
-    return history.read_written(config.run_label)
+    PricingRun(spark, continued_from(tables, history), config).append_version(history)
+    return history.read_back(config.run_label)
 
 
 def publish(
@@ -143,10 +128,13 @@ def publish(
     hotel_ids: Sequence[int] | None = None,
 ) -> None:
     """Run, or finish, the nightly run into an output folder."""
-    serving, history = together(
-        spark, *(partial(table, spark, tables, folder) for table in (serving_table, history_table))
-    )
-    run = PricingRun(spark, tables.replace(price_history=history.read()), config, hotel_ids)
+    history = stored_history(spark, folder)
+    run = PricingRun(spark, continued_from(tables, history), config, hotel_ids)
+    steps = [partial(table, spark, tables, folder) for table in (serving_table, history_table)]
+    if not history.exists():
+        # The first run prices from the sources while they are being copied.
+        steps.insert(0, lambda: run.prices)
+    *_, serving, history = together(spark, *steps)
     run.publish(PriceReport(spark, folder), serving, history)
 
 
@@ -161,8 +149,9 @@ def publish_prices(
     tables, folder = open_sources(spark, source), output_folder(spark, output)
     publish(spark, tables, folder, config, hotel_ids)
     serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
-    known = known_hotels(serving.read_before(config.run_label))
-    return _control_totals(known, serving.read(), history.read_written(config.run_label))
+    known = known_hotels(near_hotels(serving.read_before(config.run_label), hotel_ids))
+    state = near_hotels(serving.read(), hotel_ids)
+    return _control_totals(known, state, history.read_back(config.run_label))
 
 
 def publish_to_database(
@@ -181,44 +170,51 @@ def publish_to_database(
     folder, label = output_folder(spark, output), config.run_label
     serving = DatabaseTable(database, "pricing_state")
     history = DatabaseTable(database, "price_history")
-    known = FileTable(spark, f"{folder}/known_hotels").replace(known_hotels(serving.read()), label)
+    state = near_hotels(serving.read(), hotel_ids)
+    known = FileTable(spark, f"{folder}/known_hotels").replace(known_hotels(state), label)
     run = PricingRun(spark, run_inputs(database, config, hotel_ids).copied(), config, hotel_ids)
     run.publish(PriceReport(spark, folder), serving, history)
 
-    coming = database.read("price_history", config.today, config.year_end)
+    coming = near_hotels(database.read("price_history", config.today, config.year_end), hotel_ids)
     stamped = materialize(coming.filter(F.col("created_date") == timestamp(config.run_time)))
     version = stamped.filter(F.col("version") == max_version(stamped).first().max_version)
-    return materialize(_control_totals(known.read_written(label), serving.read(), version))
+    state = near_hotels(serving.read(), hotel_ids)
+    return materialize(_control_totals(known.read_written(label), state, version))
 
 
 def run_inputs(database: Database, config: RunConfig, hotel_ids: Sequence[int] | None) -> Sources:
-    """The tables of a database, with filters for it to apply that keep all that a run reads."""
+    """The tables of a database, with filters for it to apply that keep all that a run reads.
+
+    However many ``hotel_ids`` there are, each table is asked for a bounded set of `IdRanges`.
+    """
     last_year = date(config.year - 1, 1, 1)
-    tables = {
-        "snapshots": database.read("snapshots", last_year),
-        "price_bands": database.read("price_bands", last_year),
-        "price_history": database.read("price_history", config.today, config.year_end),
+    days = {
+        "snapshots": [last_year],
+        "price_bands": [last_year],
+        "price_history": [config.today, config.year_end],
     }
-
-    def narrow(table: str, key: str, ids: DataFrame) -> None:
-        listed = [row[0] for row in ids.dropna().distinct().take(_MAX_LISTED_IDS + 1)]
-        if len(listed) <= _MAX_LISTED_IDS:
-            tables[table] = tables[table].filter(F.col(key).isin(listed))
-
-    if hotel_ids is not None and len(hotel_ids) <= _MAX_LISTED_IDS:
-        hotels = materialize(database.read("hotels").filter(F.col("id").isin(list(hotel_ids))))
-        rooms = database.read("room_types").filter(F.col("hotel_id").isin(list(hotel_ids)))
-        room_ids = rooms.select("id").union(hotels.select("room_type_id"))
-        narrow("snapshots", "company_id", hotels.select("company_id"))
-        narrow("price_bands", "room_type_id", room_ids)
-        narrow("price_history", "hotel_id", hotels.select("id"))
-        tables["hotels"] = hotels
-
-    # The next version follows the highest of all, which a record without a night carries along.
-    highest = F.lit(database.highest("price_history", "version")).alias("version")
-    marker = cast_price_records(tables["price_history"].sparkSession.range(1).select(highest))
-    tables["price_history"] = tables["price_history"].union(marker)
-    return Sources(database.read).replace(**tables)
+    ids: dict[str, dict[str, IdRanges]] = {}
+    tables = Sources(lambda name: database.read(name, *days.get(name, ()), **ids.get(name, {})))
+
+    if hotel_ids is not None:
+        # Each table's ranges follow from those that were opened before it.
+        chosen = IdRanges.covering(hotel_ids)
+        ids["hotels"] = {"id": chosen}
+        ids["price_history"] = ids["special_events"] = {"hotel_id": chosen}
+        hotels = tables.for_hotels(hotel_ids)["hotels"]
+        ids["snapshots"] = {"company_id": IdRanges.covering_column(hotels, "company_id")}
+        priced_rooms = IdRanges.covering_column(hotels, "room_type_id")
+        ids["room_types"] = {"hotel_id": chosen, "id": priced_rooms}
+        own_rooms = scope_to_targets(tables["room_types"], hotels, "hotel_id")
+        rooms = own_rooms.select("id").union(hotels.select("room_type_id"))
+        ids["price_bands"] = {"room_type_id": IdRanges.covering_column(rooms, "id")}
+        tables = tables.replace(hotels=hotels)
+
+    def highest_version() -> DataFrame:
+        highest = F.lit(database.highest("price_history", "version")).cast("bigint")
+        return tables["hotels"].sparkSession.range(1).select(highest.alias("max_version"))
+
+    return tables.with_max_version(highest_version)
 
 
 def consecutive_runs(
@@ -235,13 +231,13 @@ def consecutive_runs(
     tables, folder = open_sources(spark, source), output_folder(spark, output)
     for day in range(days):
         publish(spark, tables, folder, replace(config, today=config.today + timedelta(days=day)))
-    last_version = max_version(history_table(spark, tables, folder).read()).scalar()
+    (highest,) = continued_from(tables, stored_history(spark, folder)).max_version().collect()
     return (
         serving_table(spark, tables, folder)
         .read()
         .filter(present("hotel_id") & within("considered_date", config.today))
         .select(*HOTEL_NIGHT, "days_prior", "cf_occ_previous_week", "price_index", "dynamic_price")
-        .withColumn("last_version", last_version)
+        .withColumn("last_version", F.lit(highest.max_version).cast("bigint"))
     )
 
 
@@ -254,7 +250,7 @@ def publish_restart(
     """
     tables, folder = open_sources(spark, source), output_folder(spark, output)
     serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
-    abandoned = PricingRun(spark, tables.replace(price_history=history.read()), config)
+    abandoned = PricingRun(spark, continued_from(tables, history), config)
     abandoned.write_report(PriceReport(spark, folder))
     abandoned.write_serving_table(serving)
     publish(spark, tables, folder, config)

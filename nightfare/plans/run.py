@@ -10,21 +10,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from nightfare.config import DEFAULT_RUN, RunConfig
-from nightfare.operators.history import max_version, price_records
+from nightfare.operators.history import price_records
+from nightfare.operators.series import HotelSeries
 from nightfare.operators.serving import (
     HOTEL_NIGHT,
     last_per_night,
     new_hotel_rows,
     order_by_date,
     overlay_by_row_number,
-    overlay_stored_prices,
+    serve_stored_prices,
+    stored_prices,
     updated_rows,
 )
-from nightfare.plans.extracts import daily_performance, holiday_adjusted_prices, occupancy_pace
-from nightfare.plans.pricing import fresh_prices
-from nightfare.session import materialize, together
+from nightfare.plans.extracts import holiday_adjusted_prices
+from nightfare.plans.pricing import fresh_prices, performance_and_pace
+from nightfare.session import Once, materialize, together
 from nightfare.sources.catalog import Source, open_sources
 from nightfare.sources.delimited import PriceReport
+from nightfare.sources.id_ranges import near_hotels
 from nightfare.sources.schemas import PRICED_COLUMNS
 from nightfare.sources.table import Table
 
@@ -53,12 +56,17 @@ def _stage(name: str) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class PricingInputs:
-    """What pricing starts from: the hotels, three extracts and the highest stored version."""
+    """What pricing starts from: the hotels, three extracts and the highest stored version.
+
+    Performance, pace and ``stored_prices``, the best adjusted price of each night, are in the same
+    buckets by hotel.
+    """
 
     hotels: DataFrame
-    performance: DataFrame
+    performance: HotelSeries
     pace: DataFrame
     adjusted_prices: DataFrame
+    stored_prices: DataFrame
     max_version: int | None
 
 
@@ -69,16 +77,20 @@ def fetch(
     hotel_ids: Sequence[int] | None = None,
 ) -> PricingInputs:
     """Check the sources and prepare the inputs for ``hotel_ids``, or for every priced hotel."""
-    portfolio = open_sources(spark, source).for_priced_hotels()
-    tables = portfolio if hotel_ids is None else portfolio.for_hotels(hotel_ids)
-    performance, pace, adjusted_prices, version = together(
+    tables = open_sources(spark, source)
+    tables = (tables if hotel_ids is None else tables.for_hotels(hotel_ids)).for_priced_hotels()
+
+    def from_history() -> tuple[DataFrame, DataFrame]:
+        adjusted = holiday_adjusted_prices(spark, tables, config)
+        return adjusted, tables.portfolio.in_buckets(stored_prices(adjusted))
+
+    reported, stored, (version,) = together(
         spark,
-        lambda: daily_performance(spark, tables, config),
-        lambda: occupancy_pace(spark, tables, config),
-        lambda: holiday_adjusted_prices(spark, tables, config),
-        lambda: max_version(portfolio["price_history"]).first().max_version,
+        lambda: performance_and_pace(spark, tables, config),
+        from_history,
+        lambda: tables.max_version().collect(),
     )
-    return PricingInputs(tables["hotels"], performance, pace, adjusted_prices, version)
+    return PricingInputs(tables["hotels"], *reported, *stored, version.max_version)
 
 
 class PricingRun:
@@ -100,6 +112,7 @@ class PricingRun:
         self._config = config
         self._hotel_ids = hotel_ids
         self._label = config.run_label
+        self._once = Once()
 
     @cached_property
     def inputs(self) -> PricingInputs:
@@ -107,19 +120,24 @@ class PricingRun:
             return fetch(self._spark, self._source, self._config, self._hotel_ids)
 
     @cached_property
-    def prices(self) -> DataFrame:
-        """The fresh prices."""
+    def _fresh_and_stored(self) -> DataFrame:
         with _stage("price"):
             inputs = self.inputs
-            return materialize(fresh_prices(inputs.performance, inputs.pace, self._config))
+            both = fresh_prices(inputs.performance, inputs.pace, self._config, inputs.stored_prices)
+            return materialize(both)
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        """The fresh prices."""
+        return self._fresh_and_stored.selectExpr(*PRICED_COLUMNS)
 
     @cached_property
     def serving_copy(self) -> DataFrame:
         """The priced rows with the stored, event-adjusted index and price in place of theirs."""
-        by_position = self._config.overlay_by_position
-        overlay = overlay_by_row_number if by_position else overlay_stored_prices
+        if not self._config.overlay_by_position:
+            return serve_stored_prices(self._fresh_and_stored).selectExpr(*PRICED_COLUMNS)
         with _stage("overlay"):
-            overlaid = overlay(self.prices, self.inputs.adjusted_prices)
+            overlaid = overlay_by_row_number(self.prices, self.inputs.adjusted_prices)
             return materialize(overlaid.selectExpr(*PRICED_COLUMNS))
 
     @cached_property
@@ -138,38 +156,41 @@ class PricingRun:
         with _stage("report"):
             report.replace(order_by_date(self.prices))
 
-    def report_and_overlay(self, report: PriceReport) -> DataFrame:
-        """The `serving_copy`, worked out while the report is being written."""
-        # Both steps start from the prices, which must be ready first so as to be computed once.
-        spark = self.prices.sparkSession
-        return together(spark, lambda: self.write_report(report), lambda: self.serving_copy)[1]
-
     def write_serving_table(self, serving: Table) -> None:
         """Update the nights that known hotels already have, and add all rows of new hotels.
 
         With ``insert_missing_dates`` every night is instead stored exactly once.
         """
         with _stage("serve"):
-            if serving.has_committed(self._label):
-                return
-            incoming = self.serving_copy
-            if self._config.insert_missing_dates:
-                changes = last_per_night(incoming)
-            else:
-                state = serving.read()
-                changes = updated_rows(state, incoming).unionByName(new_hotel_rows(state, incoming))
-            serving.upsert(changes, HOTEL_NIGHT, self._label)
+            if not serving.has_committed(self._label):
+                serving.upsert(self._changes_to(serving), HOTEL_NIGHT, self._label)
 
     def append_version(self, history: Table) -> None:
         """Append the `records` to the price history."""
         with _stage("append"):
-            history.append(self.records, self._label)
+            if not history.has_committed(self._label):
+                history.append(self.records, self._label)
 
     def publish(self, report: PriceReport, serving: Table, history: Table) -> None:
         """Make all three writes. The history comes last, so it marks the run as finished."""
         if history.has_committed(self._label):
             logger.info("Nothing to do: %s has already been published", self._label)
             return
-        self.report_and_overlay(report)
+        # Both steps start from the prices, which must be ready first so as to be computed once.
+        spark = self.prices.sparkSession
+        together(spark, lambda: self.write_report(report), lambda: self._changes_to(serving))
         self.write_serving_table(serving)
         self.append_version(history)
+
+    def _changes_to(self, serving: Table) -> DataFrame:
+        """The rows to upsert. They can be worked out while the report is being written."""
+
+        def changes() -> DataFrame:
+            incoming = self.serving_copy
+            if self._config.insert_missing_dates:
+                return last_per_night(incoming)
+            state = near_hotels(serving.read(), self._hotel_ids)
+            return updated_rows(state, incoming).unionByName(new_hotel_rows(state, incoming))
+
+        with _stage("serve"):
+            return self._once(serving, lambda: materialize(changes()))

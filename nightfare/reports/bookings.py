@@ -119,7 +119,7 @@ def reconcile_bookings_snapshots(spark: SparkSession, source: Source) -> DataFra
     """The rooms and revenue in the reservations against those reported, per hotel and month."""
     tables = open_sources(spark, source)
     reported = (
-        attach_hotel(reported_days(tables), tables["hotels"])
+        attach_hotel(reported_days(tables), tables.portfolio)
         .filter(present("no_rooms", "net_room_revenue"))
         .selectExpr("hotel_id", "considered_date AS stay_date", "no_rooms", "net_room_revenue")
     )
@@ -157,7 +157,7 @@ def booked_rate_vs_stored_price(spark: SparkSession, source: Source) -> DataFram
     nights = room_nights(tables).filter(present("paid_rate"))
     points = (
         index_points(tables["price_history"])
-        .transform(scope_to_targets, tables["hotels"], "hotel_id", "room_type_id")
+        .transform(scope_to_targets, tables.portfolio, "hotel_id", "room_type_id")
         .withColumnRenamed("date_day", "stay_date")
     )
     bands = sound_bands(tables["price_bands"]).withColumnRenamed("date_day", "stay_date")

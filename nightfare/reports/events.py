@@ -42,7 +42,7 @@ def event_uplift(spark: SparkSession, source: Source, config: RunConfig = DEFAUL
     alike = Window.partitionBy("hotel_id", F.month("considered_date"), F.weekday("considered_date"))
     configured = highest_coefficients(tables["event_coefficients"])
     return (
-        attach_hotel(days.filter("revpar IS NOT NULL AND inventory_rooms > 0"), tables["hotels"])
+        attach_hotel(days.filter("revpar IS NOT NULL AND inventory_rooms > 0"), tables.portfolio)
         .transform(attach_events, event_calendar(spark, tables, config), "considered_date")
         .withColumn("baseline", F.expr("median(if(event_count IS NULL, revpar, NULL))").over(alike))
         .filter(present("holiday_power", "baseline"))

@@ -14,6 +14,7 @@ from nightfare.operators.features import build_features
 from nightfare.operators.history import PRICE_KEY, valid_price_records
 from nightfare.operators.pricing import with_prices
 from nightfare.operators.scope import attach_hotel, keyed_by_hotel
+from nightfare.operators.series import HotelSeries
 from nightfare.operators.serving import HOTEL_NIGHT
 from nightfare.operators.snapshots import (
     COMPANY_NIGHT,
@@ -83,10 +84,10 @@ def replayed_prices(tables: Sources, config: RunConfig, days: Sequence[date]) ->
     if not days or any(day.year != config.year for day in days):
         raise ValueError(f"A backtest needs at least one day, and only days of {config.year}")
     every_day = F.lit(sorted(set(days)))
-    snapshots = known_on(hotel_level_snapshots(tables["snapshots"]), max(days))
+    snapshots = known_on(hotel_level_snapshots(tables.sifted("snapshots")), max(days))
     snapshots = year_window(snapshots, config)
 
-    latest = attach_hotel(with_ratios(latest_snapshots_on(snapshots, days)), tables["hotels"])
+    latest = attach_hotel(with_ratios(latest_snapshots_on(snapshots, days)), tables.portfolio)
     performance = (
         with_pricing_context(latest, window_bands(tables, config), tables, config)
         .withColumn("as_of", F.explode("as_of"))
@@ -98,8 +99,8 @@ def replayed_prices(tables: Sources, config: RunConfig, days: Sequence[date]) ->
         price_dates(tables["hotels"], tables["price_bands"], min(days)),
         snapshot_occupancy(coming, F.col("as_of"), config.pace_lag_days, [*COMPANY_NIGHT, "as_of"]),
     )
-    series = ("as_of", "hotel_id")
-    features = build_features(performance.drop("created_date"), pace, config, series)
+    series = HotelSeries(performance.drop("created_date"), tables.portfolio, ("as_of", "hotel_id"))
+    features = build_features(series, pace, config)
     return with_prices(features, config).filter("considered_date >= as_of")
 
 

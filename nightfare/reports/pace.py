@@ -42,7 +42,7 @@ def pace_vs_last_year(
     compared = this_year.join(last_year, list(COMPANY_NIGHT), "left").withColumn(
         "projected_rooms", F.expr("rooms_now + rooms_final_last_year - rooms_same_time")
     )
-    return attach_hotel(compared, tables["hotels"])
+    return attach_hotel(compared, tables.portfolio)
 
 
 def booking_curve(
@@ -78,7 +78,7 @@ def booking_curve(
             )
         )
     )
-    return attach_hotel(shares, tables["hotels"])
+    return attach_hotel(shares, tables.portfolio)
 
 
 def snapshot_pickup(spark: SparkSession, source: Source) -> DataFrame:
@@ -121,4 +121,4 @@ def sellout_alerts(
             "first.lead_days",
         )
     )
-    return attach_hotel(alerts, tables["hotels"])
+    return attach_hotel(alerts, tables.portfolio)

@@ -32,7 +32,7 @@ def hotel_days(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_sources(spark, source)
     days = reported_days(tables)
     figures = [column for column in days.columns if column != "considered_date"]
-    return join_hotels(days, tables["hotels"]).selectExpr("hotel_id", "considered_date", *figures)
+    return join_hotels(days, tables.portfolio).selectExpr("hotel_id", "considered_date", *figures)
 
 
 def kpi_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,7 +54,7 @@ def kpi_rollup(spark: SparkSession, source: Source) -> DataFrame:
             )
         )
     )
-    per_hotel = attach_hotel(months, tables["hotels"]).withColumn("scope", F.lit("hotel"))
+    per_hotel = attach_hotel(months, tables.portfolio).withColumn("scope", F.lit("hotel"))
     portfolio = months.join(tables["hotels"].select("company_id").distinct(), "company_id")
     portfolio = portfolio.drop("company_id").withColumn("scope", F.lit("portfolio"))
     return (
@@ -105,7 +105,7 @@ def year_over_year(
         )
         .withColumn("revpar_ratio", F.try_divide("revpar", "revpar_last_year"))
     )
-    return attach_hotel(months, tables["hotels"])
+    return attach_hotel(months, tables.portfolio)
 
 
 def rolling_performance(
@@ -128,7 +128,7 @@ def rolling_performance(
         .withColumns(trailing)
         .selectExpr("company_id", "considered_date", *trailing)
     )
-    return attach_hotel(rolling, tables["hotels"])
+    return attach_hotel(rolling, tables.portfolio)
 
 
 def portfolio_revpar_index(spark: SparkSession, source: Source) -> DataFrame:
@@ -179,7 +179,7 @@ def sold_out_streaks(spark: SparkSession, source: Source) -> DataFrame:
         mean_adr="avg(adr)",
     )
     streaks = date_spans(sold_out, ["company_id"], "considered_date", *measures)
-    return attach_hotel(streaks, tables["hotels"])
+    return attach_hotel(streaks, tables.portfolio)
 
 
 def revpar_outliers(
@@ -209,7 +209,7 @@ def revpar_outliers(
             "deviation / mad AS score",
         )
     )
-    return attach_hotel(outliers, tables["hotels"])
+    return attach_hotel(outliers, tables.portfolio)
 
 
 def room_type_performance(spark: SparkSession, source: Source) -> DataFrame:

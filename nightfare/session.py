@@ -1,10 +1,12 @@
 """The Spark session, and the shared folder in which jobs keep their intermediate data."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing this many folders takes less time than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,6 +36,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
@@ -89,6 +95,20 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in started]
 
 
+class Once:
+    """Values by key, each made by the first step that needs it while any others wait."""
+
+    def __init__(self) -> None:
+        self._values: dict[Hashable, Any] = {}
+        self._locks: dict[Hashable, threading.Lock] = {}
+
+    def __call__(self, key: Hashable, make: Callable[[], Any]) -> Any:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._values:
+                self._values[key] = make()
+        return self._values[key]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and so drops from plans."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
@@ -97,8 +117,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 def stage(rows: DataFrame) -> DataFrame:

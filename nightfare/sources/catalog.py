@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from os import PathLike
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from nightfare.operators.scope import priced_hotels, scope_to_targets
-from nightfare.operators.skew import broadcast_if_few, narrow_if_few
-from nightfare.session import materialize, split_hot_keys, stage
+from nightfare.operators.history import max_version
+from nightfare.operators.scope import Portfolio, priced_hotels, scope_to_targets
+from nightfare.session import Once, materialize, split_hot_keys, stage
+from nightfare.sources.footers import highest_in_footers
+from nightfare.sources.id_ranges import IdRanges
 from nightfare.sources.schemas import DOUBLE, SCHEMAS, SchemaError, check_schema
 
 
@@ -59,38 +60,53 @@ def read_parquet(spark: SparkSession, folder: str | PathLike, table: str) -> Dat
 class Sources:
     """The source tables by name, such as ``sources["hotels"]``; each is opened on first use."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        find_max_version: Callable[[], DataFrame | None] = lambda: None,
+    ) -> None:
         self._open_table = open_table
-        self._opened: dict[str, DataFrame] = {}
-        self._locks: dict[str, threading.Lock] = {}
+        self._find_max_version = find_max_version
+        self._once = Once()
 
     def __getitem__(self, table: str) -> DataFrame:
-        with self._locks.setdefault(table, threading.Lock()):
-            if table not in self._opened:
-                self._opened[table] = self._open_table(table)
-        return self._opened[table]
+        return self._once(table, lambda: self._open_table(table))
+
+    @property
+    def portfolio(self) -> Portfolio:
+        """The hotels, measured once for all steps that use these sources."""
+        return self._once(Portfolio, lambda: Portfolio(self["hotels"]))
+
+    def sifted(self, table: str) -> DataFrame:
+        """The table, perhaps with a few rows of hotels that these sources leave out.
+
+        This never takes a shuffle. It suits steps that reduce a log first and then join the hotels.
+        """
+        return self[table]
+
+    def max_version(self) -> DataFrame:
+        """One row with the highest version of the whole history, however these were narrowed.
+
+        The history itself is read only if the place where it is kept cannot tell.
+        """
+        return self._find_max_version() or max_version(self["price_history"])
+
+    def with_max_version(self, find: Callable[[], DataFrame | None]) -> Sources:
+        """These sources with a quicker way to their `max_version`, which may give up with None."""
+        return Sources(self.__getitem__, find)
 
     def replace(self, **tables: DataFrame) -> Sources:
         """These sources with some tables swapped for the given DataFrames."""
-        return Sources(lambda table: tables[table] if table in tables else self[table])
+        swapped = Sources(lambda table: tables[table] if table in tables else self[table])
+        return swapped if "price_history" in tables else swapped.with_max_version(self.max_version)
 
     def copied(self) -> Sources:
         """These sources, each copied once on first use, so that a job sees one state of each."""
-        return Sources(lambda table: stage(self[table]))
+        return Sources(lambda table: stage(self[table]), self._find_max_version)
 
     def for_priced_hotels(self) -> Sources:
-        """These sources without the hotels that have no room type to price.
-
-        Where that takes no shuffle, other companies' snapshots are dropped as they are read.
-        """
-        hotels = priced_hotels(self["hotels"])
-
-        def narrowed(table: str) -> DataFrame:
-            if table == "snapshots":
-                return narrow_if_few(self[table], hotels.select("company_id"))
-            return hotels if table == "hotels" else self[table]
-
-        return Sources(narrowed)
+        """These sources with only the hotels that price a room type, and only their snapshots."""
+        return self._once(_PricedSources, lambda: _PricedSources(self))
 
     def for_hotels(self, hotels: Sequence[int] | DataFrame) -> Sources:
         """These sources narrowed to some hotels, given by id or as rows of the hotels table.
@@ -99,20 +115,38 @@ class Sources:
         Room types stay whole, because a hotel or booking may point at another hotel's.
         """
         if not isinstance(hotels, DataFrame):
-            hotels = self["hotels"].filter(F.col("id").isin(list(hotels)))
-        hotels = materialize(hotels)
-        scope = broadcast_if_few(hotels)
+            nearby = self["hotels"].filter(IdRanges.covering(hotels).condition("id"))
+            ids = nearby.sparkSession.createDataFrame(pa.table({"id": pa.array(hotels, "int64")}))
+            hotels = nearby.join(ids, "id", "left_semi")
+        keys = {name: "hotel_id" for name, schema in SCHEMAS.items() if "hotel_id" in schema.names}
+        del keys["room_types"]
+        return _ScopedSources(self, materialize(hotels), keys | {"snapshots": "company_id"})
+
+
+class _ScopedSources(Sources):
+    """Sources with some of their hotels. Tables in ``keys`` keep the rows whose key is theirs."""
+
+    def __init__(self, whole: Sources, hotels: DataFrame, keys: Mapping[str, str]) -> None:
+        super().__init__(self._narrowed, whole.max_version)
+        self._whole, self._hotels, self._keys = whole, hotels, keys
 
-        def narrowed(table: str) -> DataFrame:
-            if table == "hotels":
-                return hotels
-            if table == "snapshots":
-                return scope_to_targets(self[table], scope, "company_id")
-            if table != "room_types" and "hotel_id" in SCHEMAS[table].names:
-                return scope_to_targets(self[table], scope, "hotel_id")
-            return self[table]
+    def sifted(self, table: str) -> DataFrame:
+        if table not in self._keys:
+            return self._hotels if table == "hotels" else self._whole.sifted(table)
+        return self.portfolio.sift(self._whole.sifted(table), self._keys[table])
 
-        return Sources(narrowed)
+    def _narrowed(self, table: str) -> DataFrame:
+        if table not in self._keys:
+            return self._hotels if table == "hotels" else self._whole[table]
+        return scope_to_targets(self._whole.sifted(table), self.portfolio, self._keys[table])
+
+
+class _PricedSources(_ScopedSources):
+    def __init__(self, whole: Sources) -> None:
+        super().__init__(whole, priced_hotels(whole["hotels"]), {"snapshots": "company_id"})
+
+    def for_priced_hotels(self) -> Sources:
+        return self
 
 
 Source = str | PathLike | Sources
@@ -126,4 +160,5 @@ def open_sources(spark: SparkSession, source: Source) -> Sources:
     split_hot_keys(spark)
     if isinstance(source, Sources):
         return source
-    return Sources(partial(read_parquet, spark, source))
+    footers = partial(highest_in_footers, spark, [f"{source}/price_history.parquet"], "version")
+    return Sources(partial(read_parquet, spark, source), footers)

@@ -29,7 +29,7 @@ from nightfare.sources.files import Folder
 Label = str | int
 
 # The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table(Protocol):
@@ -70,8 +70,13 @@ class Layout:
         return cls("week", column, "trunc({}, 'week')", "date")
 
     @classmethod
-    def by_hash(cls, column: str, buckets: int) -> Layout:
-        return cls("bucket", column, f"pmod(xxhash64({{}}), {buckets})", "bigint")
+    def by_number(cls, column: str, name: str) -> Layout:
+        return cls(name, column, "{}", "bigint")
+
+    @classmethod
+    def by_range(cls, column: str, width: int, count: int) -> Layout:
+        """``count`` ranges of ``width`` ids each. Ids beyond them start over with the first."""
+        return cls(f"{column}_range", column, f"pmod({{}} DIV {width}, {count})", "bigint")
 
     @property
     def expression(self) -> str:
@@ -82,11 +87,15 @@ class Layout:
 class _Commit:
     number: int = 0
     schema: dict | None = None
-    layout: dict | None = None
+    levels: list[dict] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
     last_batch: int = -1
 
+    @property
+    def layouts(self) -> list[Layout]:
+        return [Layout(**level) for level in self.levels]
+
     def includes(self, label: Label | None) -> bool:
         return label <= self.last_batch if isinstance(label, int) else label in self.labels
 
@@ -100,18 +109,24 @@ def _commit_file(number: int) -> str:
     return f"{number:08d}.json"
 
 
+def _partition_of(folder: str) -> str:
+    """A folder's path below that of the write which made it."""
+    return folder.partition("/")[2]
+
+
 class FileTable:
     """A `Table` of Parquet files in a folder.
 
-    With a ``layout``, which the first write fixes, merges and upserts rewrite only the partitions
-    that they touch; their keys must then determine the partition. A read for one value of the
-    layout's column opens only its partition. Nothing is ever deleted: see `superseded_folders`.
+    With ``layouts``, one per level of folders and fixed by the first write, merges and upserts
+    rewrite only the partitions that they touch; their keys must then determine the partition. A
+    read for one value of a layout's column opens only its partitions. Nothing is ever deleted: see
+    `superseded_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, *layouts: Layout) -> None:
         self.path = path
         self._spark = spark
-        self._unwritten = _Commit(layout=layout and asdict(layout))
+        self._unwritten = _Commit(levels=[asdict(layout) for layout in layouts])
         self._log = Folder(spark, f"{path}/_commits")
 
     def commit_count(self) -> int:
@@ -151,9 +166,9 @@ class FileTable:
         return self._load(head, head.folders)
 
     def read_between(self, first: date, last: date) -> DataFrame:
-        """Of a table that is split by date, the rows from ``first`` through ``last``."""
+        """Of a table that is first split by date, the rows from ``first`` through ``last``."""
         head = self._head()
-        layout = Layout(**head.layout)
+        layout = head.layouts[0]
         low, high = (layout.rule.format(f"DATE '{day}'") for day in (first, last))
         nearby = self._load(head, head.folders, f"{layout.name} BETWEEN {low} AND {high}")
         return nearby.filter(within(layout.column, first, last))
@@ -165,9 +180,12 @@ class FileTable:
 
     def read_written(self, label: Label) -> DataFrame:
         """Only the rows in the files of the committed write with this label."""
-        number = self._number_of(label)
-        before, commit = self._commit_numbered(number - 1), self._commit_numbered(number)
-        return self._load(commit, sorted(set(commit.folders) - set(before.folders)))
+        return self._load(self._head(), self._folders_written(label))
+
+    def read_back(self, label: Label) -> DataFrame:
+        """The partitions to which the write with this label added rows, as they are now."""
+        head, added = self._head(), set(map(_partition_of, self._folders_written(label)))
+        return self._load(head, [own for own in head.folders if _partition_of(own) in added])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Only those partitions of the table in which ``rows`` would be stored."""
@@ -230,6 +248,11 @@ class FileTable:
         numbers = range(self.commit_count() + 1)
         return bisect_left(numbers, True, key=lambda n: self._commit_numbered(n).includes(label))
 
+    def _folders_written(self, label: Label) -> list[str]:
+        number = self._number_of(label)
+        before, commit = self._commit_numbered(number - 1), self._commit_numbered(number)
+        return sorted(set(commit.folders) - set(before.folders))
+
     def _load(self, head: _Commit, folders: Sequence[str], partitions: str = "true") -> DataFrame:
         if head.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
@@ -237,23 +260,25 @@ class FileTable:
         if not folders:
             return no_rows(self._spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        if head.layout is None:
+        if not head.layouts:
             return self._spark.read.schema(schema).parquet(*paths)
-        layout = Layout(**head.layout)
-        stored = StructType([*schema, *StructType.fromDDL(f"{layout.name} {layout.kind}")])
-        rows = self._spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
-        # This is always true, and lets Spark turn a value of the column into a partition filter.
-        placed = f"{layout.name} <=> {layout.expression}"
-        return rows.filter(f"{placed} AND {partitions}").selectExpr(*schema.names)
+        added = StructType.fromDDL(", ".join(f"{own.name} {own.kind}" for own in head.layouts))
+        reader = self._spark.read.schema(StructType([*schema, *added]))
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        # These are always true, and let Spark turn a value of a column into a partition filter.
+        placed = [f"{layout.name} <=> {layout.expression}" for layout in head.layouts]
+        return rows.filter(" AND ".join([*placed, partitions])).selectExpr(*schema.names)
 
     def _folders_near(self, head: _Commit, rows: DataFrame) -> list[str]:
-        if head.layout is None:
+        if not head.layouts:
             return head.folders
-        partition = Layout(**head.layout).expression
-        value = f"coalesce(string({partition}), '{_NULL_PARTITION}') AS value"
-        # One row per partition, of which a layout has few.
-        touched = {row.value for row in rows.selectExpr(value).distinct().collect()}
-        return [folder for folder in head.folders if folder.split("=")[-1] in touched]
+        path = " || '/' || ".join(
+            f"'{layout.name}=' || coalesce(string({layout.expression}), '{NULL_PARTITION}')"
+            for layout in head.layouts
+        )
+        # One row per partition, of which the layouts allow only so many.
+        touched = {row[0] for row in rows.selectExpr(path).distinct().collect()}
+        return [folder for folder in head.folders if _partition_of(folder) in touched]
 
     def _fitted(self, head: _Commit, rows: DataFrame) -> DataFrame:
         """The rows in the column order of the stored ones, whose types they must have."""
@@ -276,11 +301,14 @@ class FileTable:
 
     def _write(self, head: _Commit, rows: DataFrame, folder: str) -> list[str]:
         target = f"{self.path}/{folder}"
-        if head.layout is None:
-            rows.write.parquet(target)
-            return [folder]
-        # Rebalancing gives each partition a few files of even size, however large it is.
-        layout = Layout(**head.layout)
-        placed = rows.withColumn(layout.name, F.expr(layout.expression))
-        placed.hint("rebalance", layout.name).write.parquet(target, partitionBy=layout.name)
-        return [f"{folder}/{partition}" for partition in Folder(self._spark, target).names()]
+        names = [layout.name for layout in head.layouts]
+        if names:
+            # Rebalancing gives each partition a few files of even size, however large it is.
+            places = {layout.name: F.expr(layout.expression) for layout in head.layouts}
+            rows = rows.withColumns(places).hint("rebalance", *names)
+        rows.write.parquet(target, partitionBy=names or None)
+        written = [folder]
+        for _ in names:
+            listed = ((own, Folder(self._spark, f"{self.path}/{own}").names()) for own in written)
+            written = [f"{own}/{name}" for own, inner in listed for name in inner]
+        return written

@@ -6,7 +6,8 @@ from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.pricing import BAND, anchor_price, asked_price, min_max_restore
 from nightfare.models.tiers import tier_points
 from nightfare.operators import features, pricing, tiers
-from nightfare.operators.features import HOTEL, PRIOR_YEAR
+from nightfare.operators.features import PRIOR_YEAR
+from nightfare.operators.series import HOTEL
 from nightfare.operators.serving import HOTEL_NIGHT
 from nightfare.operators.skew import SizedGroups
 from nightfare.plans.extracts import daily_performance, occupancy_pace

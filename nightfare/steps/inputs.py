@@ -20,6 +20,7 @@ from nightfare.plans.extracts import (
 )
 from nightfare.session import materialize
 from nightfare.sources.catalog import Source, open_sources
+from nightfare.sources.delimited import read_sheets
 
 
 def source_table(spark: SparkSession, source: Source, table: str = "snapshots") -> DataFrame:
@@ -27,9 +28,10 @@ def source_table(spark: SparkSession, source: Source, table: str = "snapshots")
     return open_sources(spark, source)[table]
 
 
-def sheet_figures(spark: SparkSession, source: Source) -> DataFrame:
-    """The typed figures that pricing can take from the prior-year sheets."""
-    return accepted_sheet_rows(source_table(spark, source, "prior_year"))
+def sheet_figures(spark: SparkSession, source: Source, sheets: str | None = None) -> DataFrame:
+    """The typed figures that pricing can take from the prior-year table, or a folder of sheets."""
+    lines = read_sheets(spark, sheets) if sheets else source_table(spark, source, "prior_year")
+    return accepted_sheet_rows(lines)
 
 
 def whole_hotel_snapshots(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,7 +58,7 @@ def newest_snapshots_by_hotel(
 ) -> DataFrame:
     """The newest snapshots, once for each hotel of their company."""
     tables = open_sources(spark, source)
-    return attach_hotel(newest_snapshots(spark, tables, config), tables["hotels"])
+    return attach_hotel(newest_snapshots(spark, tables, config), tables.portfolio)
 
 
 def reported_revpar(

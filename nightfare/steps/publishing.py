@@ -19,7 +19,7 @@ from nightfare.sources.catalog import Source, open_sources
 def records_of_priced_rooms(spark: SparkSession, source: Source) -> DataFrame:
     """The history records that belong to the room type that their hotel prices today."""
     tables = open_sources(spark, source)
-    return scope_to_targets(tables["price_history"], tables["hotels"], "hotel_id", "room_type_id")
+    return scope_to_targets(tables["price_history"], tables.portfolio, "hotel_id", "room_type_id")
 
 
 def remaining_records(
@@ -93,7 +93,7 @@ def rows_to_append(
 
 def highest_version(spark: SparkSession, source: Source) -> DataFrame:
     """The version after which the next run would append."""
-    return history.max_version(open_sources(spark, source)["price_history"])
+    return open_sources(spark, source).max_version()
 
 
 def records_to_append(

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -13,6 +14,10 @@ from tests.support import assert_scalable
 # Tiny inputs never pay back the time that the optimizing compiler takes.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# A busy JVM beside the tests makes single examples slow now and then.
+hypothesis.settings.register_profile("beside spark", deadline=None)
+hypothesis.settings.load_profile("beside spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime
 from functools import cache
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightfare.definitions import sql_definition
-from nightfare.operators.skew import MAX_GROUP_ROWS_SETTING
+from nightfare.operators.skew import MAX_BROADCAST_ROWS_SETTING, MAX_GROUP_ROWS_SETTING
 from nightfare.sources.catalog import Sources, conform
 from nightfare.sources.schemas import DATE, SCHEMAS, TIMESTAMP
 
@@ -123,6 +124,23 @@ def group_limit(spark, max_rows):
     return settings(spark, {MAX_GROUP_ROWS_SETTING: str(max_rows)})
 
 
+def broadcast_limit(spark, max_rows):
+    """Within the block, more rows than this count as too many to broadcast."""
+    return settings(spark, {MAX_BROADCAST_ROWS_SETTING: str(max_rows)})
+
+
+def jobs_of(spark, action):
+    """How many Spark jobs an action starts, in any of its threads."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the duration of a block."""

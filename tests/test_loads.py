@@ -50,7 +50,7 @@ def test_quarantined_sheet_lines_keep_their_cells(spark, tmp_path):
     line = {"hotel_id": 1, "line_no": 2, **cells}
     load_prior_year(spark, sources(spark, prior_year=[line]), str(tmp_path))
     assert rows(written(spark, tmp_path, "prior_year_quarantine").read()) == [
-        (1, 2, " 2024-07-01", None, None, "9,5\n", "bad_number")
+        (1, 2, " 2024-07-01", None, None, "9,5\n", 4, None, "bad_number")
     ]
 
 
@@ -137,3 +137,4 @@ def test_a_rollback_serves_the_version_before_and_can_be_resumed(spark, tmp_path
     )
     history = rows(written(spark, tmp_path, "price_history").read(), "version", "price_index")
     assert_same_rows(history, [(1, 0.75)] + [(2, None)] * 4)
+    assert written(spark, tmp_path, "price_history").commit_count() == 2

@@ -6,16 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from nightfare.config import DEFAULT_RUN
+from nightfare.operators import scope
 from nightfare.plans.extracts import (
     daily_performance,
     holiday_adjusted_prices,
     occupancy_pace,
     stay_night_kpis,
 )
-from nightfare.plans.pricing import dynamic_prices
+from nightfare.plans.pricing import dynamic_prices, fresh_prices
+from nightfare.plans.run import fetch
 from nightfare.session import output_folder, shared_folder, stage, together
 from nightfare.sources.catalog import open_sources
-from tests.support import assert_scalable, plan_of, settings
+from tests.support import assert_matches_definition, assert_scalable, jobs_of, plan_of, settings
 
 
 @pytest.fixture
@@ -74,6 +77,24 @@ def test_pace_reads_the_log_once_and_only_its_occupancy(plans):
     assert "net_room_revenue" not in scan
 
 
+def test_pricing_and_the_overlay_need_no_shuffle_once_the_extracts_are_in_buckets(
+    spark, sample, monkeypatch
+):
+    monkeypatch.setattr(scope, "_MIN_HOTELS_PER_BUCKET", 4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        inputs = fetch(spark, sample)
+        prices = fresh_prices(inputs.performance, inputs.pace, DEFAULT_RUN, inputs.stored_prices)
+        plan = plan_of(prices)
+    assert plan.count("SortMergeJoin") == 3 and "Exchange" not in plan
+    assert_matches_definition(prices.drop("stored_index", "stored_price"), sample, "dynamic_prices")
+    assert not spark.catalog.listTables(pattern="nightfare*")
+
+
+@pytest.mark.parametrize("job, most", [(daily_performance, 18), (dynamic_prices, 29)])
+def test_sizes_are_measured_without_jobs_of_their_own(spark, sample, job, most):
+    assert jobs_of(spark, lambda: job(spark, sample).collect()) <= most
+
+
 def test_long_remarks_are_not_read(plans):
     (scan,) = scans(plans(stay_night_kpis), "bookings")
     assert "remark" not in scan

@@ -8,19 +8,33 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from nightfare.operators.bands import attach_master_bands, sized_master_bands
-from nightfare.operators.scope import attach_hotel
+from nightfare.operators.scope import Portfolio, attach_hotel
+from nightfare.operators.series import HotelSeries, look_up_by_key, look_up_by_series
 from nightfare.operators.skew import (
     SizedGroups,
     in_slices,
+    join_groups,
     join_summary,
     left_join_groups,
     mark_first,
     newest_candidates,
+    newest_rows,
     with_previous,
     with_running_total,
 )
 from nightfare.operators.timelines import join_as_of
-from tests.support import assert_same_rows, frame, group_limit, plan_of, rows, settings
+from nightfare.steps.publishing import records_with_bands
+from tests.cases import HOTEL, MASTER_ROOM, band, record
+from tests.support import (
+    assert_same_rows,
+    frame,
+    group_limit,
+    jobs_of,
+    plan_of,
+    rows,
+    settings,
+    sources,
+)
 
 
 def whole_key():
@@ -143,7 +157,8 @@ def test_slices_are_even_and_in_order_wherever_values_bunch_up(bulk):
 
 def test_a_snapshot_sent_very_often_is_ranked_in_many_tasks(bulk):
     copies = bulk.selectExpr("key", "id % 2 AS created_date")
-    kept = newest_candidates(copies, ["key"]).groupBy("created_date", F.input_file_name()).count()
+    candidates = newest_candidates(copies, ["key"]).rows
+    kept = candidates.groupBy("created_date", F.input_file_name()).count()
     moments, _, sizes = zip(*rows(kept))
     assert set(moments) == {1} and sum(sizes) == 150_000 and max(sizes) <= 50_000
 
@@ -173,3 +188,75 @@ def test_a_night_with_very_many_different_bands_gets_them_in_small_tasks(spark,
     banded = attach_master_bands(days, sized_master_bands(bands, room_types))
     sizes = task_sizes(banded, "(base_price IS NULL) = (considered_date = '1970-01-02')")
     assert sum(sizes) == 600_001 and max(sizes) <= 50_000
+
+
+def test_the_write_that_stages_groups_also_shows_that_they_fit(spark, steps):
+    found = []
+
+    def stage_and_ask():
+        groups = SizedGroups.staged(steps.filter("key != 0"), ["key"])
+        found.extend((groups.all_fit, groups.at_most))
+
+    assert jobs_of(spark, stage_and_ask) == 1
+    largest = max(size for key, size in rows(steps.groupBy("key").count()) if key)
+    assert found[0] and largest <= found[1] <= 100
+
+
+def test_a_crowded_or_absent_group_does_not_escape_the_measured_write(steps):
+    assert not SizedGroups.staged(steps.selectExpr("nullif(key, 0) AS key"), ["key"]).all_fit
+    assert SizedGroups.staged(steps.limit(0), ["key"]).at_most == 0
+
+
+def test_groups_are_counted_where_the_sketch_is_too_coarse(spark):
+    groups = SizedGroups.staged(spark.range(200_000), ["id"])
+    assert groups.at_most > 100 and groups.all_fit
+
+
+def test_the_newest_rows_of_crowded_and_ordinary_groups_are_those_of_a_window(steps):
+    log, counts = steps.selectExpr("*", "step DIV 400 AS created_date"), F.expr("step % 700 < 150")
+    newest = F.max(F.when(counts, log.created_date)).over(Window.partitionBy("key"))
+    expected = log.withColumn("newest", newest).filter("created_date = newest")
+    assert_same_rows(rows(newest_rows(log, ["key"], counts).rows), rows(expected, *log.columns))
+
+
+def test_a_join_on_a_grid_equals_the_plain_one(spark, steps):
+    keys = [0, 0, *[7] * 30, *[8] * 400, 9, -5, None]
+    left = frame(spark, "key int, name int", [(key, at % 3) for at, key in enumerate(keys)])
+    joined = join_groups(SizedGroups(left, ["key"]), SizedGroups(steps, ["key"]))
+    plain = left.join(steps, "key")
+    assert joined.columns == plain.columns
+    assert_same_rows(rows(joined), rows(plain))
+
+
+def test_a_night_with_many_records_and_many_bands_is_joined_in_small_tasks(spark):
+    tables = sources(
+        spark,
+        hotels=[HOTEL],
+        room_types=[MASTER_ROOM],
+        price_history=[record("2024-07-10", "2024-06-01", index) for index in range(1500)],
+        price_bands=[band("2024-07-10", base) for base in range(1500)],
+    )
+    with group_limit(spark, 50_000):
+        sizes = task_sizes(records_with_bands(spark, tables), "price_index + base_price >= 0")
+    assert sum(sizes) == 1500 * 1500 and max(sizes) <= 50_000
+
+
+def test_both_ways_of_looking_up_agree(spark, steps):
+    table = steps.groupBy("key", "value").agg(F.max("step").alias("last")).filter("last % 3 > 0")
+    ways = (look_up_by_series, look_up_by_key)
+    found = (rows(way(steps, table, ["key"], "value"), *steps.columns, "last") for way in ways)
+    assert_same_rows(*found)
+
+
+def test_a_crowded_hotel_leaves_its_bucket_and_the_others_keep_theirs(spark, steps):
+    def counted(days):
+        return days.groupBy("hotel_id", "value").count()
+
+    def noting(days):
+        shuffled.append("Exchange" in plan_of(counted(days)))
+        return counted(days)
+
+    days, shuffled = steps.withColumnRenamed("key", "hotel_id"), []
+    portfolio = Portfolio(spark.range(200).selectExpr("id", "id AS company_id"))
+    assert_same_rows(rows(HotelSeries(days, portfolio).apply(noting, noting)), rows(counted(days)))
+    assert shuffled == [False, True]

@@ -122,3 +122,18 @@ def test_the_slower_of_two_writers_fails_instead_of_undoing_the_faster(spark, st
     with pytest.raises(FileExistsError):
         stored.merge(nights(spark, [(JULY, 9)]), overtaken)
     assert_same_rows(rows(stored.read()), [*STORED, (JUNE, 8)])
+
+
+def test_with_two_levels_an_upsert_rewrites_only_the_pairs_that_it_touches(spark, tmp_path):
+    levels = Layout.by_month("night"), Layout.by_range("rooms", 10, 3)
+    values = [(night, rooms) for night in (JUNE, JULY, None) for rooms in (5, 15, 35, -15, None)]
+    stored = FileTable(spark, str(tmp_path), *levels).replace(nights(spark, values))
+    before = set(stored.current_folders())
+    stored.upsert(nights(spark, [(JULY, 6), (JUNE, 15)]), ["night", "rooms"])
+    assert_same_rows(rows(stored.read()), [*values, (JULY, 6)])
+    assert {Path(own).parts[-2:] for own in before - set(stored.current_folders())} == {
+        ("stay_month=2024-07-01", "rooms_range=0"),
+        ("stay_month=2024-06-01", "rooms_range=1"),
+    }
+    one_value = plan_of(stored.read().filter("rooms = 15"))
+    assert re.search(r"PartitionFilters: \[[^\]]*rooms_range", one_value)
