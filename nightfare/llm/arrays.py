@@ -24,6 +24,14 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(firsts, append=size)
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of integers. Small ones are sorted along with their index, for speed."""
+    shift = len(values).bit_length()
+    if np.bitwise_or.reduce(values) >> (63 - shift):
+        return np.argsort(values, kind="stable")
+    return np.sort(values << shift | np.arange(len(values))) & ((1 << shift) - 1)
+
+
 def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)

@@ -8,7 +8,8 @@ root, which holds the smoothed frequencies of single tokens.
 
 The tree grows with the corpus, so it is never gathered or broadcast. The documents are tokenized
 once, into blocks. Depth by depth, each block gets the corpus-wide counts of its own n-grams, and so
-ends up with just the part of the tree that it needs. Tokens and contexts go by 64-bit hashes.
+ends up with just the part of the tree that it needs. Tokens are told apart by a 64-bit hash. With
+its count, a token or context gets a short id, and longer n-grams are exact pairs of such ids.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightfare.llm.arrays import lists_of, offsets_of, ranges
+from nightfare.llm.arrays import lists_of, offsets_of, runs, stable_order
 from nightfare.llm.corpus import prepare, shard_count, text_of
 from nightfare.llm.totals import Question, each_block, pack, read_totals, unpack, with_totals
 from nightfare.llm.words import split_words, string_hashes
@@ -30,7 +31,7 @@ from nightfare.session import stage_in_buckets
 
 _BLOCKS = (
     "doc_ids array<long>, held_out array<boolean>, sizes array<long>, "
-    "vocabulary binary, codes binary, train_tokens long"
+    "hashes binary, vocabulary binary, codes binary, train_tokens long"
 )
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -41,7 +42,8 @@ _BLOCKS_PER_SHARD = 2
 _ROOT_PRIOR = 0.5
 # Divergences are summed as integers, so that the order of summing cannot change the tree.
 _UNITS_PER_NAT = 1024
-_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+# Blocks of this size leave room for twice the ranks that a shard can need.
+_MAX_BLOCK_BYTES, _RANK_BITS = 1 << 23, 24
 
 
 @dataclass(frozen=True)
@@ -60,11 +62,13 @@ class TreeSettings:
     min_count: int = 32
     min_divergence: float = 16.0
     discount: float = 0.9
-    block_bytes: int = 8 << 20
+    block_bytes: int = _MAX_BLOCK_BYTES
 
     def __post_init__(self) -> None:
         if self.max_depth < 0 or self.min_count < 1 or not 0 < self.discount < 1:
             raise ValueError("Needs max_depth >= 0, min_count >= 1 and 0 < discount < 1")
+        if not 0 < self.block_bytes <= _MAX_BLOCK_BYTES:
+            raise ValueError(f"block_bytes must lie between 1 and {_MAX_BLOCK_BYTES}")
 
 
 def score_documents(
@@ -93,18 +97,22 @@ def score_documents(
     )
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
     shards = shard_count(size, _BLOCKS_PER_SHARD * settings.block_bytes)
-    blocks = rows.mapInArrow(partial(_tokenize, settings.block_bytes), _BLOCKS)
+    blocks = rows.mapInArrow(partial(_tokenize, settings.block_bytes, shards), _BLOCKS)
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
     blocks = stage_in_buckets(blocks, "block", shards)
 
-    tree = _Tree(settings, blocks.agg(F.sum("train_tokens")).first()[0] or 0)
+    tree = _Tree(settings, shards, blocks.agg(F.sum("train_tokens")).first()[0] or 0)
     for depth in range(settings.max_depth + 1):
-        blocks = with_totals(blocks, partial(tree.count_grams, depth), f"counts_{depth}", shards)
-    blocks = with_totals(blocks, tree.weigh_contexts, "contexts", shards)
+        ask, needed = partial(tree.count_grams, depth), settings.min_count if depth else 0
+        counted = with_totals(blocks, shards, f"counts_{depth}", ask, ranked_from=needed)
+        blocks = counted.drop("hashes")
+    blocks = with_totals(blocks, shards, "successors", tree.weigh_contexts, tree.test_contexts)
     return blocks.mapInArrow(lambda batches: map(tree.score, each_block(batches)), _SCORES)
 
 
-def _tokenize(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenize(
+    block_bytes: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for batch in batches:
         rows_per_piece = max(len(batch) * block_bytes // max(batch.nbytes, 1), 1)
@@ -112,106 +120,130 @@ def _tokenize(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             pending.append(batch.slice(first, rows_per_piece))
             size += pending[-1].nbytes
             if size >= block_bytes:
-                yield _block_of(pa.concat_batches(pending))
+                yield _block_of(pa.concat_batches(pending), shards)
                 pending, size = [], 0
     if pending:
-        yield _block_of(pa.concat_batches(pending))
+        yield _block_of(pa.concat_batches(pending), shards)
 
 
-def _block_of(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The rows as one. The end token, spelled as the empty word, also stands before each text."""
+def _block_of(rows: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+    """The rows as one. The end token, spelled as the empty word, also stands before each text.
+
+    The vocabulary lists the shard and frequency of each distinct token, in order of their hashes.
+    The codes number the tokens from the most frequent on, which makes them compress well.
+    """
     words = split_words(pc.ascii_lower(rows["text"]))
-    sizes = np.diff(words.offsets) + 1
-    vocabulary = pa.concat_arrays([pa.array([""]), words.vocabulary])
+    sizes, tokens = np.diff(words.offsets) + 1, np.insert(words.codes + 1, words.offsets, 0)
+    spelled = pa.concat_arrays([pa.array([""]), words.vocabulary])
+    hashes, by_hash = np.unique(string_hashes(spelled).view(np.int64), return_inverse=True)
+    tokens = by_hash[tokens]
+    frequencies = np.bincount(tokens)
     listed = {"doc_ids": rows["doc_id"], "held_out": rows["held_out"], "sizes": sizes}
     return pa.record_batch(
         {name: lists_of(values, [len(rows)]) for name, values in listed.items()}
         | {
-            "vocabulary": [pack(string_hashes(vocabulary))],
-            "codes": [pack(np.insert(words.codes.astype(np.int64) + 1, words.offsets, 0))],
+            "hashes": [pack(np.diff(hashes, prepend=0))],
+            "vocabulary": [pack(((hashes >> 32) + 2**31) * shards >> 32, frequencies)],
+            "codes": [pack(stable_order(_commonest_first(frequencies))[tokens])],
             "train_tokens": [sizes[~rows["held_out"].to_numpy(zero_copy_only=False)].sum()],
         }
     )
 
 
+def _commonest_first(frequencies: np.ndarray) -> np.ndarray:
+    return stable_order(frequencies.max() - frequencies)
+
+
 @dataclass
 class _Level:
     """The n-grams of a block that consist of a frequent context of one depth and a next token.
 
     The token at each of ``places`` ends the n-gram whose number is in ``grams``. The other fields
     have an entry per distinct n-gram. Its ``context`` and its ``suffix``, which lacks the oldest
-    token, are n-grams of the level before.
+    token, are n-grams of the level before. The last three are its `Totals`.
     """
 
     places: np.ndarray
     grams: np.ndarray
-    keys: np.ndarray
+    shards: np.ndarray
+    keys: np.ndarray | None = None
     context: np.ndarray | None = None
     suffix: np.ndarray | None = None
     counts: np.ndarray | None = None
     owns: np.ndarray | None = None
+    ranks: np.ndarray | None = None
 
 
 class _Tree:
     """The steps that grow and apply the tree, each on one block with the answers it has so far."""
 
-    def __init__(self, settings: TreeSettings, train_tokens: int) -> None:
-        self._settings, self._train_tokens = settings, train_tokens
+    def __init__(self, settings: TreeSettings, shards: int, train_tokens: int) -> None:
+        self._settings, self._shards, self._train_tokens = settings, shards, train_tokens
 
     def count_grams(self, depth: int, block: pa.StructScalar) -> Question:
         """How often the block's training texts hold each of its n-grams of this depth."""
         level = self._levels(block, depth)[-1]
         trains = np.append(False, np.repeat(~_listed(block, "held_out"), _listed(block, "sizes")))
-        counts = np.bincount(level.grams[trains[level.places]], minlength=len(level.keys))
-        return level.keys, counts[None]
+        counts = np.bincount(level.grams[trains[level.places]], minlength=len(level.shards))
+        keys = level.keys if depth else unpack(block["hashes"]).cumsum()
+        return Question(level.shards, keys, [counts])
 
     def weigh_contexts(self, block: pa.StructScalar) -> Question:
-        """The block's share of each candidate's distinct next tokens, and of its gain.
-
-        A context gains over its parent whenever a next token comes again. What its first
-        occurrences lose is settled in `_retained`, once their number is known.
-        """
+        """The block's share of what `test_contexts` needs, for the root and then each candidate."""
         levels = self._levels(block, self._settings.max_depth)
-        keys, slots = self._candidates(levels)
-        shares = np.zeros((2, len(keys)), np.int64)
-        shares[0, 0] = np.count_nonzero(levels[0].counts[levels[0].owns])
+        known = np.count_nonzero(levels[0].counts[levels[0].owns])
+        parts = [np.array([[0], [0], [0], [known], [0]])]
         parent_odds = levels[0].counts / max(self._train_tokens, 1)
-        for (shorter, level), slot in zip(pairwise(levels), slots):
+        for depth, (shorter, level) in enumerate(pairwise(levels), 1):
             totals = shorter.counts[level.context]
-            own = np.flatnonzero(level.owns & (level.counts > 0))
-            odds = (level.counts[own] - self._settings.discount) / totals[own]
-            gains = (level.counts[own] - 1) * np.log(odds / parent_odds[level.suffix[own]])
-            asked = slot[level.context[own]]
-            np.add.at(shares[0], asked, 1)
-            np.add.at(shares[1], asked, np.rint(gains * _UNITS_PER_NAT).astype(np.int64))
+            successors, gains = np.zeros((2, len(shorter.counts)), np.int64)
+            np.add.at(successors, level.context[level.owns & (level.counts > 0)], 1)
+            again = np.flatnonzero(level.owns & (level.counts > 1))
+            odds = (level.counts[again] - self._settings.discount) / totals[again]
+            nats = (level.counts[again] - 1) * np.log(odds / parent_odds[level.suffix[again]])
+            np.add.at(gains, level.context[again], np.rint(nats * _UNITS_PER_NAT).astype(np.int64))
             parent_odds = level.counts / totals
-        return keys, shares
+
+            keys, used = depth << _RANK_BITS | shorter.ranks, _contexts_of(level)
+            columns = (shorter.shards, keys, shorter.counts * shorter.owns, successors, gains)
+            parts.append(np.stack([column[used] for column in columns]))
+        shards, keys, *shares = np.hstack(parts)
+        return Question(shards, keys, shares)
+
+    def test_contexts(
+        self, counts: np.ndarray, successors: np.ndarray, gains: np.ndarray
+    ) -> np.ndarray:
+        """The number of distinct next tokens of each retained context, and 0 for the others.
+
+        The divergence is the log-likelihood ratio of a context to its parent. Its plain estimate
+        would retain every context, as most next tokens are seen once. So a context ``gains`` only
+        when a next token comes again. The first time, that token gets just the share of its
+        parent's probability that the discounts have freed. The root comes without a count.
+        """
+        freed = self._settings.discount * successors.clip(1) / counts.clip(1)
+        divergences = gains / _UNITS_PER_NAT + successors * np.log(freed)
+        return successors * ((counts == 0) | (divergences >= self._settings.min_divergence))
 
     def score(self, block: pa.StructScalar) -> pa.RecordBatch:
         """The scores of the block's documents."""
         levels, discount = self._levels(block, self._settings.max_depth), self._settings.discount
-        successors, gains = read_totals(block["contexts"], 2).sums
-        root, vocabulary_size = levels[0], successors[0]
+        root, (vocabulary_size, *tested) = levels[0], self._successors(block, levels)
         mass = self._train_tokens + _ROOT_PRIOR * (vocabulary_size + 1)
-        odds, states = (root.counts + _ROOT_PRIOR) / mass, np.zeros(len(root.keys), np.int64)
+        odds, states = (root.counts + _ROOT_PRIOR) / mass, np.zeros(len(root.counts), np.int16)
         base = np.log10(odds)[root.grams]
-        scores, depths = base.copy(), np.zeros(len(base), np.int64)
-
-        slots = self._candidates(levels)[1]
-        for depth, ((shorter, level), slot) in enumerate(zip(pairwise(levels), slots), 1):
-            asked, totals = slot[level.context], shorter.counts[level.context]
-            retained = self._retained(totals, successors[asked], gains[asked])
-            freed, inherited = discount * successors[asked], odds[level.suffix]
-            smoothed = ((level.counts - discount).clip(0) + freed * inherited) / totals
-            odds = np.where(retained, smoothed, inherited)
-            states = np.where(retained, depth, states[level.suffix])
+        scores, depths = base.copy(), np.zeros(len(base), np.int16)
+        for depth, ((shorter, level), own) in enumerate(zip(pairwise(levels), tested), 1):
+            successors, inherited = own[level.context], odds[level.suffix]
+            smoothed = (level.counts - discount).clip(0) + discount * successors * inherited
+            odds = np.where(successors, smoothed / shorter.counts[level.context], inherited)
+            states = np.where(successors, depth, states[level.suffix])
             scores[level.places] = np.log10(odds)[level.grams]
             depths[level.places] = states[level.grams]
 
         sizes = _listed(block, "sizes")
-        per_token = ((root.counts > 0).astype(np.int64)[root.grams], base, scores, depths)
         known, base, scores, depths = (
-            np.add.reduceat(values, offsets_of(sizes)[:-1] + 1) for values in per_token
+            np.add.reduceat(values, offsets_of(sizes)[:-1] + 1)
+            for values in ((root.counts > 0)[root.grams], base, scores, depths)
         )
         return pa.record_batch(
             {
@@ -227,55 +259,61 @@ class _Tree:
             }
         )
 
-    def _retained(
-        self, totals: np.ndarray, successors: np.ndarray, gains: np.ndarray
-    ) -> np.ndarray:
-        """The divergence test, on the log-likelihood ratio of a context to its parent.
-
-        The plain Kullback-Leibler estimate would retain every context, as most next tokens are
-        seen once. So a token's first occurrence counts as unforeseen: it gets only the share of
-        its parent's probability that the discounts have freed.
-        """
-        unforeseen = successors * np.log(self._settings.discount * successors / totals)
-        return gains / _UNITS_PER_NAT + unforeseen >= self._settings.min_divergence
+    def _successors(self, block: pa.StructScalar, levels: list[_Level]) -> Iterator[np.ndarray]:
+        """What `test_contexts` found for the root, and then for the n-grams of each inner level."""
+        used = [_contexts_of(level) for level in levels[1:]]
+        shards = [[0], *(shorter.shards[own] for shorter, own in zip(levels, used))]
+        found = read_totals(block["successors"], np.concatenate(shards)).totals
+        of_root, *others = np.split(found, offsets_of([len(own) for own in shards])[1:-1])
+        yield of_root
+        for shorter, own, successors in zip(levels, used, others):
+            yield np.bincount(own, successors, len(shorter.counts))
 
     def _levels(self, block: pa.StructScalar, max_depth: int) -> list[_Level]:
         """The block's n-grams down to a depth, with their counts as far as they have come back."""
-        sizes, codes = _listed(block, "sizes"), unpack(block["codes"])
-        tokens_before = np.append(-1, ranges(np.zeros_like(sizes), sizes))
-        keys, grams = np.unique(unpack(block["vocabulary"]).view(np.uint64), return_inverse=True)
-        root = level = _Level(np.arange(len(codes)), grams[codes], keys)
-        levels = []
+        shards, frequencies = unpack(block["vocabulary"])
+        tokens = _commonest_first(frequencies)[unpack(block["codes"])[0]]
+        is_word = np.ones(len(tokens), bool)
+        is_word[offsets_of(_listed(block, "sizes"))] = False
+        levels = [_Level(np.arange(len(tokens)), tokens, shards)]
         for depth in range(max_depth + 1):
             if depth:
-                level = self._deeper(level, root, tokens_before >= depth - 1)
+                # An end token alone is the context of a first word; no longer one ends in it.
+                levels.append(self._deeper(levels[-1], levels[0], is_word | (depth == 1)))
             if f"counts_{depth}" in block:
-                totals = read_totals(block[f"counts_{depth}"], 1)
-                level.counts, level.owns = totals.sums[0], totals.owns
-            levels.append(level)
+                level, answers = levels[-1], block[f"counts_{depth}"]
+                level.counts, level.owns, level.ranks = read_totals(answers, level.shards)
         return levels
 
-    def _deeper(self, level: _Level, root: _Level, has_room: np.ndarray) -> _Level:
+    def _deeper(self, level: _Level, root: _Level, can_end: np.ndarray) -> _Level:
         """The next level: each frequent n-gram is the context of the token after it."""
-        frequent = (level.counts >= self._settings.min_count)[level.grams[:-1]]
-        follows = frequent & (np.diff(level.places) == 1) & has_room[level.places[1:]]
-        before = np.flatnonzero(follows)
-        places = level.places[before + 1]
-        keys = level.keys[level.grams[before]] * _HASH_BASE + root.keys[root.grams[places]]
-        keys, grams = np.unique(keys, return_inverse=True)
-        examples = np.empty(len(keys), np.int64)
-        examples[grams] = before
-        return _Level(places, grams, keys, level.grams[examples], level.grams[examples + 1])
-
-    def _candidates(self, levels: list[_Level]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The keys of the contexts in use, the root's first, and the slots of each level's."""
-        used = [np.flatnonzero(np.bincount(level.context)) for level in levels[1:]]
-        listed = [np.zeros(1, np.uint64), *(level.keys[own] for level, own in zip(levels, used))]
-        keys, found = np.unique(np.concatenate(listed), return_inverse=True)
-        slots = [np.zeros(len(level.keys), np.int64) for level in levels[:-1]]
-        for slot, own, first in zip(slots, used, offsets_of([len(own) for own in listed])[1:]):
-            slot[own] = found[first : first + len(own)]
-        return keys, slots
+        frequent = np.flatnonzero(level.counts >= self._settings.min_count)
+        ids = level.ranks[frequent] * self._shards + level.shards[frequent]
+        by_id = stable_order(ids)
+        frequent, ids, numbers = frequent[by_id], ids[by_id], np.full(len(level.counts), -1)
+        numbers[frequent] = np.arange(len(frequent))
+        numbers = numbers[level.grams[:-1]]
+        follows = (numbers >= 0) & (np.diff(level.places) == 1) & can_end[level.places[:-1]]
+        after = np.flatnonzero(follows) + 1
+        places = level.places[after]
+
+        bits = len(root.counts).bit_length()
+        pairs = numbers[follows] << bits | root.grams[places]
+        order, grams = stable_order(pairs), np.empty_like(pairs)
+        pairs = pairs[order]
+        firsts, copies = runs(pairs)
+        grams[order] = np.repeat(np.arange(len(firsts)), copies)
+        numbers, tokens = pairs[firsts] >> bits, pairs[firsts] & ((1 << bits) - 1)
+
+        # Given the context, the shard of an n-gram tells that of its token, so a rank is enough.
+        context = frequent[numbers]
+        shards = (level.shards[context] + root.shards[tokens]) % self._shards
+        keys = ids[numbers] << _RANK_BITS | root.ranks[tokens]
+        return _Level(places, grams, shards, keys, context, level.grams[after[order[firsts]]])
+
+
+def _contexts_of(level: _Level) -> np.ndarray:
+    return np.flatnonzero(np.bincount(level.context))
 
 
 def _listed(block: pa.StructScalar, column: str) -> np.ndarray:

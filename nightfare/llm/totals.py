@@ -1,13 +1,14 @@
 """Corpus-wide totals for the keys of each block of documents, without a broadcast or a hot key.
 
-A block adds up its own values per key and sends each range of keys to its shard. The shard adds up
-what all blocks sent, and answers each block in the order of its question, so answers need no keys.
-However common a key is, a shard gets it once per block. Questions and answers travel as packed
-columns, a few bytes per key, where a row per key would take some twenty.
+A block adds up its own values per key and sends each key to its shard. The shard adds up what all
+blocks sent, and answers each block in the order of its question, so answers need no keys. However
+common a key is, a shard gets it once per block. Questions and answers travel as packed columns, a
+few bytes per key, where a row per key would take some twenty.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,31 +16,52 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightfare.llm.arrays import offsets_of, runs
+from nightfare.llm.arrays import offsets_of, runs, stable_order
 from nightfare.session import stage_in_buckets
 
-# A block's distinct unsigned hashes in ascending order, and one or more rows of integers for them.
-Question = tuple[np.ndarray, np.ndarray]
 
+class Question(NamedTuple):
+    """Keys, distinct and ascending within each of their shards, and rows of values for them."""
 
-@dataclass(frozen=True)
-class Totals:
-    """The sums over all blocks. Of the blocks that ask for a key, exactly one ``owns`` it."""
+    shards: np.ndarray
+    keys: np.ndarray
+    values: list[np.ndarray]
 
-    sums: np.ndarray
+
+class Totals(NamedTuple):
+    """Per key: its total, whether this is the one block that ``owns`` it, and its rank.
+
+    Ranks count from 1 in each shard, so a shard and a rank are a short, exact name for a key.
+    """
+
+    totals: np.ndarray
     owns: np.ndarray
+    ranks: np.ndarray
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """64-bit integers, compressed after grouping their bytes by significance."""
-    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+def pack(*rows: np.ndarray) -> bytes:
+    """Equally long rows of 64-bit integers. Each byte in use is compressed as its own plane."""
+    compressor, widths, packed = zstandard.ZstdCompressor(level=1).compressobj(), [], []
+    for row in rows:
+        numbers = row.astype("<u8")
+        widths.append(max(math.ceil(int(numbers.max(initial=0)).bit_length() / 8), 1))
+        for plane in numbers.view(np.uint8).reshape(-1, 8).T[: widths[-1]]:
+            packed.append(compressor.compress(plane.tobytes()))
+            packed.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([bytes([len(rows), *widths]), *packed, compressor.flush()])
 
 
 def unpack(packed: pa.Scalar) -> np.ndarray:
-    """The integers that were given to `pack`, flat and signed."""
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view(np.int64).ravel()
+    """The rows that were given to `pack`, as signed integers."""
+    data = packed.as_py()
+    widths, body = data[1 : data[0] + 1], data[data[0] + 1 :]
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(body), np.uint8)
+    planes = planes.reshape(sum(widths), -1)
+    rows = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
+    places = ((row, byte) for row, width in enumerate(widths) for byte in range(width))
+    for (row, byte), plane in zip(places, planes):
+        rows[row, :, byte] = plane
+    return rows.view("<i8")[:, :, 0]
 
 
 def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
@@ -49,25 +71,32 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
 
 
 def with_totals(
-    blocks: DataFrame, ask: Callable[[pa.StructScalar], Question], name: str, shards: int
+    blocks: DataFrame,
+    shards: int,
+    name: str,
+    ask: Callable[[pa.StructScalar], Question],
+    total: Callable[..., np.ndarray] = lambda sums: sums,
+    ranked_from: float = math.inf,
 ) -> DataFrame:
     """Add the column ``name``, from which `read_totals` gets the answer to what each block asks.
 
-    The blocks must be staged in ``shards`` buckets by their column ``block``. The answers are
+    ``total`` makes one number of a key's sums, and keys whose total reaches ``ranked_from`` get a
+    rank. The blocks must be staged in ``shards`` buckets by their column ``block``. The answers are
     staged likewise, so the blocks themselves are never shuffled.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches):
-            keys, values = ask(block)
-            if len(keys):
-                yield _addressed(block["block"].as_py(), keys, values, shards)
+            yield _addressed(block["block"].as_py(), ask(block))
+
+    def answer(questions: pa.Table) -> pa.Table:
+        return _answered(questions, total, ranked_from)
 
     answers = (
-        blocks.mapInArrow(send, "shard long, block long, steps binary, values binary")
+        blocks.mapInArrow(send, "shard long, block long, question binary")
         .repartition(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(_answer, "shard long, block long, answer binary")
+        .applyInArrow(answer, "shard long, block long, answer binary")
         .repartition(shards, "block")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("shard", "answer")))["answer"].alias(name))
@@ -75,41 +104,52 @@ def with_totals(
     return blocks.join(stage_in_buckets(answers, "block", shards).hint("merge"), "block", "left")
 
 
-def read_totals(answers: pa.ListScalar, rows: int) -> Totals:
-    """The answer to a question with that many rows of values."""
-    parts = [unpack(own).reshape(rows + 1, -1) for own in answers.values or ()]
-    whole = np.hstack([np.empty((rows + 1, 0), np.int64), *parts])
-    return Totals(whole[:-1], whole[-1] == 1)
+def read_totals(answers: pa.ListScalar, shards: np.ndarray) -> Totals:
+    """The answer to a question whose keys went to these shards."""
+    order, done = stable_order(shards), 0
+    found = Totals(*(np.empty(len(order), kind) for kind in (np.int64, bool, np.int64)))
+    for totals, owns, steps in map(unpack, answers.values or ()):
+        asked = order[done : done + len(totals)]
+        found.totals[asked], found.owns[asked], found.ranks[asked] = totals, owns, steps.cumsum()
+        done += len(asked)
+    return found
 
 
-def _addressed(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
+def _addressed(block: int, question: Question) -> pa.RecordBatch:
     """One row for each shard that a question concerns. Keys go as steps from the one before."""
-    targets = ((keys >> 32) * shards >> 32).astype(np.int64)
-    firsts, sizes = runs(targets)
-    spans = [slice(first, first + size) for first, size in zip(firsts, sizes)]
+    order = stable_order(question.shards)
+    firsts, _ = runs(question.shards[order])
+    packed = [
+        pack(np.diff(question.keys[own], prepend=0), *(row[own] for row in question.values))
+        for own in np.split(order, firsts)[1:]
+    ]
     return pa.record_batch(
         {
-            "shard": targets[firsts],
+            "shard": question.shards[order[firsts]],
             "block": np.full(len(firsts), block),
-            "steps": [pack(np.diff(keys[span], prepend=np.uint64(0))) for span in spans],
-            "values": [pack(values[:, span].astype(np.int64)) for span in spans],
+            "question": pa.array(packed, pa.binary()),
         }
     )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
+def _answered(questions: pa.Table, total: Callable, ranked_from: float) -> pa.Table:
     """Add up a shard's questions. The first block owns a key, so a retry answers the same."""
     questions = questions.sort_by("block")
-    keys = [unpack(steps).cumsum() for steps in questions["steps"]]
-    sizes = [len(own) for own in keys]
-    values = np.hstack([unpack(own).reshape(-1, n) for own, n in zip(questions["values"], sizes)])
-
-    keys = np.concatenate(keys)
-    order = np.argsort(keys, kind="stable")
+    parts = list(map(unpack, questions["question"]))
+    for steps, *_ in parts:
+        np.cumsum(steps, out=steps)
+    cuts = offsets_of([part.shape[1] for part in parts])[1:-1]
+    keys, *values = np.hstack(parts)
+    del parts
+
+    order = stable_order(keys)
     firsts, askers = runs(keys[order])
-    answers = np.zeros((len(values) + 1, len(keys)), np.int64)
-    for answer, own in zip(answers, values):
-        answer[order] = np.repeat(np.add.reduceat(own[order], firsts), askers)
-    answers[-1, order[firsts]] = 1
-    packed = [pack(own) for own in np.split(answers, offsets_of(sizes)[1:-1], axis=1)]
+    totals = total(*(np.add.reduceat(own[order], firsts) for own in values))
+    ranks = np.where(totals >= ranked_from, np.cumsum(totals >= ranked_from), 0)
+    numbers, owns = np.empty_like(order), np.zeros(len(order), bool)
+    numbers[order], owns[order[firsts]] = np.repeat(np.arange(len(firsts)), askers), True
+    packed = [
+        pack(totals[asked], owned, np.diff(np.maximum.accumulate(ranks[asked]), prepend=0))
+        for asked, owned in zip(np.split(numbers, cuts), np.split(owns, cuts))
+    ]
     return questions.select(["shard", "block"]).append_column("answer", pa.array(packed))

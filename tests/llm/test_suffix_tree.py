@@ -103,7 +103,8 @@ def phrased_corpus():
 
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)))
 def test_packed_integers_come_back(numbers):
-    assert unpack(pa.scalar(pack(np.array(numbers, np.int64)))).tolist() == numbers
+    both = [numbers, [number % 300 for number in numbers]]
+    assert unpack(pa.scalar(pack(*np.array(both, np.int64)))).tolist() == both
 
 
 def test_every_state_is_a_distribution_over_the_known_tokens_and_one_unknown():
