@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import Context, ContextVar, copy_context
 from typing import Any
 from weakref import WeakSet
 
@@ -12,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nightfare.sources.files import Folder
+from nightfare.sources.files import PASSING, ScratchFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _HOT_KEY_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -37,6 +39,7 @@ SESSION_SETTINGS = {
 }
 
 _materialized: WeakSet[DataFrame] = WeakSet()
+_scoped: ContextVar[list[ScratchFolder]] = ContextVar("scoped")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -79,10 +82,27 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one, which is removed when the application ends."""
-    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    Folder(spark, path).create_until_exit()
-    return path
+    """A new folder in the shared one, kept until its `scratch_scope` or the application ends."""
+    return _new_scratch(spark).path
+
+
+def _new_scratch(spark: SparkSession) -> ScratchFolder:
+    folder = ScratchFolder(spark, shared_folder(spark))
+    _scoped.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all that was staged within the block at its end. Write its results elsewhere."""
+    made: list[ScratchFolder] = []
+    outer = _scoped.set(made)
+    try:
+        yield
+    finally:
+        _scoped.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -91,7 +111,8 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     If one fails, the others are awaited before its error is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherited = (inheritable_thread_target(spark)(step) for step in steps)
+        started = [pool.submit(copy_context().run, step) for step in inherited]
     return [step.result() for step in started]
 
 
@@ -136,6 +157,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_for_good(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, but kept until the application ends even inside a `scratch_scope`."""
+    return Context().run(stage, rows)
+
+
 def stage_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Like ``stage``, but in buckets by ``key``, so that work per key needs no further shuffle.
 
@@ -143,10 +169,49 @@ def stage_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     first. Spark knows buckets only through its catalog. The entry is dropped at once; the files and
     the returned DataFrame outlast it.
     """
-    spark, name = rows.sparkSession, f"nightfare_{uuid.uuid4().hex}"
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.bucketBy(min(buckets, _MAX_BUCKETS), key).saveAsTable(name, "parquet", path=path)
-    try:
+    spark, writer = rows.sparkSession, rows.write.bucketBy(min(buckets, _MAX_BUCKETS), key)
+    with _table_name(spark) as name:
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark))
         return spark.table(name)
+
+
+@contextmanager
+def staged_for_now(
+    rows: DataFrame, key: str, buckets: int, column: str
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Like `stage_in_buckets`, for rows with a large ``column`` that is needed only in the block.
+
+    One write gives two tables: the rows without that column, which stay, and the key with it.
+    """
+    spark, lasting, buckets = rows.sparkSession, rows.drop(column), min(buckets, _MAX_BUCKETS)
+    folder = _new_scratch(spark)
+    halves = rows.selectExpr("*", f"explode(array(0, 1)) AS {PASSING}").selectExpr(
+        key,
+        *(f"if({PASSING} = 0, {own}, NULL) AS {own}" for own in lasting.columns if own != key),
+        f"if({PASSING} = 1, {column}, NULL) AS {column}",
+        PASSING,
+    )
+    with _table_name(spark) as both, _table_name(spark) as name:
+        writer = halves.write.partitionBy(PASSING).bucketBy(buckets, key)
+        writer.saveAsTable(both, "parquet", path=folder.path)
+        columns = ", ".join(f"{own} {kind}" for own, kind in lasting.dtypes)
+        location = f"{folder.path}/{PASSING}=0"
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location!r} "
+            f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
+        )
+        lasting = spark.table(name)
+    passing = spark.read.schema(halves.select(key, column, PASSING).schema).parquet(folder.path)
+    try:
+        yield lasting, passing.filter(f"{PASSING} = 1").drop(PASSING)
+    finally:
+        folder.remove_passing()
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    name = f"nightfare_{uuid.uuid4().hex}"
+    try:
+        yield name
     finally:
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from nightfare.operators.history import max_version
 from nightfare.operators.scope import Portfolio, priced_hotels, scope_to_targets
-from nightfare.session import Once, materialize, split_hot_keys, stage
+from nightfare.session import Once, materialize, split_hot_keys, stage_for_good
 from nightfare.sources.footers import highest_in_footers
 from nightfare.sources.id_ranges import IdRanges
 from nightfare.sources.schemas import DOUBLE, SCHEMAS, SchemaError, check_schema
@@ -102,7 +102,7 @@ class Sources:
 
     def copied(self) -> Sources:
         """These sources, each copied once on first use, so that a job sees one state of each."""
-        return Sources(lambda table: stage(self[table]), self._find_max_version)
+        return Sources(lambda table: stage_for_good(self[table]), self._find_max_version)
 
     def for_priced_hotels(self) -> Sources:
         """These sources with only the hotels that price a room type, and only their snapshots."""

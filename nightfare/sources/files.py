@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+PASSING = "_passing"
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk, which need not exist yet."""
@@ -13,6 +15,11 @@ class Folder:
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def location(self) -> str:
+        """The full path, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         if not self._files.exists(self._path):
@@ -23,12 +30,6 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._make_path(self._path, name))
 
-    def create_until_exit(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path) or not self._files.mkdirs(self._path):
-            raise FileExistsError(f"{self._path.toString()} could not be made anew")
-        self._files.deleteOnExit(self._path)
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._make_path(self._path, name))
         try:
@@ -51,3 +52,22 @@ class Folder:
         source, target = (self._make_path(self._path, name) for name in (old, new))
         if self.holds(new) or not self._files.rename(source, target):
             raise FileExistsError(f"{target.toString()} was written by someone else")
+
+
+class ScratchFolder(Folder):
+    """A new folder inside ``parent``, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        if self._files.exists(self._path) or not self._files.mkdirs(self._path):
+            raise FileExistsError(f"{self.path} could not be made anew")
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+    def remove_passing(self) -> None:
+        """Remove only the partition of the rows that were written here with `PASSING` set to 1."""
+        self._files.delete(self._make_path(self._path, f"{PASSING}=1"), True)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightfare.session import no_rows, output_folder
+from nightfare.session import no_rows, output_folder, scratch_scope
 from nightfare.sources.catalog import Source, conform, open_sources
 from nightfare.sources.files import Folder
 from nightfare.sources.schemas import SCHEMAS
@@ -76,7 +76,8 @@ class Feed:
         def hand_over(batch: DataFrame, number: int) -> None:
             # A stateful stream turns adaptive execution off in its copy of the session. The union
             # brings the batch back into the job's own.
-            write(no_rows(self._spark, batch.schema).union(batch), number)
+            with scratch_scope():
+                write(no_rows(self._spark, batch.schema).union(batch), number)
 
         writer = (
             updates.writeStream.outputMode("update")

@@ -1,6 +1,8 @@
 """What reaches the scans, and where intermediate data goes."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,15 @@ from nightfare.plans.extracts import (
 )
 from nightfare.plans.pricing import dynamic_prices, fresh_prices
 from nightfare.plans.run import fetch
-from nightfare.session import output_folder, shared_folder, stage, together
+from nightfare.session import (
+    output_folder,
+    scratch_scope,
+    shared_folder,
+    stage,
+    stage_for_good,
+    staged_for_now,
+    together,
+)
 from nightfare.sources.catalog import open_sources
 from tests.support import assert_matches_definition, assert_scalable, jobs_of, plan_of, settings
 
@@ -134,3 +144,26 @@ def test_steps_that_run_together_keep_their_order_properties_and_errors(spark):
     assert together(spark, *steps) == [1, "inherited"]
     with pytest.raises(ZeroDivisionError):
         together(spark, *steps, lambda: 1 / 0)
+
+
+def is_on_disk(staged):
+    return all(Path(urlparse(file).path).exists() for file in staged.inputFiles())
+
+
+def test_a_scope_removes_what_was_staged_in_it_by_any_thread_and_nothing_else(spark):
+    numbers = spark.range(3)
+    earlier = stage(numbers)
+    with scratch_scope():
+        own, (threaded,) = stage(numbers), together(spark, lambda: stage(numbers))
+        lasting = stage_for_good(numbers)
+        assert is_on_disk(own) and is_on_disk(threaded)
+    assert list(map(is_on_disk, (earlier, own, threaded, lasting))) == [True, False, False, True]
+
+
+def test_a_column_staged_for_now_goes_while_the_others_stay_in_their_buckets(spark):
+    numbers = spark.range(20).selectExpr("id", "array(id) AS kept", "-id AS large")
+    with staged_for_now(numbers, "id", 4, "large") as (kept, large):
+        assert sorted(kept.join(large, "id").collect()) == numbers.collect()
+    folder = Path(urlparse(kept.inputFiles()[0]).path).parent
+    assert [own for own in folder.parent.iterdir() if own.is_dir()] == [folder]
+    assert "Exchange" not in plan_of(kept.groupBy("id").count()) and kept.count() == 20
