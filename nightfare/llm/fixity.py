@@ -9,13 +9,15 @@ happened to either. Each site reads its files once; an audit then needs only the
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightfare.llm.corpus import text_of
+from nightfare.llm.warc import stream_records
 from nightfare.session import stage
 
 _NODE = ["archive", "position"]
+_FOLD_BYTES = 2**24
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,9 @@ def locate_damage(original: MerkleForest, replica: MerkleForest) -> DataFrame:
     ``unexpected``. Records are paired by id, in order of offset where an id is repeated or null; so
     one whose id is destroyed is missing, and what took its place is unexpected. ``offset`` and
     ``length`` give the bytes of the original, ``replica_offset`` and ``replica_length`` the others.
+
+    Neighbours that moved together, as all do after a lost record, share one row. It names the first
+    of them and counts them in ``n_affected``.
     """
     ranges = mismatching_ranges(original, replica)
     ours, theirs = (forest.leaves.join(ranges, _NODE, "semi") for forest in (original, replica))
@@ -113,7 +118,7 @@ def locate_damage(original: MerkleForest, replica: MerkleForest) -> DataFrame:
         .when(F.col("ours.digest") == F.col("theirs.digest"), "moved")
         .otherwise("altered")
     )
-    return ours.join(theirs, ["archive", "identity", "repeat"], "full").select(
+    damage = ours.join(theirs, ["archive", "identity", "repeat"], "full").select(
         "archive",
         status.alias("status"),
         F.nullif("identity", F.lit("")).alias("record_id"),
@@ -122,13 +127,20 @@ def locate_damage(original: MerkleForest, replica: MerkleForest) -> DataFrame:
         "ours.length",
         F.col("theirs.offset").alias("replica_offset"),
         F.col("theirs.length").alias("replica_length"),
+        F.lit(1).cast("long").alias("n_affected"),
     )
+    damage, has_moved = stage(damage), F.col("status") == "moved"
+    # Folding stretch by stretch first keeps the records of a large archive out of a single task.
+    stretch = F.call_function("div", F.col("offset"), F.lit(_FOLD_BYTES))
+    moves = _folded(_folded(damage.filter(has_moved), stretch))
+    return damage.filter(~has_moved).unionByName(moves)
 
 
 def audit(original: MerkleForest, replica: MerkleForest) -> DataFrame:
     """Both roots of every archive, with the rows of ``locate_damage`` or one that says ``intact``.
 
-    An archive that only one side has gets a null root on the other.
+    An archive that only one side has gets a null root on the other. Without archives there are no
+    rows.
     """
     ours, theirs = (
         forest.roots().select("archive", F.lower(F.hex("digest")).alias(name), *more)
@@ -141,6 +153,32 @@ def audit(original: MerkleForest, replica: MerkleForest) -> DataFrame:
     return report.withColumn("status", F.when(intact, "intact").otherwise(F.col("status")))
 
 
+def audit_folders(
+    spark: SparkSession, original: str, replica: str, shape: TreeShape = TreeShape()
+) -> DataFrame:
+    """The ``audit`` of all files in and below two folders, each of which is streamed once."""
+    sites = (stream_records(spark, folder) for folder in (original, replica))
+    return audit(*(merkle_forest(records, shape) for records in sites))
+
+
+def _folded(moves: DataFrame, *apart: Column) -> DataFrame:
+    """One row for each run of moves that follow each other without a gap in both replicas."""
+    order = Window.partitionBy("archive", *apart).orderBy("offset", "replica_offset")
+    ends = F.expr("array(offset + length, replica_offset + length)")
+    goes_on = F.array("offset", "replica_offset").eqNullSafe(F.lag(ends).over(order))
+    firsts = ("record_id", "target_uri", "offset", "replica_offset")
+    return (
+        moves.withColumn("run", F.when(~goes_on, F.col("offset")))
+        .withColumn("run", F.max("run").over(order))
+        .groupBy("archive", "status", "run")
+        .agg(
+            *(F.min_by(name, "offset").alias(name) for name in firsts),
+            *(F.sum(name).alias(name) for name in ("length", "replica_length", "n_affected")),
+        )
+        .drop("run")
+    )
+
+
 def _hash_children(children: DataFrame, parent: Column, place: str) -> DataFrame:
     """One node per parent: the hash of its children's places and digests, in order."""
     ordered = F.array_sort(F.collect_list(F.struct("place", "digest")))

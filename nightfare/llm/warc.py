@@ -11,11 +11,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightfare.llm.corpus import prepare, text_of
+from nightfare.sources.files import Folder
 
 # A resource record of ISO 28500, without the two line ends that close it.
 _RECORD = (
@@ -33,7 +34,10 @@ _WARC_START = b"WARC/1."
 _GZIP_START = b"\x1f\x8b\x08"
 _ANY_START = re.compile(re.escape(_WARC_START) + b"|" + _GZIP_START)
 _FIELD = re.compile(rb"\r\n([\w-]+):[ \t]*([^\r\n]*)")
-_MAX_HEADER_BYTES = 2**16
+# What ends a header, or shows that it has no end.
+_HEADER_STOP = re.compile(rb"\r\n\r\n|WARC/1\.[01]\r\n|\0")
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
+_HEADER_STEP_BYTES = 2**8
 _MAX_STRAY_BYTES = 2**23
 _STEP_BYTES = 2**14
 _READ_BYTES = 2**23
@@ -52,13 +56,17 @@ _RECORDS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured: datetime, records_per_file: int = 2_000
+    pages: DataFrame,
+    folder: str,
+    captured: datetime,
+    records_per_file: int = 2_000,
+    compressed: bool = False,
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Nothing is shuffled: every task writes its own rows, under Spark's file names. ``captured`` is
     in UTC. Null is written as empty, control characters in a URL become spaces, and repeated rows
-    give equal records. Other columns are ignored.
+    give equal records. Other columns are ignored. If ``compressed``, each record is a gzip member.
     """
     url, body = text_of("url"), text_of("html")
     name = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), url, F.xxhash64(body)))
@@ -69,18 +77,32 @@ def write_archives(
         F.regexp_replace(url, r"\p{Cntrl}", " "),
         F.octet_length(body),
     )
-    writer = pages.select(F.concat(header, body)).write
-    writer.option("maxRecordsPerFile", records_per_file).text(folder, lineSep=_RECORD_END.decode())
+    records, ending = pages.select(F.concat(header, body).alias("record")), _RECORD_END.decode()
+    if compressed:
+        prepare(pages.sparkSession)
+        members = F.arrow_udf(_gzip_members, "binary")(F.col("record").cast("binary"))
+        records, ending = records.select(members.cast("string")), "\0"
+    records.write.option("maxRecordsPerFile", records_per_file).text(folder, lineSep=ending)
+
+
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record, closed and compressed, without its final zero, which is written as a line end.
+
+    That is the top byte of its size. A record of 16 MB or more gets an empty member to end on.
+    """
+    empty = zlib.compress(b"", wbits=_GZIP_FORMAT)
+    members = (zlib.compress(own + _RECORD_END, wbits=_GZIP_FORMAT) for own in records.to_pylist())
+    return pa.array([(own + empty if own[-1] else own)[:-1] for own in members], pa.binary())
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The name, as ``archive``, and the ``content`` of each file in a folder.
+    """The ``content`` of each file in or below a folder, and as ``archive`` its path from there.
 
-    A task holds one whole file at a time, and Spark reads none of more than 2 GB. For large
-    files, use ``stream_records``.
+    Like everything in Spark, this skips names that begin with ``_`` or ``.``. A task holds one
+    whole file at a time, and Spark reads none of more than 2 GB. For large files, use
+    ``stream_records``.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(_file_name(), "content")
+    return _files_below(spark, folder).select("archive", "content")
 
 
 def split_records(archives: DataFrame) -> DataFrame:
@@ -88,8 +110,8 @@ def split_records(archives: DataFrame) -> DataFrame:
 
     Records may be plain or each a gzip member. Bytes that are no sound record come as a row too,
     which ends where the next record seems to begin; beyond 8 MB they continue in further rows. So
-    the rows of an archive add up to all of it. Fields that cannot be read are null. A null or empty
-    content gives no rows.
+    the rows of an archive add up to all of it. Headers may be of any length, and fields that cannot
+    be read are null. A null or empty content gives no rows, and nor does an empty table.
     """
     prepare(archives.sparkSession)
     files = archives.select(F.col("archive").cast("string"), "content")
@@ -103,17 +125,25 @@ def stream_records(spark: SparkSession, folder: str) -> DataFrame:
     PyArrow on the executors must be able to open the folder, as it can on a shared disk, HDFS or a
     common object store. ``read_archives`` serves the file systems that only Spark knows.
     """
-    files = spark.read.format("binaryFile").load(folder).select(_file_name(), "path")
+    prepare(spark)
+    files = _files_below(spark, folder).select("archive", "path")
     return files.mapInArrow(partial(_split_files, _open_path), from_arrow_schema(_RECORDS))
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1).alias("archive")
+def file_system_of(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's view of a full path from Spark, which has no escapes and its own scheme for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+
+
+def _files_below(spark: SparkSession, folder: str) -> DataFrame:
+    root, path = Folder(spark, folder).location.rstrip("/") + "/", F.col("path")
+    below = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.withColumn("archive", below)
 
 
 def _open_path(path: str) -> BinaryIO:
-    """Spark gives paths without escapes, and has a scheme of its own for S3."""
-    system, name = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+    system, name = file_system_of(path)
     return BufferedReader(system.open_input_file(name), _READ_BYTES)
 
 
@@ -167,9 +197,19 @@ class _Archive:
                 return at + found.start()
         return latest
 
+    def _head(self, start: int) -> bytes:
+        """Some bytes from ``start`` on, and the whole header if a sound one begins there."""
+        head = self._read(start, _STEP_BYTES)
+        if head.startswith(_WARC_START) and _RECORD_END not in head:
+            for at in range(start + 1, self._size, _STEP_BYTES):
+                if stop := _HEADER_STOP.search(self._read(at, 2 * _STEP_BYTES)):
+                    is_sound = stop[0] == _RECORD_END
+                    return self._read(start, at + stop.end() - start) if is_sound else head
+        return head
+
     def _plain_record(self, start: int) -> tuple[dict[bytes, str], int | None]:
         """A record's fields, and its end if it closes where its length says."""
-        head = self._read(start, _MAX_HEADER_BYTES)
+        head = self._head(start)
         fields, header_bytes = _header(head)
         if head.find(_WARC_START, 0, header_bytes) > 0:
             # These are stray bytes, and the header is that of the record after them.
@@ -182,17 +222,24 @@ class _Archive:
 
     def _gzip_member(self, start: int) -> tuple[dict[bytes, str], int | None]:
         """A compressed record's fields, and its end if it inflates without fault."""
-        inflater, head, at = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", start
+        inflater, head, at = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
+        # The header is inflated in small steps, so that a fault after it does not take it along.
+        in_head = True
         try:
-            while not inflater.eof and (step := self._read(at, _STEP_BYTES)):
-                head += inflater.decompress(step)[: _MAX_HEADER_BYTES - len(head)]
+            while not inflater.eof and at < self._size:
+                step = self._read(at, _HEADER_STEP_BYTES if in_head else _STEP_BYTES)
+                inflated = inflater.decompress(step)
                 at += len(step)
+                if in_head:
+                    head += inflated
+                    is_open = _RECORD_END not in head[-len(inflated) - len(_RECORD_END) :]
+                    in_head = is_open and head.startswith(_WARC_START[: len(head)])
         except zlib.error:
             return _header(head)[0], None
         return _header(head)[0], at - len(inflater.unused_data) if inflater.eof else None
 
 
-def _header(head: bytes) -> tuple[dict[bytes, str], int]:
+def _header(head: bytes | bytearray) -> tuple[dict[bytes, str], int]:
     """The fields of the header that ``head`` begins with, by lower-case name, and its length."""
     end = head.find(_RECORD_END)
     found = _FIELD.findall(head, 0, max(end, 0))

@@ -1,11 +1,14 @@
 """WARC files and their audit. The records, and all damage to them, are made up for the tests."""
 
 import gzip
+import random
 from datetime import datetime
+from itertools import accumulate
 
 import pytest
 
-from nightfare.llm.fixity import TreeShape, audit, merkle_forest, mismatching_ranges
+from nightfare.llm import fixity
+from nightfare.llm.fixity import TreeShape, audit, audit_folders, merkle_forest, mismatching_ranges
 from nightfare.llm.warc import read_archives, split_records, stream_records, write_archives
 from tests.support import assert_same_rows, frame, rows
 
@@ -35,17 +38,20 @@ def forest(spark, files):
     return merkle_forest(split_records(archives(spark, files)), SHAPE)
 
 
-def test_pages_survive_being_written_and_read(spark, tmp_path):
+@pytest.mark.parametrize("compressed", [False, True], ids=["plain", "gzip"])
+def test_pages_survive_being_written_and_read(spark, tmp_path, compressed):
     bodies = [None, "", "é\r\n\r\n" + record(1).decode(), "x" * 3_000_000, "twice", "twice"]
     pages = [(None, "http://a.test/\r\nForged: 1", body) for body in bodies] + [(7, None, "a")]
+    pages += [(8, "http://a.test/" + random.Random(1).randbytes(35_000).hex(), "long header")]
     table = frame(spark, "page_id bigint, url string, html string", pages).coalesce(1)
-    write_archives(table, str(tmp_path / "warc"), datetime(2024, 7, 1), records_per_file=4)
+    write_archives(table, str(tmp_path / "warc"), datetime(2024, 7, 1), 4, compressed)
 
     found = rows(split_records(read_archives(spark, str(tmp_path / "warc"))))
     assert len({archive for archive, *_ in found}) == 2
+    found = [(uri, gzip.decompress(stored) if compressed else stored) for *_, uri, stored in found]
     assert_same_rows(
-        [(uri, stored.split(b"\r\n\r\n", 1)[1][:-4].decode()) for *_, uri, stored in found],
-        [("http://a.test/  Forged: 1" if url else "", body or "") for _, url, body in pages],
+        [(uri, stored.split(b"\r\n\r\n", 1)[1][:-4].decode()) for uri, stored in found],
+        [((url or "").replace("\r\n", "  "), body or "") for _, url, body in pages],
     )
 
 
@@ -134,6 +140,55 @@ def test_every_kind_of_damage_is_located(spark):
     )
 
 
+def plain_damage(original, replica):
+    """From two lists of numbered records: status, both offsets, length and number of records."""
+
+    def placed(records):
+        offsets = accumulate((len(content) for _, content in records), initial=0)
+        return {number: (at, content) for (number, content), at in zip(records, offsets)}
+
+    ours, theirs = placed(original), placed(replica)
+    found = [("unexpected", None, theirs[number][0], None, 1) for number in theirs.keys() - ours]
+    for number, (at, content) in ours.items():
+        now_at, now = theirs.get(number, (None, None))
+        status = "missing" if now is None else "altered" if now != content else "moved"
+        row = (status, at, now_at, len(content), 1)
+        if found and status == found[-1][0] == "moved":
+            _, first, now_first, length, count = found[-1]
+            if (first + length, now_first + length) == (at, now_at):
+                row = (*found.pop()[:3], length + len(content), count + 1)
+        if (now_at, now) != (at, content):
+            found.append(row)
+    return found
+
+
+def test_random_damage_in_nested_folders_equals_a_record_by_record_comparison(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(fixity, "_FOLD_BYTES", 1000)
+    chance, original = random.Random(6), list(enumerate(RECORDS))
+    replicas = {"early loss.warc": original[:1] + original[2:]}
+    for day in range(12):
+        replica = replicas[f"day={day}/é 1%/a.warc"] = list(original)
+        for new in range(30, 30 + chance.randrange(1, 6)):
+            at, to = chance.randrange(len(replica)), chance.randrange(len(replica))
+            number, content = replica.pop(at)
+            changes = [(at, number, flipped(content, 60 + new % 9)), (to, number, content)]
+            changes += [(to, new, record(new))]
+            for place, *changed in chance.sample(changes, chance.randrange(2)):
+                replica.insert(place, tuple(changed))
+    for name, replica in replicas.items():
+        for site, records in (("here", original), ("there", replica)):
+            (tmp_path / site / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / site / name).write_bytes(b"".join(content for _, content in records))
+
+    report = audit_folders(spark, f"{tmp_path}/here", f"{tmp_path}/there/", SHAPE)
+    found = rows(report, "archive", "status", "offset", "replica_offset", "length", "n_affected")
+    damage = {name: plain_damage(original, replica) for name, replica in replicas.items()}
+    assert_same_rows(found, [(name, *row) for name, own in damage.items() for row in own])
+    assert [row[::4] for row in damage["early loss.warc"]] == [("missing", 1), ("moved", 28)]
+
+
 def test_branches_under_equal_nodes_are_never_compared(spark):
     original = forest(spark, [("a", PLAIN), ("b", PLAIN)])
     replica = forest(spark, [("a", flipped(PLAIN, 70)), ("b", PLAIN)])
