@@ -15,14 +15,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightfare.llm.arrays import offsets_of, runs
 from nightfare.llm.bpe import Tokenizer
-from nightfare.llm.corpus import text_of
-from nightfare.session import stage
+from nightfare.llm.corpus import conversations_of
+from nightfare.operators.skew import in_slices, join_summary, salt
 
 Turn = tuple[str, str]
 
@@ -136,42 +136,48 @@ def format_conversations(
 ) -> DataFrame:
     """Training sequences from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A conversation gives one row of ``conv_id``, ``section``, ``part``, ``token_ids`` and
-    ``loss_mask``. So that none can fill a task, it continues in a new section after every
-    ``max_turns`` turn numbers, and a section in a new part after as many rows. No turn is lost.
+    A conversation of up to ``max_turns`` turns gives one row of ``conv_id``, ``section``, ``part``,
+    ``token_ids`` and ``loss_mask``. A longer one travels in several rows which, put together in the
+    order of ``section`` and ``part``, are exactly the ids and mask of the whole. It has several
+    sections only if it has more turns than the session's group limit allows in a task.
 
-    Turns are ordered by number, nulls last (in a null section), then by role and text. A null role
-    or text is empty, repeated rows are kept, and all rows without an id are one conversation.
-    Other columns are ignored.
+    Turns are ordered by number, nulls last, then by role and text. A null role or text is empty, a
+    text of any length is encoded whole, repeated rows are kept, and all rows without an id are one
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = _sectioned(turns, max_turns)
+    sectioned = conversations_of(turns).apply(as_one_section, in_sections)
+    return format_sections(sectioned, tokenizer, learn_to_stop, max_turns)
+
+
+def as_one_section(rows: DataFrame) -> DataFrame:
+    """The rows of conversations that fit in a task, all in ``section`` 0."""
+    return rows.withColumn("section", F.lit(0))
+
+
+def in_sections(rows: DataFrame) -> DataFrame:
+    """The rows of crowded conversations, with a ``section`` that rises from 0 with their order."""
+    order = ["conversation", *_turn_order(), "copy"]
+    sliced = in_slices(rows.withColumn("copy", salt()), order)
+    firsts = sliced.groupBy("conversation").agg(F.min("slice").alias("first"))
+    placed = join_summary(sliced, firsts, ["conversation"])
+    return placed.selectExpr(*rows.columns, "slice - first AS section")
+
+
+def format_sections(
+    rows: DataFrame, tokenizer: Tokenizer, learn_to_stop: bool = False, max_turns: int = MAX_TURNS
+) -> DataFrame:
+    """`format_conversations` for rows that have been given their sections."""
     assemble = partial(_assemble_sections, tokenizer, learn_to_stop, max_turns)
     return (
-        rows.repartition("conv_id", "section")
-        .sortWithinPartitions(*rows.columns)
+        rows.select("conversation.conv_id", "section", "turn", "role", "text")
+        .repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", *_turn_order())
         .mapInArrow(assemble, from_arrow_schema(_FORMATTED))
     )
 
 
-def split_by_length(turns: DataFrame, max_turns: int = MAX_TURNS) -> tuple[DataFrame, DataFrame]:
-    """The turns of the conversations that are formatted as one row, and those of all others."""
-    rows, size, placed = _sectioned(turns, max_turns), F.count("*"), F.count("section")
-    continued = (size > max_turns) | (F.min("section") < F.max("section")) | ~placed.isin(0, size)
-    judged = rows.groupBy(F.col("conv_id").alias("long_id")).agg(continued.alias("continued"))
-    long_ids = stage(judged.filter("continued").select("long_id"))
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    return rows.join(long_ids, is_long, "left_anti"), rows.join(long_ids, is_long, "left_semi")
-
-
-def _sectioned(turns: DataFrame, max_turns: int) -> DataFrame:
-    number = F.col("turn").cast("long")
-    return turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"),
-        F.call_function("div", number, F.lit(max_turns)).alias("section"),
-        number.alias("turn"),
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
-    )
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
 
 
 def _assemble_sections(
@@ -189,6 +195,9 @@ def _assemble_sections(
         turns, part = map(itemgetter("role", "content"), own), 0
         while some := list(islice(turns, max_turns)):
             ids, mask = template.assemble(some, learn_to_stop)
+            if section[1] or part:
+                # Only the very first part begins the conversation.
+                ids, mask = ids[1:], mask[1:]
             done.append(dict(zip(_FORMATTED.names, (*section, part, ids, mask))))
             part, size = part + 1, size + len(ids)
             if size >= _TOKENS_PER_BATCH:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightfare.llm.bpe import Tokenizer
-from nightfare.llm.chat import MAX_TURNS, ChatTemplate, format_conversations, split_by_length
+from nightfare.llm.chat import MAX_TURNS, ChatTemplate, as_one_section, format_sections, in_sections
+from nightfare.llm.corpus import conversations_of
 
 _DIGESTS = pa.schema(
     {
@@ -43,14 +44,14 @@ def round_trip_digests(
 ) -> DataFrame:
     """``format_conversations`` and then ``conversation_digests``, with less to shuffle.
 
-    A conversation of one row is read back in the task that formatted it, so that only the tokens
-    of the longer ones have to be brought together.
+    A conversation that fits in a task is read back where it was formatted, so that only the tokens
+    of crowded ones have to be brought together.
     """
-    whole, continued = (
-        format_conversations(some, tokenizer, max_turns=max_turns)
-        for some in split_by_length(turns, max_turns)
+    formatted = partial(format_sections, tokenizer=tokenizer, max_turns=max_turns)
+    return conversations_of(turns).apply(
+        lambda ordinary: _digests(formatted(as_one_section(ordinary)), tokenizer),
+        lambda crowded: conversation_digests(formatted(in_sections(crowded)), tokenizer),
     )
-    return _digests(whole, tokenizer).union(conversation_digests(continued, tokenizer))
 
 
 def _digests(ordered: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightfare.operators.skew import SizedGroups
 from nightfare.session import split_hot_keys
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -45,6 +46,18 @@ def texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
 
 
+def conversations_of(turns: DataFrame) -> SizedGroups:
+    """The turns by ``conversation``: their id in a struct, where a null joins like any other."""
+    prepare(turns.sparkSession)
+    rows = turns.select(
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
+        F.col("turn").cast("long").alias("turn"),
+        text_of("role").alias("role"),
+        text_of("text").alias("text"),
+    )
+    return SizedGroups(rows, ["conversation"])
+
+
 def row_key() -> Column:
     """What tells documents apart even if ids repeat or are missing. It sorts by id, nulls last."""
     return F.struct(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from nightfare.llm.corpus import prepare, text_of
+from nightfare.llm.corpus import conversations_of
 from nightfare.llm.edit_paths import (
     BLANK,
     DELETE,
@@ -70,7 +70,7 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Da
     a text of any length is kept whole, a repeated row is a duplicate, and all rows without an id
     are one conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    parts = _conversations(turns).apply(_whole, partial(_in_parts, costs=costs))
+    parts = conversations_of(turns).apply(_whole, partial(_in_parts, costs=costs))
     return _repaired(parts, costs)
 
 
@@ -100,7 +100,7 @@ def repair_report(
         parts = _repaired(_in_parts(long, costs), costs)
         return summarized(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"))
 
-    report = _conversations(turns).apply(
+    report = conversations_of(turns).apply(
         lambda short: summarized(_repaired(_whole(short), costs)), part_by_part
     )
     if expected is None:
@@ -115,18 +115,6 @@ def repair_report(
     )
 
 
-def _conversations(turns: DataFrame) -> SizedGroups:
-    """The rows by ``conversation``: their id in a struct, where a null joins like any other."""
-    prepare(turns.sparkSession)
-    rows = turns.select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
-        F.col("turn").cast("long").alias("turn"),
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
-    )
-    return SizedGroups(rows, ["conversation"])
-
-
 def _diagnosed() -> Column:
     """Aggregate: the ``turns`` of a part in order, with their faults."""
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))

@@ -7,18 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nightfare.llm.chat import (
-    MARKERS,
-    ChatTemplate,
-    escape,
-    format_conversations,
-    split_by_length,
-    unescape,
-)
+from nightfare.llm.chat import MARKERS, ChatTemplate, escape, format_conversations, unescape
 from nightfare.llm.chat_digests import conversation_digests, round_trip_digests
 from nightfare.llm.corpus import read_table
 from tests.llm.corpora import prose
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, group_limit, rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 HOSTILE = st.lists(st.sampled_from([*MARKERS, *"[<\\/]> é\n", "INST]", "s>"])).map("".join)
@@ -95,19 +88,28 @@ def test_odd_and_long_conversations_are_split_but_lose_nothing(spark, tokenizer)
     assert_same_rows(read_back(formatted, tokenizer), plain_digests(turns))
 
 
-def test_only_conversations_of_several_rows_are_brought_together_again(spark, tokenizer):
-    short = {1: [0, 1, 2, 3], 2: [None, None], 3: [8, 11]}
-    long = {4: [3, 4], 5: [0] * 5, 6: [0, None], None: [0, 9, 20]}
+def test_parts_join_up_to_the_whole_conversation_however_it_is_numbered_or_split(spark, tokenizer):
+    numbering = {1: [1023, 1024], 2: [None, None], 3: [0, None], 4: [0] * 30, None: [0, 9, 10**9]}
+    numbering[5] = [None, *range(-5000, 50_000, 1000)]
     turns = [
-        (conv_id, turn, "assistant", f"</s> {at}")
-        for conv_id, numbers in (short | long).items()
+        (conv_id, turn, "assistant" if at % 2 else "user", f"</s> {at % 7}")
+        for conv_id, numbers in numbering.items()
         for at, turn in enumerate(numbers)
     ]
-    table = frame(spark, TURNS, turns).selectExpr("*", "1 AS long_id", "'x' AS section")
-    found = [{key for key, *_ in rows(some)} for some in split_by_length(table, max_turns=4)]
-    assert found == [set(short), set(long)]
-
-    digests = rows(round_trip_digests(table.repartition(3), tokenizer, max_turns=4))
+    table = frame(spark, TURNS, turns).selectExpr("*", "1 AS slice", "2 AS section").repartition(3)
+    whole = format_conversations(table, tokenizer)
+    assert whole.count() == len(numbering)
+
+    joined = defaultdict(lambda: ([], []))
+    with group_limit(spark, 24):
+        parts = format_conversations(table, tokenizer, max_turns=2).orderBy("section", "part")
+        digests = rows(round_trip_digests(table, tokenizer, max_turns=2))
+    for conv_id, _, _, ids, mask in rows(parts):
+        joined[conv_id][0].extend(ids)
+        joined[conv_id][1].extend(mask)
+    assert parts.filter("section > 0").count() > 4
+    assert joined == {conv_id: (ids, mask) for conv_id, _, _, ids, mask in rows(whole)}
+    assert_same_rows(digests, rows(round_trip_digests(table, tokenizer)))
     assert_same_rows([row[:5] for row in digests], plain_digests(turns))
 
 
