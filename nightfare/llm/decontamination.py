@@ -6,7 +6,8 @@ only the others are tiled. The benchmark may be of any size: all that is broadca
 at most 16 MB, which spares the join nearly all seeds of clean text.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,6 +32,8 @@ from nightfare.llm.words import RunningHash, split_tokens
 from nightfare.operators.skew import join_summary
 from nightfare.session import stage
 
+logger = logging.getLogger(__name__)
+
 _KEY = f"key {KEY_TYPE}"
 _ITEM_SEEDS = "wording string, seed long, start long, item_tokens long"
 _TILINGS = (
@@ -44,18 +47,26 @@ _MAX_SIEVE_WORDS = 2**21
 class TilingSettings:
     """An item has leaked if tiles of ``min_match`` tokens or more cover ``min_coverage`` of it.
 
+    With ``long_tile``, a single tile of that many tokens is a leak too. An item shorter than
+    ``min_match`` must be found whole. One under ``min_item_tokens``, such as "Yes", would turn up
+    in clean text everywhere; see `unchecked_items`.
+
     The rest only sizes the work. A document is tiled with items of about ``slice_tokens`` tokens
     in all at a time, and a seed that the items hold over ``stock_count`` times is a stock phrase.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
+    long_tile: int | None = None
+    min_item_tokens: int = 3
     slice_tokens: int = 200_000
     stock_count: int = 32
 
     def __post_init__(self) -> None:
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("Need min_match >= 1 and 0 < min_coverage <= 1")
+        if self.min_item_tokens < 1 or (self.long_tile or self.min_match) < self.min_match:
+            raise ValueError("Need min_item_tokens >= 1 and long_tile >= min_match")
 
 
 def find_leaks(
@@ -64,9 +75,10 @@ def find_leaks(
     """One row per document and item that has leaked into it, with the evidence.
 
     The columns are ``doc_id``, ``item_id``, ``item_tokens``, ``coverage`` and ``tiles``, longest
-    first. Tokens are runs of letters and digits in lower case. A text that is null or shorter than
-    ``min_match`` matches nothing. Repeated rows count once, rows with one id and different texts
-    are judged separately, and null ids are passed on. Other columns are ignored.
+    first. Tokens are those of `split_tokens`. A null or empty text matches nothing, and a text of
+    any length is searched whole. Repeated rows count once, rows with one id and different texts
+    are judged separately, and null ids are passed on. Other columns are ignored. If either table is
+    empty, nothing has leaked.
     """
     items = _items(benchmark)
     leaks = _leaks(documents, items, settings)
@@ -115,6 +127,17 @@ def drop_contaminated(
     return documents.withColumn(key, row_key()).join(tainted, key, "left_anti").drop(key)
 
 
+def unchecked_items(benchmark: DataFrame, settings: TilingSettings = TilingSettings()) -> DataFrame:
+    """The ``item_id`` and ``text`` of the items that are too short to be looked for."""
+
+    @F.arrow_udf("long")
+    def token_counts(batch: pa.Array) -> pa.Array:
+        return pa.array(np.diff(split_tokens(batch).offsets))
+
+    items = _items(benchmark).drop("wording")
+    return items.filter(token_counts("text") < settings.min_item_tokens)
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
     """The items, each with a ``wording`` that stands for its text."""
     return benchmark.select("item_id", text_of().alias("text"), F.md5(text_of()).alias("wording"))
@@ -124,26 +147,34 @@ def _leaks(documents: DataFrame, items: DataFrame, settings: TilingSettings) ->
     """The tilings that reach the threshold, one per distinct document and item text."""
     rows = texts(documents).withColumn("key", row_key())
     wordings = stage(items.select("wording", "text").distinct())
-    item_seeds = stage(wordings.mapInArrow(partial(_item_seeds, settings.min_match), _ITEM_SEEDS))
-    seed_count = item_seeds.count()
+    item_seeds = stage(wordings.mapInArrow(partial(_item_seeds, settings), _ITEM_SEEDS))
+    seed_count, seeded, lengths = item_seeds.agg(
+        F.count("*"),
+        F.count_if(F.col("start") == 0),
+        F.collect_set(F.least("item_tokens", F.lit(settings.min_match))),
+    ).first()
+    if unchecked := wordings.count() - seeded:
+        logger.warning("%d items are too short to be looked for; see unchecked_items", unchecked)
     sieve = _sieve(item_seeds, min(seed_count + 1, _MAX_SIEVE_WORDS))
     document_seeds = rows.select("key", "text").mapInArrow(
-        partial(_document_seeds, settings.min_match, sieve), f"{_KEY}, seed long"
+        partial(_document_seeds, lengths, sieve), f"{_KEY}, seed long"
     )
 
+    pairs = stage(_pairs_worth_tiling(document_seeds, item_seeds, settings))
     part = shard_of(shard_count(seed_count, settings.slice_tokens), "wording").alias("part")
-    suspects = stage(
-        _pairs_worth_tiling(document_seeds, item_seeds, settings)
-        .join(wordings, "wording")
+    suspected_items = (
+        pairs.join(wordings, "wording")
         .groupBy("key", part)
         .agg(F.collect_list(F.struct("wording", "text")).alias("items"))
     )
     covered = F.aggregate("tiles", F.lit(0).cast("long"), lambda total, tile: total + tile.length)
+    has_long_tile = F.array_max("tiles.length") >= F.lit(settings.long_tile)
     return (
-        rows.join(suspects, "key")
+        rows.join(pairs, "key", "left_semi")
+        .join(suspected_items.hint("merge"), "key")
         .mapInArrow(partial(_tile_suspects, settings.min_match), _TILINGS)
         .withColumn("coverage", covered / F.col("item_tokens"))
-        .filter(F.col("coverage") >= settings.min_coverage)
+        .filter((F.col("coverage") >= settings.min_coverage) | has_long_tile)
         .distinct()
     )
 
@@ -161,7 +192,13 @@ def _pairs_worth_tiling(
     def suffice(starts: Column) -> Column:
         spans = F.transform(starts, lambda at: F.sequence(at, at + settings.min_match - 1))
         touched = F.size(F.array_distinct(F.flatten(spans)))
-        return touched / F.col("item_tokens") >= settings.min_coverage
+        covers = touched / F.col("item_tokens") >= settings.min_coverage
+        if settings.long_tile is None:
+            return covers
+        ordered, steps = F.sort_array(starts), settings.long_tile - settings.min_match
+        later = F.slice(ordered, steps + 1, F.size(ordered))
+        in_a_row = F.array_contains(F.zip_with(later, ordered, lambda a, b: a - b), steps)
+        return covers | in_a_row.eqNullSafe(True)
 
     stock = item_seeds.groupBy("seed").count().filter(F.col("count") > settings.stock_count)
     assumed = stage(
@@ -194,32 +231,41 @@ def _sieve(item_seeds: DataFrame, size: int) -> Broadcast:
     return item_seeds.sparkSession.sparkContext.broadcast(words)
 
 
-def _item_seeds(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_seeds(
+    settings: TilingSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The seeds of each item. One that is shorter than a seed is its own."""
     for batch in batches:
         tokens = split_tokens(batch["text"])
-        numbers, starts = tokens.windows(min_match)
-        yield pa.record_batch(
-            {
-                "wording": batch["wording"].take(numbers),
-                "seed": RunningHash(tokens.hashes()).of(starts, min_match),
-                "start": starts - tokens.offsets[numbers],
-                "item_tokens": np.diff(tokens.offsets)[numbers],
-            }
-        )
+        hashes, sizes = RunningHash(tokens.hashes()), np.diff(tokens.offsets)
+        lengths = np.where(sizes < settings.min_item_tokens, 0, sizes.clip(max=settings.min_match))
+        for length in set(lengths.tolist()) - {0}:
+            numbers, starts = tokens.windows(length)
+            numbers, starts = (own[lengths[numbers] == length] for own in (numbers, starts))
+            yield pa.record_batch(
+                {
+                    "wording": batch["wording"].take(numbers),
+                    "seed": hashes.of(starts, length),
+                    "start": starts - tokens.offsets[numbers],
+                    "item_tokens": sizes[numbers],
+                }
+            )
 
 
 def _document_seeds(
-    min_match: int, sieve: Broadcast, batches: Iterator[pa.RecordBatch]
+    lengths: Sequence[int], sieve: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The distinct seeds of each document that pass the sieve."""
+    """The distinct seeds, of the given lengths, of each document that pass the sieve."""
     words = sieve.value
     for batch in batches:
         tokens = split_tokens(batch["text"])
-        numbers, starts = tokens.windows(min_match)
-        seeds = RunningHash(tokens.hashes()).of(starts, min_match)
-        passed = (words[(seeds >> 6) % len(words)] >> (seeds & 63) & 1).astype(bool)
-        numbers, seeds = np.unique(np.stack((numbers[passed], seeds[passed])), axis=1)
-        yield pa.record_batch({"key": batch["key"].take(numbers), "seed": seeds})
+        hashes = RunningHash(tokens.hashes())
+        for length in lengths:
+            numbers, starts = tokens.windows(length)
+            seeds = hashes.of(starts, length)
+            passed = (words[(seeds >> 6) % len(words)] >> (seeds & 63) & 1).astype(bool)
+            numbers, seeds = np.unique(np.stack((numbers[passed], seeds[passed])), axis=1)
+            yield pa.record_batch({"key": batch["key"].take(numbers), "seed": seeds})
 
 
 def _tile_suspects(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +277,7 @@ def _tile_suspects(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         hashes = RunningHash(tokens.hashes())
         stretches = list(map(range, tokens.offsets[:-1], tokens.offsets[1:]))
         tilings = [
-            greedy_tiles(tokens.codes, hashes, item, stretches[owner], min_match)
+            greedy_tiles(tokens.codes, hashes, item, stretches[owner], min(min_match, len(item)))
             for item, owner in zip(stretches[len(batch) :], owners.to_pylist())
         ]
         yield pa.record_batch(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nightfare.llm.bpe import load_tokenizer
 from nightfare.llm.collision_search import nearest_neighbours
 from nightfare.llm.corpus import read_table, single_spaced, text_of
-from nightfare.llm.decontamination import flag_contaminated
+from nightfare.llm.decontamination import flag_contaminated, unchecked_items
 from nightfare.llm.licenses import scan_licenses
 from nightfare.llm.quality import QualityModel, train_quality_model
 from nightfare.llm.simhash import near_duplicate_groups
@@ -96,10 +96,14 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: whether it holds half of a benchmark item or more, and of which."""
-    return flag_contaminated(
-        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
-    )
+    """Per document: whether it holds half of a benchmark item or more, and of which.
+
+    ``unchecked_items`` counts the items that are too short to be looked for.
+    """
+    benchmark = read_table(spark, folder, "benchmark")
+    flagged = flag_contaminated(read_table(spark, folder, "documents"), benchmark)
+    unchecked = F.lit(unchecked_items(benchmark).count()).cast("long")
+    return flagged.withColumn("unchecked_items", unchecked)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

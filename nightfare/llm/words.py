@@ -9,6 +9,12 @@ import xxhash
 
 from nightfare.llm.arrays import lists_of, offsets_of, ranges
 
+# Scripts without spaces between words. In the first a character is about as telling as a word. In
+# the second it is not, so a token there ends with the marks on a letter.
+_IDEOGRAPH = r"[\p{Han}\p{Hiragana}\p{Katakana}]\pM*"
+_MARKED_LETTER = r"[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM+"
+_MAYBE_UNSPACED = r"[\x{0E00}-\x{10FFFF}]"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -41,9 +47,15 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_tokens(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case: words without case and punctuation."""
+    """The runs of letters and digits, in lower case: words without case and punctuation.
+
+    Chinese and Japanese go by character, and other scripts without spaces by marked letters.
+    """
     words = split_words(texts)
     spaced = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", " ")
+    if pc.any(pc.match_substring_regex(spaced, _MAYBE_UNSPACED)).as_py():
+        spaced = pc.replace_substring_regex(spaced, _IDEOGRAPH, r" \0 ")
+        spaced = pc.replace_substring_regex(spaced, _MARKED_LETTER, r"\0 ")
     tokens, counts = _split(spaced)
     encoded = tokens.dictionary_encode()
     per_word = counts[words.codes]

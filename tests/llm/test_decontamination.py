@@ -1,4 +1,4 @@
-"""Greedy string tiling against its definition, and the leaks that it finds."""
+"""Greedy string tiling against its definition, and the leaks that it finds. Items are made up."""
 
 import re
 
@@ -14,6 +14,7 @@ from nightfare.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     flag_contaminated,
+    unchecked_items,
 )
 from nightfare.llm.queries import benchmark_leaks
 from nightfare.llm.tiling import greedy_tiles
@@ -101,6 +102,27 @@ def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark):
     assert_same_rows(rows(drop_contaminated(table, items)), [(*row, *CLASHING) for row in clean])
 
 
+def test_items_in_scripts_without_spaces_and_short_items_are_caught_or_listed(spark, caplog):
+    chinese = ["下列关于细胞呼吸的叙述", "哪一项是完全正确的", "请说明你选择的理由"]
+    thai = "ข้อใดต่อไปนี้เป็นหน้าที่สำคัญที่สุดของหัวใจ"
+    items = [(1, "，".join(chinese)), (2, thai), (3, "Who wrote Hamlet?"), (4, "Yes"), (5, None)]
+    texts = [(1, items[0][1]), (2, "题目是" + "然后".join(chinese[::-1]) + "吧")]
+    texts += [(3, f"คำถามคือ{thai}ครับ"), (4, "Yes, but WHO wrote Hamlet")]
+    texts += [(5, "细胞的理由是正确选择一项叙述"), (6, "Yes. Who wrote that? Hamlet.")]
+    items = benchmark(spark, items)
+    found = rows(find_leaks(documents(spark, texts), items), "doc_id", "item_id")
+    assert sorted(found) == [(1, 1), (2, 1), (3, 2), (4, 3)]
+    assert sorted(rows(unchecked_items(items))) == [(4, "Yes"), (5, "")]
+    assert "2 items are too short" in caplog.text
+
+
+def test_one_long_tile_can_count_as_a_leak_whatever_it_covers(spark):
+    words = prose("long item", 60).split()
+    texts = [(1, " ".join(words[5:18])), (2, " ".join(words[20:32] + words[40:52]))]
+    tables = documents(spark, texts), benchmark(spark, [(1, " ".join(words))])
+    assert rows(drop_contaminated(*tables, TilingSettings(long_tile=13))) == texts[1:]
+
+
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, sample):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
