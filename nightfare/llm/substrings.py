@@ -10,6 +10,9 @@ anchor names the only shard whose automaton could match the window.
 3. A shard confirms its recurring passages word for word, compiles them into an automaton, and
    streams its pieces through it to locate every occurrence.
 
+A passage in a great many documents would flood its shard. Its windows are reduced to their first
+and last document by an aggregate instead, and can then go to any shard.
+
 Anchors only route text, so a collision costs time and cannot change the result.
 """
 
@@ -22,17 +25,16 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightfare.llm.arrays import lists_of, ranges, runs
 from nightfare.llm.corpus import shard_count, shard_of, text_of, texts, unused_name
-from nightfare.llm.words import RunningHash, Words, split_words
+from nightfare.llm.words import RunningHash, Words, split_words, without_words, word_starts
 from nightfare.operators.skew import join_summary
 from nightfare.session import stage
 
-_ANCHORS = "anchor long, salt long, doc_id long, weight long"
+_ANCHORS = "anchor long, doc_id long"
 _PIECES = (
     "route long, text string, first_doc long, last_doc long, "
     "places array<struct<digest: binary, start: long>>"
@@ -48,13 +50,12 @@ _UNUSED_HASH_BITS = 16
 class PassageSettings:
     """Only ``window_words`` affects the result; the rest sizes the work.
 
-    An anchor is *crowded* if more than ``shard_pieces`` documents hold it, or more than
-    ``batch_copies`` in one batch. Its windows are then routed one by one, by their own hashes.
+    Shards are sized for half of ``shard_pieces``, to stay below it. An anchor that more than a
+    quarter as many documents hold is *crowded*.
     """
 
     window_words: int = 13
-    shard_pieces: int = 10_000
-    batch_copies: int = 8
+    shard_pieces: int = 20_000
 
     @property
     def anchor_words(self) -> int:
@@ -76,7 +77,8 @@ def repeated_passages(
     null at its first document. A long passage comes as several overlapping ranges.
 
     Rows with one id are one document, so they do not repeat each other. Rows without an id and
-    texts that are null or shorter than a window take no part. Other columns are ignored.
+    texts that are null or shorter than a window take no part. A text of any length is searched
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     holders = _identified(documents).select("doc_id", _digest().alias("digest")).distinct()
     earlier = F.when(F.col("first_doc") < F.col("doc_id"), F.col("first_doc"))
@@ -149,49 +151,60 @@ def _occurrences(documents: DataFrame, settings: PassageSettings) -> DataFrame:
     )
     shared = _shared_anchors(rows, settings).withColumnRenamed("doc_id", "first_doc")
     wanted = stage(distinct.join(shared, "first_doc"))
-    load = wanted.agg(F.sum(F.size("anchors"))).first()[0]
+    anchors, crowded = wanted.agg(F.sum(F.size("anchors")), F.sum(F.size("crowded"))).first()
+    load = anchors and anchors + crowded * settings.anchor_choices
 
     # The documents enter this join with all their rows and columns, just as they enter the final
     # cut, so that Spark shuffles them only once.
     digest, known = unused_name(documents, "digest"), unused_name(documents, "known")
-    every_column = F.array(*(F.isnull(documents[at]) for at in range(len(documents.columns))))
+    quoted = ("`{}`".format(name.replace("`", "``")) for name in documents.columns)
+    every_column = F.array(*map(F.isnull, quoted))
     wanted = wanted.select(F.col("digest").alias(digest), F.struct("*").alias(known))
-    pieces = (
+    holders = (
         documents.withColumn(digest, _digest())
         .join(wanted, digest)
         .filter(F.coalesce("doc_id", f"{known}.last_doc") <= F.col(f"{known}.first_doc"))
         .select(f"{known}.*", text_of().alias("text"), every_column.alias("nulls"))
-        .sortWithinPartitions("digest")
-        .mapInArrow(partial(_cut_pieces, settings), _PIECES)
     )
+
+    def pieces_at(listed: Column, max_windows: int) -> DataFrame:
+        some = holders.withColumn("anchors", listed).drop("crowded").filter(F.size("anchors") > 0)
+        cut = partial(_cut_pieces, settings, max_windows)
+        # Sorting gives a task that is run again the same batches, and so the same pieces.
+        return some.sortWithinPartitions("digest").mapInArrow(cut, _PIECES)
+
+    pieces = pieces_at(F.array_except("anchors", "crowded"), settings.anchor_choices)
+    if crowded:
+        pieces = pieces.unionByName(_scattered(pieces_at(F.col("crowded"), 1)))
     return (
-        pieces.withColumn("route", shard_of(shard_count(load, settings.shard_pieces), "route"))
+        pieces.withColumn("route", shard_of(2 * shard_count(load, settings.shard_pieces), "route"))
         .groupBy("route")
         .applyInArrow(lambda table: _search_shard(table, settings.window_words), _OCCURRENCES)
     )
 
 
 def _shared_anchors(rows: DataFrame, settings: PassageSettings) -> DataFrame:
-    """For each document, the ``anchors`` that another has too, and the ``crowded`` among them."""
-    holders = Window.partitionBy("anchor", "salt")
+    """For each document, the ``anchors`` that another may have too, and the ``crowded`` ones."""
+    held = rows.mapInArrow(partial(_report_anchors, settings), _ANCHORS)
+    is_crowded = (4 * F.col("count") > settings.shard_pieces).alias("is_crowded")
+    shared = stage(held.groupBy("anchor").count().filter("count > 1").select("anchor", is_crowded))
     return (
-        rows.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_report_anchors, settings), _ANCHORS)
-        .select(
-            "doc_id",
-            "anchor",
-            (F.min("doc_id").over(holders) < F.max("doc_id").over(holders)).alias("shared"),
-            (F.sum("weight").over(holders) > settings.shard_pieces).alias("crowded"),
-        )
-        .filter("shared")
+        held.join(shared.hint("merge"), "anchor")
         .groupBy("doc_id")
         .agg(
             F.collect_set("anchor").alias("anchors"),
-            F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"),
+            F.collect_set(F.when(F.col("is_crowded"), F.col("anchor"))).alias("crowded"),
         )
     )
 
 
+def _scattered(windows: DataFrame) -> DataFrame:
+    """Single windows with their first and last document in the whole corpus, on salted routes."""
+    ends = (F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
+    salted = windows.select(F.xxhash64("text", "places").alias("route"), "text", "places")
+    return join_summary(salted, windows.groupBy("text").agg(*ends), ["text"])
+
+
 def _window_anchors(
     words: Words, hashes: RunningHash, settings: PassageSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -204,22 +217,10 @@ def _window_anchors(
     return numbers, starts, reduce(np.minimum, choices)[starts] >> _UNUSED_HASH_BITS
 
 
-def _salt(ids: pa.Array) -> int:
-    """A positive number that differs from batch to batch.
-
-    Partitions are sorted first, so that a task which is run again gets the same batches and salts.
-    """
-    return xxhash.xxh32_intdigest(ids.to_numpy().tobytes()) + 1
-
-
 def _report_anchors(
     settings: PassageSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per document and anchor.
-
-    Where a batch alone shows an anchor to be crowded, its holders meet under the batch's own salt.
-    Just one also goes to the unsalted group, with a weight that marks the anchor as crowded there.
-    """
+    """One row per document of a batch and anchor."""
     for batch in batches:
         words = split_words(batch["text"])
         numbers, _, anchors = _window_anchors(words, RunningHash(words.hashes()), settings)
@@ -227,75 +228,44 @@ def _report_anchors(
         anchors, ids = anchors[changes], batch["doc_id"].to_numpy()[numbers[changes]]
         order = np.lexsort((ids, anchors))
         distinct = order[runs(anchors[order], ids[order])[0]]
-        anchors, ids = anchors[distinct], ids[distinct]
-
-        firsts, holders = runs(anchors)
-        crowded = np.repeat(holders > settings.batch_copies, holders)
-        envoys = firsts[crowded[firsts]]
-        sent = np.concatenate((np.arange(len(anchors)), envoys))
-        salts = crowded * _salt(batch["doc_id"])
-        yield pa.record_batch(
-            {
-                "anchor": anchors[sent],
-                "salt": np.concatenate((salts, np.zeros_like(envoys))),
-                "doc_id": ids[sent],
-                "weight": 1 + crowded[sent] * settings.shard_pieces,
-            }
-        )
+        yield pa.record_batch({"anchor": anchors[distinct], "doc_id": ids[distinct]})
 
 
 def _cut_pieces(
-    settings: PassageSettings, batches: Iterator[pa.RecordBatch]
+    settings: PassageSettings, max_windows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that have one shared anchor, and the single windows of crowded ones."""
+    """The runs of up to ``max_windows`` windows that have the same one of the listed anchors."""
     for batch in batches:
         words = split_words(batch["text"])
-        hashes = RunningHash(words.hashes())
-        numbers, starts, routes = _window_anchors(words, hashes, settings)
-        shared = _is_listed(routes, batch["anchors"])
-        numbers, starts, routes = numbers[shared], starts[shared], routes[shared]
-        crowded = _is_listed(routes, batch["crowded"])
-        routes[crowded] = hashes.of(starts[crowded], settings.window_words)
+        numbers, starts, routes = _window_anchors(words, RunningHash(words.hashes()), settings)
+        listed = pc.is_in(pa.array(routes), batch["anchors"].flatten())
+        listed = listed.to_numpy(zero_copy_only=False)
+        numbers, starts, routes = numbers[listed], starts[listed], routes[listed]
 
         # In periodic text one anchor lasts for ever, so long runs are cut into equal pieces.
         firsts, sizes = runs(routes, numbers, starts - np.arange(len(starts)))
-        laps = ranges(np.zeros_like(firsts), sizes) // settings.anchor_choices
+        laps = ranges(np.zeros_like(firsts), sizes) // max_windows
         firsts, sizes = runs(np.repeat(firsts, sizes), laps)
         numbers, starts = numbers[firsts], starts[firsts]
         places = batch.select(["digest", "first_doc", "last_doc"]).take(numbers)
         places = places.append_column("start", starts - words.offsets[numbers])
         pieces = words.phrases(starts, sizes + settings.window_words - 1)
-        yield _merge_copies(pieces, routes[firsts], places, settings.batch_copies)
+        yield _merge_copies(pieces, routes[firsts], places)
 
 
-def _is_listed(values: np.ndarray, lists: pa.ListArray) -> np.ndarray:
-    return pc.is_in(pa.array(values), lists.flatten()).to_numpy(zero_copy_only=False)
-
-
-def _merge_copies(
-    pieces: pa.Array, routes: np.ndarray, places: pa.RecordBatch, max_copies: int
-) -> pa.RecordBatch:
-    """One row for the equal pieces of a batch, with their places and their first and last document.
-
-    Only the first document's copies need to meet the rest of the corpus. If the others are many,
-    they take a salted route, so that a common passage does not flood one shard.
-    """
-    wordings, ids = pieces.dictionary_encode().indices.to_numpy(), places["first_doc"].to_numpy()
-    order = np.lexsort((ids, wordings))
-    wordings, ids = wordings[order], ids[order]
-    firsts, copies = runs(wordings)
-    first_docs = np.repeat(ids[firsts], copies)
-    last_docs = np.repeat(np.maximum.reduceat(places["last_doc"].to_numpy()[order], firsts), copies)
-    salted = np.repeat(copies > max_copies, copies) & (ids > first_docs)
-    firsts, copies = runs(wordings, salted)
-    listed = places.select(["digest", "start"]).take(order).to_struct_array()
+def _merge_copies(pieces: pa.Array, routes: np.ndarray, places: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for the equal pieces of a batch, with their places and first and last document."""
+    wordings = pieces.dictionary_encode().indices.to_numpy()
+    order = np.argsort(wordings, kind="stable")
+    firsts, copies = runs(wordings[order])
+    places = places.take(order)
     return pa.record_batch(
         {
-            "route": routes[order[firsts]] ^ (salted[firsts] * _salt(places["first_doc"])),
+            "route": routes[order[firsts]],
             "text": pieces.take(order[firsts]),
-            "first_doc": first_docs[firsts],
-            "last_doc": last_docs[firsts],
-            "places": lists_of(listed, copies),
+            "first_doc": np.minimum.reduceat(places["first_doc"].to_numpy(), firsts),
+            "last_doc": np.maximum.reduceat(places["last_doc"].to_numpy(), firsts),
+            "places": lists_of(places.select(["digest", "start"]).to_struct_array(), copies),
         }
     )
 
@@ -381,19 +351,11 @@ def _cut_words(originals: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without the words in its spans (null if it has none), and both word counts."""
     results = []
     for text, own in zip(originals.cast(pa.binary()).to_pylist(), spans):
-        data = np.frombuffer(b" " + text, np.uint8)
-        blank = (data == 32) | ((data >= 9) & (data <= 13))
-        word_starts = np.flatnonzero(blank[:-1] & ~blank[1:])
-        if not own.is_valid or not len(own):
-            results.append((None, len(word_starts), 0))
-            continue
-        opened, closed = (
-            np.bincount(own.values.field(edge).to_numpy(), minlength=len(word_starts) + 1)
-            for edge in ("start", "end")
-        )
-        removed = (opened - closed).cumsum()[:-1] > 0
-        stretches = np.diff(word_starts, prepend=0, append=len(text))
-        kept = data[1:][np.repeat(np.concatenate(([True], ~removed)), stretches)].tobytes()
-        results.append((kept.rstrip() if removed[-1] else kept, len(removed), removed.sum()))
+        if own.is_valid and len(own):
+            edges = (own.values.field(edge).to_numpy() for edge in ("start", "end"))
+            kept, removed = without_words(text, *edges)
+            results.append((kept, len(removed), removed.sum()))
+        else:
+            results.append((None, len(word_starts(text)), 0))
     fields = {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}
     return pa.array(results, pa.struct(fields))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nightfare.llm import words
+from nightfare.llm import substrings, words
 from nightfare.llm.corpus import read_table
 from nightfare.llm.queries import substring_dedup
 from nightfare.llm.substrings import PassageSettings, remove_repeats, repeated_passages
@@ -65,12 +65,12 @@ def test_the_query_matches_brute_force(spark, sample, tmp_path):
 @pytest.mark.parametrize(
     "settings",
     [
-        PassageSettings(window_words=6, batch_copies=10**6),
-        PassageSettings(window_words=6, shard_pieces=30, batch_copies=10**6),
-        PassageSettings(window_words=5, shard_pieces=200, batch_copies=2),
+        PassageSettings(window_words=6),
+        PassageSettings(window_words=6, shard_pieces=30),
+        PassageSettings(window_words=5, shard_pieces=120),
         PassageSettings(window_words=1),
     ],
-    ids=["calm", "crowded in the corpus", "crowded in batches", "single words"],
+    ids=["calm", "mostly crowded", "partly crowded", "single words"],
 )
 def test_odd_rows_match_brute_force_however_the_work_is_split(spark, settings):
     assert_matches_brute_force(spark, tangled_corpus(settings.window_words), settings)
@@ -89,6 +89,7 @@ def test_a_repeat_is_found_at_the_end_of_a_very_long_text(spark):
 def test_what_is_kept_keeps_its_layout_and_its_other_columns(spark):
     pairs = [(1, "a b c"), (2, " x\n\na b  c\ty\n"), (3, "z\na b c\n"), (4, None)]
     table = with_clashing_columns(documents(spark, pairs)).selectExpr("*", "'old' AS n_words")
+    table = table.withColumn("meta.url", F.lit("dotted"))
     cut = remove_repeats(table, PassageSettings(window_words=3))
     assert sorted(rows(cut, "doc_id", "text", "n_words", *CLASHING)) == [
         (1, "a b c", 3, *CLASHING),
@@ -122,6 +123,21 @@ def test_a_text_with_very_many_copies_is_cut_in_many_tasks(spark):
     assert sum(sizes) == 19_999 and max(sizes) <= 10_000
 
 
+def test_a_footer_that_no_batch_holds_twice_floods_no_shard(spark, monkeypatch):
+    search, settings = substrings._search_shard, PassageSettings(shard_pieces=60)
+
+    def bounded(pieces, window_words):
+        if len(pieces) > settings.shard_pieces:
+            raise MemoryError(f"{len(pieces)} pieces in one shard")
+        return search(pieces, window_words)
+
+    monkeypatch.setattr(substrings, "_search_shard", bounded)
+    footer = prose("footer", 15)
+    pairs = [(n, f"{prose(n, 3)} {footer if n % 125 == 7 else ''}") for n in range(20_000)]
+    with support.settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "300"}):
+        assert_matches_brute_force(spark, pairs, settings)
+
+
 def test_the_documents_are_shuffled_once_and_cut_once(spark, sample):
     with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         cut = remove_repeats(read_table(spark, sample, "documents")).filter("n_removed > 0")
