@@ -10,6 +10,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +27,36 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _MAX_FILE_BYTES = 64 * 2**20
 
+# The letters and digits that Unicode added after version 16.0. To tiktoken they are neither.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[{}]".format(regex.sub(r"\s*(\w+)\s*", lambda n: chr(int(n[1], 16)), _NEWER_CODE_POINTS))
+
 
 class TextEncoder:
     """Splits texts into pieces, and runs each distinct piece of a batch through the transducer."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks, self._transducer = ranks, Transducer(ranks)
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        pinned = regex.sub(r"\\p\{[LN]\w?\}", lambda kind: f"[{kind[0]}--{_NEWER}]", pattern)
+        self._patterns = regex.compile(pattern), regex.compile(pinned, regex.VERSION1)
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """The token ids of each text. No string in it has a special meaning."""
-        pieces = pa.array(map(self._split, texts), pa.list_(pa.binary()))
-        coded = pieces.flatten().dictionary_encode()
+        texts = list(texts)
+        # The pinned pattern is slower, and is needed only for a batch with a newer character.
+        for pattern in self._patterns:
+            split = partial(pattern.findall, concurrent=False)
+            pieces = pa.array(map(split, texts), pa.list_(pa.binary()))
+            coded = pieces.flatten().dictionary_encode()
+            if not pc.match_substring_regex(coded.dictionary.view(pa.string()), _NEWER).true_count:
+                break
         tokens = self._encode_pieces(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(tokens.offsets.take(pieces.offsets), tokens.values)
 
@@ -56,7 +75,8 @@ class Tokenizer:
     """A vocabulary that has been sent to the executors, and its split pattern.
 
     The methods return every row, repeats included, with all its columns; a column with the name of
-    a result is replaced. A null text or id list counts as empty. Texts may be of any length.
+    a result is replaced. A null text or id list counts as empty. Texts may be of any length, and
+    an empty table stays empty.
     """
 
     shared: Broadcast

@@ -57,6 +57,15 @@ def test_inputs_in_step_get_the_same_tokens_as_one_by_one_across_resets(tokenize
     assert together.to_pylist() == list(map(Transducer(tokenizer.ranks).encode, inputs))
 
 
+def test_every_code_point_gets_the_same_ids_as_from_tiktoken(tokenizer):
+    ours, theirs = TextEncoder(tokenizer.ranks), known_good(tokenizer.ranks)
+    for plane in range(0, 0x110000, 0x10000):
+        points = (point for point in range(plane, plane + 0x10000) if not 0xD800 <= point < 0xE000)
+        # Only after a letter or digit is the contraction a piece of its own.
+        text = "".join(f"{chr(point)}'s\n" for point in points)
+        assert ours.encode([text]).values.to_numpy().tolist() == theirs.encode_ordinary(text)
+
+
 def test_lookahead_does_not_grow_with_an_unbroken_input(tokenizer):
     transducer = Transducer(tokenizer.ranks)
     for unit in (b"a", b"=", b"the", b"-", b" "):
