@@ -11,11 +11,18 @@ class Template(NamedTuple):
     wording: str
 
 
+# Each family with its title, and the date in the heading of each version.
 _GNU_LICENSES = (
-    ("GPL", "GNU General Public License", ("2", "3")),
-    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
-    ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("GPL", "GNU General Public License", {"2": "June 1991", "3": "29 June 2007"}),
+    ("LGPL", "GNU Lesser General Public License", {"2.1": "February 1999", "3": "29 June 2007"}),
+    ("AGPL", "GNU Affero General Public License", {"3": "19 November 2007"}),
 )
+_CREATIVE_COMMONS_VERSIONS = {
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
 _CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -26,26 +33,32 @@ _CREATIVE_COMMONS_TERMS = {
 }
 
 
-def _gnu_notices(family: str, title: str, version: str) -> list[Template]:
+def _gnu_notices(family: str, title: str, version: str, dated: str) -> list[Template]:
     name, short = f"{family}-{float(version)}", f"{title}, version {version}"
     full = f"{title} as published by the Free Software Foundation, either version {version}"
     header = (
         "This program is free software: you can redistribute it and/or modify it under the terms "
         f"of the {full} of the License, or (at your option) any later version."
     )
-    return [Template(name, short, f"Licensed under the {short}."), Template(name, full, header)]
+    return [
+        Template(name, short, f"Licensed under the {short}."),
+        Template(name, full, header),
+        Template(name, f"{short}, {dated}", f"{short}, {dated}"),
+    ]
 
 
-def _creative_commons_notices(code: str, title: str) -> list[Template]:
-    name, short, full = f"CC-{code}-4.0", f"CC {code} 4.0", f"Creative Commons {title} 4.0"
+def _creative_commons_notices(code: str, title: str, version: str, scope: str) -> list[Template]:
+    title = title if version == "4.0" else title.replace("NoDerivatives", "NoDerivs")
+    name, short = f"CC-{code}-{version}", f"CC {code} {version}"
+    full = f"Creative Commons {title} {version}"
     return [
         Template(name, short, f"Licensed under {short}."),
-        Template(name, full, f"Licensed under a {full} International License."),
+        Template(name, full, f"Licensed under a {full} {scope} License."),
     ]
 
 
 # Licenses by SPDX identifier, with the notices that their publishers give or that are customary.
-TEMPLATES = (
+_NOTICES = (
     Template("All-Rights-Reserved", "All rights reserved", "All rights reserved."),
     Template("MIT", "MIT License", "Released under the MIT License."),
     Template("MIT", "MIT License", "Licensed under the MIT License."),
@@ -62,7 +75,18 @@ TEMPLATES = (
         "Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0.",
     ),
+    Template(
+        "Apache-2.0",
+        "Apache License, Version 2.0, January 2004",
+        "Apache License, Version 2.0, January 2004",
+    ),
     Template("BSD-2-Clause", "BSD 2-Clause", "Licensed under the BSD 2-Clause License."),
+    Template(
+        "BSD-2-Clause",
+        "with or without modification, are permitted",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met.",
+    ),
     Template("BSD-3-Clause", "BSD 3-Clause", "Licensed under the BSD 3-Clause License."),
     Template(
         "BSD-3-Clause",
@@ -92,15 +116,24 @@ TEMPLATES = (
     *(
         notice
         for family, title, versions in _GNU_LICENSES
-        for version in versions
-        for notice in _gnu_notices(family, title, version)
+        for version, dated in versions.items()
+        for notice in _gnu_notices(family, title, version, dated)
     ),
     *(
         notice
         for code, title in _CREATIVE_COMMONS_TERMS.items()
-        for notice in _creative_commons_notices(code, title)
+        for version, scope in _CREATIVE_COMMONS_VERSIONS.items()
+        for notice in _creative_commons_notices(code, title, version, scope)
     ),
 )
+_TAGGED = dict.fromkeys(notice.license for notice in _NOTICES[1:])
+TEMPLATES = (*_NOTICES, *(Template(own, own, f"SPDX-License-Identifier: {own}") for own in _TAGGED))
+
+# Licenses whose text is that of another with a further clause.
+EXTENDS = {"BSD-3-Clause": "BSD-2-Clause"}
 
 # Every notice above holds one of these.
-CUES = r"licen[cs]|rights\W+reserved|permission|public\W+domain|cc\W+by|creative\W+commons"
+CUES = (
+    r"licen[cs]|rights\W+reserved|permission|redistribution|public\W+domain|cc\W+by"
+    r"|creative\W+commons"
+)

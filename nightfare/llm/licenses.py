@@ -4,6 +4,9 @@ A block of text that contains a notice compresses better if the compressor has s
 before. The blocks around cue words are therefore compressed once on their own, and once with each
 template as a raw zstandard dictionary. The templates that save most are then compared with the
 block word by word, which confirms or refutes them and shows exactly how the wording differs.
+
+The cues only save time. Without them every block is tried, which also finds a notice whose cue word
+is misspelled.
 """
 
 import re
@@ -11,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,10 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from nightfare.llm.corpus import prepare, text_of
-from nightfare.llm.license_templates import CUES, TEMPLATES, Template
+from nightfare.llm.license_templates import CUES, EXTENDS, TEMPLATES, Template
 
 _WORD = re.compile(r"[^\W_]+")
-_NEGATIONS = {"not", "never"}
+_NEGATION = re.compile(r"\b(?:not|never|no\W+longer|neither|nor)\b|n['’]t\b", re.IGNORECASE)
+_CLAUSE_END = re.compile(r"[.!?;,:]\s|\n\W*\n")
+# A negation counts within this many words before a notice, and those are sought this far back.
+_NEGATION_WORDS, _NEGATION_CHARS = 3, 80
+# The most characters from the start of a license's conditions to a clause that extends them.
+_CONDITIONS_CHARS = 800
+# zstandard searches differently without a dictionary, so savings are measured against a blank one.
+_NO_TEMPLATE = bytes(32)
 _NOTICES = pa.list_(
     pa.struct(
         {
@@ -34,13 +45,17 @@ _NOTICES = pa.list_(
             "saved_bytes": pa.int32(),
             "similarity": pa.float64(),
             "differences": pa.list_(pa.struct({"expected": pa.string(), "found": pa.string()})),
+            "negated": pa.bool_(),
         }
     )
 )
 
 
 class Notice(NamedTuple):
-    """A confirmed notice between two character offsets, and where it departs from its template."""
+    """A confirmed notice between two character offsets, and where it departs from its template.
+
+    It is ``negated`` if its own clause denies it, as in "no longer licensed under".
+    """
 
     license: str
     start: int
@@ -48,14 +63,16 @@ class Notice(NamedTuple):
     saved_bytes: int
     similarity: float
     differences: list[tuple[str, str]]
+    negated: bool
 
 
 @dataclass(frozen=True)
 class ScanSettings:
     """A template wins a block if it saves ``min_saving`` of what it saves on its own wording.
 
-    A winner is confirmed if its key words are there, ``min_similarity`` of the words on both sides
-    agree, and no negation was added. ``cues`` is a regular expression that every template matches.
+    A winner is confirmed if its key words are there and ``min_similarity`` of the words on both
+    sides agree. ``cues`` is a regular expression that every template matches. If it is empty, every
+    block of every text is tried, which is some thousand times slower on ordinary text.
     """
 
     templates: Sequence[Template] = TEMPLATES
@@ -76,8 +93,8 @@ def scan_licenses(documents: DataFrame, settings: ScanSettings = ScanSettings())
 
     Case, punctuation, line breaks and the spelling "licence" make no difference. Where templates
     claim the same words, the closest wording wins, and then the larger saving.
-    A null or empty text has no notices. Every row is returned, a column named ``notices`` is
-    replaced, and nothing is shuffled.
+    A null or empty text has no notices. Every row is returned, so an empty table stays empty. A
+    column named ``notices`` is replaced, and nothing is shuffled.
     """
 
     @F.arrow_udf(from_arrow_type(_NOTICES))
@@ -97,14 +114,16 @@ class LicenseScanner:
     """The templates, each loaded into a compressor.
 
     A short notice saves a dozen bytes, which the noise of a long block would drown. So each
-    template is tried on a block of its own scale, with room for it on either side of the cue.
+    template is tried on a block of its own scale, with room for it on either side of a *core* of
+    the text. Cues in one core share its block.
     """
 
     def __init__(self, settings: ScanSettings = ScanSettings()) -> None:
         self._settings, self._cues = settings, re.compile(settings.cues, re.IGNORECASE)
-        self._plain, self._by_margin = _compressor(None), defaultdict(list)
-        for template in settings.templates:
-            wording = " ".join(_words(template.wording)).encode()
+        self._plain, self._by_margin = _compressor(_NO_TEMPLATE), defaultdict(list)
+        self._wordings = {own: (_words(own.wording), _words(own.key)) for own in settings.templates}
+        for template, (words, _) in self._wordings.items():
+            wording = " ".join(words).encode()
             primed = _compressor(wording)
             full_saving = _size(self._plain, wording) - _size(primed, wording)
             margin = 2 ** (len(template.wording) * 3 // 2).bit_length()
@@ -113,40 +132,45 @@ class LicenseScanner:
     def scan(self, text: str) -> list[Notice]:
         """The notices of one text, none overlapping another."""
         found = []
-        for cue in self._cues.finditer(text):
-            for saved, template, block in self.winners(text, cue.start()):
-                words = [_normalized(word[0]) for word in block]
-                for first, last, *wording in self._confirm(template, words):
-                    span = block[first].start(), block[last].end()
-                    if span[0] <= cue.start() < span[1]:
-                        found.append(Notice(template.license, *span, saved, *wording))
-        return _best_of_overlapping(found)
-
-    def winners(self, text: str, place: int) -> list[tuple[int, Template, list[re.Match]]]:
-        """The bytes saved, template and block of all that save enough at a place, most first."""
-        ranked = []
+        for saved, template, block, core in self.winners(text):
+            words = [_normalized(word[0]) for word in block]
+            for first, last, *wording in self._confirm(template, words):
+                start, end = block[first].start(), block[last].end()
+                if start < core.stop and core.start < end:
+                    negated = _is_negated(text, start, end, template)
+                    found.append(Notice(template.license, start, end, saved, *wording, negated))
+        return _without_extended(_best_of_overlapping(found))
+
+    def winners(self, text: str) -> Iterator[tuple[int, Template, list[re.Match], range]]:
+        """The bytes saved, template, block and core of all that save enough, ranked per block."""
         for margin, templates in self._by_margin.items():
-            block = list(_WORD.finditer(text, max(place - margin, 0), place + margin))
-            data = _normalized(" ".join(word[0] for word in block)).encode()
-            alone = _size(self._plain, data)
-            for template, primed, full_saving in templates:
-                saved = alone - _size(primed, data)
-                if saved >= self._settings.min_saving * full_saving:
-                    ranked.append((saved, template, block))
-        return sorted(ranked, key=lambda winner: -winner[0])
+            for core in self._cores(text, margin // 2):
+                block = list(_WORD.finditer(text, max(core.start - margin, 0), core.stop + margin))
+                data = _normalized(" ".join(word[0] for word in block)).encode()
+                alone, ranked = _size(self._plain, data), []
+                for template, primed, full_saving in templates:
+                    saved = alone - _size(primed, data)
+                    if saved >= self._settings.min_saving * full_saving:
+                        ranked.append((saved, template, block, core))
+                yield from sorted(ranked, key=lambda winner: -winner[0])
+
+    def _cores(self, text: str, size: int) -> Iterator[range]:
+        """Stretches of one size that between them hold the start of every cue."""
+        done = 0
+        while done < len(text) and (cue := self._cues.search(text, done)):
+            done = cue.start() + size
+            yield range(cue.start(), done)
 
     def _confirm(self, template: Template, words: list[str]) -> Iterator[tuple]:
         """The first and last word, the similarity and the differences of each true occurrence."""
-        expected, key = _words(template.wording), _words(template.key)
-        lead = next(_places(key, expected))
+        expected, key = self._wordings[template]
         for place in _places(key, words):
+            lead = next(_places(key, expected))
             first = place - _reach(expected[:lead][::-1], words[:place][::-1])
             end = place + len(key)
             end += _reach(expected[lead + len(key) :], words[end:])
             comparison = SequenceMatcher(None, expected, words[first:end], autojunk=False)
-            before = max(min(first, place - lead) - 1, 0)
-            negated = _NEGATIONS.intersection(words[before:end]).difference(expected)
-            if comparison.ratio() >= self._settings.min_similarity and not negated:
+            if comparison.ratio() >= self._settings.min_similarity:
                 differences = [
                     (" ".join(expected[a:b]), " ".join(words[first + c : first + d]))
                     for change, a, b, c, d in comparison.get_opcodes()
@@ -155,12 +179,12 @@ class LicenseScanner:
                 yield first, end - 1, comparison.ratio(), differences
 
 
-def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     """The fast strategy with a target length stores literals as they are, so only matches save."""
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=12
     )
-    raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
 
 
@@ -197,3 +221,20 @@ def _best_of_overlapping(notices: list[Notice]) -> list[Notice]:
             notice = max(kept.pop(), notice, key=lambda own: (own.similarity, own.saved_bytes))
         kept.append(notice)
     return kept
+
+
+def _without_extended(notices: list[Notice]) -> list[Notice]:
+    """Conditions that go on with a further clause belong to the license of that clause."""
+    extended = {
+        notice.start
+        for notice, after in pairwise(notices)
+        if EXTENDS.get(after.license) == notice.license
+        and after.start - notice.start <= _CONDITIONS_CHARS
+    }
+    return [notice for notice in notices if notice.start not in extended]
+
+
+def _is_negated(text: str, start: int, end: int, template: Template) -> bool:
+    clause = _CLAUSE_END.split(text[max(start - _NEGATION_CHARS, 0) : start])[-1]
+    said = " ".join([*clause.split()[-_NEGATION_WORDS:], text[start:end]])
+    return len(_NEGATION.findall(said)) > len(_NEGATION.findall(template.wording))

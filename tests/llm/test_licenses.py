@@ -1,5 +1,8 @@
 """License scans. The texts around the notices are made up for the tests."""
 
+import random
+import re
+
 import pytest
 
 from nightfare.llm.corpus import read_table
@@ -34,7 +37,7 @@ def test_every_template_is_told_from_its_relatives_within_other_text(scanner):
 
 def test_the_template_that_saves_most_is_the_one_in_the_block(scanner):
     text = "This is free and unencumbered software released into the public domain."
-    (saved, template, _), *_ = scanner.winners(text, text.index("public"))
+    saved, template, *_ = max(scanner.winners(text), key=lambda winner: winner[0])
     assert template.license == "Unlicense" and saved > 30
 
 
@@ -48,7 +51,6 @@ def test_changed_wording_is_spelled_out(scanner):
     "text",
     [
         "Licensed under the Apache License, Version 1.1.",
-        "This is not released under the MIT License.",
         "You need a license and permission to fish here.",
         "We compared the MIT License with others.",
     ],
@@ -57,6 +59,72 @@ def test_lookalikes_are_refuted(scanner, text):
     assert scanner.scan(text) == []
 
 
+BSD_CONDITIONS = """Copyright (c) 2020 Some One. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+THIRD_CLAUSE = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to
+   endorse or promote products derived from this software without specific prior written permission.
+"""
+RESERVED = ("All-Rights-Reserved", False)
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("// SPDX-License-Identifier: MIT", [("MIT", False)]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", [("LGPL-2.1", False)]),
+        (f"{'':33}Apache License\n{'':27}Version 2.0, January 2004\n", [("Apache-2.0", False)]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991", [("GPL-2.0", False)]),
+        ("Licensed under CC BY-SA 3.0.", [("CC-BY-SA-3.0", False)]),
+        (BSD_CONDITIONS, [RESERVED, ("BSD-2-Clause", False)]),
+        (BSD_CONDITIONS + THIRD_CLAUSE, [RESERVED, ("BSD-3-Clause", False)]),
+        ("It is not. Licensed under CC BY-NC 4.0.", [("CC-BY-NC-4.0", False)]),
+        ("This is not released under the MIT License.", [("MIT", True)]),
+        ("It is no longer licensed under the MIT License", [("MIT", True)]),
+        ("It isn't actually licensed under the MIT License.", [("MIT", True)]),
+    ],
+)
+def test_customary_notices_are_found_and_denials_are_marked(scanner, text, expected):
+    assert [(notice.license, notice.negated) for notice in scanner.scan(text)] == expected
+
+
+def test_several_notices_in_a_text_are_those_that_a_search_for_each_wording_finds(scanner):
+    chance = random.Random(8)
+    wordings = [own.wording for own in TEMPLATES if own.license != "BSD-3-Clause"]
+    for seed in range(20):
+        planted = chance.sample(wordings, 5)
+        text = " ".join(f"{own} {prose(seed, chance.randrange(1, 40))} ." for own in planted)
+        expected = [
+            (found.start(), template.license)
+            for template in TEMPLATES
+            for found in re.finditer(re.escape(template.wording) + " ", text)
+        ]
+        assert [(notice.start, notice.license) for notice in scanner.scan(text)] == sorted(expected)
+
+
+def test_the_cues_miss_few_of_the_notices_that_trying_every_block_finds(scanner):
+    chance, thorough, found = random.Random(9), LicenseScanner(ScanSettings(cues="")), []
+    for seed, template in enumerate(TEMPLATES):
+        typo = chance.randrange(len(template.wording))
+        for wording in (template.wording, template.wording[:typo] + template.wording[typo + 1 :]):
+            text = f"{prose(seed, 30)} {wording} {prose(-seed, 30)}"
+            found.append([{own.license for own in one.scan(text)} for one in (scanner, thorough)])
+    recalled, all_found = sum(len(a & b) for a, b in found), sum(len(b) for _, b in found)
+    assert all_found > len(TEMPLATES) and recalled >= 0.95 * all_found
+    misspelled = "This is free and unencumbered software released into the public doman."
+    assert not scanner.scan(misspelled) and thorough.scan(misspelled)
+
+
 def test_the_query_finds_exactly_the_notices_in_the_sample(spark, sample):
     expected = []
     for doc_id, text in rows(read_table(spark, sample, "documents"), "doc_id", "text"):
