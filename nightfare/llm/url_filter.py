@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightfare.llm.corpus import prepare, text_of, unused_name
@@ -16,6 +17,7 @@ VERDICTS = ("allow", "block")
 MAX_PATTERN_BYTES = 2_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_AROUND_HOST_NAME = r"(?s)\A.*@|\.?(:[0-9]*)?\z"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -49,8 +51,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
 
     The host follows the first ``://`` and has A-Z lower-cased; query and fragment are left out. The
     longest rule that fits decides, and among equally long ones a block. If none fits, the rule is
-    null and the verdict is ``default``. A URL that is null or has no ``://`` has an empty host and
-    path. Every row is returned, and columns with the four new names are replaced.
+    null. The verdict is then that of the same URL without user name, port and final dot, so that
+    these cannot evade a rule, or else ``default``.
+
+    A URL that is null or has no ``://`` has an empty host and path, and one of any length is
+    matched whole. Every row is returned, so an empty table stays empty. Columns with the four new
+    names are replaced.
     """
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
     globs = [(pattern, rule) for rule in ranked for pattern in rule.patterns()]
@@ -62,15 +68,24 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
     automaton = GlobAutomaton([pattern for pattern, _ in globs])
 
     @F.arrow_udf("rule string, verdict string")
-    def decide(canonical: pa.Array) -> pa.Array:
-        return choices.take(automaton.first_matches(canonical.to_pylist()) % len(choices))
+    def decide(canonical: pa.Array, bare: pa.Array) -> pa.Array:
+        fitting = automaton.first_matches(canonical.to_pylist())
+        deciding = fitting.copy()
+        retried = np.flatnonzero((fitting < 0) & np.asarray(bare.is_valid()))
+        if len(retried):
+            deciding[retried] = automaton.first_matches(bare.take(retried).to_pylist())
+        named, judged = (choices.take(own % len(choices)) for own in (fitting, deciding))
+        return pa.StructArray.from_arrays([named.field(0), judged.field(1)], type=outcome_type)
+
+    def canonical(host: Column) -> Column:
+        return F.concat(F.lit("."), host, "path").cast("binary")
 
     prepare(pages.sparkSession)
     host, path = (F.regexp_extract(text_of("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    outcome = unused_name(pages, "outcome")
+    outcome, name = unused_name(pages, "outcome"), F.regexp_replace("host", _AROUND_HOST_NAME, "")
     return (
         pages.withColumns({"host": F.translate(host, _CAPITALS, _CAPITALS.lower()), "path": path})
-        .withColumn(outcome, decide(F.concat(F.lit("."), "host", "path").cast("binary")))
-        .withColumns({name: F.col(outcome)[name] for name in ("rule", "verdict")})
+        .withColumn(outcome, decide(canonical(F.col("host")), canonical(F.nullif(name, "host"))))
+        .withColumns({own: F.col(outcome)[own] for own in ("rule", "verdict")})
         .drop(outcome)
     )

@@ -81,3 +81,11 @@ def test_rules_and_pages_may_be_absent(spark):
 def test_a_malformed_rule_is_refused():
     with pytest.raises(ValueError, match="needs a verdict"):
         UrlRule("block", "example.org", "es")
+
+
+def test_a_port_user_name_or_final_dot_evades_no_block(spark):
+    hosts = ["a.test", "a.test:80", "a.test.", "me:x@A.test.:8080", "a.test@b.test", "b.test:80"]
+    pages = frame(spark, "url string", [(f"http://{host}/es/x",) for host in hosts])
+    judged = judge_urls(pages, [UrlRule("block", "a.test", "/es/")])
+    expected = [("a.test/es/", "block")] + [(None, "block")] * 3 + [(None, "allow")] * 2
+    assert rows(judged, "rule", "verdict") == expected
