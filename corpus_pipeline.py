@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, encode.
 
 Every stage takes all that the one before it kept. All but the last return the columns that they
-were given, extra ones included. The operators' docstrings define what happens to odd rows.
+were given, extra ones included. Every stage works on whole texts of any length, reads a null text
+as an empty one, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +10,34 @@ from pyspark.sql import functions as F
 
 from nightfare.llm.bpe import load_tokenizer
 from nightfare.llm.corpus import read_table, text_of
-from nightfare.llm.decontamination import drop_contaminated
+from nightfare.llm.decontamination import TilingSettings, drop_contaminated
 from nightfare.llm.queries import quality_model
 from nightfare.llm.simhash import drop_near_duplicates
-from nightfare.llm.substrings import remove_repeats
-from nightfare.session import stage
+from nightfare.llm.substrings import PassageSettings, remove_repeats
+from nightfare.session import scratch_scope, stage_for_good
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects."""
+    """Drop the documents that the classifier rejects.
+
+    An empty text is scored like any other, and repeated rows share their verdict.
+    """
     return quality_model(docs, sf_dir).keep_good(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays, a null id comes last, and all texts without words are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each passage only in its first document, and drop those that lose every word.
 
-    ``n_chars`` is brought up to date where a text was cut.
+    ``n_chars`` is brought up to date where a text was cut. Empty texts and rows without an id stay
+    as they are, and rows with one id do not repeat each other.
     """
     # The other columns travel under numbers, so that the operator's counts replace none of them.
     used = ("doc_id", "text", "n_chars")
@@ -42,12 +50,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold half of a benchmark item, or one long stretch of it.
+
+    The stage before can leave an item spread over several documents, in pieces as short as its
+    window. Empty texts stay, and repeated rows share their verdict.
+    """
+    settings = TilingSettings(long_tile=PassageSettings().window_words)
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), settings)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, their number, and whether they decode to its text."""
+    """Each document's ``token_ids``, their number, and whether they decode to its text.
+
+    Every row gives one, repeated ones too. An empty text has no tokens.
+    """
     encoded = load_tokenizer(spark).round_trip(docs.select("doc_id", "text"))
     return encoded.select(
         "doc_id",
@@ -67,8 +83,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, each result written as Parquet and read again."""
+    """Apply all stages to a folder's documents, each result written as Parquet and read again.
+
+    What a stage has staged for itself is removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = stage_for_good(apply_stage(spark, docs, sf_dir))
     return docs
