@@ -52,7 +52,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``radius`` bits are linked, and the component is the
     smallest id that links lead to. A null or blank text has fingerprint 0 and is linked like any
     other. A repeated row is returned as often as it is given. A row without an id links others but
-    names no component; a component of only such rows has a null id. Other columns are ignored.
+    names no component; a component of only such rows has a null id. A text of any length is hashed
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     rows, groups = _grouped(documents, settings)
     return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -3,15 +3,15 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_passages, drop_benchmark_leaks, run
 from nightfare.llm.corpus import read_table
 from nightfare.session import stage
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import rows
 
 
-def write_folder(folder, source, documents):
-    pq.write_table(documents, folder / "documents.parquet")
+def write_folder(folder, source, texts):
+    pq.write_table(texts, folder / "documents.parquet")
     for name in ("labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_table(f"{source}/{name}"), folder / name)
     return str(folder)
@@ -54,3 +54,34 @@ def test_each_stage_takes_out_what_it_is_there_for(spark, sample, tmp_path):
 def test_an_empty_corpus_gives_no_tokens(spark, sample, tmp_path):
     nothing = pq.read_table(f"{sample}/documents.parquet").slice(0, 0)
     assert rows(run(spark, write_folder(tmp_path, sample, nothing))) == []
+
+
+def test_an_item_that_the_cut_spreads_over_documents_does_not_survive(spark, tmp_path):
+    words = prose("item", 60).split()
+    item = pa.table({"item_id": [1], "text": [" ".join(words)]})
+    pq.write_table(item, tmp_path / "benchmark.parquet")
+    quoted = [words[:20], words[20:40], words, []]
+    texts = [(number, " ".join([prose(number, 80), *own])) for number, own in enumerate(quoted)]
+    cut = stage(cut_repeated_passages(spark, documents(spark, texts), str(tmp_path)))
+    assert rows(drop_benchmark_leaks(spark, cut, str(tmp_path))) == texts[3:]
+
+
+def test_every_stage_takes_empty_and_very_long_texts_and_a_dotted_column(spark, sample):
+    stored = read_table(spark, sample, "documents")
+    good = stored.join(read_table(spark, sample, "labels").filter("quality = 1"), "doc_id")
+    # Made up for the test: many good texts in a row, read backwards.
+    long_text = " ".join(" ".join(text for (text,) in rows(good, "text")).split()[::-1])
+    odd = documents(spark, [(-3, ""), (-2, None), (-1, long_text)])
+    docs = stored.select("doc_id", "text").filter("doc_id < 200").union(odd)
+    docs = stage(docs.selectExpr("*", "'x' AS `meta.url`"))
+    left = {
+        name: {row[0]: row[1:] for row in rows(apply_stage(spark, docs, sample)) if row[0] < 0}
+        for name, apply_stage in STAGES
+    }
+    unchanged = {-3: ("", "x"), -2: (None, "x"), -1: (long_text, "x")}
+    assert len(long_text) > 500_000 and left["quality_classifier"][-1] == unchanged[-1]
+    assert (-3 in left["quality_classifier"]) == (-2 in left["quality_classifier"])
+    assert left["simhash_near_dedup"] == {key: unchanged[key] for key in (-3, -1)}
+    assert left["substring_dedup"] == left["benchmark_decontamination"] == unchanged
+    assert left["byte_bpe"][-3] == left["byte_bpe"][-2] == ([], 0, True)
+    assert left["byte_bpe"][-1][-1]

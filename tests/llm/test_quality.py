@@ -1,8 +1,13 @@
 """The quality classifier: held-out accuracy, calibration, and what a score may depend on."""
 
+import math
+import re
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from nightfare.llm.corpus import read_table
 from nightfare.llm.network import fit_network, fit_temperature
@@ -32,6 +37,54 @@ def test_held_out_documents_are_classified_well_and_with_fitting_confidence(spar
     assert np.mean((score - actual) ** 2) < 0.02
 
 
+def plain_slots(text, space):
+    """For each word of an ASCII text, its slot and that of its shape."""
+    words, slots = (text or "").split(), []
+    for before, word in pairwise([None, *words]):
+        shape = re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word)))
+        of_word, of_shape = (xxh3_64_intdigest(own.encode()) for own in (word, shape))
+        of_shape = space.shape_slots if word == before else of_shape % space.shape_slots
+        slots.append((of_word % space.word_slots, space.word_slots + of_shape))
+    return slots
+
+
+def plain_vectors(texts, space):
+    axes = np.random.default_rng(space.seed).integers(space.dimensions, size=(4, 2, space.slots))
+    sums = [[0] * space.dimensions for _ in range(space.slots)]
+    for text in texts:
+        for neighbours in pairwise(plain_slots(text, space)):
+            for left, right in zip(*neighbours):
+                for number, (as_left, as_right) in enumerate(axes):
+                    sums[right][as_left[left]] += (-1) ** number
+                    sums[left][as_right[right]] += (-1) ** number
+    return [[value / max(math.hypot(*own), 1) for value in own] for own in sums]
+
+
+def plain_score(text, vectors, space, network):
+    slots, axes = plain_slots(text, space), range(space.dimensions)
+    words, shapes = (
+        [sum(vectors[own[kind]][axis] for own in slots) / max(len(slots), 1) for axis in axes]
+        for kind in (0, 1)
+    )
+    features = [*words, *shapes, math.hypot(*words), math.hypot(*shapes), math.log1p(len(slots))]
+    standard = zip(features, network.centre, network.spread)
+    inputs = [max(-8, min((value - centre) / spread, 8)) for value, centre, spread in standard]
+    first, biases, second, (bias,) = network.weights
+    hidden = [max(sum(unit * inputs) + own, 0) for unit, own in zip(first.T, biases)]
+    return 1 / (1 + math.exp(-(sum(second * hidden) + bias) / network.temperature))
+
+
+def test_vectors_pooling_and_scores_equal_plain_loops(spark):
+    pairs = [(n, prose(n, 40, 90) + " The End." * (n % 2) + " BUY!" * (n % 3)) for n in range(40)]
+    pairs += [(40, None), (41, "alone"), (42, prose(42, 9000, 90))]
+    table = documents(spark, pairs)
+    model = train_quality_model(table, labels(spark, [(n, n % 2) for n in range(40)]), SMALL)
+    vectors = plain_vectors([text for _, text in pairs], SMALL.space)
+    assert np.allclose(model.vectors, vectors, atol=1e-6)
+    expected = {n: plain_score(text, vectors, SMALL.space, model.network) for n, text in pairs}
+    assert dict(rows(model.score(table), "doc_id", "score")) == pytest.approx(expected, abs=1e-3)
+
+
 def test_held_out_labels_and_other_columns_have_no_effect(spark, sample, scores, tmp_path):
     flipped = F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     changed = {
