@@ -27,9 +27,23 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def stable_order(values: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of integers. Small ones are sorted along with their index, for speed."""
     shift = len(values).bit_length()
-    if np.bitwise_or.reduce(values) >> (63 - shift):
+    if int(np.bitwise_or.reduce(values)) >> (63 - shift):
         return np.argsort(values, kind="stable")
-    return np.sort(values << shift | np.arange(len(values))) & ((1 << shift) - 1)
+    order = np.left_shift(values, shift, dtype=np.int64)
+    order |= np.arange(len(values))
+    order.sort()
+    order &= (1 << shift) - 1
+    return order
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct integer first stands, in ascending order, and each value's number."""
+    order = stable_order(values)
+    ordered, is_new = values[order], np.ones(len(values), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    numbers = np.empty(len(values), np.int32)
+    numbers[order] = is_new.cumsum(dtype=np.int32) - 1
+    return order[is_new], numbers
 
 
 def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:

@@ -23,21 +23,33 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightfare.llm.arrays import lists_of, offsets_of, runs, stable_order
+from nightfare.llm.arrays import distinct, lists_of, offsets_of, stable_order
 from nightfare.llm.corpus import prepare, shard_count, text_of
-from nightfare.llm.totals import Question, each_block, pack, read_totals, unpack, with_totals
+from nightfare.llm.totals import (
+    QUESTIONS,
+    Question,
+    addressed,
+    each_block,
+    pack,
+    questions_of,
+    read_totals,
+    unpack,
+    with_totals,
+)
 from nightfare.llm.words import split_words, string_hashes
-from nightfare.session import stage_in_buckets
+from nightfare.session import staged_for_now
 
 _BLOCKS = (
     "doc_ids array<long>, held_out array<boolean>, sizes array<long>, "
-    "hashes binary, vocabulary binary, codes binary, train_tokens long"
+    f"vocabulary binary, codes binary, train_tokens long, {QUESTIONS}"
 )
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double, perplexity double, mean_depth double"
 )
 _BLOCKS_PER_SHARD = 2
+# A block is filled in about this many pieces, so it ends near its size.
+_PIECES = 16
 # What the root adds to the count of every token, and gives to all unknown ones together.
 _ROOT_PRIOR = 0.5
 # Divergences are summed as integers, so that the order of summing cannot change the tree.
@@ -99,14 +111,15 @@ def score_documents(
     shards = shard_count(size, _BLOCKS_PER_SHARD * settings.block_bytes)
     blocks = rows.mapInArrow(partial(_tokenize, settings.block_bytes, shards), _BLOCKS)
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-    blocks = stage_in_buckets(blocks, "block", shards)
+    with staged_for_now(blocks, "block", shards, "questions") as (blocks, asked):
+        blocks = with_totals(blocks, asked, shards, "counts_0", ranked_from=[0, settings.min_count])
 
     tree = _Tree(settings, shards, blocks.agg(F.sum("train_tokens")).first()[0] or 0)
-    for depth in range(settings.max_depth + 1):
-        ask, needed = partial(tree.count_grams, depth), settings.min_count if depth else 0
-        counted = with_totals(blocks, shards, f"counts_{depth}", ask, ranked_from=needed)
-        blocks = counted.drop("hashes")
-    blocks = with_totals(blocks, shards, "successors", tree.weigh_contexts, tree.test_contexts)
+    for depth in range(1, settings.max_depth + 1):
+        asked, name = questions_of(blocks, partial(tree.count_grams, depth)), f"counts_{depth}"
+        blocks = with_totals(blocks, asked, shards, name, ranked_from=[settings.min_count])
+    asked = questions_of(blocks, tree.weigh_contexts)
+    blocks = with_totals(blocks, asked, shards, "successors", tree.test_contexts)
     return blocks.mapInArrow(lambda batches: map(tree.score, each_block(batches)), _SCORES)
 
 
@@ -115,7 +128,7 @@ def _tokenize(
 ) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for batch in batches:
-        rows_per_piece = max(len(batch) * block_bytes // max(batch.nbytes, 1), 1)
+        rows_per_piece = max(len(batch) * block_bytes // max(_PIECES * batch.nbytes, 1), 1)
         for first in range(0, len(batch), rows_per_piece):
             pending.append(batch.slice(first, rows_per_piece))
             size += pending[-1].nbytes
@@ -124,32 +137,42 @@ def _tokenize(
                 pending, size = [], 0
     if pending:
         yield _block_of(pa.concat_batches(pending), shards)
+    # Later steps in this process work with NumPy, which cannot use what Arrow holds in reserve.
+    pa.default_memory_pool().release_unused()
 
 
 def _block_of(rows: pa.RecordBatch, shards: int) -> pa.RecordBatch:
     """The rows as one. The end token, spelled as the empty word, also stands before each text.
 
     The vocabulary lists the shard and frequency of each distinct token, in order of their hashes.
-    The codes number the tokens from the most frequent on, which makes them compress well.
+    The codes number the tokens from the most frequent on, which makes them compress well. The
+    hashes themselves are needed only for the block's first questions, on the counts of its tokens.
     """
     words = split_words(pc.ascii_lower(rows["text"]))
     sizes, tokens = np.diff(words.offsets) + 1, np.insert(words.codes + 1, words.offsets, 0)
     spelled = pa.concat_arrays([pa.array([""]), words.vocabulary])
     hashes, by_hash = np.unique(string_hashes(spelled).view(np.int64), return_inverse=True)
     tokens = by_hash[tokens]
-    frequencies = np.bincount(tokens)
+    frequencies, homes = np.bincount(tokens), ((hashes >> 32) + 2**31) * shards >> 32
+    trains = _trains(rows["held_out"].to_numpy(zero_copy_only=False), sizes)
+    counts = np.bincount(tokens[trains], minlength=len(hashes))
     listed = {"doc_ids": rows["doc_id"], "held_out": rows["held_out"], "sizes": sizes}
     return pa.record_batch(
         {name: lists_of(values, [len(rows)]) for name, values in listed.items()}
         | {
-            "hashes": [pack(np.diff(hashes, prepend=0))],
-            "vocabulary": [pack(((hashes >> 32) + 2**31) * shards >> 32, frequencies)],
+            "vocabulary": [pack(homes, frequencies)],
             "codes": [pack(stable_order(_commonest_first(frequencies))[tokens])],
-            "train_tokens": [sizes[~rows["held_out"].to_numpy(zero_copy_only=False)].sum()],
+            "train_tokens": [counts.sum()],
+            "questions": addressed(Question(homes, hashes, [counts])),
         }
     )
 
 
+def _trains(held_out: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each token of a block is learned from."""
+    return np.append(False, np.repeat(~held_out, sizes))
+
+
 def _commonest_first(frequencies: np.ndarray) -> np.ndarray:
     return stable_order(frequencies.max() - frequencies)
 
@@ -158,20 +181,21 @@ def _commonest_first(frequencies: np.ndarray) -> np.ndarray:
 class _Level:
     """The n-grams of a block that consist of a frequent context of one depth and a next token.
 
-    The token at each of ``places`` ends the n-gram whose number is in ``grams``. The other fields
-    have an entry per distinct n-gram. Its ``context`` and its ``suffix``, which lacks the oldest
-    token, are n-grams of the level before. The last three are its `Totals`.
+    ``places`` marks the tokens that end such an n-gram, and ``grams`` gives its number for each.
+    Other fields have an entry per distinct n-gram. Its ``context`` and its ``suffix``, which lacks
+    the oldest token, are n-grams of the level before. The last three fields are its `Totals`. Its
+    last rank is that among the frequent; a single token first has one among all.
     """
 
     places: np.ndarray
     grams: np.ndarray
     shards: np.ndarray
-    keys: np.ndarray | None = None
     context: np.ndarray | None = None
+    token: np.ndarray | None = None
     suffix: np.ndarray | None = None
     counts: np.ndarray | None = None
     owns: np.ndarray | None = None
-    ranks: np.ndarray | None = None
+    ranks: list[np.ndarray] | None = None
 
 
 class _Tree:
@@ -182,10 +206,12 @@ class _Tree:
 
     def count_grams(self, depth: int, block: pa.StructScalar) -> Question:
         """How often the block's training texts hold each of its n-grams of this depth."""
-        level = self._levels(block, depth)[-1]
-        trains = np.append(False, np.repeat(~_listed(block, "held_out"), _listed(block, "sizes")))
-        counts = np.bincount(level.grams[trains[level.places]], minlength=len(level.shards))
-        keys = level.keys if depth else unpack(block["hashes"]).cumsum()
+        levels = self._levels(block, depth)
+        root, (shorter, level) = levels[0], levels[-2:]
+        trains = _trains(_listed(block, "held_out"), _listed(block, "sizes"))
+        counts = np.bincount(level.grams[trains[level.places]], minlength=len(level.token))
+        # Given the context, the shard of an n-gram tells that of its token, so a rank is enough.
+        keys = self._ids(shorter, level.context) << _RANK_BITS | root.ranks[0][level.token]
         return Question(level.shards, keys, [counts])
 
     def weigh_contexts(self, block: pa.StructScalar) -> Question:
@@ -204,7 +230,7 @@ class _Tree:
             np.add.at(gains, level.context[again], np.rint(nats * _UNITS_PER_NAT).astype(np.int64))
             parent_odds = level.counts / totals
 
-            keys, used = depth << _RANK_BITS | shorter.ranks, _contexts_of(level)
+            keys, used = depth << _RANK_BITS | shorter.ranks[-1], _contexts_of(level)
             columns = (shorter.shards, keys, shorter.counts * shorter.owns, successors, gains)
             parts.append(np.stack([column[used] for column in columns]))
         shards, keys, *shares = np.hstack(parts)
@@ -272,44 +298,43 @@ class _Tree:
     def _levels(self, block: pa.StructScalar, max_depth: int) -> list[_Level]:
         """The block's n-grams down to a depth, with their counts as far as they have come back."""
         shards, frequencies = unpack(block["vocabulary"])
-        tokens = _commonest_first(frequencies)[unpack(block["codes"])[0]]
+        tokens = _commonest_first(frequencies).astype(np.int32)[unpack(block["codes"])[0]]
         is_word = np.ones(len(tokens), bool)
         is_word[offsets_of(_listed(block, "sizes"))] = False
-        levels = [_Level(np.arange(len(tokens)), tokens, shards)]
+        levels = [_Level(np.ones(len(tokens), bool), tokens, shards.astype(np.int32))]
         for depth in range(max_depth + 1):
             if depth:
                 # An end token alone is the context of a first word; no longer one ends in it.
                 levels.append(self._deeper(levels[-1], levels[0], is_word | (depth == 1)))
             if f"counts_{depth}" in block:
                 level, answers = levels[-1], block[f"counts_{depth}"]
-                level.counts, level.owns, level.ranks = read_totals(answers, level.shards)
+                totals = read_totals(answers, level.shards, rankings=1 if depth else 2)
+                level.counts, level.owns, level.ranks = totals
         return levels
 
+    def _ids(self, level: _Level, chosen: np.ndarray) -> np.ndarray:
+        """What some frequent n-grams are called throughout the corpus."""
+        return level.ranks[-1][chosen].astype(np.int64) * self._shards + level.shards[chosen]
+
     def _deeper(self, level: _Level, root: _Level, can_end: np.ndarray) -> _Level:
         """The next level: each frequent n-gram is the context of the token after it."""
         frequent = np.flatnonzero(level.counts >= self._settings.min_count)
-        ids = level.ranks[frequent] * self._shards + level.shards[frequent]
-        by_id = stable_order(ids)
-        frequent, ids, numbers = frequent[by_id], ids[by_id], np.full(len(level.counts), -1)
+        frequent = frequent[stable_order(self._ids(level, frequent))].astype(np.int32)
+        numbers = np.full(len(level.counts), -1, np.int32)
         numbers[frequent] = np.arange(len(frequent))
-        numbers = numbers[level.grams[:-1]]
-        follows = (numbers >= 0) & (np.diff(level.places) == 1) & can_end[level.places[:-1]]
-        after = np.flatnonzero(follows) + 1
-        places = level.places[after]
+        before = np.full(len(can_end), -1, np.int32)
+        before[level.places] = numbers[level.grams]
+        places = np.append(False, ((before >= 0) & can_end)[:-1])
 
         bits = len(root.counts).bit_length()
-        pairs = numbers[follows] << bits | root.grams[places]
-        order, grams = stable_order(pairs), np.empty_like(pairs)
-        pairs = pairs[order]
-        firsts, copies = runs(pairs)
-        grams[order] = np.repeat(np.arange(len(firsts)), copies)
-        numbers, tokens = pairs[firsts] >> bits, pairs[firsts] & ((1 << bits) - 1)
-
-        # Given the context, the shard of an n-gram tells that of its token, so a rank is enough.
-        context = frequent[numbers]
-        shards = (level.shards[context] + root.shards[tokens]) % self._shards
-        keys = ids[numbers] << _RANK_BITS | root.ranks[tokens]
-        return _Level(places, grams, shards, keys, context, level.grams[after[order[firsts]]])
+        pairs = np.left_shift(before[:-1][places[1:]], bits, dtype=np.int64)
+        pairs |= root.grams[places]
+        examples, grams = distinct(pairs)
+        pairs = pairs[examples]
+        context, token = frequent[pairs >> bits], (pairs & ((1 << bits) - 1)).astype(np.int32)
+        shards = (level.shards[context] + root.shards[token]) % self._shards
+        suffix = token if level is root else level.grams[places[level.places]][examples]
+        return _Level(places, grams, shards, context, token, suffix)
 
 
 def _contexts_of(level: _Level) -> np.ndarray:

@@ -7,7 +7,7 @@ few bytes per key, where a row per key would take some twenty.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +16,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightfare.llm.arrays import offsets_of, runs, stable_order
+from nightfare.llm.arrays import lists_of, offsets_of, runs, stable_order
 from nightfare.session import stage_in_buckets
 
+QUESTIONS = "questions array<struct<shard: long, question: binary>>"
+
 
 class Question(NamedTuple):
     """Keys, distinct and ascending within each of their shards, and rows of values for them."""
@@ -29,19 +31,22 @@ class Question(NamedTuple):
 
 
 class Totals(NamedTuple):
-    """Per key: its total, whether this is the one block that ``owns`` it, and its rank.
+    """Per key: its total, whether this is the one block that ``owns`` it, and its ranks.
 
     Ranks count from 1 in each shard, so a shard and a rank are a short, exact name for a key.
     """
 
     totals: np.ndarray
     owns: np.ndarray
-    ranks: np.ndarray
+    ranks: list[np.ndarray]
 
 
 def pack(*rows: np.ndarray) -> bytes:
     """Equally long rows of 64-bit integers. Each byte in use is compressed as its own plane."""
-    compressor, widths, packed = zstandard.ZstdCompressor(level=1).compressobj(), [], []
+    # Planes gain from entropy coding. Short matches in them cost more than they save.
+    few_matches = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+    compressor = zstandard.ZstdCompressor(compression_params=few_matches).compressobj()
+    widths, packed = [], []
     for row in rows:
         numbers = row.astype("<u8")
         widths.append(max(math.ceil(int(numbers.max(initial=0)).bit_length() / 8), 1))
@@ -70,30 +75,48 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
         yield from batch.to_struct_array()
 
 
+def addressed(question: Question) -> pa.ListArray:
+    """A block's `QUESTIONS`: one for each shard concerned. Keys go as steps from the one before."""
+    order = stable_order(question.shards)
+    firsts, _ = runs(question.shards[order])
+    packed = [
+        pack(np.diff(question.keys[own], prepend=0), *(row[own] for row in question.values))
+        for own in np.split(order, firsts)[1:]
+    ]
+    fields = [pa.array(question.shards[order[firsts]], pa.int64()), pa.array(packed, pa.binary())]
+    return lists_of(pa.StructArray.from_arrays(fields, ["shard", "question"]), [len(packed)])
+
+
+def questions_of(blocks: DataFrame, ask: Callable[[pa.StructScalar], Question]) -> DataFrame:
+    """The ``block`` and the `QUESTIONS` that each asks."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_block(batches):
+            yield pa.record_batch({"block": [block["block"]], "questions": addressed(ask(block))})
+
+    return blocks.mapInArrow(send, f"block long, {QUESTIONS}")
+
+
 def with_totals(
     blocks: DataFrame,
+    questions: DataFrame,
     shards: int,
     name: str,
-    ask: Callable[[pa.StructScalar], Question],
     total: Callable[..., np.ndarray] = lambda sums: sums,
-    ranked_from: float = math.inf,
+    ranked_from: Sequence[int] = (),
 ) -> DataFrame:
-    """Add the column ``name``, from which `read_totals` gets the answer to what each block asks.
+    """Add the column ``name``, from which `read_totals` gets the answer to a block's questions.
 
-    ``total`` makes one number of a key's sums, and keys whose total reaches ``ranked_from`` get a
-    rank. The blocks must be staged in ``shards`` buckets by their column ``block``. The answers are
-    staged likewise, so the blocks themselves are never shuffled.
+    ``total`` makes one number of a key's sums. For each bound in ``ranked_from``, the keys whose
+    total reaches it are ranked. The blocks must be staged in ``shards`` buckets by their column
+    ``block``. The answers are staged likewise, so the blocks themselves are never shuffled.
     """
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_block(batches):
-            yield _addressed(block["block"].as_py(), ask(block))
-
-    def answer(questions: pa.Table) -> pa.Table:
-        return _answered(questions, total, ranked_from)
+    def answer(asked: pa.Table) -> pa.Table:
+        return _answered(asked, total, ranked_from)
 
     answers = (
-        blocks.mapInArrow(send, "shard long, block long, question binary")
+        questions.select("block", F.inline("questions"))
         .repartition(shards, "shard")
         .groupBy("shard")
         .applyInArrow(answer, "shard long, block long, answer binary")
@@ -104,35 +127,20 @@ def with_totals(
     return blocks.join(stage_in_buckets(answers, "block", shards).hint("merge"), "block", "left")
 
 
-def read_totals(answers: pa.ListScalar, shards: np.ndarray) -> Totals:
+def read_totals(answers: pa.ListScalar, shards: np.ndarray, rankings: int = 0) -> Totals:
     """The answer to a question whose keys went to these shards."""
     order, done = stable_order(shards), 0
-    found = Totals(*(np.empty(len(order), kind) for kind in (np.int64, bool, np.int64)))
-    for totals, owns, steps in map(unpack, answers.values or ()):
-        asked = order[done : done + len(totals)]
-        found.totals[asked], found.owns[asked], found.ranks[asked] = totals, owns, steps.cumsum()
-        done += len(asked)
-    return found
-
-
-def _addressed(block: int, question: Question) -> pa.RecordBatch:
-    """One row for each shard that a question concerns. Keys go as steps from the one before."""
-    order = stable_order(question.shards)
-    firsts, _ = runs(question.shards[order])
-    packed = [
-        pack(np.diff(question.keys[own], prepend=0), *(row[own] for row in question.values))
-        for own in np.split(order, firsts)[1:]
-    ]
-    return pa.record_batch(
-        {
-            "shard": question.shards[order[firsts]],
-            "block": np.full(len(firsts), block),
-            "question": pa.array(packed, pa.binary()),
-        }
-    )
+    totals, owns = np.empty(len(order), np.int64), np.empty(len(order), bool)
+    ranks = [np.empty(len(order), np.int32) for _ in range(rankings)]
+    for sums, owned, *steps in map(unpack, answers.values or ()):
+        asked = order[done : done + len(sums)]
+        totals[asked], owns[asked], done = sums, owned, done + len(sums)
+        for ranking, own in zip(ranks, steps):
+            ranking[asked] = own.cumsum()
+    return Totals(totals, owns, ranks)
 
 
-def _answered(questions: pa.Table, total: Callable, ranked_from: float) -> pa.Table:
+def _answered(questions: pa.Table, total: Callable, ranked_from: Sequence[int]) -> pa.Table:
     """Add up a shard's questions. The first block owns a key, so a retry answers the same."""
     questions = questions.sort_by("block")
     parts = list(map(unpack, questions["question"]))
@@ -145,11 +153,11 @@ def _answered(questions: pa.Table, total: Callable, ranked_from: float) -> pa.Ta
     order = stable_order(keys)
     firsts, askers = runs(keys[order])
     totals = total(*(np.add.reduceat(own[order], firsts) for own in values))
-    ranks = np.where(totals >= ranked_from, np.cumsum(totals >= ranked_from), 0)
+    rankings = [(totals >= bound) * np.cumsum(totals >= bound) for bound in ranked_from]
     numbers, owns = np.empty_like(order), np.zeros(len(order), bool)
     numbers[order], owns[order[firsts]] = np.repeat(np.arange(len(firsts)), askers), True
-    packed = [
-        pack(totals[asked], owned, np.diff(np.maximum.accumulate(ranks[asked]), prepend=0))
-        for asked, owned in zip(np.split(numbers, cuts), np.split(owns, cuts))
-    ]
+    packed = []
+    for asked, owned in zip(np.split(numbers, cuts), np.split(owns, cuts)):
+        steps = (np.diff(np.maximum.accumulate(ranks[asked]), prepend=0) for ranks in rankings)
+        packed.append(pack(totals[asked], owned, *steps))
     return questions.select(["shard", "block"]).append_column("answer", pa.array(packed))
