@@ -5,22 +5,33 @@ A vector *collides* with a query on a line if it lies in a window centred on the
 Widening the windows takes the place of rehashing for a larger radius. Only vectors that collide on
 enough lines have their true distance worked out.
 
-The vectors are dealt into shards by id, so a crowd of equal vectors is spread over all of them, and
-the queries into blocks. A task indexes one shard and answers one block. Nothing is fitted.
+The vectors are sharded by ranges of their projections, and a crowded range further by id. A query
+first searches a shard of its own range, which gives it a radius, and then only the shards within
+that radius. In each of these two passes a shard is indexed once, and its queries stream past. Where
+neighbours are about as far apart as any two vectors, as in noise of many dimensions, the radius
+reaches every shard.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightfare.llm.corpus import shard_count, shard_of
+from nightfare.llm.arrays import lists_of, runs
+from nightfare.llm.corpus import prepare, shard_count
+from nightfare.llm.projection_cells import Cells
 from nightfare.session import stage
 
+_FOUND = "query_id long, vec_id long, score double"
+_SHARD = ["length", "cell", "part"]
 _QUERIES_PER_STEP = 256
 _LEAST_GROWTH, _MOST_GROWTH = 1.05, 4
 _ROUNDING_SLACK = 1e-12
@@ -41,7 +52,6 @@ class SearchSettings:
     half_width: float = 1.5
     miss_rate: float = 0.01
     shard_rows: int = 16_384
-    block_rows: int = 8_192
     seed: int = 0
 
 
@@ -54,24 +64,40 @@ def nearest_neighbours(
     Euclidean distance in double precision, and ties go to the smaller id. A query meets the vectors
     of its own length, except the one with its own id. Rows take no part if their id is null, or
     their vector is null, empty, zero, or holds a null or non-finite value. An id that is repeated
-    counts once, with the vector that sorts first.
+    counts once, with the vector that sorts first. If either table is empty there are no rows.
     """
     if k < 1:
         raise ValueError("Need k >= 1")
-    queries, vectors = stage(_usable(queries)), stage(_usable(vectors))
-    shards = shard_count(vectors.count(), settings.shard_rows)
-    blocks = shard_count(queries.count(), settings.block_rows)
-    asked = _dealt(queries, _each(shards), shard_of(blocks, "vec_id"))
-    stored = _dealt(vectors, shard_of(shards, "vec_id"), _each(blocks))
-    task = ("length", "shard", "block")
-    found = (
-        asked.groupBy(*task)
-        .cogroup(stored.groupBy(*task))
-        .applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k, settings),
-            "query_id long, vec_id long, score double",
+    prepare(vectors.sparkSession)
+    vectors = stage(_usable(vectors))
+    cells = Cells.of(vectors, shard_count(vectors.count(), settings.shard_rows), settings.seed)
+
+    @F.arrow_udf("long")
+    def home(batch: pa.Array) -> pa.Array:
+        return pa.array(cells.homes(batch))
+
+    sizes = vectors.groupBy(home("embedding").alias("cell")).count()
+    # There are at most some thousands of cells.
+    parts = stage(sizes.selectExpr("cell", f"ceil(count / {settings.shard_rows}) AS parts"))
+    parts, tasks = F.broadcast(parts), parts.agg(F.sum("parts")).first()[0] or 1
+
+    def at_home(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("cell", home("embedding")).join(parts, "cell", "left")
+        return placed.withColumn("part", F.expr("pmod(xxhash64(vec_id), coalesce(parts, 1))"))
+
+    def search(asked: DataFrame) -> DataFrame:
+        columns = ("size(embedding) AS length", "cell", "part", "vec_id", "embedding")
+        stored = at_home(vectors).selectExpr(*columns, "NULL AS radius")
+        return (
+            stored.union(asked.selectExpr(*columns, "radius"))
+            .repartition(tasks, *_SHARD)
+            .sortWithinPartitions(*_SHARD, "radius")
+            .mapInArrow(partial(_search_shards, k, settings), _FOUND)
         )
-    )
+
+    queries = stage(at_home(_usable(queries)).drop("parts"))
+    found = stage(search(queries.withColumn("radius", F.lit(math.inf))))
+    found = found.union(search(_further_shards(queries, found, k, cells, parts)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.filter(F.col("rank") <= k)
@@ -89,12 +115,18 @@ class CollisionIndex:
         self._order = projections.argsort(axis=1)
         self._sorted = np.take_along_axis(projections, self._order, axis=1)
 
-    def search(self, ids: np.ndarray, points: np.ndarray, k: int) -> pa.Table:
-        """Widen each query's windows until ``k`` verified vectors lie within its radius."""
+    def search(
+        self, ids: np.ndarray, points: np.ndarray, k: int, bounds: np.ndarray | None = None
+    ) -> pa.Table:
+        """Widen each query's windows until ``k`` verified vectors lie within its radius.
+
+        A query with a finite bound has its windows that wide at once, and gets nothing beyond it.
+        """
+        bounds = np.full(len(ids), np.inf) if bounds is None else bounds
         centres = self._lines @ points.T
         lows = self._places(centres, "left")
         highs = lows.copy()
-        radii = self._first_radii(centres, lows, k)
+        radii = np.maximum(self._first_radii(centres, lows, k), np.nan_to_num(bounds, posinf=0))
         collisions = np.zeros((len(ids), len(self._ids)), np.int16)
         unverified = ids[:, None] != self._ids
         best = [(np.zeros(0, np.int64), np.zeros(0))] * len(ids)
@@ -111,19 +143,16 @@ class CollisionIndex:
                 due = unverified[query] & ((collisions[query] >= self._threshold) | unbounded)
                 unverified[query] &= ~due
                 best[query] = _, distances = self._verify(points[query], due, *best[query], k)
-                furthest = distances[-1] if len(distances) == k else np.inf
+                furthest = min(distances[-1] if len(distances) == k else np.inf, bounds[query])
                 searching[query] = furthest > radii[query] and unverified[query].any()
                 radii[query] = min(radii[query] * self._growth(collisions[query], k), furthest)
             lows, highs = wider_lows, wider_highs
 
         neighbours, distances = zip(*best)
-        return pa.table(
-            {
-                "query_id": np.repeat(ids, [len(own) for own in neighbours]),
-                "vec_id": np.concatenate(neighbours),
-                "score": np.concatenate(distances),
-            }
-        )
+        own = np.repeat(np.arange(len(ids)), list(map(len, neighbours)))
+        scores = np.concatenate(distances)
+        found = {"query_id": ids[own], "vec_id": np.concatenate(neighbours), "score": scores}
+        return pa.table(found).filter(scores <= bounds[own])
 
     def _places(self, values: np.ndarray, side: str) -> np.ndarray:
         """For each query, where its value falls in each line's sorted array."""
@@ -190,23 +219,57 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+def _further_shards(
+    queries: DataFrame, found: DataFrame, k: int, cells: Cells, parts: DataFrame
+) -> DataFrame:
+    """Each query once for every other shard that is as near as its ``k``-th neighbour so far."""
+
+    def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in (own for batch in batches for own in _steps(batch)):
+            numbers, reached = cells.reached(step["embedding"], step["radius"].to_numpy())
+            listed = lists_of(reached[numbers.argsort()], np.bincount(numbers, minlength=len(step)))
+            yield step.append_column("cells", listed)
+
+    radii = found.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == k, F.max("score")).alias("radius")
+    )
+    bounded = queries.join(radii, "vec_id", "left").fillna(math.inf, ["radius"])
+    return (
+        bounded.mapInArrow(with_cells, f"{bounded.schema.toDDL()}, cells array<long>")
+        .selectExpr("vec_id", "embedding", "radius", "(cell, part) AS home", "explode(cells) cell")
+        .join(parts, "cell")
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .filter("(cell, part) != home")
+    )
+
+
+def _steps(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return [rows.slice(at, _QUERIES_PER_STEP) for at in range(0, len(rows), _QUERIES_PER_STEP)]
 
 
-def _dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
-    length = F.size("embedding").alias("length")
-    return rows.select("vec_id", "embedding", length, shard.alias("shard"), block.alias("block"))
+def _search_shards(
+    k: int, settings: SearchSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows come shard by shard: first its vectors, which have no radius, then its queries."""
 
+    def stretches() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            keys = list(map(np.array, [*batch.select(_SHARD).columns, batch["radius"].is_valid()]))
+            for first, size in zip(*runs(*keys)):
+                yield tuple(key[first] for key in keys), batch.slice(first, size)
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
-    if not len(block) or not len(shard):
-        return pa.table({})
-    index, (ids, points) = CollisionIndex(*_as_arrays(shard), settings), _as_arrays(block)
-    steps = [slice(at, at + _QUERIES_PER_STEP) for at in range(0, len(ids), _QUERIES_PER_STEP)]
-    return pa.concat_tables(index.search(ids[step], points[step], k) for step in steps)
+    indexed = index = None
+    for (*shard, is_query), own in groupby(stretches(), itemgetter(0)):
+        rows = map(itemgetter(1), own)
+        if not is_query:
+            stored = pa.Table.from_batches(rows)
+            indexed, index = shard, CollisionIndex(*_as_arrays(stored), settings)
+        elif shard == indexed:
+            for step in (own for some in rows for own in _steps(some)):
+                found = index.search(*_as_arrays(step), k, step["radius"].to_numpy())
+                yield from found.to_batches()
 
 
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _as_arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     points = pc.list_flatten(rows["embedding"]).to_numpy().astype(float)
     return rows["vec_id"].to_numpy(), points.reshape(len(rows), -1)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from nightfare.llm import collision_search
 from nightfare.llm.collision_search import CollisionIndex, SearchSettings, nearest_neighbours
 from nightfare.llm.corpus import read_table
 from nightfare.llm.queries import embedding_neighbours
@@ -43,12 +44,42 @@ def test_recall_is_high_at_any_scale_although_many_vectors_are_never_verified(di
 
 def test_a_crowd_of_equal_vectors_ties_to_the_smaller_ids_across_shards(spark):
     table = frame(spark, VECTORS, [(n, [1.0, 2.0 if n % 3 == 0 else n + 2.0]) for n in range(300)])
-    settings = SearchSettings(shard_rows=50, block_rows=1)
+    settings = SearchSettings(shard_rows=50)
     found = nearest_neighbours(table.filter("vec_id IN (3, 297)"), table, 2, settings)
     expected = [(3, 1, 0, 0.0), (3, 2, 6, 0.0), (297, 1, 0, 0.0), (297, 2, 3, 0.0)]
     assert_same_rows(rows(found), expected)
 
 
+def search_in_shards(spark, monkeypatch, points):
+    """The recall for every hundredth point, and to how many further shards those were sent."""
+    further, sent = collision_search._further_shards, []
+
+    def counted(*given):
+        sent.append(further(*given))
+        return sent[0]
+
+    table = frame(spark, VECTORS, enumerate(points.tolist()))
+    queries, settings = table.filter("vec_id % 100 = 0"), SearchSettings(shard_rows=400)
+    with monkeypatch.context() as patch:
+        patch.setattr(collision_search, "_further_shards", counted)
+        found = rows(nearest_neighbours(queries, table, 10, settings), "query_id", "vec_id")
+    expected = true_pairs(points, range(0, len(points), 100))
+    return len(set(found) & expected) / len(expected), sent[0].count()
+
+
+def test_queries_visit_few_shards_where_neighbours_are_near(spark, monkeypatch):
+    chance = np.random.default_rng(2)
+    points = chance.normal(size=(20_000, 2)) @ chance.normal(size=(2, 12))
+    for size in (10_000, 20_000):
+        recall, sent = search_in_shards(spark, monkeypatch, points[:size])
+        assert recall >= 0.95 and sent <= 3 * size // 100
+
+
+def test_recall_stays_high_over_many_shards_of_noise(spark, monkeypatch):
+    noise = np.random.default_rng(3).normal(size=(5000, 64))
+    assert search_in_shards(spark, monkeypatch, noise)[0] >= 0.95
+
+
 def test_unusable_rows_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     pairs = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (2, [9.0, 9.0]), (3, [1.0] * 3)]
