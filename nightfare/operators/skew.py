@@ -167,13 +167,18 @@ def newest_candidates(rows: DataFrame, keys: Sequence[str], *apart: Column) -> S
 def newest_rows(log: DataFrame, keys: Sequence[str], counts: Column | None = None) -> SizedGroups:
     """All rows of a log with the newest ``created_date`` of those that count in their group.
 
-    The log is read once. Its `newest_candidates` are then narrowed by a window or, where a group
-    has a great many, by a join that Spark can split. Keys and timestamps must not be null.
+    The log is read once, for its `newest_candidates`. Keys and timestamps must not be null.
     """
-    moment, apart = F.col("created_date"), []
-    if counts is not None:
-        # A row that does not count outdates no other, so it is ranked only within its own moment.
-        moment, apart = F.when(counts, moment), [F.when(~counts, moment)]
+    # A row that does not count outdates no other, so it is ranked only within its own moment.
+    apart = [] if counts is None else [F.when(~counts, F.col("created_date"))]
+    candidates = newest_candidates(log, keys, *apart)
+    return SizedGroups(keep_newest(candidates, counts), keys, candidates.at_most)
+
+
+def keep_newest(candidates: SizedGroups, counts: Column | None = None) -> DataFrame:
+    """The `newest_rows` of candidates: by a window or, in a crowded group, by a splittable join."""
+    keys = candidates.keys
+    moment = F.col("created_date") if counts is None else F.when(counts, F.col("created_date"))
 
     def by_window(rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("_newest", F.max(moment).over(Window.partitionBy(*keys)))
@@ -183,8 +188,7 @@ def newest_rows(log: DataFrame, keys: Sequence[str], counts: Column | None = Non
         newest = rows.groupBy(*keys).agg(F.max(moment).alias("created_date"))
         return rows.join(newest, [*keys, "created_date"], "left_semi")
 
-    candidates = newest_candidates(log, keys, *apart)
-    return SizedGroups(candidates.apply(by_window, by_join), keys, candidates.at_most)
+    return candidates.apply(by_window, by_join)
 
 
 def join_groups(left: SizedGroups, right: SizedGroups) -> DataFrame:

@@ -33,13 +33,13 @@ from nightfare.operators.events import (
 )
 from nightfare.operators.history import PRICE_KEY, sized_latest_price
 from nightfare.operators.scope import attach_hotel
-from nightfare.operators.skew import SizedGroups
+from nightfare.operators.serving import HOTEL_NIGHT
+from nightfare.operators.skew import SizedGroups, keep_newest, newest_candidates
 from nightfare.operators.snapshots import (
     COMPANY_NIGHT,
     MEASURES,
     company_days,
     hotel_level_snapshots,
-    latest_snapshot,
     snapshot_occupancy,
     with_ratios,
 )
@@ -59,23 +59,40 @@ def daily_performance(
     A night has several rows if its newest snapshots tie or its master rooms disagree on the band.
     """
     tables = open_sources(spark, source)
-    figures, bands, *_ = together(
+
+    def sorted_figures() -> DataFrame:
+        candidates = _candidates_by_hotel(tables, config)
+        figures = _newest_figures(candidates)
+        # Their window leaves the nights sorted for the joins, which is cheaper than a broadcast.
+        return figures.hint("merge") if candidates.all_fit else figures
+
+    figures, bands, holidays, *_ = together(
         spark,
-        lambda: latest_figures(tables, config),
+        sorted_figures,
         lambda: window_bands(tables, config),
-        lambda: [tables[name] for name in ("room_types", "special_events")],
+        lambda: holiday_marks(tables, config),
+        lambda: tables["room_types"],
         lambda: tables.portfolio.size,
     )
-    return with_pricing_context(figures, bands, tables, config)
+    return with_pricing_context(figures, bands, holidays, config)
 
 
 def latest_figures(tables: Sources, config: RunConfig) -> DataFrame:
     """The figures of each hotel's newest snapshots for the nights of this year and last."""
+    return _newest_figures(_candidates_by_hotel(tables, config))
+
+
+def _candidates_by_hotel(tables: Sources, config: RunConfig) -> SizedGroups:
+    """The newest is picked by hotel and night, so that the joins which follow share its shuffle."""
     log = year_window(hotel_level_snapshots(tables.sifted("snapshots")), config)
-    latest = latest_snapshot(log.selectExpr(*COMPANY_NIGHT, "created_date", *MEASURES))
-    # Said again after the staging, the years also reach the scans of what is joined by date.
-    figures = year_window(latest, config).selectExpr(*COMPANY_NIGHT, *MEASURES)
-    return attach_hotel(with_ratios(figures), tables.portfolio)
+    log = log.selectExpr(*COMPANY_NIGHT, "created_date", *MEASURES)
+    candidates = newest_candidates(log, COMPANY_NIGHT)
+    placed = attach_hotel(candidates.rows, tables.portfolio)
+    return SizedGroups(placed, HOTEL_NIGHT, candidates.at_most)
+
+
+def _newest_figures(candidates: SizedGroups) -> DataFrame:
+    return with_ratios(keep_newest(candidates).selectExpr(*HOTEL_NIGHT, *MEASURES))
 
 
 def year_window(days: DataFrame, config: RunConfig) -> DataFrame:
@@ -89,13 +106,17 @@ def window_bands(tables: Sources, config: RunConfig) -> SizedGroups:
     return sized_master_bands(bands, tables["room_types"])
 
 
+def holiday_marks(tables: Sources, config: RunConfig) -> DataFrame:
+    """The days of this year on which each hotel has a ``holiday_power``."""
+    mark_holidays = daily_holiday_power if config.daily_holiday_power else holiday_peak
+    events = imported_events(tables["special_events"])
+    return mark_holidays(events, config.year_start, config.year_end)
+
+
 def with_pricing_context(
-    days: DataFrame, bands: SizedGroups, tables: Sources, config: RunConfig
+    days: DataFrame, bands: SizedGroups, holidays: DataFrame, config: RunConfig
 ) -> DataFrame:
     """Add the signed lead ``days_prior``, the master-room band and ``holiday_power``."""
-    mark_holidays = daily_holiday_power if config.daily_holiday_power else holiday_peak
-    events = imported_events(tables["special_events"])
-    holidays = mark_holidays(events, config.year_start, config.year_end)
     return (
         days.withColumn("days_prior", lead_days("considered_date", F.lit(config.today)))
         .transform(attach_master_bands, bands)

@@ -17,6 +17,7 @@ from nightfare.operators.series import HotelSeries
 from nightfare.operators.sheets import accepted_sheet_rows
 from nightfare.plans.extracts import (
     daily_performance,
+    holiday_marks,
     occupancy_pace,
     stay_night_kpis,
     window_bands,
@@ -110,7 +111,8 @@ def prices_from_bookings(
     tables = open_sources(spark, source).for_priced_hotels()
     nights = stay_night_kpis(spark, tables.for_hotels(tables["hotels"]))
     nights = materialize(year_window(nights, config))
-    performance = with_pricing_context(nights, window_bands(tables, config), tables, config)
+    bands, holidays = window_bands(tables, config), holiday_marks(tables, config)
+    performance = with_pricing_context(nights, bands, holidays, config)
     pace = occupancy_pace(spark, tables, config)
     return fresh_prices(HotelSeries(performance, tables.portfolio), pace, config).selectExpr(
         "hotel_id",

@@ -27,6 +27,7 @@ from nightfare.operators.snapshots import (
 from nightfare.operators.timelines import index_revisions
 from nightfare.plans.extracts import (
     achieved_rates,
+    holiday_marks,
     reported_days,
     window_bands,
     with_pricing_context,
@@ -88,8 +89,9 @@ def replayed_prices(tables: Sources, config: RunConfig, days: Sequence[date]) ->
     snapshots = year_window(snapshots, config)
 
     latest = attach_hotel(with_ratios(latest_snapshots_on(snapshots, days)), tables.portfolio)
+    bands, holidays = window_bands(tables, config), holiday_marks(tables, config)
     performance = (
-        with_pricing_context(latest, window_bands(tables, config), tables, config)
+        with_pricing_context(latest, bands, holidays, config)
         .withColumn("as_of", F.explode("as_of"))
         .withColumn("days_prior", lead_days("considered_date", "as_of"))
     )
