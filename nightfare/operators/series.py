@@ -64,3 +64,10 @@ class HotelSeries:
             lambda ordinary: within_buckets(self._portfolio.in_buckets(ordinary)),
             lambda crowded: across_tasks(stage(crowded)),
         )
+
+    def joined(self, join: Callable[[DataFrame, LookUp], DataFrame]) -> DataFrame:
+        """What ``join`` makes of each series, given the `LookUp` that suits its size."""
+        return self.apply(
+            lambda ordinary: join(ordinary, look_up_by_series),
+            lambda crowded: join(crowded, look_up_by_key),
+        )

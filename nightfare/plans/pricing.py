@@ -30,6 +30,12 @@ from nightfare.sources.schemas import PRICED_COLUMNS
 from nightfare.sources.table import FileTable
 
 
+def performance_series(spark: SparkSession, source: Source, config: RunConfig) -> HotelSeries:
+    """The daily performance of the priced hotels, in their buckets."""
+    tables = open_sources(spark, source).for_priced_hotels()
+    return HotelSeries(daily_performance(spark, tables, config), tables.portfolio)
+
+
 def performance_and_pace(
     spark: SparkSession, source: Source, config: RunConfig
 ) -> tuple[HotelSeries, DataFrame]:
@@ -37,7 +43,7 @@ def performance_and_pace(
     tables = open_sources(spark, source).for_priced_hotels()
     performance, pace = together(
         spark,
-        lambda: HotelSeries(daily_performance(spark, tables, config), tables.portfolio),
+        lambda: performance_series(spark, tables, config),
         lambda: tables.portfolio.in_buckets(occupancy_pace(spark, tables, config)),
     )
     return performance, pace

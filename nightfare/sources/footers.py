@@ -2,9 +2,10 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
@@ -26,7 +27,9 @@ def highest_in_footers(spark: SparkSession, paths: Sequence[str], column: str) -
         return None
     reader, settings = spark.newSession(), spark.conf.getAll | _PUSHDOWN_SETTINGS
     for setting, value in settings.items() - reader.conf.getAll.items():
-        reader.conf.set(setting, value)
+        # A setting of the whole application cannot be copied, and need not be.
+        with suppress(AnalysisException):
+            reader.conf.set(setting, value)
     try:
         highest = reader.read.parquet(*paths).selectExpr(f"bigint(max({column})) AS max_{column}")
         highest.collect()

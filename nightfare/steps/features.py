@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightfare.config import DEFAULT_RUN, RunConfig
+from nightfare.functions.dates import in_years
 from nightfare.functions.pricing import BAND, anchor_price, asked_price, min_max_restore
 from nightfare.models.tiers import tier_points
 from nightfare.operators import features, pricing, tiers
 from nightfare.operators.features import PRIOR_YEAR
-from nightfare.operators.series import HOTEL
+from nightfare.operators.series import HOTEL, LookUp
 from nightfare.operators.serving import HOTEL_NIGHT
 from nightfare.operators.skew import SizedGroups
 from nightfare.plans.extracts import daily_performance, occupancy_pace
-from nightfare.plans.pricing import dynamic_prices, pricing_features
+from nightfare.plans.pricing import (
+    dynamic_prices,
+    performance_and_pace,
+    performance_series,
+    pricing_features,
+)
 from nightfare.session import materialize
 from nightfare.sources.catalog import Source, open_sources
 
@@ -45,11 +51,13 @@ def prior_year_figures(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """The rooms, occupancy and rate that each of this year's rows finds in last year."""
-    days = calendar_days(spark, source, config)
-    looked_up = features.prior_year_values(
-        features.filter_year(days, config.year), features.filter_year(days, config.year - 1)
-    )
-    return looked_up.select(*HOTEL_NIGHT, *PRIOR_YEAR)
+
+    def join(performance: DataFrame, look_up: LookUp) -> DataFrame:
+        days = features.calendar_features(features.fill_missing(performance))
+        years = (features.filter_year(days, year) for year in (config.year, config.year - 1))
+        return features.prior_year_values(*years, look_up=look_up)
+
+    return performance_series(spark, source, config).joined(join).select(*HOTEL_NIGHT, *PRIOR_YEAR)
 
 
 def pace_feature(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -61,10 +69,14 @@ def days_with_pace(
     spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """The occupancy of this year's rows, beside the occupancy known for them a week earlier."""
-    tables = open_sources(spark, source)
-    days = days_of_the_year(spark, tables, config)
-    paced = features.attach_pace(days, occupancy_pace(spark, tables, config))
-    return paced.select(*HOTEL_NIGHT, "cf_occ", "cf_occ_previous_week")
+    performance, pace = performance_and_pace(spark, source, config)
+    pace = pace.filter(in_years("date_day", config.year))
+
+    def join(days: DataFrame, look_up: LookUp) -> DataFrame:
+        this_year = features.filter_year(features.fill_missing(days), config.year)
+        return features.attach_pace(this_year, pace, look_up=look_up)
+
+    return performance.joined(join).select(*HOTEL_NIGHT, "cf_occ", "cf_occ_previous_week")
 
 
 def rooms_growth(spark: SparkSession, source: Source, config: RunConfig = DEFAULT_RUN) -> DataFrame:

@@ -28,6 +28,7 @@ from nightfare.session import (
     together,
 )
 from nightfare.sources.catalog import open_sources
+from nightfare.steps.features import days_with_pace, prior_year_figures
 from tests.support import assert_matches_definition, assert_scalable, jobs_of, plan_of, settings
 
 
@@ -100,6 +101,12 @@ def test_pricing_and_the_overlay_need_no_shuffle_once_the_extracts_are_in_bucket
     assert not spark.catalog.listTables(pattern="nightfare*")
 
 
+@pytest.mark.parametrize("step", [prior_year_figures, days_with_pace])
+def test_the_joins_of_single_steps_stay_in_their_buckets_too(spark, sample, step, monkeypatch):
+    monkeypatch.setattr(scope, "_MIN_HOTELS_PER_BUCKET", 4)
+    assert "Exchange" not in plan_of(step(spark, sample))
+
+
 @pytest.mark.parametrize("job, most", [(daily_performance, 18), (dynamic_prices, 29)])
 def test_sizes_are_measured_without_jobs_of_their_own(spark, sample, job, most):
     assert jobs_of(spark, lambda: job(spark, sample).collect()) <= most
