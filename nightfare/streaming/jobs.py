@@ -35,7 +35,7 @@ from nightfare.plans.extracts import (
 from nightfare.reports.feed import feed_activity
 from nightfare.reports.pace import sellout_alerts
 from nightfare.reports.performance import hotel_days
-from nightfare.session import materialize, stage
+from nightfare.session import materialize, stage_for_good
 from nightfare.sources.catalog import Source
 from nightfare.sources.table import FileTable, Layout
 from nightfare.streaming.feed import Feed
@@ -100,7 +100,7 @@ def stream_stay_night_kpis(
 
     @cache
     def children() -> DataFrame:
-        return stage(booking_children(*(feed.static[name] for name in BOOKING_TABLES[1:])))
+        return stage_for_good(booking_children(*(feed.static[name] for name in BOOKING_TABLES[1:])))
 
     def write(batch: DataFrame, number: int) -> None:
         low, high = batch.agg(F.min("id"), F.max("id")).first()
