@@ -15,6 +15,8 @@ from nightfare.functions.columns import named
 from nightfare.operators.skew import SizedGroups, join_summary, with_running_total
 from nightfare.session import materialize
 
+_TIER_NUMBER = "array_size(filter(floors, floor -> floor <= revpar))"
+
 
 def tier_floors(series: SizedGroups, tier_counts: Sequence[int]) -> DataFrame:
     """Per group and ``k`` in ``tier_counts``, ``floors``: the lowest revpar of each tier.
@@ -30,7 +32,7 @@ def tier_floors(series: SizedGroups, tier_counts: Sequence[int]) -> DataFrame:
 
 def tier_number() -> Column:
     """The tier of a row that is joined to its `tier_floors`, from 1 by ascending revpar."""
-    return F.expr("array_size(filter(floors, floor -> floor <= revpar))")
+    return F.expr(_TIER_NUMBER)
 
 
 def assign_tiers(series: SizedGroups, tier_count: int) -> DataFrame:
@@ -53,7 +55,7 @@ def tiers_within_tasks(days: DataFrame, by: Sequence[str], tier_count: int) -> D
         )
         .selectExpr(*by, "days", f"{kmeans.cluster_floors('points', str(tier_count))} AS floors")
         .selectExpr(*by, "floors", "inline(days)")
-        .select(*days.columns, tier_number().alias("new_cluster"))
+        .selectExpr(*days.columns, f"{_TIER_NUMBER} AS new_cluster")
     )
 
 

@@ -36,6 +36,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Plans are written out for listeners after every stage, by default in their longest form.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _materialized: WeakSet[DataFrame] = WeakSet()
