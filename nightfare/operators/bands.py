@@ -30,11 +30,14 @@ def sized_master_bands(bands: DataFrame, room_types: DataFrame) -> SizedGroups:
     return SizedGroups.staged(master_bands(bands, room_types), ["hotel_id", "considered_date"])
 
 
-def attach_master_bands(days: DataFrame, bands: SizedGroups) -> DataFrame:
+def attach_master_bands(days: DataFrame | SizedGroups, bands: SizedGroups) -> DataFrame:
     """Repeat each day once per distinct master band; a day without one keeps null prices.
 
-    A night with very many `sized_master_bands` is joined in several tasks.
+    A night with very many `sized_master_bands` is joined in several tasks. If the days come sized
+    by night too, so is one whose tied rows and bands make very many pairs.
     """
+    if isinstance(days, SizedGroups):
+        return join_groups(days, bands, "left")
     return left_join_groups(days, bands)
 
 

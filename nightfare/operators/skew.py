@@ -26,8 +26,9 @@ _DEFAULT_MAX_GROUP_ROWS = 50_000
 MAX_BROADCAST_ROWS_SETTING = "spark.nightfare.maxBroadcastRows"
 _DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
-# Each task of a measured write reports this many counters.
-_SKETCH_COUNTERS = 1024
+# Each task of a measured write reports this many counters, which makes 32 MB at most.
+_SKETCH_COUNTERS = 4096
+_MAX_SKETCHED_TASKS = 1024
 
 _ONLY_LOT = -1
 _RANKING_SALTS = 16
@@ -109,10 +110,10 @@ class SizedGroups:
         """Stage the rows, and bound their groups during that write, with no job of its own.
 
         A count-min sketch (Cormode and Muthukrishnan, 2005) counts the rows by a hash of their key,
-        so no group exceeds its highest counter. That settles some tens of millions of rows. A write
-        with more tasks than counters is too large for it, and is not sketched.
+        so no group exceeds its highest counter. That settles about a hundred million rows. A write
+        of over a thousand tasks is too large for it, and is not sketched.
         """
-        if shuffle_tasks(rows) > _SKETCH_COUNTERS:
+        if shuffle_tasks(rows) > _MAX_SKETCHED_TASKS:
             return cls(write(rows), keys)
         seen = Observation()
         sketch = f"count_min_sketch(xxhash64({', '.join(keys)}), {2 / _SKETCH_COUNTERS}D, 0.5D, 1)"
@@ -126,16 +127,19 @@ class SizedGroups:
         return SizedGroups(thin(self.rows), self.keys, self.at_most)
 
     @cached_property
-    def _crowded(self) -> DataFrame | None:
-        if self.at_most <= self._limit:
-            return None
-        crowded = self.rows.groupBy(*self.keys).count().filter(f"count > {self._limit}")
-        listed = materialize(crowded.select(F.struct(*self.keys).alias("_group")))
-        return None if listed.isEmpty() else broadcast_if_few(listed)
+    def largest(self) -> int:
+        """The rows of the largest group, by a count that also becomes the bound."""
+        self.at_most = self.rows.groupBy(*self.keys).count().agg(F.max("count")).first()[0] or 0
+        return self.at_most
 
     @property
     def all_fit(self) -> bool:
-        return self._crowded is None
+        return self.at_most <= self._limit or self.largest <= self._limit
+
+    @cached_property
+    def _crowded(self) -> DataFrame:
+        crowded = self.rows.groupBy(*self.keys).count().filter(f"count > {self._limit}")
+        return broadcast_if_few(materialize(crowded.select(F.struct(*self.keys).alias("_group"))))
 
     def apply(
         self,
@@ -191,16 +195,20 @@ def keep_newest(candidates: SizedGroups, counts: Column | None = None) -> DataFr
     return candidates.apply(by_window, by_join)
 
 
-def join_groups(left: SizedGroups, right: SizedGroups) -> DataFrame:
-    """The inner join of two sides with the same keys, in which no task emits a crowded key whole.
+def join_groups(left: SizedGroups, right: SizedGroups, how: str = "inner") -> DataFrame:
+    """An inner or left join on the keys of both sides, in which no task emits a crowded key whole.
 
     A key is crowded if the product of its two counts is, however small each side. Its pairs are
     laid out as a grid: each side is dealt into lots, a lot is copied once for each lot of the other
     side, and every cell is joined apart (fragment and replicate; Stamos and Young, 1993).
     """
     keys, limit = list(left.keys), max_group_rows(left.rows)
-    if left.at_most * right.at_most <= limit:
-        return left.rows.join(right.rows, keys)
+    if (
+        left.at_most * right.at_most <= limit
+        or left.at_most * right.largest <= limit
+        or left.largest * right.largest <= limit
+    ):
+        return left.rows.join(right.rows, keys, how)
     lefts, rights = (
         side.rows.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
         for side, name in ((left, "_left"), (right, "_right"))
@@ -215,7 +223,7 @@ def join_groups(left: SizedGroups, right: SizedGroups) -> DataFrame:
     )
     pairs = grids.agg(F.sum("_pairs")).first()[0]
     if pairs is None:
-        return left.rows.join(right.rows, keys)
+        return left.rows.join(right.rows, keys, how)
     grids = broadcast_if_few(grids)
     tasks = min(math.ceil(_GRID_TASKS_PER_LIMIT * pairs / limit), _MAX_GRID_TASKS)
     cells = [*keys, "_row", "_column"]
@@ -229,7 +237,8 @@ def join_groups(left: SizedGroups, right: SizedGroups) -> DataFrame:
             .repartition(tasks, *cells)
         )
 
-    ordinary = left.rows.join(grids, keys, "anti").join(right.rows.join(grids, keys, "anti"), keys)
+    other_lefts, other_rights = (side.rows.join(grids, keys, "anti") for side in (left, right))
+    ordinary = other_lefts.join(other_rights, keys, how)
     across, down = dealt(left.rows, "_row", "_column"), dealt(right.rows, "_column", "_row")
     return ordinary.unionByName(across.join(down.hint("merge"), cells).drop("_row", "_column"))
 
@@ -238,7 +247,8 @@ def left_join_groups(rows: DataFrame, groups: SizedGroups) -> DataFrame:
     """Repeat each row for every member of its group, and keep a row without one as it is.
 
     Spark cannot split a hot key on the optional side of an outer join. So a crowded group is dealt
-    into lots, and each lot joins a copy of the rows with that key.
+    into lots, and each lot joins a copy of the rows with that key. Where those may be many too, use
+    `join_groups`.
     """
     keys = list(groups.keys)
     if groups.all_fit:

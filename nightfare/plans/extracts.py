@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.dates import in_years, lead_days, within
-from nightfare.functions.pricing import event_price
+from nightfare.functions.pricing import BAND, event_price
 from nightfare.operators.bands import (
     attach_master_bands,
     attach_room_bands,
@@ -60,11 +60,13 @@ def daily_performance(
     """
     tables = open_sources(spark, source)
 
-    def sorted_figures() -> DataFrame:
+    def sorted_figures() -> SizedGroups:
         candidates = _candidates_by_hotel(tables, config)
         figures = _newest_figures(candidates)
-        # Their window leaves the nights sorted for the joins, which is cheaper than a broadcast.
-        return figures.hint("merge") if candidates.all_fit else figures
+        if candidates.all_fit:
+            # Their window leaves the nights sorted for the join, which is cheaper than a broadcast.
+            figures = figures.hint("merge")
+        return SizedGroups(figures, HOTEL_NIGHT, candidates.at_most)
 
     figures, bands, holidays, *_ = together(
         spark,
@@ -114,12 +116,13 @@ def holiday_marks(tables: Sources, config: RunConfig) -> DataFrame:
 
 
 def with_pricing_context(
-    days: DataFrame, bands: SizedGroups, holidays: DataFrame, config: RunConfig
+    days: DataFrame | SizedGroups, bands: SizedGroups, holidays: DataFrame, config: RunConfig
 ) -> DataFrame:
     """Add the signed lead ``days_prior``, the master-room band and ``holiday_power``."""
     return (
-        days.withColumn("days_prior", lead_days("considered_date", F.lit(config.today)))
-        .transform(attach_master_bands, bands)
+        attach_master_bands(days, bands)
+        .withColumn("days_prior", lead_days("considered_date", F.lit(config.today)))
+        .selectExpr(f"* EXCEPT ({', '.join(BAND)})", *BAND)
         .transform(attach_events, holidays, "considered_date")
     )
 

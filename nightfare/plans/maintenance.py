@@ -105,11 +105,12 @@ def rollback_price_version(
     serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
     if version is None:
         ((version,),) = continued_from(tables, history).max_version().collect()
-    records = history.read().filter(F.col("version") == F.lit(version))
+    is_withdrawn = F.col("version") == F.lit(version)
+    records = history.read().filter(is_withdrawn)
     indexed = records.filter(present("price_index")).limit(1)
     if not indexed.isEmpty():
-        no_index = F.lit(None).cast("double")
-        history.merge(indexed, lambda stored, _: stored.withColumn("price_index", no_index))
+        index = F.when(is_withdrawn, None).otherwise(F.col("price_index"))
+        history.merge(indexed, lambda stored, _: stored.withColumn("price_index", index))
 
     withdrawn = forward_horizon(records, config)
     nights = materialize(

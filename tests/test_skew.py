@@ -23,8 +23,9 @@ from nightfare.operators.skew import (
     with_running_total,
 )
 from nightfare.operators.timelines import join_as_of
+from nightfare.plans.extracts import daily_performance
 from nightfare.steps.publishing import records_with_bands
-from tests.cases import HOTEL, MASTER_ROOM, band, record
+from tests.cases import HOTEL, MASTER_ROOM, band, record, snapshot
 from tests.support import (
     assert_same_rows,
     frame,
@@ -208,7 +209,7 @@ def test_a_crowded_or_absent_group_does_not_escape_the_measured_write(steps):
 
 
 def test_groups_are_counted_where_the_sketch_is_too_coarse(spark):
-    groups = SizedGroups.staged(spark.range(200_000), ["id"])
+    groups = SizedGroups.staged(spark.range(500_000), ["id"])
     assert groups.at_most > 100 and groups.all_fit
 
 
@@ -219,25 +220,30 @@ def test_the_newest_rows_of_crowded_and_ordinary_groups_are_those_of_a_window(st
     assert_same_rows(rows(newest_rows(log, ["key"], counts).rows), rows(expected, *log.columns))
 
 
-def test_a_join_on_a_grid_equals_the_plain_one(spark, steps):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_on_a_grid_equals_the_plain_one(spark, steps, how):
     keys = [0, 0, *[7] * 30, *[8] * 400, 9, -5, None]
     left = frame(spark, "key int, name int", [(key, at % 3) for at, key in enumerate(keys)])
-    joined = join_groups(SizedGroups(left, ["key"]), SizedGroups(steps, ["key"]))
-    plain = left.join(steps, "key")
+    joined = join_groups(SizedGroups(left, ["key"]), SizedGroups(steps, ["key"]), how)
+    plain = left.join(steps, "key", how)
     assert joined.columns == plain.columns
     assert_same_rows(rows(joined), rows(plain))
 
 
-def test_a_night_with_many_records_and_many_bands_is_joined_in_small_tasks(spark):
+@pytest.mark.parametrize(
+    "job, figure", [(records_with_bands, "price_index"), (daily_performance, "no_rooms")]
+)
+def test_a_night_with_many_tied_rows_and_many_bands_is_joined_in_small_tasks(spark, job, figure):
     tables = sources(
         spark,
         hotels=[HOTEL],
         room_types=[MASTER_ROOM],
+        snapshots=[snapshot("2024-07-10", rooms) for rooms in range(1500)],
         price_history=[record("2024-07-10", "2024-06-01", index) for index in range(1500)],
         price_bands=[band("2024-07-10", base) for base in range(1500)],
     )
     with group_limit(spark, 50_000):
-        sizes = task_sizes(records_with_bands(spark, tables), "price_index + base_price >= 0")
+        sizes = task_sizes(job(spark, tables), f"{figure} + base_price >= 0")
     assert sum(sizes) == 1500 * 1500 and max(sizes) <= 50_000
 
 
