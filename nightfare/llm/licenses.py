@@ -72,7 +72,7 @@ class ScanSettings:
 
     A winner is confirmed if its key words are there and ``min_similarity`` of the words on both
     sides agree. ``cues`` is a regular expression that every template matches. If it is empty, every
-    block of every text is tried, which is some thousand times slower on ordinary text.
+    block of every text is tried, which is hundreds of times slower on ordinary text.
     """
 
     templates: Sequence[Template] = TEMPLATES

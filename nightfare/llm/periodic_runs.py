@@ -51,7 +51,7 @@ def collapse_runs(documents: DataFrame, settings: RunSettings = RunSettings()) -
     overlap; they are listed by start, then period. What is kept of a text keeps its layout.
 
     A null or empty text has no runs and collapses to an empty one. A text of any length is searched
-    whole, with some 150 bytes of memory a word. Each row is treated alone, repeated ones too, and
+    whole, with 150 to 600 bytes of memory a word. Each row is treated alone, repeated ones too, and
     an empty table stays empty. Other columns are kept, unless they have the name of a new one.
     """
 

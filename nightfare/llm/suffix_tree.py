@@ -96,10 +96,10 @@ def score_documents(
       under the tree;
     - ``perplexity`` per token under the tree, and the ``mean_depth`` of the states that were used.
 
-    A null or empty text is the end token alone. A text of any length is scored whole, with some 200
-    bytes of memory a token. Repeated rows count each time, ids may repeat or be null, and a null
-    ``held_out`` is false. Without training rows every score is 0, and an empty table gives no rows.
-    Other columns are ignored.
+    A null or empty text is the end token alone. A text of any length is scored whole, in one task.
+    Repeated rows count each time, ids may repeat or be null, and a null ``held_out`` is false.
+    Without training rows every score is 0, and an empty table gives no rows. Other columns are
+    ignored.
     """
     prepare(documents.sparkSession)
     rows = documents.select(
