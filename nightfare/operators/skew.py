@@ -37,7 +37,6 @@ _SLICES_PER_LIMIT = 8
 # The cells of a grid fall into tasks by their hash, so both aim well below the limit too.
 _CELLS_PER_LIMIT = 25
 _GRID_TASKS_PER_LIMIT = 3
-_MAX_GRID_TASKS = 100_000
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -225,7 +224,8 @@ def join_groups(left: SizedGroups, right: SizedGroups, how: str = "inner") -> Da
     if pairs is None:
         return left.rows.join(right.rows, keys, how)
     grids = broadcast_if_few(grids)
-    tasks = min(math.ceil(_GRID_TASKS_PER_LIMIT * pairs / limit), _MAX_GRID_TASKS)
+    most_tasks = max(limit, shuffle_tasks(grids))
+    tasks = min(math.ceil(_GRID_TASKS_PER_LIMIT * pairs / limit), most_tasks)
     cells = [*keys, "_row", "_column"]
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
