@@ -12,7 +12,7 @@ ends up with just the part of the tree that it needs. Tokens are told apart by a
 its count, a token or context gets a short id, and longer n-grams are exact pairs of such ids.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -101,26 +101,52 @@ def score_documents(
     Without training rows every score is 0, and an empty table gives no rows. Other columns are
     ignored.
     """
+    shards = shards_for(documents, settings)
+    scores, _ = descend_tree(documents, held_out, settings, shards, shards, with_totals)
+    return scores
+
+
+def shards_for(documents: DataFrame, settings: TreeSettings) -> int:
+    """Into how many parts the work on these texts must be split."""
+    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
+    return shard_count(size, _BLOCKS_PER_SHARD * settings.block_bytes)
+
+
+def descend_tree(
+    documents: DataFrame,
+    held_out: Column,
+    settings: TreeSettings,
+    shards: int,
+    buckets: int,
+    answer: Callable[..., DataFrame],
+    train_tokens: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Take the documents down a tree, depth by depth. Returns their scores and its training size.
+
+    The tree lies in ``shards`` and the blocks in ``buckets``. ``answer`` is `with_totals`, which
+    grows the tree on the way, or stands in for it. A finished tree comes with its ``train_tokens``.
+    """
     prepare(documents.sparkSession)
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         text_of().alias("text"),
     )
-    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
-    shards = shard_count(size, _BLOCKS_PER_SHARD * settings.block_bytes)
     blocks = rows.mapInArrow(partial(_tokenize, settings.block_bytes, shards), _BLOCKS)
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-    with staged_for_now(blocks, "block", shards, "questions") as (blocks, asked):
-        blocks = with_totals(blocks, asked, shards, "counts_0", ranked_from=[0, settings.min_count])
+    with staged_for_now(blocks, "block", buckets, "questions") as (blocks, asked):
+        blocks = answer(blocks, asked, buckets, "counts_0", ranked_from=[0, settings.min_count])
 
-    tree = _Tree(settings, shards, blocks.agg(F.sum("train_tokens")).first()[0] or 0)
+    if train_tokens is None:
+        train_tokens = blocks.agg(F.sum("train_tokens")).first()[0] or 0
+    tree = _Tree(settings, shards, train_tokens)
     for depth in range(1, settings.max_depth + 1):
         asked, name = questions_of(blocks, partial(tree.count_grams, depth)), f"counts_{depth}"
-        blocks = with_totals(blocks, asked, shards, name, ranked_from=[settings.min_count])
+        blocks = answer(blocks, asked, buckets, name, ranked_from=[settings.min_count])
     asked = questions_of(blocks, tree.weigh_contexts)
-    blocks = with_totals(blocks, asked, shards, "successors", tree.test_contexts)
-    return blocks.mapInArrow(lambda batches: map(tree.score, each_block(batches)), _SCORES)
+    blocks = answer(blocks, asked, buckets, "successors", tree.test_contexts)
+    scores = blocks.mapInArrow(lambda batches: map(tree.score, each_block(batches)), _SCORES)
+    return scores, train_tokens
 
 
 def _tokenize(

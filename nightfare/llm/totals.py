@@ -20,6 +20,7 @@ from nightfare.llm.arrays import lists_of, offsets_of, runs, stable_order
 from nightfare.session import stage_in_buckets
 
 QUESTIONS = "questions array<struct<shard: long, question: binary>>"
+ANSWERS = "shard long, block long, answer binary"
 
 
 class Question(NamedTuple):
@@ -115,16 +116,28 @@ def with_totals(
     def answer(asked: pa.Table) -> pa.Table:
         return _answered(asked, total, ranked_from)
 
-    answers = (
-        questions.select("block", F.inline("questions"))
-        .repartition(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(answer, "shard long, block long, answer binary")
-        .repartition(shards, "block")
+    asked = one_by_one(questions).repartition(shards, "shard").groupBy("shard")
+    return with_answers(blocks, asked.applyInArrow(answer, ANSWERS), shards, name)
+
+
+def one_by_one(questions: DataFrame) -> DataFrame:
+    """A row of ``block``, ``shard`` and ``question`` for each of the blocks' `QUESTIONS`."""
+    return questions.select("block", F.inline("questions"))
+
+
+def with_answers(blocks: DataFrame, answers: DataFrame, buckets: int, name: str) -> DataFrame:
+    """Add the column ``name``: each block's `ANSWERS`, in the order of their shards."""
+    listed = (
+        answers.repartition(buckets, "block")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("shard", "answer")))["answer"].alias(name))
     )
-    return blocks.join(stage_in_buckets(answers, "block", shards).hint("merge"), "block", "left")
+    return blocks.join(stage_in_buckets(listed, "block", buckets).hint("merge"), "block", "left")
+
+
+def ranks_from(totals: np.ndarray, bound: int) -> np.ndarray:
+    """Number the totals that reach the bound from 1. The others get 0."""
+    return (totals >= bound) * np.cumsum(totals >= bound)
 
 
 def read_totals(answers: pa.ListScalar, shards: np.ndarray, rankings: int = 0) -> Totals:
@@ -153,7 +166,7 @@ def _answered(questions: pa.Table, total: Callable, ranked_from: Sequence[int])
     order = stable_order(keys)
     firsts, askers = runs(keys[order])
     totals = total(*(np.add.reduceat(own[order], firsts) for own in values))
-    rankings = [(totals >= bound) * np.cumsum(totals >= bound) for bound in ranked_from]
+    rankings = [ranks_from(totals, bound) for bound in ranked_from]
     numbers, owns = np.empty_like(order), np.zeros(len(order), bool)
     numbers[order], owns[order[firsts]] = np.repeat(np.arange(len(firsts)), askers), True
     packed = []
