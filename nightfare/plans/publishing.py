@@ -149,9 +149,14 @@ def publish_prices(
     tables, folder = open_sources(spark, source), output_folder(spark, output)
     publish(spark, tables, folder, config, hotel_ids)
     serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
-    known = known_hotels(near_hotels(serving.read_before(config.run_label), hotel_ids))
-    state = near_hotels(serving.read(), hotel_ids)
-    return _control_totals(known, state, history.read_back(config.run_label))
+    version = history.read_back(config.run_label)
+    if hotel_ids is None:
+        before, after = serving.read_before(config.run_label), serving.read()
+    else:
+        hotels = version.select("hotel_id")
+        before = near_hotels(serving.read_before(config.run_label, near=hotels), hotel_ids)
+        after = near_hotels(serving.read_near(hotels), hotel_ids)
+    return _control_totals(known_hotels(before), after, version)
 
 
 def publish_to_database(

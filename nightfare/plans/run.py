@@ -189,8 +189,15 @@ class PricingRun:
             incoming = self.serving_copy
             if self._config.insert_missing_dates:
                 return last_per_night(incoming)
-            state = near_hotels(serving.read(), self._hotel_ids)
+            state = self._served_rows(serving)
             return updated_rows(state, incoming).unionByName(new_hotel_rows(state, incoming))
 
         with _stage("serve"):
             return self._once(serving, lambda: materialize(changes()))
+
+    def _served_rows(self, serving: Table) -> DataFrame:
+        """The serving table. A run for some hotels opens only the partitions that hold them."""
+        if self._hotel_ids is None:
+            return serving.read()
+        nearby = serving.read_near(self.inputs.hotels.selectExpr("id AS hotel_id"))
+        return near_hotels(nearby, self._hotel_ids)

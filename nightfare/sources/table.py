@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from itertools import compress
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The rows of the table."""
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that agree with one of ``rows`` in all of its columns."""
+
     def has_committed(self, label: str) -> bool:
         """Whether a write with this label has taken effect."""
 
@@ -173,10 +177,11 @@ class FileTable:
         nearby = self._load(head, head.folders, f"{layout.name} BETWEEN {low} AND {high}")
         return nearby.filter(within(layout.column, first, last))
 
-    def read_before(self, label: Label) -> DataFrame:
-        """The table as the write with this label found it, or will find it."""
+    def read_before(self, label: Label, near: DataFrame | None = None) -> DataFrame:
+        """The table, or its part ``near`` some rows, as the write with this label finds it."""
         commit = self._commit_numbered(self._number_of(label) - 1)
-        return self._load(commit, commit.folders)
+        folders = commit.folders if near is None else self._folders_near(commit, near)
+        return self._load(commit, folders)
 
     def read_written(self, label: Label) -> DataFrame:
         """Only the rows in the files of the committed write with this label."""
@@ -188,7 +193,7 @@ class FileTable:
         return self._load(head, [own for own in head.folders if _partition_of(own) in added])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """Only those partitions of the table in which ``rows`` would be stored."""
+        """Only the partitions in which ``rows`` would be stored, whatever columns they lack."""
         head = self._head()
         return self._load(head, self._folders_near(head, rows))
 
@@ -270,15 +275,20 @@ class FileTable:
         return rows.filter(" AND ".join([*placed, partitions])).selectExpr(*schema.names)
 
     def _folders_near(self, head: _Commit, rows: DataFrame) -> list[str]:
-        if not head.layouts:
+        known = [layout.column in rows.columns for layout in head.layouts]
+        if not any(known):
             return head.folders
-        path = " || '/' || ".join(
+        names = (
             f"'{layout.name}=' || coalesce(string({layout.expression}), '{NULL_PARTITION}')"
-            for layout in head.layouts
+            for layout in compress(head.layouts, known)
         )
         # One row per partition, of which the layouts allow only so many.
-        touched = {row[0] for row in rows.selectExpr(path).distinct().collect()}
-        return [folder for folder in head.folders if _partition_of(folder) in touched]
+        touched = set(map(tuple, rows.selectExpr(*names).distinct().collect()))
+        return [
+            folder
+            for folder in head.folders
+            if tuple(compress(_partition_of(folder).split("/"), known)) in touched
+        ]
 
     def _fitted(self, head: _Commit, rows: DataFrame) -> DataFrame:
         """The rows in the column order of the stored ones, whose types they must have."""
