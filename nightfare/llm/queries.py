@@ -33,11 +33,19 @@ WITH rules(verdict, host, path) AS (VALUES
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
+), spellings AS (
+    SELECT *, host AS name, false AS is_bare FROM urls
+    UNION ALL
+    SELECT *, regexp_replace(regexp_replace(host, '(?s)^.*@', ''), '[.]?(:[0-9]*)?$', ''), true
+    FROM urls
 )
-SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
-FROM urls u LEFT JOIN rules r
-    ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
-QUALIFY row_number() OVER (PARTITION BY line ORDER BY length(r.host || r.path) DESC) = 1
+SELECT page_id, u.host, u.path, CASE WHEN NOT is_bare THEN r.host || r.path END AS rule,
+    coalesce(r.verdict, 'allow') AS verdict
+FROM spellings u LEFT JOIN rules r
+    ON ends_with('.' || u.name, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (
+    PARTITION BY line ORDER BY r.host IS NULL, is_bare, length(r.host || r.path) DESC
+) = 1
 """
 
 

@@ -42,6 +42,24 @@ def test_the_query_matches_its_sql(spark, sample):
     assert_same_rows(rows(url_verdicts(spark, sample)), expected)
 
 
+def test_the_sql_agrees_on_ports_user_names_and_final_dots(spark, tmp_path):
+    # Made-up addresses, in every spelling that could evade a rule.
+    urls = [
+        f"https://{user}{host}{ending}{path}"
+        for user in ("", "guest@", "example.org@")
+        for host in ("Example.org", "www.example.com", "example.net")
+        for ending in ("", ".", ":80", ".:", "..")
+        for path in ("", "/es/x", "/de/x?a")
+    ]
+    pages = frame(spark, "page_id long, url string", list(enumerate([*urls, None])))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet/*.parquet'")
+        expected = connection.execute(URL_VERDICTS_SQL).fetchall()
+    assert (None, "block") in {row[3:] for row in expected}
+    assert_same_rows(rows(url_verdicts(spark, str(tmp_path))), expected)
+
+
 def test_odd_urls_get_defined_verdicts(spark):
     long_path = "/de/" + "x" * 500_000
     cases = {
