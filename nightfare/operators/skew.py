@@ -160,11 +160,22 @@ def newest_candidates(rows: DataFrame, keys: Sequence[str], *apart: Column) -> S
     Each task drops its own older rows before the shuffle. The rest meet under a few salts, so that
     a row that was sent a great many times does not gather in one task. Rows that differ in
     ``apart`` do not outdate each other.
+
+    Without those, the most ties under one salt bound every group. The write observes that single
+    number, so the groups of a log of any size need no counting.
     """
     salted = Window.partitionBy(*keys, *apart, "_salt").orderBy(F.desc("created_date"))
-    ranked = rows.withColumn("_salt", salt() % _RANKING_SALTS)
-    ranked = ranked.withColumn("_rank", F.rank().over(salted))
-    return SizedGroups.staged(ranked.filter("_rank = 1").drop("_salt", "_rank"), keys)
+    newest = (
+        rows.withColumn("_salt", salt() % _RANKING_SALTS)
+        .withColumns({"_rank": F.rank().over(salted), "_tie": F.row_number().over(salted)})
+        .filter("_rank = 1")
+        .drop("_salt", "_rank")
+    )
+    if apart:
+        return SizedGroups.staged(newest.drop("_tie"), keys)
+    seen = Observation()
+    stored = stage(newest.observe(seen, F.max("_tie").alias("ties")).drop("_tie"))
+    return SizedGroups(stored, keys, _RANKING_SALTS * (seen.get["ties"] or 0))
 
 
 def newest_rows(log: DataFrame, keys: Sequence[str], counts: Column | None = None) -> SizedGroups:
