@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     _HOT_KEY_SETTING: "true",
     # Join by hash, without sorting the large side, where the other's partitions prove small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A pricing task chains many sorts. Each reserves a page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # One run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing this many folders takes less time than starting a job to list them.
