@@ -9,7 +9,13 @@ from nightfare.functions.dates import within
 from nightfare.functions.pricing import BAND
 from nightfare.operators.history import PRICE_KEY
 from nightfare.operators.scope import keyed_by_hotel
-from nightfare.operators.skew import SizedGroups, join_groups, join_summary, left_join_groups
+from nightfare.operators.skew import (
+    SizedGroups,
+    distinct_groups,
+    join_groups,
+    join_summary,
+    left_join_groups,
+)
 
 # The category of the room types whose bands bound a hotel's fresh prices.
 MASTER_ROOM = "master_room"
@@ -17,17 +23,18 @@ MASTER_ROOM = "master_room"
 
 def master_bands(bands: DataFrame, room_types: DataFrame) -> DataFrame:
     """The distinct bands of each hotel's master rooms, per ``considered_date``."""
+    return _listed_master_bands(bands, room_types).distinct()
+
+
+def _listed_master_bands(bands: DataFrame, room_types: DataFrame) -> DataFrame:
     masters = room_types.filter(f"category = '{MASTER_ROOM}'")
-    return (
-        bands.join(masters.selectExpr("id AS room_type_id", "hotel_id"), "room_type_id")
-        .selectExpr("hotel_id", "base_date AS considered_date", *BAND)
-        .distinct()
-    )
+    listed = bands.join(masters.selectExpr("id AS room_type_id", "hotel_id"), "room_type_id")
+    return listed.selectExpr("hotel_id", "base_date AS considered_date", *BAND)
 
 
 def sized_master_bands(bands: DataFrame, room_types: DataFrame) -> SizedGroups:
     """The `master_bands`, staged and measured per hotel and night."""
-    return SizedGroups.staged(master_bands(bands, room_types), ["hotel_id", "considered_date"])
+    return distinct_groups(_listed_master_bands(bands, room_types), ["hotel_id", "considered_date"])
 
 
 def attach_master_bands(days: DataFrame | SizedGroups, bands: SizedGroups) -> DataFrame:
@@ -45,12 +52,8 @@ def priced_room_bands(bands: DataFrame, hotels: DataFrame, room_types: DataFrame
     """The distinct bands of each hotel's priced room type, if it exists, staged and measured."""
     existing = room_types.selectExpr("id AS room_type_id")
     priced = keyed_by_hotel(hotels).join(existing, "room_type_id", "left_semi")
-    distinct = (
-        bands.join(priced, "room_type_id")
-        .selectExpr("hotel_id", "room_type_id", "base_date AS date_day", *BAND)
-        .distinct()
-    )
-    return SizedGroups.staged(distinct, PRICE_KEY)
+    listed = bands.join(priced, "room_type_id").withColumnRenamed("base_date", "date_day")
+    return distinct_groups(listed.selectExpr(*PRICE_KEY, *BAND), PRICE_KEY)
 
 
 def attach_room_bands(records: SizedGroups, bands: SizedGroups) -> DataFrame:
@@ -82,9 +85,16 @@ def price_dates(hotels: DataFrame, bands: DataFrame, today: date) -> DataFrame:
     return dates.join(keyed_by_hotel(hotels), "room_type_id").drop("room_type_id")
 
 
-def pace_on_price_dates(dates: DataFrame, occupancy: DataFrame) -> DataFrame:
-    """Put each company's current and earlier occupancy on the `price_dates` of its hotels."""
+def pace_on_price_dates(dates: DataFrame | SizedGroups, occupancy: DataFrame) -> DataFrame:
+    """Put each company's current and earlier occupancy on the `price_dates` of its hotels.
+
+    If the dates come sized by company and night, and fit, the occupancy is joined where it is.
+    """
     keys = ["company_id", "considered_date"]
     figures = [column for column in occupancy.columns if column not in keys]
-    pace = join_summary(dates, occupancy, keys, "left")
+    nights = dates if isinstance(dates, SizedGroups) else SizedGroups(dates, keys)
+    if nights.known_to_fit:
+        pace = nights.rows.join(occupancy, keys, "left")
+    else:
+        pace = join_summary(nights.rows, occupancy, keys, "left")
     return pace.selectExpr("hotel_id", "considered_date AS date_day", *figures)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from nightfare.functions.columns import named, present
 from nightfare.functions.dates import timestamp
-from nightfare.operators.skew import SizedGroups, join_summary, newest_rows
+from nightfare.operators.skew import (
+    SizedGroups,
+    few_ties,
+    join_summary,
+    newest_by_rank,
+    newest_rows,
+)
 from nightfare.sources.schemas import SCHEMAS
 
 PRICE_KEY = ("hotel_id", "room_type_id", "date_day")
@@ -35,7 +41,10 @@ def latest_price(history: DataFrame) -> DataFrame:
 def sized_latest_price(history: DataFrame) -> SizedGroups:
     """The `latest_price` records, with a bound on how many a night has."""
     dated = history.filter(present(*PRICE_KEY, "created_date"))
-    return newest_rows(dated, PRICE_KEY, counts=present("version", "price_index"))
+    is_valid = present("version", "price_index")
+    if (ties := few_ties(dated, PRICE_KEY, is_valid)) is None:
+        return newest_rows(dated, PRICE_KEY, is_valid)
+    return SizedGroups(newest_by_rank(dated, PRICE_KEY, is_valid), PRICE_KEY, ties)
 
 
 def still_relevant(history: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from nightfare.session import Once, stage, stage_in_buckets
 _ROWS_PER_HOTEL = 1000
 # Fewer hotels are not worth a task of their own.
 _MIN_HOTELS_PER_BUCKET = 25
+# A company's log is repeated for at most this many hotels before it is reduced.
+_FEW_SISTERS = 8
 
 
 def keyed_by_hotel(hotels: DataFrame) -> DataFrame:
@@ -51,6 +53,12 @@ class Portfolio:
     def can_be_broadcast(self) -> bool:
         return self.size <= max_broadcast_rows(self.hotels)
 
+    @property
+    def joins_in_place(self) -> bool:
+        """Whether `join_hotels` leaves rows in their tasks, and repeats each only a few times."""
+        few = min(_FEW_SISTERS, _lot_size(self.hotels))
+        return self.can_be_broadcast and self.largest_company <= few
+
     def sift(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Without a shuffle, drop the rows that match no hotel in ``keys``, or nearly all of them.
 
@@ -67,8 +75,14 @@ class Portfolio:
 
         Several tasks share the writing of a bucket that one hotel fills.
         """
-        buckets = min(math.ceil(self.size / _MIN_HOTELS_PER_BUCKET) or 1, shuffle_tasks(rows))
-        return stage_in_buckets(rows.hint("rebalance", buckets, "hotel_id"), "hotel_id", buckets)
+        return self.kept_in_buckets(rows.hint("rebalance", self._buckets(), "hotel_id"))
+
+    def kept_in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Like `in_buckets` but without a shuffle, for rows that are computed bucket by bucket."""
+        return stage_in_buckets(rows, "hotel_id", self._buckets())
+
+    def _buckets(self) -> int:
+        return min(math.ceil(self.size / _MIN_HOTELS_PER_BUCKET) or 1, shuffle_tasks(self.hotels))
 
     def _measure(self) -> dict[str, int | None]:
         sizes = Observation()
@@ -108,8 +122,9 @@ def join_hotels(rows: DataFrame, hotels: DataFrame | Portfolio) -> DataFrame:
     portfolio = Portfolio.of(hotels)
     owners = portfolio.hotels.selectExpr("id AS hotel_id", "company_id")
     owners = owners.filter(present("company_id"))
-    lot_size = max(max_group_rows(rows) // _ROWS_PER_HOTEL, 1)
+    lot_size = _lot_size(rows)
     if portfolio.largest_company <= lot_size:
+        owners = owners.hint("broadcast") if portfolio.can_be_broadcast else owners
         return rows.join(owners, "company_id").selectExpr("hotel_id", *rows.columns)
 
     lots = stage(owners.groupBy("company_id").agg(*named(lots=f"ceil(count(*) / {lot_size})")))
@@ -118,3 +133,7 @@ def join_hotels(rows: DataFrame, hotels: DataFrame | Portfolio) -> DataFrame:
     lot = ["company_id", "lot"]
     joined = copies.repartition(shuffle_tasks(rows), *lot).join(dealt.hint("shuffle_hash"), lot)
     return joined.selectExpr("hotel_id", *rows.columns)
+
+
+def _lot_size(rows: DataFrame) -> int:
+    return max(max_group_rows(rows) // _ROWS_PER_HOTEL, 1)

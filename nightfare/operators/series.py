@@ -4,9 +4,9 @@ The extracts of a run are staged once, in buckets by hotel. From there on, one t
 through all joins, windows and aggregations of pricing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from nightfare.functions.columns import named, present
 from nightfare.operators.scope import Portfolio
@@ -44,14 +44,27 @@ class HotelSeries:
     """Rows in the buckets of a portfolio, with the size of each series measured on the way there.
 
     ``by`` names the columns that identify a series. That is the hotel, unless several versions of a
-    hotel's year are processed side by side, as in a backtest.
+    hotel's year are processed side by side, as in a backtest. ``derived`` has the formulas of
+    columns that follow from the others; they are worked out on reading, not shuffled and stored.
     """
 
-    def __init__(self, rows: DataFrame, portfolio: Portfolio, by: Sequence[str] = HOTEL) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        portfolio: Portfolio,
+        by: Sequence[str] = HOTEL,
+        derived: Mapping[str, Column] | None = None,
+    ) -> None:
+        formulas = dict(derived or {})
+        stored = SizedGroups.staged(rows.drop(*formulas), by, portfolio.in_buckets)
         self._portfolio = portfolio
-        self._groups = SizedGroups.staged(rows, by, portfolio.in_buckets)
+        self._groups = stored.thinned(lambda own: own.withColumns(formulas).select(*rows.columns))
         self.rows, self.by = self._groups.rows, tuple(by)
 
+    def keep(self, results: DataFrame) -> DataFrame:
+        """Stage what was computed from these rows: in their buckets, unless a series is crowded."""
+        return self._portfolio.kept_in_buckets(results) if self._groups.all_fit else stage(results)
+
     def apply(
         self,
         within_buckets: Callable[[DataFrame], DataFrame],

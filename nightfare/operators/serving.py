@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from nightfare.functions.columns import highest, present
 from nightfare.functions.dates import CALENDAR_PARTS
 from nightfare.operators.features import ROW_ORDER
-from nightfare.operators.skew import join_summary, salt, with_running_total
+from nightfare.operators.series import HOTEL, look_up_by_series
+from nightfare.operators.skew import SizedGroups, join_summary, salt, with_running_total
 from nightfare.sources.schemas import PRICED_COLUMNS
 
 HOTEL_NIGHT = ("hotel_id", "considered_date")
@@ -89,10 +90,24 @@ def known_hotels(state: DataFrame) -> DataFrame:
 
 
 def updated_rows(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The served rows whose night comes in again, with every measure overwritten, nulls too."""
+    """The served rows whose night comes in again, with every measure overwritten, nulls too.
+
+    A hotel's served nights are brought to its incoming rows, which so stay in their buckets. Only a
+    hotel with very many served rows is joined night by night.
+    """
     measures = last_per_night(incoming).drop(*CALENDAR_PARTS)
-    slots = state.selectExpr(*HOTEL_NIGHT, *CALENDAR_PARTS)
-    return join_summary(slots, measures, HOTEL_NIGHT).selectExpr(*PRICED_COLUMNS)
+    served = state.filter(present(*HOTEL_NIGHT)).selectExpr(*HOTEL_NIGHT, *CALENDAR_PARTS)
+
+    def by_hotel(slots: DataFrame) -> DataFrame:
+        listed = F.collect_list(F.struct(*CALENDAR_PARTS)).alias("slots")
+        nights = slots.repartition(*HOTEL).groupBy(*HOTEL_NIGHT).agg(listed)
+        found = look_up_by_series(measures, nights, HOTEL, "considered_date")
+        return found.selectExpr(*measures.columns, "inline(slots)")
+
+    def by_night(slots: DataFrame) -> DataFrame:
+        return join_summary(slots, measures, HOTEL_NIGHT)
+
+    return SizedGroups(served, HOTEL).apply(by_hotel, by_night).selectExpr(*PRICED_COLUMNS)
 
 
 def new_hotel_rows(state: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -131,9 +131,14 @@ class SizedGroups:
         self.at_most = self.rows.groupBy(*self.keys).count().agg(F.max("count")).first()[0] or 0
         return self.at_most
 
+    @property
+    def known_to_fit(self) -> bool:
+        """Whether the bound alone shows that every group fits in a task."""
+        return self.at_most <= self._limit
+
     @property
     def all_fit(self) -> bool:
-        return self.at_most <= self._limit or self.largest <= self._limit
+        return self.known_to_fit or self.largest <= self._limit
 
     @cached_property
     def _crowded(self) -> DataFrame:
@@ -154,6 +159,60 @@ class SizedGroups:
         return within_tasks(ordinary).unionByName(across_tasks(crowded))
 
 
+def distinct_groups(rows: DataFrame, keys: Sequence[str]) -> SizedGroups:
+    """The distinct rows, staged and measured by ``keys``.
+
+    Small groups lose their copies in the shuffle that a join on the keys needs anyway. If any is
+    crowded, its copies are dropped before they meet.
+    """
+    listed = SizedGroups.staged(rows, keys)
+    if listed.all_fit:
+        return listed.thinned(lambda small: small.repartition(*keys).distinct())
+    return SizedGroups.staged(listed.rows.distinct(), keys)
+
+
+def _moment(counts: Column | None) -> Column:
+    return F.col("created_date") if counts is None else F.when(counts, F.col("created_date"))
+
+
+def few_ties(log: DataFrame, keys: Sequence[str], counts: Column | None = None) -> int | None:
+    """A bound on each group's `newest_by_rank`, or None if their shuffle might crowd a task.
+
+    A task passes on only rows that tie, so it does not matter how many older rows a group has. The
+    last key must be a date, so that ties can be counted by the month, from the keys alone: a day
+    has at most its month's rows, less one for each other day that occurs in that month.
+    """
+    *owner, day = keys
+    days, seen = f"bit_count(bit_or(shiftleft(1L, day({day}))))", Observation()
+    fullest = (
+        log.select(*keys, _moment(counts).alias("_moment"), salt().alias("_task"))
+        .groupBy(*owner, "_moment", F.trunc(day, "month"))
+        .agg(F.expr(f"count(*) - {days} + 1 AS ties"), F.max("_task").alias("_task"))
+        .observe(seen, F.expr("max(_task) + 1 AS tasks"))
+        .select("ties")
+        .orderBy(F.desc("ties"))
+        .first()
+    )
+    if fullest is None:
+        return 0
+    passed_on = fullest.ties if counts is None else 2 * fullest.ties
+    return passed_on if passed_on * seen.get["tasks"] <= max_group_rows(log) else None
+
+
+def newest_by_rank(log: DataFrame, keys: Sequence[str], counts: Column | None = None) -> DataFrame:
+    """The `newest_rows` of a log with `few_ties`, in one shuffle and with nothing staged.
+
+    Each task drops its own older rows before the shuffle.
+    """
+    group, moment = Window.partitionBy(*keys), _moment(counts)
+    ranked = log.withColumn("_rank", F.dense_rank().over(group.orderBy(moment.desc_nulls_first())))
+    if counts is None:
+        return ranked.filter("_rank = 1").drop("_rank")
+    # Rows that do not count share the first rank, ahead of the newest that do.
+    dated = ranked.filter("_rank <= 2").withColumn("_newest", F.max(moment).over(group))
+    return dated.filter("created_date = _newest").drop("_rank", "_newest")
+
+
 def newest_candidates(rows: DataFrame, keys: Sequence[str], *apart: Column) -> SizedGroups:
     """A staged part of a log that still has all rows with their group's newest ``created_date``.
 
@@ -191,8 +250,7 @@ def newest_rows(log: DataFrame, keys: Sequence[str], counts: Column | None = Non
 
 def keep_newest(candidates: SizedGroups, counts: Column | None = None) -> DataFrame:
     """The `newest_rows` of candidates: by a window or, in a crowded group, by a splittable join."""
-    keys = candidates.keys
-    moment = F.col("created_date") if counts is None else F.when(counts, F.col("created_date"))
+    keys, moment = candidates.keys, _moment(counts)
 
     def by_window(rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("_newest", F.max(moment).over(Window.partitionBy(*keys)))

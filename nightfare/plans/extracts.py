@@ -34,7 +34,13 @@ from nightfare.operators.events import (
 from nightfare.operators.history import PRICE_KEY, sized_latest_price
 from nightfare.operators.scope import attach_hotel
 from nightfare.operators.serving import HOTEL_NIGHT
-from nightfare.operators.skew import SizedGroups, keep_newest, newest_candidates
+from nightfare.operators.skew import (
+    SizedGroups,
+    few_ties,
+    keep_newest,
+    newest_by_rank,
+    newest_candidates,
+)
 from nightfare.operators.snapshots import (
     COMPANY_NIGHT,
     MEASURES,
@@ -61,12 +67,12 @@ def daily_performance(
     tables = open_sources(spark, source)
 
     def sorted_figures() -> SizedGroups:
-        candidates = _candidates_by_hotel(tables, config)
-        figures = _newest_figures(candidates)
-        if candidates.all_fit:
+        newest = _newest_by_hotel(tables, config)
+        figures = _figures(newest)
+        if newest.known_to_fit:
             # Their window leaves the nights sorted for the join, which is cheaper than a broadcast.
             figures = figures.hint("merge")
-        return SizedGroups(figures, HOTEL_NIGHT, candidates.at_most)
+        return SizedGroups(figures, HOTEL_NIGHT, newest.at_most)
 
     figures, bands, holidays, *_ = together(
         spark,
@@ -81,20 +87,31 @@ def daily_performance(
 
 def latest_figures(tables: Sources, config: RunConfig) -> DataFrame:
     """The figures of each hotel's newest snapshots for the nights of this year and last."""
-    return _newest_figures(_candidates_by_hotel(tables, config))
+    return _figures(_newest_by_hotel(tables, config))
+
 
+def _newest_by_hotel(tables: Sources, config: RunConfig) -> SizedGroups:
+    """The newest is picked by hotel and night, so that the joins which follow share its shuffle.
 
-def _candidates_by_hotel(tables: Sources, config: RunConfig) -> SizedGroups:
-    """The newest is picked by hotel and night, so that the joins which follow share its shuffle."""
+    That is the log's only shuffle, unless very many rows tie or the hotels cannot be joined where
+    the log is read. Then it is reduced by company first.
+    """
     log = year_window(hotel_level_snapshots(tables.sifted("snapshots")), config)
     log = log.selectExpr(*COMPANY_NIGHT, "created_date", *MEASURES)
-    candidates = newest_candidates(log, COMPANY_NIGHT)
-    placed = attach_hotel(candidates.rows, tables.portfolio)
-    return SizedGroups(placed, HOTEL_NIGHT, candidates.at_most)
+    portfolio = tables.portfolio
+    if (ties := few_ties(log, COMPANY_NIGHT)) is None:
+        staged = newest_candidates(log, COMPANY_NIGHT)
+        placed = SizedGroups(attach_hotel(staged.rows, portfolio), HOTEL_NIGHT, staged.at_most)
+        return SizedGroups(keep_newest(placed), HOTEL_NIGHT, placed.at_most)
+    if portfolio.joins_in_place:
+        newest = newest_by_rank(attach_hotel(log, portfolio), HOTEL_NIGHT)
+    else:
+        newest = attach_hotel(newest_by_rank(log, COMPANY_NIGHT), portfolio)
+    return SizedGroups(newest, HOTEL_NIGHT, ties)
 
 
-def _newest_figures(candidates: SizedGroups) -> DataFrame:
-    return with_ratios(keep_newest(candidates).selectExpr(*HOTEL_NIGHT, *MEASURES))
+def _figures(newest: SizedGroups) -> DataFrame:
+    return with_ratios(newest.rows.selectExpr(*HOTEL_NIGHT, *MEASURES))
 
 
 def year_window(days: DataFrame, config: RunConfig) -> DataFrame:
@@ -135,8 +152,9 @@ def occupancy_pace(
     coming = hotel_level_snapshots(tables.sifted("snapshots")).filter(
         within("considered_date", config.today)
     )
+    dates = price_dates(tables["hotels"], tables["price_bands"], config.today)
     return pace_on_price_dates(
-        price_dates(tables["hotels"], tables["price_bands"], config.today),
+        SizedGroups(dates, COMPANY_NIGHT, tables.portfolio.largest_company),
         snapshot_occupancy(coming, F.lit(config.today), config.pace_lag_days),
     )
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.functions.columns import named, present
-from nightfare.functions.dates import within
-from nightfare.functions.pricing import DEFAULT_DAMPING, Damping, damped_index, event_price
+from nightfare.functions.dates import lead_days, within
+from nightfare.functions.pricing import DEFAULT_DAMPING, Damping, damped_index, event_price, revpar
 from nightfare.operators.bands import sound_bands
 from nightfare.operators.bookings import sellable_room_types
 from nightfare.operators.events import event_days, imported_events, summarize_event_days
@@ -33,7 +33,11 @@ from nightfare.sources.table import FileTable
 def performance_series(spark: SparkSession, source: Source, config: RunConfig) -> HotelSeries:
     """The daily performance of the priced hotels, in their buckets."""
     tables = open_sources(spark, source).for_priced_hotels()
-    return HotelSeries(daily_performance(spark, tables, config), tables.portfolio)
+    derived = {
+        "revpar": revpar("net_room_revenue", "inventory_rooms"),
+        "days_prior": lead_days("considered_date", F.lit(config.today)),
+    }
+    return HotelSeries(daily_performance(spark, tables, config), tables.portfolio, derived=derived)
 
 
 def performance_and_pace(

@@ -124,7 +124,7 @@ class PricingRun:
         with _stage("price"):
             inputs = self.inputs
             both = fresh_prices(inputs.performance, inputs.pace, self._config, inputs.stored_prices)
-            return materialize(both)
+            return inputs.performance.keep(both)
 
     @cached_property
     def prices(self) -> DataFrame:
