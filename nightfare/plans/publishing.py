@@ -17,7 +17,13 @@ from nightfare.operators.serving import HOTEL_NIGHT, known_hotels, order_by_date
 from nightfare.operators.skew import join_summary
 from nightfare.plans.pricing import dynamic_prices
 from nightfare.plans.run import PricingRun, fetch
-from nightfare.plans.stores import continued_from, history_table, serving_table, stored_history
+from nightfare.plans.stores import (
+    continued_from,
+    history_table,
+    pending_records,
+    serving_table,
+    stored_history,
+)
 from nightfare.session import materialize, output_folder, together
 from nightfare.sources.catalog import Source, Sources, open_sources
 from nightfare.sources.database import Database, DatabaseTable
@@ -135,7 +141,7 @@ def publish(
         # The first run prices from the sources while they are being copied.
         steps.insert(0, lambda: run.prices)
     *_, serving, history = together(spark, *steps)
-    run.publish(PriceReport(spark, folder), serving, history)
+    run.publish(PriceReport(spark, folder), serving, history, pending_records(spark, folder))
 
 
 def publish_prices(
@@ -257,6 +263,7 @@ def publish_restart(
     serving, history = serving_table(spark, tables, folder), history_table(spark, tables, folder)
     abandoned = PricingRun(spark, continued_from(tables, history), config)
     abandoned.write_report(PriceReport(spark, folder))
+    abandoned.set_records_aside(pending_records(spark, folder))
     abandoned.write_serving_table(serving)
     publish(spark, tables, folder, config)
     publish(spark, tables, folder, config)

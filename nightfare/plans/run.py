@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightfare.config import DEFAULT_RUN, RunConfig
 from nightfare.operators.history import price_records
@@ -29,7 +30,7 @@ from nightfare.sources.catalog import Source, open_sources
 from nightfare.sources.delimited import PriceReport
 from nightfare.sources.id_ranges import near_hotels
 from nightfare.sources.schemas import PRICED_COLUMNS
-from nightfare.sources.table import Table
+from nightfare.sources.table import FileTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -156,6 +157,11 @@ class PricingRun:
         with _stage("report"):
             report.replace(order_by_date(self.prices))
 
+    def set_records_aside(self, pending: FileTable) -> None:
+        """Store the `records` ahead of the serving write, for a restart after it to append."""
+        with _stage("set aside"):
+            pending.replace(self.records.withColumn("label", F.lit(self._label)))
+
     def write_serving_table(self, serving: Table) -> None:
         """Update the nights that known hotels already have, and add all rows of new hotels.
 
@@ -171,17 +177,42 @@ class PricingRun:
             if not history.has_committed(self._label):
                 history.append(self.records, self._label)
 
-    def publish(self, report: PriceReport, serving: Table, history: Table) -> None:
-        """Make all three writes. The history comes last, so it marks the run as finished."""
+    def publish(
+        self, report: PriceReport, serving: Table, history: Table, pending: FileTable | None = None
+    ) -> None:
+        """Make all three writes. The history comes last, so it marks the run as finished.
+
+        With ``pending``, a run that stopped after its serving write is finished from the records
+        that it set aside there. So its version holds the very prices that it reported.
+        """
         if history.has_committed(self._label):
             logger.info("Nothing to do: %s has already been published", self._label)
             return
+        is_served = serving.has_committed(self._label)
+        if is_served and pending and self._append_pending(pending, history):
+            return
         # Both steps start from the prices, which must be ready first so as to be computed once.
         spark = self.prices.sparkSession
-        together(spark, lambda: self.write_report(report), lambda: self._changes_to(serving))
+        changes = [] if is_served else [lambda: self._changes_to(serving)]
+        together(spark, lambda: self.write_report(report), *changes)
+        if pending:
+            self.set_records_aside(pending)
         self.write_serving_table(serving)
         self.append_version(history)
 
+    def _append_pending(self, pending: FileTable, history: Table) -> bool:
+        """Append the records that this run set aside, if any, under the next free version."""
+        with _stage("append"):
+            if not pending.exists():
+                return False
+            records = pending.read().filter(F.col("label") == self._label).drop("label")
+            if records.isEmpty():
+                return False
+            ((highest,),) = open_sources(self._spark, self._source).max_version().collect()
+            version = F.lit((highest or 0) + 1).cast("bigint")
+            history.append(records.withColumn("version", version), self._label)
+            return True
+
     def _changes_to(self, serving: Table) -> DataFrame:
         """The rows to upsert. They can be worked out while the report is being written."""
 

@@ -59,6 +59,11 @@ def history_table(spark: SparkSession, tables: Sources, folder: str) -> FileTabl
     return table if table.exists() else table.replace(tables["price_history"])
 
 
+def pending_records(spark: SparkSession, folder: str) -> FileTable:
+    """The history records that the latest run set aside before its serving write, if any."""
+    return FileTable(spark, f"{folder}/pending_records")
+
+
 def continued_from(tables: Sources, history: FileTable) -> Sources:
     """The sources with the stored history, as it is now, in place of theirs, if there is one."""
     if not history.exists():
