@@ -81,3 +81,10 @@ def test_copies_meet_by_their_keys_only_if_no_group_is_crowded(spark, day, fits)
     assert ("Exchange" in plan_of(distinct.rows)) == fits
     assert_same_rows(rows(distinct.rows), rows(listed.distinct()))
     assert distinct.at_most >= distinct.largest
+
+
+def test_the_nightly_run_shuffles_its_logs_and_its_pace_once(spark, messy, plans):
+    assert_matches_definition(publishing.publish_prices(spark, messy), messy, "publish_prices")
+    assert_logs_are_ranked_in_one_shuffle(plans, 2)
+    (pace,) = (plan for plan in plans if "partial_max(CASE WHEN" in plan)
+    assert pace.count("REBALANCE") == 1
