@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from nightfare.operators.skew import distinct_groups, few_ties, newest_by_rank, newest_rows
-from nightfare.plans import publishing
+from nightfare.plans import maintenance, publishing
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
@@ -88,3 +88,9 @@ def test_the_nightly_run_shuffles_its_logs_and_its_pace_once(spark, messy, plans
     assert_logs_are_ranked_in_one_shuffle(plans, 2)
     (pace,) = (plan for plan in plans if "partial_max(CASE WHEN" in plan)
     assert pace.count("REBALANCE") == 1
+
+
+def test_old_and_new_prices_each_take_one_shuffle_of_the_snapshots(spark, messy, plans):
+    moves = maintenance.reprice_changed_hotels(spark, messy)
+    assert_matches_definition(moves, messy, "reprice_changed_hotels")
+    assert_logs_are_ranked_in_one_shuffle(plans, 2)
