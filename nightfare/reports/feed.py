@@ -1,10 +1,13 @@
 """Reports on the snapshot feed itself, over all of its rows."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightfare.functions.columns import named, present, quantiles
 from nightfare.functions.dates import lead_days, month_start, week_start
+from nightfare.operators.skew import SizedGroups, max_group_rows, salt, shuffle_tasks
 from nightfare.operators.snapshots import ROOM_TYPE, keyed_snapshots
 from nightfare.sources.catalog import Source, open_sources
 
@@ -14,6 +17,8 @@ _NEAR_DAYS = 30
 _ON_TIME_DAYS = 1
 # Sketches of 2^15 registers estimate distinct counts with a standard error of 0.6 percent.
 _SKETCH_BITS = 15
+# A task that looks for copies holds about this many times the rows of the largest allowed group.
+_LIMITS_PER_TASK = 5
 
 
 def approx_rate_quantiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,16 +70,31 @@ def approx_feed_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def feed_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Each company's feed per week: how many rows it sent, how many differ, how many came late."""
-    snapshots = open_sources(spark, source)["snapshots"]
-    content = [column for column in snapshots.columns if column != "loaded_date"]
-    return (
-        snapshots.filter(present("company_id", "created_date"))
-        .withColumn("delay", F.datediff("loaded_date", F.to_date("created_date")))
-        .groupBy(*content)
-        .agg(*named(sent="count(*)", late=f"count_if(delay > {_ON_TIME_DAYS})", worst="max(delay)"))
-        .groupBy("company_id", week_start("created_date").alias("week_start"))
-        .agg(
+    """Each company's feed per week: how many rows it sent, how many differ, how many came late.
+
+    Finding copies keeps every distinct row of a task in memory, and few rows are copies. So rows
+    are dealt out first, to a number of tasks that grows with the log.
+    """
+    log = open_sources(spark, source)["snapshots"].filter(present("company_id", "created_date"))
+    content = [column for column in log.columns if column not in ("loaded_date", "week_start")]
+    week = ("company_id", "week_start")
+    rows_per_task = _LIMITS_PER_TASK * max_group_rows(log)
+    tasks = max(math.ceil(log.count() / rows_per_task), shuffle_tasks(log))
+    counted = named(sent="count(*)", late=f"count_if(delay > {_ON_TIME_DAYS})", worst="max(delay)")
+
+    def week_by_week(rows: DataFrame) -> DataFrame:
+        return totals(rows.repartition(tasks, *week).groupBy(*content, "week_start").agg(*counted))
+
+    def row_by_row(rows: DataFrame) -> DataFrame:
+        # The salt keeps a row that was sent a great many times out of a single task.
+        row = [*content, "week_start"]
+        dealt = rows.withColumn("_salt", salt()).repartition(tasks, *row, "_salt")
+        parts = dealt.groupBy(*row, "_salt").agg(*counted).repartition(tasks, *row)
+        summed = named(sent="sum(sent)", late="sum(late)", worst="max(worst)")
+        return totals(parts.groupBy(*row).agg(*summed))
+
+    def totals(distinct: DataFrame) -> DataFrame:
+        return distinct.groupBy(*week).agg(
             *named(
                 row_count="sum(sent)",
                 distinct_rows="count(*)",
@@ -82,4 +102,7 @@ def feed_activity(spark: SparkSession, source: Source) -> DataFrame:
                 max_delay_days="max(worst)",
             )
         )
-    )
+
+    delay = F.datediff("loaded_date", F.to_date("created_date")).alias("delay")
+    timed = log.select(*content, delay, week_start("created_date").alias("week_start"))
+    return SizedGroups(timed, week).apply(week_by_week, row_by_row)

@@ -35,7 +35,7 @@ from nightfare.plans.extracts import (
 from nightfare.reports.feed import feed_activity
 from nightfare.reports.pace import sellout_alerts
 from nightfare.reports.performance import hotel_days
-from nightfare.session import materialize, stage_for_good
+from nightfare.session import materialize, no_rows, stage_for_good
 from nightfare.sources.catalog import Source
 from nightfare.sources.table import FileTable, Layout
 from nightfare.streaming.feed import Feed
@@ -153,7 +153,8 @@ def stream_feed_activity(
     rows = feed.rows.filter(present("company_id", "created_date"))
     received = FileTable(spark, f"{feed.folder}/received", Layout.by_week("week_start"))
     table = _result_table(feed, "week_start")
-    table.create_if_missing(feed_activity(spark, feed.sources).schema)
+    nothing_yet = feed.static.replace(snapshots=no_rows(spark, rows.schema))
+    table.create_if_missing(feed_activity(spark, nothing_yet).schema)
 
     def write(batch: DataFrame, number: int) -> None:
         received.append(batch, number)
