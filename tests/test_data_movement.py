@@ -45,6 +45,13 @@ def assert_logs_are_ranked_in_one_shuffle(plans, count):
     assert all(own.startswith("hotel_id") and "_salt" not in own for own in keys), keys
 
 
+def assert_priced_rows_stay_in_their_buckets(plans):
+    """Each night's last row is picked once, and no shuffle by night leads to it or away from it."""
+    (changes,) = (plan for plan in plans if "partial_max(struct(net_room_revenue" in plan)
+    assert "Bucketed: true" in changes
+    assert not re.search(r"Exchange hashpartitioning\(hotel_id#\w+, considered_date", changes)
+
+
 def log_of(spark, key, day, moment):
     night = f"date_from_unix_date(int({day})) AS night"
     numbers = spark.range(3000, numPartitions=4)
@@ -94,3 +101,9 @@ def test_old_and_new_prices_each_take_one_shuffle_of_the_snapshots(spark, messy,
     moves = maintenance.reprice_changed_hotels(spark, messy)
     assert_matches_definition(moves, messy, "reprice_changed_hotels")
     assert_logs_are_ranked_in_one_shuffle(plans, 2)
+
+
+def test_an_upsert_picks_its_rows_in_their_buckets(spark, sample, plans):
+    assert_matches_definition(publishing.upsert_state(spark, sample), sample, "upsert_state")
+    assert_logs_are_ranked_in_one_shuffle(plans, 2)
+    assert_priced_rows_stay_in_their_buckets(plans)
