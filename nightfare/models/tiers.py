@@ -16,13 +16,13 @@ from nightfare.operators.clusters import with_clusters
 from nightfare.operators.features import fill_missing, filter_year, with_ranges
 from nightfare.operators.pricing import feature_range, price_features, scaled
 from nightfare.operators.scope import attach_hotel
-from nightfare.operators.series import HOTEL
+from nightfare.operators.series import HOTEL, HotelSeries
 from nightfare.operators.skew import SizedGroups, join_summary
 from nightfare.operators.snapshots import COMPANY_NIGHT
 from nightfare.operators.tiers import assign_tiers, tier_floors, tier_number
 from nightfare.plans.extracts import daily_performance, reported_days
 from nightfare.plans.pricing import pricing_features
-from nightfare.session import materialize, stage
+from nightfare.session import materialize
 from nightfare.sources.catalog import Source, open_sources
 from nightfare.sources.schemas import PRICED_COLUMNS
 
@@ -142,19 +142,24 @@ def prices_from_feature_tiers(
     Each feature is scaled over the hotel's year, a missing one counting as 0. Tiers are numbered by
     their lowest and then their mean revpar. Past nights are returned too, without index and price.
     """
-    days = with_ranges(stage(pricing_features(spark, source, config).drop("new_cluster")), features)
+    tables = open_sources(spark, source).for_priced_hotels()
+    untiered = pricing_features(spark, tables, config).drop("new_cluster")
+    series = HotelSeries(untiered, tables.portfolio, in_place=True)
     point = F.array(*(F.coalesce(scaled(name), F.lit(0.0)) for name in features))
-    k = tier_count or config.tier_count
-    clustered = stage(with_clusters(days.withColumn("point", point), len(features), k, seed))
+    points = with_ranges(series.spread(), features).withColumn("point", point)
+    clustered = with_clusters(points, len(features), tier_count or config.tier_count, seed)
+    clustered = series.keep(clustered.select(*untiered.columns, "cluster"))
 
-    by_demand = Window.partitionBy("hotel_id").orderBy("floor", "mean", "cluster")
-    tiers = (
+    # One row per hotel lets the join, and the pricing after it, stay in the hotels' buckets.
+    orders = (
         clustered.groupBy("hotel_id", "cluster")
         .agg(*named(floor="min(revpar)", mean="avg(revpar)"))
-        .select("hotel_id", "cluster", F.row_number().over(by_demand).alias("new_cluster"))
+        .groupBy(*HOTEL)
+        .agg(*named(by_demand="sort_array(collect_list(struct(floor, mean, cluster))).cluster"))
     )
     results = ("price_index", "dynamic_price")
-    tiered = join_summary(clustered, tiers, ["hotel_id", "cluster"])
+    tier = F.expr("int(array_position(by_demand, cluster))")
+    tiered = join_summary(clustered, orders, HOTEL).withColumn("new_cluster", tier)
     tiered = tiered.select(*(name for name in PRICED_COLUMNS if name not in results))
     is_coming = within("considered_date", config.today)
     coming = {name: F.when(is_coming, F.col(name)) for name in results}

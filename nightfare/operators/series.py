@@ -46,6 +46,7 @@ class HotelSeries:
     ``by`` names the columns that identify a series. That is the hotel, unless several versions of a
     hotel's year are processed side by side, as in a backtest. ``derived`` has the formulas of
     columns that follow from the others; they are worked out on reading, not shuffled and stored.
+    Rows that were themselves computed bucket by bucket are staged ``in_place``, with no shuffle.
     """
 
     def __init__(
@@ -54,13 +55,19 @@ class HotelSeries:
         portfolio: Portfolio,
         by: Sequence[str] = HOTEL,
         derived: Mapping[str, Column] | None = None,
+        in_place: bool = False,
     ) -> None:
         formulas = dict(derived or {})
-        stored = SizedGroups.staged(rows.drop(*formulas), by, portfolio.in_buckets)
+        write = portfolio.kept_in_buckets if in_place else portfolio.in_buckets
+        stored = SizedGroups.staged(rows.drop(*formulas), by, write)
         self._portfolio = portfolio
         self._groups = stored.thinned(lambda own: own.withColumns(formulas).select(*rows.columns))
         self.rows, self.by = self._groups.rows, tuple(by)
 
+    def spread(self) -> DataFrame:
+        """The rows: in their buckets or, if a series is crowded, in a copy that has none."""
+        return self.rows if self._groups.all_fit else stage(self.rows)
+
     def keep(self, results: DataFrame) -> DataFrame:
         """Stage what was computed from these rows: in their buckets, unless a series is crowded."""
         return self._portfolio.kept_in_buckets(results) if self._groups.all_fit else stage(results)

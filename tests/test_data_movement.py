@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from nightfare.models.tiers import prices_from_feature_tiers
 from nightfare.operators.skew import distinct_groups, few_ties, newest_by_rank, newest_rows
 from nightfare.plans import maintenance, publishing
 from tests.support import (
@@ -107,3 +108,11 @@ def test_an_upsert_picks_its_rows_in_their_buckets(spark, sample, plans):
     assert_matches_definition(publishing.upsert_state(spark, sample), sample, "upsert_state")
     assert_logs_are_ranked_in_one_shuffle(plans, 2)
     assert_priced_rows_stay_in_their_buckets(plans)
+
+
+def test_feature_tiers_are_numbered_and_priced_in_the_buckets_of_their_hotels(spark, sample, plans):
+    priced = plan_of(prices_from_feature_tiers(spark, sample))
+    assert_logs_are_ranked_in_one_shuffle(plans, 1)
+    assert "Bucketed: true" in priced
+    shuffled = re.findall(r"- Exchange (.*?)FileScan", priced, re.DOTALL)
+    assert all("Aggregate" in steps for steps in shuffled), priced
