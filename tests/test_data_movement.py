@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from nightfare.models.tiers import prices_from_feature_tiers
+from nightfare.operators.serving import updated_rows
 from nightfare.operators.skew import distinct_groups, few_ties, newest_by_rank, newest_rows
 from nightfare.plans import maintenance, publishing
 from tests.support import (
@@ -16,6 +17,7 @@ from tests.support import (
     plan_of,
     rows,
     settings,
+    table,
 )
 
 NIGHT = ["key", "night"]
@@ -116,3 +118,22 @@ def test_feature_tiers_are_numbered_and_priced_in_the_buckets_of_their_hotels(sp
     assert "Bucketed: true" in priced
     shuffled = re.findall(r"- Exchange (.*?)FileScan", priced, re.DOTALL)
     assert all("Aggregate" in steps for steps in shuffled), priced
+
+
+def test_served_nights_are_updated_in_the_buckets_of_their_hotels(spark, sample, plans):
+    served = publishing.update_or_append_state(spark, sample)
+    assert_matches_definition(served, sample, "update_or_append_state")
+    assert_logs_are_ranked_in_one_shuffle(plans, 2)
+    assert_priced_rows_stay_in_their_buckets(plans)
+
+
+@pytest.mark.parametrize("limit", [3, 100])
+def test_every_served_copy_is_updated_whether_or_not_its_hotel_is_crowded(spark, limit):
+    def nights(hotels, **values):
+        listed = [{"hotel_id": own, "considered_date": "2024-07-01", **values} for own in hotels]
+        return table(spark, "pricing_state", listed)
+
+    state, incoming = nights([1, 1, 1, 1, 2, 2, 3, None], day=9), nights([1, 2, 4], no_rooms=7)
+    with group_limit(spark, limit):
+        updated = rows(updated_rows(state, incoming), "hotel_id", "day", "no_rooms")
+    assert_same_rows(updated, [(1, 9, 7)] * 4 + [(2, 9, 7)] * 2)
