@@ -9,10 +9,10 @@ from nightfare.functions.columns import named, present
 from nightfare.functions.dates import timestamp
 from nightfare.operators.skew import (
     SizedGroups,
-    few_ties,
     join_summary,
     newest_by_rank,
     newest_rows,
+    ready_to_rank,
 )
 from nightfare.sources.schemas import SCHEMAS
 
@@ -42,7 +42,8 @@ def sized_latest_price(history: DataFrame) -> SizedGroups:
     """The `latest_price` records, with a bound on how many a night has."""
     dated = history.filter(present(*PRICE_KEY, "created_date"))
     is_valid = present("version", "price_index")
-    if (ties := few_ties(dated, PRICE_KEY, is_valid)) is None:
+    dated, ties = ready_to_rank(dated, PRICE_KEY, is_valid)
+    if ties is None:
         return newest_rows(dated, PRICE_KEY, is_valid)
     return SizedGroups(newest_by_rank(dated, PRICE_KEY, is_valid), PRICE_KEY, ties)
 

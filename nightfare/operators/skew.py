@@ -16,6 +16,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from nightfare.functions.columns import named
+from nightfare.operators.bloom import BloomFilter
 from nightfare.session import materialize, stage
 
 # The session setting for the most rows of one group that a task may be given.
@@ -37,6 +39,10 @@ _SLICES_PER_LIMIT = 8
 # The cells of a grid fall into tasks by their hash, so both aim well below the limit too.
 _CELLS_PER_LIMIT = 25
 _GRID_TASKS_PER_LIMIT = 3
+# A log of fewer group limits than this is ranked sooner than it is sifted.
+_LIMITS_WORTH_SIFTING = 20
+# Newest moments are found for a span of days at a time, and remembered for a stretch within it.
+_SPAN_BITS, _STRETCH_BITS = 5, 3
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -175,20 +181,26 @@ def _moment(counts: Column | None) -> Column:
     return F.col("created_date") if counts is None else F.when(counts, F.col("created_date"))
 
 
-def few_ties(log: DataFrame, keys: Sequence[str], counts: Column | None = None) -> int | None:
+def few_ties(
+    log: DataFrame,
+    keys: Sequence[str],
+    counts: Column | None = None,
+    seen: Observation | None = None,
+) -> int | None:
     """A bound on each group's `newest_by_rank`, or None if their shuffle might crowd a task.
 
     A task passes on only rows that tie, so it does not matter how many older rows a group has. The
     last key must be a date, so that ties can be counted by the month, from the keys alone: a day
     has at most its month's rows, less one for each other day that occurs in that month.
+    ``seen`` learns the number of the log's ``rows`` on the way.
     """
     *owner, day = keys
-    days, seen = f"bit_count(bit_or(shiftleft(1L, day({day}))))", Observation()
+    days, seen = f"bit_count(bit_or(shiftleft(1L, day({day}))))", seen or Observation()
     fullest = (
         log.select(*keys, _moment(counts).alias("_moment"), salt().alias("_task"))
         .groupBy(*owner, "_moment", F.trunc(day, "month"))
-        .agg(F.expr(f"count(*) - {days} + 1 AS ties"), F.max("_task").alias("_task"))
-        .observe(seen, F.expr("max(_task) + 1 AS tasks"))
+        .agg(*named(ties=f"count(*) - {days} + 1", _rows="count(*)", _task="max(_task)"))
+        .observe(seen, *named(tasks="max(_task) + 1", rows="sum(_rows)"))
         .select("ties")
         .orderBy(F.desc("ties"))
         .first()
@@ -199,6 +211,45 @@ def few_ties(log: DataFrame, keys: Sequence[str], counts: Column | None = None)
     return passed_on if passed_on * seen.get["tasks"] <= max_group_rows(log) else None
 
 
+def sift_outdated(log: DataFrame, keys: Sequence[str], counts: Column | None = None) -> DataFrame:
+    """Drop most outdated rows of a log where it is read, and keep all of its `newest_rows`.
+
+    A task cannot see that another holds a newer row. So each day's newest moment is found from the
+    keys alone, of which the last must be a date, and entered in a `BloomFilter`. Neighbouring days
+    with the same newest moment share an entry. Some outdated rows pass, so rank the rest.
+    """
+    *owner, day = keys
+    number, span = F.unix_date(day), 1 << _SPAN_BITS
+
+    def stamp(number: Column) -> Column:
+        stretch = F.shiftright(number, _STRETCH_BITS)
+        return F.xxhash64(*owner, stretch, "created_date").alias("_stamp")
+
+    newest = ", ".join(f"max(if(_day & {span - 1} = {at}, _moment, NULL))" for at in range(span))
+    is_repeat = f"_at % {1 << _STRETCH_BITS} > 0 AND created_date <=> get(_newest, _at - 1)"
+    stamps = stage(
+        log.select(*owner, number.alias("_day"), _moment(counts).alias("_moment"))
+        .groupBy(*owner, F.expr(f"_day & {-span} AS _first"))
+        .agg(*named(_newest=f"array({newest})"))
+        .selectExpr("*", "posexplode(_newest) AS (_at, created_date)")
+        .filter(f"created_date IS NOT NULL AND NOT ({is_repeat})")
+        .select(stamp(F.expr("_first + _at")))
+    )
+    is_current = BloomFilter(stamps, stamps.count()).might_contain()
+    return log.select("*", stamp(number)).filter(is_current).drop("_stamp")
+
+
+def ready_to_rank(
+    log: DataFrame, keys: Sequence[str], counts: Column | None = None
+) -> tuple[DataFrame, int | None]:
+    """The log, after `sift_outdated` if it is large, and its `few_ties`."""
+    seen = Observation()
+    ties = few_ties(log, keys, counts, seen)
+    if ties == 0 or seen.get["rows"] <= _LIMITS_WORTH_SIFTING * max_group_rows(log):
+        return log, ties
+    return sift_outdated(log, keys, counts), ties
+
+
 def newest_by_rank(log: DataFrame, keys: Sequence[str], counts: Column | None = None) -> DataFrame:
     """The `newest_rows` of a log with `few_ties`, in one shuffle and with nothing staged.
 

@@ -36,10 +36,10 @@ from nightfare.operators.scope import attach_hotel
 from nightfare.operators.serving import HOTEL_NIGHT
 from nightfare.operators.skew import (
     SizedGroups,
-    few_ties,
     keep_newest,
     newest_by_rank,
     newest_candidates,
+    ready_to_rank,
 )
 from nightfare.operators.snapshots import (
     COMPANY_NIGHT,
@@ -99,7 +99,8 @@ def _newest_by_hotel(tables: Sources, config: RunConfig) -> SizedGroups:
     log = year_window(hotel_level_snapshots(tables.sifted("snapshots")), config)
     log = log.selectExpr(*COMPANY_NIGHT, "created_date", *MEASURES)
     portfolio = tables.portfolio
-    if (ties := few_ties(log, COMPANY_NIGHT)) is None:
+    log, ties = ready_to_rank(log, COMPANY_NIGHT)
+    if ties is None:
         staged = newest_candidates(log, COMPANY_NIGHT)
         placed = SizedGroups(attach_hotel(staged.rows, portfolio), HOTEL_NIGHT, staged.at_most)
         return SizedGroups(keep_newest(placed), HOTEL_NIGHT, placed.at_most)

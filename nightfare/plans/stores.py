@@ -45,7 +45,7 @@ def serving_table(spark: SparkSession, tables: Sources, folder: str) -> FileTabl
         return table
     per_range = int(spark.conf.get(HOTELS_PER_RANGE_SETTING, str(_DEFAULT_HOTELS_PER_RANGE)))
     levels = Layout.by_month("considered_date"), hotel_ranges(tables["hotels"], per_range)
-    return FileTable(spark, path, *levels).replace(tables["pricing_state"])
+    return FileTable(spark, path, *levels).copy_from(tables["pricing_state"])
 
 
 def stored_history(spark: SparkSession, folder: str) -> FileTable:
@@ -56,7 +56,7 @@ def stored_history(spark: SparkSession, folder: str) -> FileTable:
 def history_table(spark: SparkSession, tables: Sources, folder: str) -> FileTable:
     """The `stored_history`, copied from the source if there is none yet."""
     table = stored_history(spark, folder)
-    return table if table.exists() else table.replace(tables["price_history"])
+    return table if table.exists() else table.copy_from(tables["price_history"])
 
 
 def pending_records(spark: SparkSession, folder: str) -> FileTable:

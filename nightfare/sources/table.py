@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightfare.functions.columns import named
 from nightfare.functions.dates import within
-from nightfare.operators.skew import join_summary
+from nightfare.operators.skew import join_summary, salt
 from nightfare.session import materialize, no_rows
 from nightfare.sources.files import Folder
 
@@ -32,6 +33,9 @@ Label = str | int
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A copy needs no shuffle if it makes only a few files per partition, or files of this many rows.
+_FEW_FILES, _ROWS_PER_FILE = 4, 50_000
+
 
 class Table(Protocol):
     """What a run needs from a table that it writes. Each write is atomic.
@@ -118,6 +122,15 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _makes_few_files(rows: DataFrame, layouts: Sequence[Layout]) -> bool:
+    """Whether each task may write its own rows. Only the columns of the layouts are read."""
+    place = F.struct(*(F.expr(layout.expression) for layout in layouts))
+    files = rows.select(place.alias("place"), salt().alias("task")).groupBy("place", "task").count()
+    sizes = named(files="count(*)", partitions="count(DISTINCT place)", rows="sum(count)")
+    made = files.agg(*sizes).first()
+    return made.files <= _FEW_FILES * made.partitions + (made.rows or 0) // _ROWS_PER_FILE
+
+
 class FileTable:
     """A `Table` of Parquet files in a folder.
 
@@ -210,6 +223,15 @@ class FileTable:
             self._commit(head, rows, [], label)
         return self
 
+    def copy_from(self, stored: DataFrame) -> FileTable:
+        """Like `replace`, for rows that are cheap to read twice.
+
+        They are shuffled only if they would otherwise end up in many small files.
+        """
+        head = self._head()
+        self._commit(head, stored, [], None, in_place=_makes_few_files(stored, head.layouts))
+        return self
+
     def append(self, rows: DataFrame, label: Label | None = None) -> None:
         head = self._head()
         if not head.includes(label):
@@ -300,22 +322,29 @@ class FileTable:
             raise ValueError(f"{self.path} holds columns {expected}, not {dict(rows.dtypes)}")
         return rows.selectExpr(*expected)
 
-    def _commit(self, head: _Commit, rows: DataFrame, kept: list[str], label: Label | None) -> None:
+    def _commit(
+        self,
+        head: _Commit,
+        rows: DataFrame,
+        kept: list[str],
+        label: Label | None,
+        in_place: bool = False,
+    ) -> None:
         number = head.number + 1
-        written = self._write(head, rows, f"write={number:08d}-{uuid.uuid4().hex[:8]}")
+        written = self._write(head, rows, f"write={number:08d}-{uuid.uuid4().hex[:8]}", in_place)
         content = {"schema": rows.schema.jsonValue(), "folders": kept + written}
         self._record(replace(head, number=number, **content).labelled(label))
 
     def _record(self, commit: _Commit) -> None:
         self._log.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
 
-    def _write(self, head: _Commit, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, head: _Commit, rows: DataFrame, folder: str, in_place: bool) -> list[str]:
         target = f"{self.path}/{folder}"
         names = [layout.name for layout in head.layouts]
         if names:
+            rows = rows.withColumns({own.name: F.expr(own.expression) for own in head.layouts})
             # Rebalancing gives each partition a few files of even size, however large it is.
-            places = {layout.name: F.expr(layout.expression) for layout in head.layouts}
-            rows = rows.withColumns(places).hint("rebalance", *names)
+            rows = rows if in_place else rows.hint("rebalance", *names)
         rows.write.parquet(target, partitionBy=names or None)
         written = [folder]
         for _ in names:
