@@ -85,6 +85,12 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_broadcast_rows(rows) else rows
 
 
+def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that match no ``listed`` row in ``keys``. If those are few, no row is shuffled."""
+    unwanted = materialize(listed.select(*keys).distinct())
+    return rows.join(broadcast_if_few(unwanted), list(keys), "left_anti")
+
+
 def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``slice``, a number that rises with ``order`` and that only tied rows can crowd.
 

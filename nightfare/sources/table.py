@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from nightfare.functions.columns import named
 from nightfare.functions.dates import within
-from nightfare.operators.skew import join_summary, salt
+from nightfare.operators.skew import salt, without_keys
 from nightfare.session import materialize, no_rows
 from nightfare.sources.files import Folder
 
@@ -257,10 +257,9 @@ class FileTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: Label | None = None) -> None:
         def replace_keys(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            others = join_summary(stored, changes.select(*keys).distinct(), keys, "left_anti")
-            return changes.unionByName(others)
+            return changes.unionByName(without_keys(stored, changes, keys))
 
-        self.merge(rows, replace_keys, label)
+        self.merge(rows, replace_keys if self._head().folders else lambda _, first: first, label)
 
     def _head(self) -> _Commit:
         return self._commit_numbered(self.commit_count())

@@ -10,6 +10,7 @@ from nightfare.sources.table import FileTable, Layout
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
+    broadcast_limit,
     group_limit,
     plan_of,
     rows,
@@ -58,3 +59,19 @@ def test_a_copy_is_shuffled_only_to_avoid_small_files(spark, tmp_path, written,
     assert ("Exchange" in written[-1]) == is_scattered
     assert len(copy.read().inputFiles()) < 2 * len(copy.current_folders())
     assert_same_rows(rows(copy.read()), rows(source))
+
+
+def assert_upserts_with_one_shuffle_if_few(spark, folder, written, keys, limit):
+    stored = nights(spark, "nullif(id % 7, 0)", "nullif(id % 200 - 70, 3)")
+    changes = nights(spark, "nullif(id % 5, 0)", "nullif(id % 67 * 2 - 65, 3)")
+    table = FileTable(spark, str(folder), Layout.by_range("key", 4, 2)).replace(stored)
+    with broadcast_limit(spark, limit):
+        table.upsert(changes, keys)
+    assert (written[-1].count("Exchange hashpartitioning") == 1) == (limit > 0)
+    expected = changes.unionByName(stored.join(changes, keys, "left_anti"))
+    assert_same_rows(rows(table.read()), rows(expected))
+
+
+@pytest.mark.parametrize("limit", [0, 20])
+def test_replacing_whole_hotels_shuffles_only_what_is_written(spark, tmp_path, written, limit):
+    assert_upserts_with_one_shuffle_if_few(spark, tmp_path, written, ["key"], limit)
