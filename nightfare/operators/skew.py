@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from nightfare.functions.columns import named
+from nightfare.functions.columns import named, present
 from nightfare.operators.bloom import BloomFilter
 from nightfare.session import materialize, stage
 
@@ -43,6 +43,8 @@ _GRID_TASKS_PER_LIMIT = 3
 _LIMITS_WORTH_SIFTING = 20
 # Newest moments are found for a span of days at a time, and remembered for a stretch within it.
 _SPAN_BITS, _STRETCH_BITS = 5, 3
+# This many words of a bitmap take the room of one narrow row in a broadcast.
+_WORDS_PER_ROW = 4
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -85,6 +87,27 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_broadcast_rows(rows) else rows
 
 
+def mark_days(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag``: whether a ``listed`` row has the same ``keys``, an owner and then a date.
+
+    Each owner's listed days are folded into a bitmap. So the days of very many owners can still be
+    broadcast, and then no row is shuffled. As in a join, null matches nothing.
+    """
+    *owner, day = keys
+    word, bit = f"shiftright(unix_date({day}), 6)", f"shiftleft(1L, unix_date({day}) & 63)"
+    bitmaps = materialize(
+        listed.filter(present(*keys))
+        .groupBy(*owner, F.expr(f"{word} AS _word"))
+        .agg(*named(_bits=f"bit_or({bit})"))
+        .groupBy(*owner)
+        .agg(*named(_days="map_from_entries(collect_list(struct(_word, _bits)))"))
+    )
+    size = bitmaps.agg(F.sum(1 + F.size("_days") / _WORDS_PER_ROW)).first()[0] or 0
+    bitmaps = F.broadcast(bitmaps) if size <= max_broadcast_rows(rows) else bitmaps
+    is_listed = F.expr(f"coalesce(try_element_at(_days, {word}) & {bit} != 0, false)")
+    return rows.join(bitmaps, owner, "left").select(*rows.columns, is_listed.alias(flag))
+
+
 def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that match no ``listed`` row in ``keys``. If those are few, no row is shuffled."""
     unwanted = materialize(listed.select(*keys).distinct())

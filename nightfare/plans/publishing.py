@@ -14,7 +14,7 @@ from nightfare.functions.dates import timestamp, within
 from nightfare.operators.history import max_version
 from nightfare.operators.scope import scope_to_targets
 from nightfare.operators.serving import HOTEL_NIGHT, known_hotels, order_by_date
-from nightfare.operators.skew import join_summary
+from nightfare.operators.skew import mark_days
 from nightfare.plans.pricing import dynamic_prices
 from nightfare.plans.run import PricingRun, fetch
 from nightfare.plans.stores import (
@@ -108,12 +108,13 @@ def upsert_state(
     run = PricingRun(spark, tables, replace(config, insert_missing_dates=True))
     run.write_serving_table(serving)
 
-    before = serving.read_before(config.run_label)
-    served_before = before.selectExpr(*HOTEL_NIGHT, "'updated' AS action").distinct()
-    merged = run.serving_copy.select(*HOTEL_NIGHT).distinct()
-    actions = merged.join(served_before, list(HOTEL_NIGHT), "left").fillna("inserted", ["action"])
-    classified = join_summary(serving.read(), actions, HOTEL_NIGHT, "left")
-    return classified.selectExpr(*PRICED_COLUMNS, "coalesce(action, 'kept') AS action")
+    marked = (
+        serving.read()
+        .transform(mark_days, run.serving_copy, HOTEL_NIGHT, "is_merged")
+        .transform(mark_days, serving.read_before(config.run_label), HOTEL_NIGHT, "was_served")
+    )
+    action = "if(is_merged, if(was_served, 'updated', 'inserted'), 'kept')"
+    return marked.selectExpr(*PRICED_COLUMNS, f"{action} AS action")
 
 
 def append_price_history(

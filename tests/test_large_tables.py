@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightfare.operators import skew
-from nightfare.operators.skew import newest_by_rank, ready_to_rank
+from nightfare.operators.skew import mark_days, newest_by_rank, ready_to_rank
 from nightfare.plans import publishing
 from nightfare.sources.table import FileTable, Layout
 from tests.support import (
@@ -75,3 +75,20 @@ def assert_upserts_with_one_shuffle_if_few(spark, folder, written, keys, limit):
 @pytest.mark.parametrize("limit", [0, 20])
 def test_replacing_whole_hotels_shuffles_only_what_is_written(spark, tmp_path, written, limit):
     assert_upserts_with_one_shuffle_if_few(spark, tmp_path, written, ["key"], limit)
+
+
+@pytest.mark.parametrize("limit", [0, 20])
+def test_days_are_marked_as_a_join_would_mark_them(spark, written, limit):
+    days = nights(spark, "nullif(id % 7, 0)", "nullif(id % 200 - 70, 3)")
+    listed = nights(spark, "nullif(id % 5, 0)", "nullif(id % 67 * 2 - 65, 3)")
+    with broadcast_limit(spark, limit):
+        marked = mark_days(days, listed, NIGHT, "is_listed")
+    assert ("Exchange hashpartitioning" in plan_of(marked)) == (limit == 0)
+    known = {own for own in rows(listed, *NIGHT) if None not in own}
+    assert_same_rows(rows(marked), [(*row, row[:2] in known) for row in rows(days)])
+
+
+def test_the_upserted_table_gets_its_actions_without_a_shuffle(spark, messy, written):
+    merged = publishing.upsert_state(spark, messy)
+    assert "Exchange hashpartitioning" not in plan_of(merged)
+    assert_matches_definition(merged, messy, "upsert_state")
