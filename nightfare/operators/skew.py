@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from nightfare.functions.columns import named, present
 from nightfare.operators.bloom import BloomFilter
@@ -109,7 +110,12 @@ def mark_days(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: str
 
 
 def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that match no ``listed`` row in ``keys``. If those are few, no row is shuffled."""
+    """The rows that match no ``listed`` row in ``keys``. If those are few, no row is shuffled.
+
+    Of keys that end in a date only the owners need be few; see `mark_days`.
+    """
+    if len(keys) > 1 and all(own.schema[keys[-1]].dataType == DateType() for own in (rows, listed)):
+        return mark_days(rows, listed, keys, "_listed").filter("NOT _listed").drop("_listed")
     unwanted = materialize(listed.select(*keys).distinct())
     return rows.join(broadcast_if_few(unwanted), list(keys), "left_anti")
 

@@ -92,3 +92,8 @@ def test_the_upserted_table_gets_its_actions_without_a_shuffle(spark, messy, wri
     merged = publishing.upsert_state(spark, messy)
     assert "Exchange hashpartitioning" not in plan_of(merged)
     assert_matches_definition(merged, messy, "upsert_state")
+
+
+@pytest.mark.parametrize("limit", [0, 20])
+def test_replacing_very_many_nights_shuffles_only_what_is_written(spark, tmp_path, written, limit):
+    assert_upserts_with_one_shuffle_if_few(spark, tmp_path, written, NIGHT, limit)
